@@ -19,7 +19,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def expected(folder: str, name: str) -> pa.Table:
