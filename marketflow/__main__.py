@@ -1,4 +1,4 @@
-"""Run with ``python -m marketflow`` or hand this file to ``spark-submit``."""
+"""Lets ``python -m marketflow`` run the command line."""
 
 from marketflow.cli import main
 

@@ -14,6 +14,7 @@ from marketflow.queries import catalog
 from marketflow.session import build_session
 from marketflow.sources import schemas
 from marketflow.sources.files import write_files
+from marketflow.sources.tables import current_paths
 from marketflow.streaming import aggregator, archive, bars, boards, caps, indexes, submissions
 from marketflow.streaming.forward import forward_log
 
@@ -94,6 +95,12 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--input", required=True, help="folder of the <table>.parquet inputs")
     query.add_argument("--output", help="new folder for the result; without it, print a preview")
     query.set_defaults(run=_run_query)
+
+    show = commands.add_parser("show", help="Print the current rows of a table that a job keeps.")
+    show.add_argument("path", help="folder of the table")
+    show.add_argument("--format", choices=["parquet", "text"], default="parquet")
+    show.add_argument("--rows", type=int, default=20)
+    show.set_defaults(run=_run_show)
     return parser
 
 
@@ -162,3 +169,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
         write_files(result, args.output)
     else:
         result.show(truncate=False)
+
+
+def _run_show(spark: SparkSession, args: argparse.Namespace) -> None:
+    spark.read.load(current_paths(spark, args.path), args.format).show(args.rows, truncate=False)

@@ -1,15 +1,12 @@
 """Big-endian numbers as log payloads: four-byte integers and eight-byte IEEE 754 doubles.
 
-Each function takes the name of a column. The doubles are taken apart and put together with exact
-arithmetic on powers of two, which keeps them deterministic and inside generated code.
+Each function takes the name of a column.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _IMPLICIT_BIT = 1 << 52
-_INFINITY_BITS = 0x7FF0000000000000
-_NAN_BITS = 0x7FF8000000000000
 
 
 def encode_int32(value: str) -> Column:
@@ -26,17 +23,8 @@ def decode_int32(payload: str) -> Column:
 
 def encode_float64(value: str) -> Column:
     """Eight bytes that hold the double bit for bit; null stays null."""
-    size = f"abs({value})"
-    # The logarithm is inexact next to a power of two, so its nearest integer is corrected.
-    nearest = f"rint(log2({size}))"
-    exponent = f"greatest({nearest} - int({size} < pow(2, {nearest})), -1022)"
-    significand = f"bigint({size} / pow(2, {exponent}) * {_IMPLICIT_BIT})"
-    magnitude = f"""
-        CASE WHEN isnan({value}) THEN {_NAN_BITS}
-             WHEN {size} = double('Infinity') THEN {_INFINITY_BITS}
-             ELSE shiftleft(bigint({exponent}) + 1022, 52) + {significand} END"""
-    negative = f"if({value} = 0, pow({value}, -1), {value}) < 0"
-    return F.expr(f"unhex(lpad(hex(shiftleft(bigint({negative}), 63) | {magnitude}), 16, '0'))")
+    bits = f"bigint(reflect('java.lang.Double', 'doubleToLongBits', {value}))"
+    return F.expr(f"CASE WHEN {value} IS NOT NULL THEN unhex(lpad(hex({bits}), 16, '0')) END")
 
 
 def payload_bits(payload: str) -> Column:
@@ -45,7 +33,10 @@ def payload_bits(payload: str) -> Column:
 
 
 def float64_from_bits(bits: str) -> Column:
-    """The double that has the bit pattern of a :func:`payload_bits` column."""
+    """The double that has the bit pattern of a :func:`payload_bits` column.
+
+    It is put together by exact arithmetic, because Spark moves no filter past a call into Java.
+    """
     exponent = f"(shiftright({bits}, 52) & 2047)"
     fraction = f"({bits} & {_IMPLICIT_BIT - 1})"
     return F.expr(f"""

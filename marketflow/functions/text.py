@@ -5,30 +5,28 @@ from pyspark.sql import functions as F
 
 # Any character that a topic name may not hold.
 _ILLEGAL_IN_TOPIC = "[^A-Za-z0-9._-]"
-_LONGEST_FOLDER_NAME = 200
+# A topic that any file system accepts as part of a folder name.
+_SAFE_AS_FOLDER = r"\A[\w.-]{1,200}\z"
 
 
-def _shortest_scientific(value: str) -> str:
-    """SQL for the fewest digits that read back as ``value``, in the form 1.25E7."""
-    tries = [f"format_string('%.{decimals}E', {value})" for decimals in (14, 15)]
-    cases = " ".join(f"WHEN try_cast({text} AS double) = {value} THEN {text}" for text in tries)
-    padded = f"CASE {cases} ELSE format_string('%.16E', {value}) END"
-    return f"regexp_replace({padded}, '(?<=[0-9])0*E[+]?(-?)0*', 'E$1')"
+def _shortest(value: str) -> str:
+    """SQL for the shortest text of any double, from the JSON library that Spark ships with.
 
+    A cast is faster, but before version 19 Java prints surplus digits for some very large and very
+    small numbers.
+    """
+    return f"reflect('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {value}, true)"
 
-def shortest_decimal(value: str) -> Column:
-    """The shortest text that reads back as the double: 470.0, 0.001, 1.25E7.
 
-    A plain cast is not enough: before version 19, Java prints surplus digits for some very large
-    and very small numbers.
-    """
-    ordinary = f"{value} = 0 OR abs({value}) BETWEEN 1e-3 AND 1e15"
-    return F.expr(f"if(NOT ({ordinary}), {_shortest_scientific(value)}, string({value}))")
+def shortest_decimal(value: str) -> Column:
+    """The shortest text that reads back as the double: 470.0, 0.001, 1.25E7."""
+    extreme = f"abs({value}) NOT BETWEEN 1e-3 AND 1e15"
+    return F.expr(f"if({extreme}, {_shortest(value)}, string({value}))")
 
 
 def two_decimals(value: str) -> Column:
     """The shortest decimal form rounded half away from zero, never with an exponent."""
-    scientific = _shortest_scientific(f"abs({value})")
+    scientific = _shortest(f"abs({value})")
     digits = f"replace(substring_index({scientific}, 'E', 1), '.', '')"
     whole = f"rpad({digits}, int(substring_index({scientific}, 'E', -1)) + 1, '0')"
     return F.expr(f"""
@@ -53,8 +51,5 @@ def folder_name(topic: str) -> Column:
 
     Reply topics come from record headers, so they can be empty, very long or hold any character.
     """
-    legal = (
-        f"length({topic}) BETWEEN 1 AND {_LONGEST_FOLDER_NAME}"
-        f" AND {topic} NOT RLIKE '{_ILLEGAL_IN_TOPIC}'"
-    )
-    return F.expr(f"if({legal}, {topic}, concat('~', sha2({topic}, 256)))")
+    digest = f"concat('~', sha2({topic}, 256))"
+    return F.expr(f"if({topic} RLIKE r'{_SAFE_AS_FOLDER}', {topic}, {digest})")

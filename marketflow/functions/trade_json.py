@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from marketflow.functions.text import shortest_decimal
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# The parser hands back a number that overflows a double as a quoted "Infinity".
-_NOT_FINITE = r'NaN|-?Infinity|"-?Infinity"'
 # Exactly what publishers write. Such a payload is cut at its punctuation instead of being parsed.
 _AS_PUBLISHED = (
-    r'\A\{"symbol":"[A-Za-z0-9]*","volume":-?(?:0|[1-9][0-9]{0,8}),"price":' + _NUMBER + r"\}\z"
+    r'\A\{"symbol":"\w*+","volume":-?(?:0|[1-9]\d*+),"price":-?(?:0|[1-9]\d*+)\.\d++\}\z'
 )
 # How a JSON value other than a string begins, once the parser has turned it into text.
 _MAYBE_NOT_A_STRING = r'\A(?:[-0-9"\[{]|true|false)'
@@ -51,15 +49,20 @@ def decode_trade(records: DataFrame) -> DataFrame:
         "_plain OR (_json IS NOT NULL AND _json.unparsed IS NULL) AS _parsed",
         f"""CASE WHEN _plain THEN substring_index(substring_index(_text, '"', 4), '"', -1)
                  WHEN _json.symbol IS NULL THEN NULL
-                 WHEN _json.symbol NOT RLIKE r'{_MAYBE_NOT_A_STRING}' THEN _json.symbol
-                 WHEN schema_of_variant(from_json(_text, 'symbol variant').symbol) = 'STRING'
+                 WHEN _json.symbol NOT RLIKE r'{_MAYBE_NOT_A_STRING}' OR {_is_string("symbol")}
                  THEN _json.symbol END AS _code""",
-        _number("volume", "substring_index(substring_index(_text, ',', 2), ':', -1)", _NUMBER),
-        _number(
-            "price",
-            "substring_index(substring_index(_text, ':', -1), '}', 1)",
-            f"{_NUMBER}|{_NOT_FINITE}",
-        ),
+        rf"""try_cast(
+            CASE WHEN _plain THEN substring_index(substring_index(_text, ',', 2), ':', -1)
+                 WHEN _json.volume IS NULL THEN '0'
+                 WHEN _json.volume RLIKE r'\A{_NUMBER}\z' THEN _json.volume
+            END AS double) AS _volume""",
+        # The parser hands back a number that overflows a double as "Infinity", quotes included.
+        rf"""try_cast(
+            CASE WHEN _plain THEN substring_index(substring_index(_text, ':', -1), '}}', 1)
+                 WHEN _json.price IS NULL THEN '0'
+                 WHEN _json.price RLIKE r'\A(?:{_NUMBER}|NaN|-?Infinity)\z' THEN _json.price
+                 WHEN startswith(_json.price, '"') AND NOT {_is_string("price")} THEN 'Infinity'
+            END AS double) AS _price""",
     )
     fits = "_volume > -2147483649D AND _volume < 2147483648D"
     # A generator keeps later filters from being pushed down, each with its own copy of the parse.
@@ -73,10 +76,6 @@ def decode_trade(records: DataFrame) -> DataFrame:
     )
 
 
-def _number(member: str, plain_text: str, pattern: str) -> str:
-    """SQL for a numeric member as a double, null if its text does not match ``pattern``."""
-    return rf"""try_cast(
-        CASE WHEN _plain THEN {plain_text}
-             WHEN _json.{member} IS NULL THEN '0'
-             WHEN _json.{member} RLIKE r'\A(?:{pattern})\z' THEN btrim(_json.{member}, '"')
-        END AS double) AS _{member}"""
+def _is_string(member: str) -> str:
+    """SQL that tells whether a member is a JSON string. It parses again, so it is a last resort."""
+    return f"(schema_of_variant(from_json(_text, '{member} variant').{member}) <=> 'STRING')"

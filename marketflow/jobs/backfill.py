@@ -5,33 +5,35 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from marketflow.market import Market
-from marketflow.operators import (
-    boards,
-    capitalisation,
-    indexes,
-    metrics,
-    records,
-    sketches,
-    submissions,
-)
+from marketflow.operators import boards, metrics, records, sketches, submissions
+from marketflow.operators.capitalisation import cap_changelog, cap_events
+from marketflow.operators.indexes import level_series
 from marketflow.plans.parallel import in_parallel
 from marketflow.sources.logs import LogSnapshot
 from marketflow.sources.tables import VersionedTable
 
 
 def backfill_metrics(market: Market, output: str) -> DataFrame:
-    """Write all six metric logs, record by record, from the stored trades and share counts."""
-    trades, members = market.trades, market.members
-    events = capitalisation.cap_events(trades, market.read("share_updates"))
-    parts = in_parallel(
+    """Write all six metric logs, record by record, from the stored trades and share counts.
+
+    They go to ``output/trades`` (worth, high, low and total), ``output/caps`` and
+    ``output/indexes``, each with one folder per topic.
+    """
+
+    def write(name: str, values: DataFrame) -> DataFrame:
+        logs = LogSnapshot(market.spark, f"{output}/{name}")
+        logs.replace(records.metric_records(values))
+        return logs.read()
+
+    trades, instruments, members = market.trades, market.instruments, market.members
+    events = cap_events(trades, market.read("share_updates"))
+    written = in_parallel(
         market.spark,
-        lambda: metrics.trade_metrics(trades),
-        lambda: metrics.cap_metrics(capitalisation.cap_changelog(events), market.instruments),
-        lambda: metrics.index_metrics(indexes.level_series(trades, members), members),
+        lambda: write("trades", metrics.trade_metrics(trades)),
+        lambda: write("caps", metrics.cap_metrics(cap_changelog(events), instruments)),
+        lambda: write("indexes", metrics.index_metrics(level_series(trades, members), members)),
     )
-    logs = LogSnapshot(market.spark, f"{output}/log")
-    logs.replace(records.metric_records(reduce(DataFrame.unionByName, parts)))
-    return logs.read()
+    return reduce(DataFrame.unionByName, written)
 
 
 def compact_metric_log(market: Market, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketflow.market import Market
 from marketflow.operators import bars, daily
 from marketflow.sources.tables import VersionedTable
-from marketflow.streaming.landing import TradeIntake
+from marketflow.streaming.intake import TradeIntake
 
 
 class DailyStats:

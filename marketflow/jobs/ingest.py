@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from marketflow.jobs.publish import quarantine_feed_trades
 from marketflow.market import Market
 from marketflow.operators import records, worth
+from marketflow.plans.caching import cached
 from marketflow.plans.copies import drop_copies
 from marketflow.plans.parallel import in_parallel
 from marketflow.sources import schemas
@@ -24,11 +25,12 @@ def ingest_trade_log(market: Market, output: str) -> DataFrame:
     )
     table = AppendTable(market.spark, f"{output}/table", records.TRADE_COLUMNS)
     quarantine = AppendTable(market.spark, f"{output}/quarantine", records.REJECTED_TRADES)
-    in_parallel(
-        market.spark,
-        lambda: table.append_new(drop_copies(records.accepted_trades(decoded))),
-        lambda: quarantine.append_new(drop_copies(records.rejected_trade_records(decoded))),
-    )
+    with cached(drop_copies(decoded)) as once:
+        in_parallel(
+            market.spark,
+            lambda: table.append_new(records.accepted_trades(once)),
+            lambda: quarantine.append_new(records.rejected_trade_records(once)),
+        )
     accepted = table.read().selectExpr(
         "seq", "ts", "'accepted' AS status", "code", "symbol", "volume", "price"
     )

@@ -11,6 +11,7 @@ from marketflow.operators.indexes import index_members
 from marketflow.operators.validation import positive_trades, usable_trades
 from marketflow.sources import broker, schemas
 from marketflow.sources.files import Folder
+from marketflow.sources.tables import current_paths
 
 # Dimensions whose files are no larger than this are broadcast. Larger ones are shuffled.
 BROADCAST_BYTES = 4 << 20
@@ -46,13 +47,17 @@ class Market:
         location = self.location(table)
         if location.startswith(broker.SCHEME):
             return self._from_broker(self.spark.read, table)
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(location).drop("batch", "log")
+        paths = current_paths(self.spark, location)
+        # A job's output has partition folders of these names, which Spark would add as columns.
+        return self.spark.read.schema(schemas.TABLES[table]).parquet(*paths).drop("batch", "log")
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream from its beginning, which picks up files as they are added."""
         location = self.location(table)
         if location.startswith(broker.SCHEME):
             return self._from_broker(self.spark.readStream, table)
+        if not Folder(self.spark, location).exists():
+            raise FileNotFoundError(f"There is no {table} at {location}.")
         reader = self.spark.readStream.schema(schemas.TABLES[table])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

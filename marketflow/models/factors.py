@@ -43,17 +43,17 @@ def return_factors(
     counted = cells.groupBy("symbol").agg(
         F.count("*").alias("return_count"), F.sum("value").alias("total")
     )
-    symbols = counted.where(F.col("return_count") >= min_returns).toArrow().to_pandas()
-    symbols = symbols.sort_values("symbol", ignore_index=True)
-
+    counted = counted.where(F.col("return_count") >= min_returns)
     names = [f"loading_{number}" for number in range(1, factors + 1)]
     schema = ", ".join(["symbol string", "return_count bigint", *[f"{n} double" for n in names]])
-    if len(symbols) < factors:
+    size = counted.count()
+    if size < factors:
         return spark.createDataFrame([], schema)
-    width = min(len(symbols), block_cells // len(symbols))
+    width = min(size, block_cells // size)
     if width < factors:
-        raise ValueError(f"{len(symbols)} symbols need a block of more than {block_cells} cells.")
+        raise ValueError(f"{size} symbols need a block of more than {block_cells} cells.")
 
+    symbols = counted.toArrow().sort_by("symbol").to_pandas()
     columns = spark.createDataFrame(pa.table({"symbol": symbols["symbol"], "place": symbols.index}))
     hours = stage(
         cells.join(columns, "symbol")

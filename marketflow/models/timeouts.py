@@ -58,7 +58,8 @@ def timeout_risk(
 def score_requests(training: DataFrame, requests: DataFrame) -> DataFrame:
     """Learn from features with a ``timed_out`` column, and add ``risk`` to ``requests``."""
     # The optimiser's passes read one weighted row per distinct example, not every request.
-    cells = stage(training.groupBy(*_FEATURES, F.expr("double(timed_out) AS label")).count())
+    cells = training.groupBy(*_FEATURES, F.expr("double(timed_out) AS label")).count()
+    cells = stage(cells.sortWithinPartitions(*cells.columns))
     total, timeouts = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
     if timeouts in (0, total):
         return requests.withColumn("risk", F.lit((timeouts + 1) / (total + 2)))

@@ -23,8 +23,11 @@ _BASKET = (
     " tracking_error double, baseline_error double"
 )
 _MOVE_HOURS = 8
-# How much more the final level counts in the fit than one move does.
-_ANCHOR_WEIGHT = 10
+# How many moves the final level counts for in the fit.
+_ANCHOR_WEIGHT = 100
+# How far the observed moves are blended with those of independent, equally volatile members.
+# A few weeks of closes show many correlations that are only chance.
+_SHRINKAGE = 0.5
 # A close this many times above or below its symbol's median is taken for a bad print.
 _BAD_PRINT_FACTOR = 2
 
@@ -62,13 +65,14 @@ def _fit_index(panel: pd.DataFrame, size: int) -> pd.DataFrame:
     if known.empty:
         return pd.DataFrame()
 
-    usual = known.median()
+    usual = known.quantile(0.5, interpolation="lower")
     plausible = (known < usual * _BAD_PRINT_FACTOR) & (known > usual / _BAD_PRINT_FACTOR)
-    prices = known.where(plausible).ffill().bfill().fillna(usual)
-    design = pd.concat([prices.diff(_MOVE_HOURS).dropna(), _ANCHOR_WEIGHT * prices.tail(1)])
+    prices = known.where(plausible).ffill().bfill()
+    products = _cross_products(prices)
     # A member that hardly trades looks as steady as cash, until its next print.
     liquid = known.columns[known.count() >= known.count().median()]
-    basket = _forward_selection(design[liquid], design @ points[known.columns], size)
+    with_index = products @ points[known.columns]
+    basket = _forward_selection(products.loc[liquid, liquid], with_index[liquid], size)
 
     components = prices.iloc[-1] * points[known.columns]
     largest = components.nlargest(size)
@@ -91,13 +95,22 @@ def _fit_index(panel: pd.DataFrame, size: int) -> pd.DataFrame:
     )
 
 
-def _forward_selection(design: pd.DataFrame, target: pd.Series, size: int) -> pd.Series:
-    """Least squares on up to ``size`` columns, adding the one that helps most at each step."""
-    gram, moments = (design.T @ design).to_numpy(), (design.T @ target).to_numpy()
+def _cross_products(prices: pd.DataFrame) -> pd.DataFrame:
+    """The matrix of the least-squares fit: the members' shrunk moves, and their final prices."""
+    moves, final = prices.diff(_MOVE_HOURS).dropna(), prices.iloc[-1].to_numpy()
+    observed = moves.T @ moves
+    independent = np.diag(np.median(np.diag(observed) / final**2) * final**2)
+    blended = (1 - _SHRINKAGE) * observed + _SHRINKAGE * independent
+    return blended + _ANCHOR_WEIGHT * np.outer(final, final)
+
+
+def _forward_selection(products: pd.DataFrame, with_target: pd.Series, size: int) -> pd.Series:
+    """Least squares on up to ``size`` members, adding the one that helps most at each step."""
+    gram, moments = products.to_numpy(), with_target.to_numpy()
     chosen, weights, explained = [], np.empty(0), 0.0
     for _ in range(size):
         for trial in [[*chosen, column] for column in range(len(gram)) if column not in chosen]:
             fitted = np.linalg.lstsq(gram[np.ix_(trial, trial)], moments[trial])[0]
             if (fitted > 0).all() and fitted @ moments[trial] > explained:
                 chosen, weights, explained = trial, fitted, fitted @ moments[trial]
-    return pd.Series(weights, index=design.columns[chosen])
+    return pd.Series(weights, index=products.columns[chosen])

@@ -11,37 +11,38 @@ from marketflow.functions.clock import utc_date
 from marketflow.plans.lookup import lookup
 from marketflow.plans.running import Last, Max, Sum, running_in_slices
 from marketflow.plans.slicing import SLICE, slice_rows
+from marketflow.plans.staging import stage
 
 # Components are summed in two parts, above and below this size. The upper part adds up without
 # rounding, so an absurdly large price leaves no error behind once the next trade replaces it.
-_COARSE_UNIT = 1 << 30
+COARSE_UNIT = 1 << 30
 
 
-def index_members(index_defs: DataFrame, instruments: DataFrame) -> DataFrame:
-    """One row per index and constituent, with the divisor that gives the index its base level."""
-    members = index_defs.selectExpr(
-        "index_name", "base_level", "weights", "posexplode(constituents) AS (member, symbol)"
-    ).selectExpr(
-        "index_name",
-        "member",
-        "symbol",
-        "weights[member] AS weight",
-        "base_level",
-        "bigint(size(weights)) AS members_total",
+def _constituents(index_defs: DataFrame) -> DataFrame:
+    return index_defs.selectExpr(
+        "index_name", "base_level", "inline(arrays_zip(constituents, weights)) AS (symbol, weight)"
     )
-    priced = lookup(members, instruments.select("symbol", "base_price"), "symbol")
-    base_worth = F.expr("sum(base_price * weight)").over(Window.partitionBy("index_name"))
+
+
+def index_divisors(index_defs: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Each index's size, its worth at base prices, and the divisor that gives its base level."""
     return (
-        priced.withColumn("base_worth", base_worth)
-        .withColumn("divisor", F.expr("base_worth / base_level"))
-        .drop("base_price")
+        _constituents(index_defs)
+        .join(instruments, "symbol")
+        .groupBy("index_name")
+        .agg(
+            F.count("*").alias("members_total"),
+            F.expr("sum(base_price * weight)").alias("base_worth"),
+            F.expr("sum(base_price * weight) / max(base_level)").alias("divisor"),
+        )
     )
 
 
-def index_divisors(members: DataFrame) -> DataFrame:
-    """One row per index, with its size, its worth at base prices and its divisor."""
-    first = members.where("member = 0")
-    return first.select("index_name", "members_total", "base_worth", "divisor")
+def index_members(index_defs: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One row per index and constituent, with its weight and the :func:`index_divisors` columns."""
+    # Spark drops an outer join to an aggregate wherever none of its columns is used.
+    divisors = index_divisors(index_defs, instruments)
+    return _constituents(index_defs).join(divisors, "index_name", "left")
 
 
 def weighted_components(trades: DataFrame, members: DataFrame) -> DataFrame:
@@ -82,37 +83,39 @@ def index_levels(prices: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def level_series(trades: DataFrame, members: DataFrame) -> DataFrame:
-    """Every index's level after each member trade.
-
-    ``clock_ts`` is the index's highest trade time so far, and ``step`` counts its trades.
-    """
-    return levels_in_slices(sliced_member_trades(trades, members), members).drop(SLICE)
-
-
 def sliced_member_trades(trades: DataFrame, members: DataFrame) -> DataFrame:
     """The trades that move any index, in slices that all symbols share."""
     prices = trades.select("seq", "ts", "symbol", "price")
     return slice_rows(lookup(prices, members.select("symbol"), "symbol", "left_semi"), ["seq"])
 
 
-def levels_in_slices(trades: DataFrame, members: DataFrame) -> DataFrame:
-    """:func:`level_series` for :func:`sliced_member_trades`.
+def slice_closes(sliced: DataFrame) -> DataFrame:
+    """Per slice and symbol: the latest position and price, the highest time and the trade count."""
+    return sliced.groupBy(SLICE, "symbol").agg(
+        F.max("seq").alias("seq"),
+        F.max("ts").alias("ts"),
+        F.max_by("price", "seq").alias("price"),
+        F.count("*").alias("trades"),
+    )
+
+
+def level_series(trades: DataFrame, members: DataFrame) -> DataFrame:
+    """Every index's level after each member trade.
+
+    ``clock_ts`` is the index's highest trade time so far, and ``step`` counts its trades.
 
     A trade moves its index by the change in its own component, so the level is a running sum.
     Within a slice, a member's changes add up to the change in its last price. The level at which
     each slice opens therefore follows from one row per symbol and slice.
     """
+    sliced = sliced_member_trades(trades, members)
+    closes = stage(slice_closes(sliced))
     previous = {"previous": Last("price", exclusive=True)}
-    moves = running_in_slices(trades, ["symbol"], ["seq"], previous).selectExpr("*", "1 AS trades")
-    net_moves = (
-        trades.groupBy(SLICE, "symbol")
-        .agg(
-            F.max_by("price", "seq").alias("price"),
-            F.max("ts").alias("ts"),
-            F.count("*").alias("trades"),
-        )
-        .withColumn("previous", F.lag("price").over(Window.partitionBy("symbol").orderBy(SLICE)))
+    moves = running_in_slices(
+        sliced.withColumn("trades", F.lit(1)), ["symbol"], ["seq"], previous, digest=closes
+    )
+    net_moves = closes.withColumn(
+        "previous", F.lag("price").over(Window.partitionBy("symbol").orderBy(SLICE))
     )
     folds = {
         "coarse_sum": Sum("coarse_change"),
@@ -123,12 +126,10 @@ def levels_in_slices(trades: DataFrame, members: DataFrame) -> DataFrame:
     }
     changes, digest = _changes(moves, members), _changes(net_moves, members)
     return running_in_slices(changes, ["index_name"], ["seq"], folds, digest=digest).selectExpr(
-        SLICE,
         "index_name",
         "seq",
         "ts",
         "symbol",
-        "member",
         "(coarse_sum + fine_sum) / divisor AS index_level",
         "members_priced",
         "clock_ts",
@@ -139,7 +140,7 @@ def levels_in_slices(trades: DataFrame, members: DataFrame) -> DataFrame:
 def _changes(moves: DataFrame, members: DataFrame) -> DataFrame:
     """What each move from ``previous`` to ``price`` adds to the indexes that hold the symbol."""
     new, old = "price * weight", "coalesce(previous, 0) * weight"
-    new_coarse, old_coarse = (f"rint({x} / {_COARSE_UNIT}) * {_COARSE_UNIT}" for x in (new, old))
+    new_coarse, old_coarse = (f"rint({x} / {COARSE_UNIT}) * {COARSE_UNIT}" for x in (new, old))
     return lookup(moves, members, "symbol").selectExpr(
         "*",
         f"{new_coarse} - {old_coarse} AS coarse_change",

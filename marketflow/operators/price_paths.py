@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,36 +79,38 @@ def smoothed_price(trades: DataFrame, weight: float = 0.1) -> DataFrame:
     values are chained through one row per slice.
     """
 
-    def smooth(prices: pd.Series, opening: float) -> np.ndarray:
-        decay = (1 - weight) ** np.arange(1, len(prices) + 1)
-        alone = prices.ewm(alpha=weight, adjust=False).mean().to_numpy()
-        return alone + decay * (opening - prices.iloc[0])
-
-    def summarise(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values("seq")
-        ending = smooth(piece["price"], piece["price"].iloc[0])[-1]
-        return piece.iloc[:1].drop(columns="seq").assign(trades=len(piece), ending=ending)
-
-    def chain(summaries: pd.DataFrame) -> pd.DataFrame:
-        summaries = summaries.sort_values(SLICE)
-        values = [summaries["price"].iloc[0]]
-        for row in summaries.itertuples():
-            values.append(row.ending + (1 - weight) ** row.trades * (values[-1] - row.price))
-        return summaries[[SLICE, "symbol"]].assign(opening=values[:-1])
-
-    def finish(piece: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values("seq")
-        opening = carried["opening"].iloc[0] if len(carried) else piece["price"].iloc[0]
-        return piece[["seq", "symbol"]].assign(smoothed_price=smooth(piece["price"], opening))
+    def smooth(prices: np.ndarray, opening: float) -> np.ndarray:
+        alone = pd.Series(prices).ewm(alpha=weight, adjust=False).mean().to_numpy()
+        return alone + (1 - weight) ** np.arange(1, len(prices) + 1) * (opening - prices[0])
+
+    def summarise(piece: pa.Table) -> pa.Table:
+        prices = piece.sort_by("seq")["price"].to_numpy()
+        ending = smooth(prices, prices[0])[-1:]
+        summary = {"first": prices[:1], "trades": [len(prices)], "ending": ending}
+        return pa.table({SLICE: piece[SLICE][:1], "symbol": piece["symbol"][:1], **summary})
+
+    def chain(summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by(SLICE)
+        values = [summaries["first"][0].as_py()]
+        for row in summaries.to_pylist():
+            decay = (1 - weight) ** row["trades"]
+            values.append(row["ending"] + decay * (values[-1] - row["first"]))
+        return summaries.select([SLICE, "symbol"]).append_column("opening", [values[:-1]])
+
+    def finish(piece: pa.Table, carried: pa.Table) -> pa.Table:
+        piece = piece.sort_by("seq")
+        prices = piece["price"].to_numpy()
+        smoothed = smooth(prices, carried["opening"][0].as_py() if len(carried) else prices[0])
+        return piece.select(["seq", "symbol"]).append_column("smoothed_price", [smoothed])
 
     key = f"{SLICE} bigint, symbol string"
     sliced = slice_rows(trades.select("seq", "symbol", "price"), ["seq"], ["symbol"])
     openings = (
         sliced.where(f"{SLICE} != {UNSLICED}")
         .groupBy(SLICE, "symbol")
-        .applyInPandas(summarise, f"{key}, price double, trades bigint, ending double")
+        .applyInArrow(summarise, f"{key}, first double, trades bigint, ending double")
         .groupBy("symbol")
-        .applyInPandas(chain, f"{key}, opening double")
+        .applyInArrow(chain, f"{key}, opening double")
     )
     paired = sliced.groupBy(SLICE, "symbol").cogroup(openings.groupBy(SLICE, "symbol"))
-    return paired.applyInPandas(finish, "seq bigint, symbol string, smoothed_price double")
+    return paired.applyInArrow(finish, "seq bigint, symbol string, smoothed_price double")

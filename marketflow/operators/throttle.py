@@ -5,13 +5,14 @@ unless the member has one pending, and releases every timer whose deadline the c
 Each release publishes the index's level at that trade.
 
 Every timer depends on the one before, yet no task walks through a whole index. All that a slice of
-trades needs to know about a member's past is the deadline of its latest timer, so:
+trades needs to know about a member's timers is the deadline of the latest one, so:
 
 1. each slice works out, for any deadline it might be handed, which deadline it would hand on;
 2. these hand-over tables are chained per member, at one lookup per slice;
 3. each slice, now knowing its true opening deadlines, lists its releases.
 
-A hand-over table has at most one entry per clock reading within the limit.
+A hand-over table has at most one entry per clock reading within the limit. A *seat* is one member
+of one index under one limit in one slice.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,15 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.clock import MICROS_PER_SECOND
-from marketflow.operators.indexes import levels_in_slices, sliced_member_trades
-from marketflow.plans.lookup import lookup
-from marketflow.plans.running import Max, slice_openings
+from marketflow.operators.indexes import COARSE_UNIT, slice_closes, sliced_member_trades
 from marketflow.plans.shipping import ship_by_value
-from marketflow.plans.slicing import SLICE, UNSLICED
+from marketflow.plans.slicing import SLICE
 from marketflow.plans.staging import stage
 
 ship_by_value(__name__)
@@ -38,16 +38,19 @@ PRICES = "symbol string, seq bigint, ts timestamp, price double"
 TIMERS = "limit_seconds int, index_name string, symbol string, deadline bigint"
 
 _TIMER_KEY = ["limit_seconds", "index_name", "symbol"]
-_SEAT = f"{SLICE} bigint, index_name string, member int, symbol string, opening_clock bigint"
-_HAND_OVER = f"{_SEAT}, limit_seconds int, up_to array<bigint>, hand_on array<bigint>"
-_CHAINED = f"{_SEAT}, limit_seconds int, opening_deadline bigint, deadline bigint"
+_SEAT = (
+    f"{SLICE} bigint, index_name string, symbol string, weight int, divisor double,"
+    " price_before double, micros_before bigint, trades_before bigint, limit_seconds int"
+)
+_HAND_OVER = f"{_SEAT}, up_to array<bigint>, hand_on array<bigint>"
+_CHAINED = f"{_SEAT}, deadline_before bigint, deadline bigint"
 _RELEASE = (
-    "index_name string, seq bigint, micros bigint, index_level double, step bigint,"
-    " limit_seconds int, released_symbol string"
+    "limit_seconds int, index_name string, symbol string,"
+    " seq bigint, micros bigint, index_level double, step bigint"
 )
 
 # The slice for what is carried over from earlier trades, and a time before all others.
-_CARRIED = UNSLICED - 1
+_CARRIED = -1
 _LONG_AGO = -(1 << 63)
 
 
@@ -69,16 +72,20 @@ def throttle(
     limits: Sequence[int] = (DEFAULT_LIMIT_SECONDS,),
     state: ThrottleState | None = None,
 ) -> tuple[DataFrame, ThrottleState]:
-    """The releases under each limit in seconds, and the state to go on from with later trades."""
+    """The releases under each limit in seconds, and the state to go on from with later trades.
+
+    A release's ``step`` is the number of its trade among these trades of its index.
+    """
     sliced = sliced_member_trades(trades, members)
-    history = sliced
+    closes = stage(slice_closes(sliced))
     if state is not None:
-        history = sliced.unionByName(state.prices.withColumn(SLICE, F.lit(_CARRIED)))
+        closes = closes.unionByName(state.prices.selectExpr("*", f"{_CARRIED} {SLICE}", "0 trades"))
+    ticks = sliced.selectExpr(SLICE, "seq", "unix_micros(ts) AS micros", "symbol", "price")
 
-    ticks = lookup(sliced, members.select("index_name", "member", "symbol"), "symbol")
-    hand_overs = _by_slice(ticks, _seats(history, members, limits)).applyInArrow(
-        _hand_over_tables, _HAND_OVER
-    )
+    def per_slice(seats: DataFrame, function, schema: str) -> DataFrame:
+        return ticks.groupBy(SLICE).cogroup(seats.groupBy(SLICE)).applyInArrow(function, schema)
+
+    hand_overs = per_slice(_seats(closes, members, limits), _hand_over_tables, _HAND_OVER)
     if state is not None:
         carried = state.timers.selectExpr(
             *_TIMER_KEY,
@@ -92,67 +99,67 @@ def throttle(
         .sortWithinPartitions(*_TIMER_KEY, SLICE)
         .mapInArrow(_chain, _CHAINED)
     )
-
-    current = f"{SLICE} != {_CARRIED}"
-    levels = levels_in_slices(history, members).where(current)
-    releases = (
-        _by_slice(levels, chained.where(current), "index_level", "step")
-        .applyInArrow(_releases, _RELEASE)
-        .selectExpr(
-            "limit_seconds",
-            "index_name",
-            "seq",
-            "timestamp_micros(micros) AS ts",
-            "released_symbol",
-            "index_level",
-            "step",
-        )
+    releases = per_slice(chained.where(f"{SLICE} != {_CARRIED}"), _releases, _RELEASE).selectExpr(
+        "limit_seconds",
+        "index_name",
+        "seq",
+        "timestamp_micros(micros) AS ts",
+        "symbol AS released_symbol",
+        "index_level",
+        "step",
     )
-    prices = history.groupBy("symbol").agg(
+
+    prices = closes.groupBy("symbol").agg(
         F.max("seq").alias("seq"), F.max("ts").alias("ts"), F.max_by("price", "seq").alias("price")
     )
     timers = chained.groupBy(*_TIMER_KEY).agg(F.max_by("deadline", SLICE).alias("deadline"))
     return releases, ThrottleState(prices, timers)
 
 
-def _seats(history: DataFrame, members: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """One row per slice, index, member and limit, with the clock at which the slice opens."""
-    latest = history.groupBy(SLICE, "symbol").agg(F.unix_micros(F.max("ts")).alias("micros"))
-    roster = members.select("index_name", "member", "symbol")
-    clocks = slice_openings(
-        lookup(latest, roster, "symbol"), ["index_name"], ["seq"], {"clock": Max("micros")}
-    )
-    return (
-        clocks.where(f"{SLICE} != {_CARRIED}")
-        .join(roster, "index_name")
-        .select(
-            # Fresh names keep Spark from mistaking the two sides of the cogroup for one table.
-            *[F.col(name).alias(name) for name in (SLICE, "index_name", "member", "symbol")],
-            F.coalesce("clock", F.lit(_LONG_AGO)).alias("opening_clock"),
-            F.explode(F.lit(sorted(set(limits)))).alias("limit_seconds"),
-        )
+def _seats(closes: DataFrame, members: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """The seats of every index that trades in a slice, with each member's past before it."""
+    active = closes.join(members, "symbol").select(SLICE, "index_name").distinct()
+    seats = active.join(members, "index_name").join(closes, [SLICE, "symbol"], "left")
+    earlier = (
+        Window.partitionBy("index_name", "symbol")
+        .orderBy(SLICE)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    opened = seats.select(
+        SLICE,
+        "index_name",
+        "symbol",
+        "weight",
+        "divisor",
+        F.last("price", ignorenulls=True).over(earlier).alias("price_before"),
+        F.unix_micros(F.max("ts").over(earlier)).alias("micros_before"),
+        F.sum("trades").over(earlier).alias("trades_before"),
+    ).fillna({"price_before": 0, "micros_before": _LONG_AGO, "trades_before": 0})
+    each_limit = F.explode(F.lit(sorted(set(limits))))
+    return opened.where(f"{SLICE} != {_CARRIED}").withColumn("limit_seconds", each_limit)
+
+
+class _Stretch:
+    """One index's trades in one slice under one limit, numbered 0 to ``end - 1`` as they arrived.
+
+    ``seat_of`` gives each trade's row in ``seats``.
+    """
 
+    def __init__(self, ticks: pa.Table, seats: pa.Table, seat_of: np.ndarray):
+        self.ticks, self.seats, self.seat_of = ticks, seats, seat_of
+        self.end = len(ticks)
+        self.by_seat = np.argsort(seat_of, kind="stable")
+        self.opens_seat = np.diff(seat_of[self.by_seat], prepend=-1) != 0
 
-def _by_slice(ticks: DataFrame, seats: DataFrame, *extra: str):
-    """Pair the trades of each index and slice with the seats of that index and slice."""
-    keys = [SLICE, "index_name"]
-    narrow = ticks.selectExpr(*keys, "seq", "unix_micros(ts) AS micros", "member", *extra)
-    return narrow.groupBy(*keys).cogroup(seats.groupBy(*keys))
-
-
-class _Slice:
-    """One index's trades in one slice, numbered 0 to ``end - 1`` in arrival order."""
+        times = ticks["micros"].to_numpy()
+        self.limit = seats["limit_seconds"][0].as_py() * MICROS_PER_SECOND
+        self.deadlines = times + self.limit
+        opening_clock = seats["micros_before"].to_numpy().max()
+        self.clock_before = np.maximum.accumulate(np.append(opening_clock, times))
 
-    def __init__(self, ticks: pa.Table, seats: pa.Table):
-        self.ticks = ticks.sort_by("seq")
-        self.end = len(ticks)
-        self.times = self.ticks["micros"].to_numpy()
-        self.members = self.ticks["member"].to_numpy().astype(np.int64)
-        self.clock_before = np.maximum.accumulate(
-            np.append(seats["opening_clock"][0].as_py(), self.times)
-        )
-        self.by_member = np.argsort(self.members, kind="stable")
+        # If a trade starts a timer: the trade that releases it, and the one that starts the next.
+        free = np.maximum(self.free_from(self.deadlines), np.arange(1, self.end + 1))
+        self.released_by, self.next_starter = free - 1, self.first_trade(seat_of, free)
 
     def free_from(self, deadlines: np.ndarray) -> np.ndarray:
         """The first trade before which the clock has reached each deadline, else ``end + 1``.
@@ -161,53 +168,66 @@ class _Slice:
         """
         return np.searchsorted(self.clock_before, deadlines)
 
-    def first_trade(self, members: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Each member's first trade at or after its start, else ``end``."""
+    def first_trade(self, seats: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Each seat's first trade at or after its start, else ``end``."""
         stride = self.end + 2
-        places = self.members[self.by_member] * stride + self.by_member
-        found = np.searchsorted(places, members.astype(np.int64) * stride + starts)
-        trades = np.append(self.by_member, self.end)[found]
-        return np.where(np.append(self.members, -1)[trades] == members, trades, self.end)
-
-    def timers(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """For a timer started by each trade: the trade that releases it, and the next starter."""
-        free = np.maximum(self.free_from(self.times + limit), np.arange(1, self.end + 1))
-        return free - 1, self.first_trade(self.members, free)
+        places = self.seat_of[self.by_seat] * stride + self.by_seat
+        trades = np.append(self.by_seat, self.end)[np.searchsorted(places, seats * stride + starts)]
+        return np.where(np.append(self.seat_of, -1)[trades] == seats, trades, self.end)
+
+    def levels(self) -> np.ndarray:
+        """The level after each trade, summed in the same two parts as the level series."""
+        weights = self.seats["weight"].to_numpy()
+        traded = self.ticks["price"].to_numpy() * weights[self.seat_of]
+        components = np.append(traded, self.seats["price_before"].to_numpy() * weights)
+        replaced = np.empty(self.end, np.int64)
+        replaced[self.by_seat] = np.where(
+            self.opens_seat, self.end + self.seat_of[self.by_seat], np.roll(self.by_seat, 1)
+        )
+        coarse = np.rint(components / COARSE_UNIT) * COARSE_UNIT
+        worth = sum(
+            part[self.end :].sum() + np.cumsum(part[: self.end] - part[replaced])
+            for part in (coarse, components - coarse)
+        )
+        return worth / self.seats["divisor"][0].as_py()
 
 
-def _per_limit(seats: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    """Each limit in microseconds, with its seats in member order."""
-    limits = seats["limit_seconds"].to_numpy()
-    for seconds in np.unique(limits):
-        yield int(seconds) * MICROS_PER_SECOND, seats.filter(limits == seconds).sort_by("member")
+def _stretches(ticks: pa.Table, seats: pa.Table) -> Iterator[_Stretch]:
+    """Split a slice by index and limit. A trade is shuffled once, however many indexes hold it."""
+    ticks = ticks.sort_by("seq")
+    symbols = ticks["symbol"].combine_chunks().dictionary_encode()
+    numbers = ticks.select(["seq", "micros", "price"])
+    groups = ["index_name", "limit_seconds"]
+    for rows in seats.select(groups).to_pandas().groupby(groups).indices.values():
+        own = seats.take(rows)
+        places = pc.index_in(symbols.dictionary, own["symbol"]).fill_null(-1)
+        seat_of = places.to_numpy().astype(np.int64)[symbols.indices.to_numpy()]
+        held = np.flatnonzero(seat_of >= 0)
+        yield _Stretch(numbers.take(held), own, seat_of[held])
 
 
-def _hand_over_tables(ticks: pa.Table, all_seats: pa.Table) -> pa.Table:
+def _hand_over_tables(ticks: pa.Table, seats: pa.Table) -> pa.Table:
     """Per seat: a deadline handed in that is at most ``up_to[i]`` becomes ``hand_on[i]``.
 
     The first entry that fits applies. A deadline above them all stays, as no new timer starts.
     """
-    piece = _Slice(ticks, all_seats)
-    owner, clock = piece.members[piece.by_member], piece.clock_before[piece.by_member]
-    first = np.append(True, owner[1:] != owner[:-1])
-    clock_at_previous = np.roll(clock, 1)
-
     tables = []
-    for limit, seats in _per_limit(all_seats):
-        # A trade can start the member's first timer of the slice only if a deadline can fall
-        # between it and the member's previous trade. None lies beyond the limit from the opening.
-        reach = piece.clock_before[0] + limit
-        can_start = first | ((clock_at_previous < clock) & (clock_at_previous < reach))
-        last_timer = _chain_ends(piece.timers(limit)[1])[piece.by_member[can_start]]
-        member, up_to, hand_on = owner[can_start], clock[can_start], piece.times[last_timer] + limit
-
-        differs = np.append((member[1:] != member[:-1]) | (hand_on[1:] != hand_on[:-1]), True)
-        starts = np.searchsorted(member[differs], seats["member"].to_numpy())
-        offsets = pa.array(np.append(starts, differs.sum()), pa.int32())
+    for stretch in _stretches(ticks, seats):
+        # A trade can start its seat's first timer of the slice only if a deadline can fall between
+        # it and the seat's previous trade. None lies further than the limit from the opening.
+        clock = stretch.clock_before[stretch.by_seat]
+        reach = np.minimum(clock, stretch.clock_before[0] + stretch.limit)
+        starters = stretch.by_seat[stretch.opens_seat | (np.roll(clock, 1) < reach)]
+        seat, up_to = stretch.seat_of[starters], stretch.clock_before[starters]
+        hand_on = stretch.deadlines[_chain_ends(stretch.next_starter)[starters]]
+
+        needed = np.append((np.diff(seat) != 0) | (np.diff(hand_on) != 0), True)
+        table = stretch.seats
+        offsets = pa.array(np.searchsorted(seat[needed], np.arange(len(table) + 1)), pa.int32())
         for name, values in (("up_to", up_to), ("hand_on", hand_on)):
-            seats = seats.append_column(name, pa.ListArray.from_arrays(offsets, values[differs]))
-        tables.append(seats)
-    return pa.concat_tables(tables)
+            table = table.append_column(name, pa.ListArray.from_arrays(offsets, values[needed]))
+        tables.append(table)
+    return pa.concat_tables(tables).combine_chunks()
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,43 +237,43 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = batch["up_to"].offsets.to_pylist()
         up_to, hand_on = batch["up_to"].values.to_numpy(), batch["hand_on"].values.to_numpy()
         keys = zip(*[batch[name].to_pylist() for name in _TIMER_KEY])
-        opening, closing = [], []
+        before, after = [], []
         for key, start, stop in zip(keys, offsets, offsets[1:]):
             if key != timer:
                 timer, deadline = key, _LONG_AGO
-            opening.append(deadline)
+            before.append(deadline)
             entry = start + up_to[start:stop].searchsorted(deadline)
             if entry < stop:
                 deadline = int(hand_on[entry])
-            closing.append(deadline)
+            after.append(deadline)
         yield (
             batch.drop_columns(["up_to", "hand_on"])
-            .append_column("opening_deadline", pa.array(opening, pa.int64()))
-            .append_column("deadline", pa.array(closing, pa.int64()))
+            .append_column("deadline_before", pa.array(before, pa.int64()))
+            .append_column("deadline", pa.array(after, pa.int64()))
         )
 
 
-def _releases(ticks: pa.Table, all_seats: pa.Table) -> pa.Table:
+def _releases(ticks: pa.Table, seats: pa.Table) -> pa.Table:
     """The releases in a slice: of the timers handed in, and of those that follow from them."""
-    piece = _Slice(ticks, all_seats)
-    published = piece.ticks.select(["index_name", "seq", "micros", "index_level", "step"])
     tables = []
-    for limit, seats in _per_limit(all_seats):
-        members = seats["member"].to_numpy()
-        free = piece.free_from(seats["opening_deadline"].to_numpy())
-        released_by, next_starter = piece.timers(limit)
-        starters = _follow(next_starter, piece.first_trade(members, free))
-
-        trades = np.append(free - 1, released_by[starters])
-        owners = np.append(members, piece.members[starters])
-        here = (trades >= 0) & (trades < piece.end)
-        owned = seats.take(np.searchsorted(members, owners[here]))
+    for stretch in _stretches(ticks, seats):
+        every_seat = np.arange(len(stretch.seats))
+        free = stretch.free_from(stretch.seats["deadline_before"].to_numpy())
+        starters = _follow(stretch.next_starter, stretch.first_trade(every_seat, free))
+
+        trades = np.append(free - 1, stretch.released_by[starters])
+        owners = np.append(every_seat, stretch.seat_of[starters])
+        in_slice = (trades >= 0) & (trades < stretch.end)
+        trades, owners = trades[in_slice], owners[in_slice]
         tables.append(
-            published.take(trades[here])
-            .append_column("limit_seconds", owned["limit_seconds"])
-            .append_column("released_symbol", owned["symbol"])
+            stretch.seats.select(_TIMER_KEY)
+            .take(owners)
+            .append_column("seq", stretch.ticks["seq"].take(trades))
+            .append_column("micros", stretch.ticks["micros"].take(trades))
+            .append_column("index_level", pa.array(stretch.levels()[trades]))
+            .append_column("step", pc.add(trades + 1, pc.sum(stretch.seats["trades_before"])))
         )
-    return pa.concat_tables(tables)
+    return pa.concat_tables(tables).combine_chunks()
 
 
 def _chain_ends(successor: np.ndarray) -> np.ndarray:

@@ -118,10 +118,10 @@ def running_in_slices(
     )
     carried = {f"_before_{name}": fold for name, fold in folds.items()}
     before = slice_openings(rows if digest is None else digest, keys, order, carried, backward)
-    whole = {name: F.expr(fold.combine(f"_before_{name}", name)) for name, fold in folds.items()}
+    whole = [f"{fold.combine(f'_before_{name}', name)} AS {name}" for name, fold in folds.items()]
     # The window leaves its rows partitioned and sorted just as a merge join needs them.
     stitched = local.join(before.hint("merge"), [SLICE, *keys], "left")
-    return stitched.withColumns(whole).drop(*carried)
+    return stitched.selectExpr(*rows.columns, *whole)
 
 
 def slice_openings(
@@ -134,11 +134,9 @@ def slice_openings(
     """One row per key and slice, with each fold over all of the key's earlier slices."""
     steps = [f"~{name}" if backward else name for name in order]
     position = F.expr(f"struct({', '.join(steps)})" if len(steps) > 1 else steps[0])
-    totals = (
-        rows.where(f"{SLICE} != {UNSLICED}")
-        .groupBy(SLICE, *keys)
-        .agg(*[fold.summarise(position).alias(name) for name, fold in folds.items()])
-    )
+    summaries = [fold.summarise(position).alias(name) for name, fold in folds.items()]
+    sliced = rows.where(f"{SLICE} != {UNSLICED}") if keys else rows
+    totals = sliced.groupBy(SLICE, *keys).agg(*summaries)
     earlier = (
         Window.partitionBy(*keys)
         .orderBy(F.desc(SLICE) if backward else SLICE)

@@ -66,11 +66,11 @@ def _sample(rows: DataFrame, order: Sequence[str], keys: Sequence[str]) -> tuple
     """Order values and key hashes of a few rows per slice, and how many of them fill a slice."""
     total = rows.count()
     slices = _slices_wanted(rows.sparkSession, total)
-    stride = max(total // (slices * _SAMPLES_PER_SLICE), 1)
+    fraction = min(slices * _SAMPLES_PER_SLICE / max(total, 1), 1.0)
     columns = [f"double({name}) AS {name}" for name in order]
     if keys:
         columns.append(f"{_hash(keys)} AS _key")
-    drawn = rows.where(f"pmod({_hash([*keys, *order])}, {stride}) = 0").selectExpr(*columns)
+    drawn = rows.sample(fraction, seed=0).selectExpr(*columns)
     sample = pd.DataFrame(drawn.collect(), columns=drawn.columns)
     return sample, max(len(sample) // slices, 1)
 

@@ -3,25 +3,27 @@
 A staged table cuts lineage, survives the loss of any executor and can be read again cheaply.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.sources.files import Folder, write_files
 
-_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+# The scratch folders made in the current scope. The outermost scope is the whole process.
+_made_by_process: list[Folder] = []
+_scope: ContextVar[list[Folder]] = ContextVar("scratch_scope", default=_made_by_process)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder that every executor can reach."""
+    """The path of a new folder that every executor can reach, kept until its scope ends."""
     folder = Folder(spark, f"{_shared_root(spark)}/marketflow-{label}-{uuid.uuid4().hex}")
-    made = _scope.get()
-    if made is not None:
-        made.append(folder)
+    _scope.get().append(folder)
     return folder.path
 
 
@@ -46,6 +48,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@atexit.register
+def _end_process_scope() -> None:
+    with suppress(Py4JError, OSError):
+        for folder in _made_by_process:
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

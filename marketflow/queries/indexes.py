@@ -9,7 +9,8 @@ from marketflow.operators import daily, index_analytics, indexes, returns, throt
 
 def index_divisors(spark: SparkSession, folder: str) -> DataFrame:
     """Each index's divisor, from its members' base prices and weights."""
-    return indexes.index_divisors(Market(spark, folder).members)
+    market = Market(spark, folder)
+    return indexes.index_divisors(market.read("index_defs"), market.instruments)
 
 
 def weighted_components(spark: SparkSession, folder: str) -> DataFrame:

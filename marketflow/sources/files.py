@@ -5,8 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Positions and times hardly repeat, so building Parquet dictionaries for them is wasted work.
-_WRITE_OPTIONS = {"parquet.enable.dictionary#seq": "false", "parquet.enable.dictionary#ts": "false"}
+# These columns hardly repeat, so building Parquet dictionaries for them is wasted work.
+_WRITE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in ("seq", "ts", "payload")}
 
 
 def write_files(
@@ -38,6 +38,9 @@ class Folder:
         found = self._file_system.globStatus(self._at(pattern))
         return [status.getPath().getName() for status in found or []]
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._at(""))
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._at(name))
         try:

@@ -31,6 +31,8 @@ class TopicLog(AppendTable):
     ):
         super().__init__(spark, path, f"{schema}, log string", partition_by="log")
         self.many_topics = many_topics
+        # Consumers can start following the log before its first record.
+        self.folder.create()
 
     def read(self) -> DataFrame:
         return super().read().drop("log")

@@ -8,27 +8,28 @@ Neither kind ever overwrites a file or removes one that an earlier run has left.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.plans.caching import cached
 from marketflow.sources.files import Folder, write_files
 
 
+@dataclass
 class _Table:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = schema
-        self.partition_by = partition_by
-        self.file_format = file_format
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: str | None = None
+    file_format: str = "parquet"
+
+    @cached_property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def _load(self, names: Sequence[str]) -> DataFrame:
         """The rows in some folders of the table; no folders give no rows."""
@@ -37,16 +38,21 @@ class _Table:
         return rows if paths else rows.limit(0)
 
 
+@dataclass
 class AppendTable(_Table):
     """A table that only grows: ``path/[column=value/]batch=N/``. Any Spark job can read it.
 
     A batch is written to a hidden folder and then renamed into place.
     """
 
+    _batches: set[int] | None = field(default=None, init=False)
+
     def batches(self) -> list[int]:
-        """The numbers of the stored batches, in rising order."""
-        names = self.folder.names(self._batch_pattern("*"))
-        return sorted({int(name.removeprefix("batch=")) for name in names})
+        """The numbers of the stored batches in rising order. The writer lists them only once."""
+        if self._batches is None:
+            names = self.folder.names(self._batch_pattern("*"))
+            self._batches = {int(name.removeprefix("batch=")) for name in names}
+        return sorted(self._batches)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -62,16 +68,22 @@ class AppendTable(_Table):
         if self.folder.exists(batch):
             return
         draft = f"_draft-{uuid.uuid4().hex}"
+
+        def commit(partition: str) -> None:
+            if not self.folder.exists(f"{partition}/{batch}"):
+                self.folder.move(f"{draft}/{partition}", f"{partition}/{batch}")
+
+        # If the write fails, only a new listing can tell how far it got.
+        known, self._batches = self._batches, None
         try:
             write_files(rows, (self.folder / draft).path, self.partition_by, self.file_format)
-            if not self.partition_by:
-                self.folder.move(draft, batch)
-                return
-            for partition in self.folder.names(f"{draft}/*=*"):
-                if not self.folder.exists(f"{partition}/{batch}"):
-                    self.folder.move(f"{draft}/{partition}", f"{partition}/{batch}")
+            partitions = self.folder.names(f"{draft}/*=*") if self.partition_by else [""]
+            with ThreadPoolExecutor() as pool:
+                list(pool.map(commit, partitions))
         finally:
             (self.folder / draft).remove()
+        if known is not None:
+            self._batches = known | {number} if partitions else known
 
     def append_new(self, rows: DataFrame, key: Sequence[str] = ("seq",)) -> None:
         """Store, as the next batch, the rows whose key the table does not hold yet."""
@@ -84,6 +96,7 @@ class AppendTable(_Table):
         return f"{self.partition_by}=*/batch={number}" if self.partition_by else f"batch={number}"
 
 
+@dataclass
 class VersionedTable(_Table):
     """A table whose rows change. Readers see the last complete version, never part of one.
 
@@ -91,21 +104,26 @@ class VersionedTable(_Table):
     which names the current folder of every partition, so untouched partitions are not copied.
     """
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self._written: set[str] = set()
+    _latest: int | None = field(default=None, init=False)
+    _written: set[str] = field(default_factory=set, init=False)
 
-    def latest(self, before: int | None = None) -> int:
-        """The highest version, or the highest below ``before``; -1 if there is none."""
-        stored = (int(name.removesuffix(".json")) for name in self.folder.names("_versions/*.json"))
-        return max((number for number in stored if before is None or number < before), default=-1)
+    def latest(self) -> int:
+        """The highest version; -1 if there is none. Versions count up from 0 without gaps."""
+        if self._latest is None:
+            names = self.folder.names("_versions/*.json")
+            self._latest = max((int(name.removesuffix(".json")) for name in names), default=-1)
+        latest = self._latest
+        while self.has(latest + 1):
+            latest += 1
+        self._latest = latest
+        return latest
 
     def has(self, version: int) -> bool:
         return self.folder.exists(f"_versions/{version}.json")
 
     def folders(self, before: int | None = None) -> dict[str, str]:
         """Where each partition's files lie, relative to the table."""
-        version = self.latest(before)
+        version = self.latest() if before is None else before - 1
         if version < 0:
             return {}
         return json.loads(self.folder.read_text(f"_versions/{version}.json"))
@@ -150,14 +168,11 @@ class VersionedTable(_Table):
         elif not self.partition_by:
             self.replace(combine(self.read().unionByName(changes)), version)
         else:
-            changes.persist()
-            try:
+            with cached(changes):
                 values = changes.select(F.col(self.partition_by).cast("string")).distinct()
                 touched = [value for (value,) in values.collect()]
                 merged = combine(self.read(partitions=touched).unionByName(changes))
                 self.replace(merged, version, touched)
-            finally:
-                changes.unpersist()
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         path = (self.folder / name).path
@@ -178,3 +193,11 @@ class VersionedTable(_Table):
         for name in self._written - live:
             (self.folder / name).remove()
         self._written &= live
+
+
+def current_paths(spark: SparkSession, path: str) -> list[str]:
+    """The paths that a Spark reader needs to get the current rows of any table at ``path``."""
+    table = VersionedTable(spark, path, schema="")
+    if table.latest() < 0:
+        return [path]
+    return [(table.folder / name).path for name in table.folders().values()]

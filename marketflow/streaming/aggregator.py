@@ -8,8 +8,8 @@ from marketflow.plans.parallel import in_parallel
 from marketflow.sources import schemas
 from marketflow.sources.logs import TopicLog
 from marketflow.sources.tables import AppendTable, VersionedTable
+from marketflow.streaming.intake import SharesIntake, TradeIntake
 from marketflow.streaming.job import StreamJob, UpsertJob, feed, tagged
-from marketflow.streaming.landing import SharesIntake, TradeIntake
 
 _STATS = (
     "symbol string, trade_count bigint, worth double, high_price double, low_price double,"

@@ -7,8 +7,8 @@ from marketflow.market import Market
 from marketflow.operators.records import TRADE_COLUMNS
 from marketflow.sources.logs import clustered
 from marketflow.sources.tables import AppendTable
+from marketflow.streaming.intake import TradeIntake
 from marketflow.streaming.job import StreamJob
-from marketflow.streaming.landing import TradeIntake
 
 
 class TradeArchive(StreamJob):

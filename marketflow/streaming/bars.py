@@ -13,8 +13,8 @@ from marketflow.market import Market
 from marketflow.operators import bars, validation
 from marketflow.plans.staging import stage
 from marketflow.sources.tables import VersionedTable
+from marketflow.streaming.intake import TradeIntake
 from marketflow.streaming.job import StreamJob
-from marketflow.streaming.landing import TradeIntake
 
 _BARS = f"date date, symbol string, bar_start timestamp, {bars.BAR_COLUMNS}"
 _WINDOWS = "date date, window_start timestamp, symbol string, worth double, trade_count bigint"

@@ -8,8 +8,8 @@ from marketflow.operators import capitalisation, metrics, records, validation
 from marketflow.plans.parallel import in_parallel
 from marketflow.sources.logs import TopicLog
 from marketflow.sources.tables import AppendTable, VersionedTable
+from marketflow.streaming.intake import SharesIntake, TradeIntake
 from marketflow.streaming.job import StreamJob, UpsertJob, feed, tagged
-from marketflow.streaming.landing import SharesIntake, TradeIntake
 
 _LATEST_EVENTS = "symbol string, is_trade int, seq bigint, price double, shares int"
 _CHANGES = (

@@ -7,8 +7,9 @@ from marketflow.operators import indexes, metrics, records, throttle, validation
 from marketflow.plans.parallel import in_parallel
 from marketflow.sources.logs import TopicLog
 from marketflow.sources.tables import AppendTable, VersionedTable
+from marketflow.streaming.intake import TradeIntake
 from marketflow.streaming.job import StreamJob, UpsertJob
-from marketflow.streaming.landing import Landing, TradeIntake
+from marketflow.streaming.landing import Landing
 
 _RELEASES = (
     "index_name string, seq bigint, ts timestamp, released_symbol string, index_level double,"

@@ -5,19 +5,20 @@ each batch's new records are stored as a table, which the job then works from. T
 positions in each stored batch is noted, so a later batch reads only where its repeats could be.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators import records
+from marketflow.plans.caching import cached
 from marketflow.plans.copies import drop_copies
 from marketflow.sources.tables import AppendTable
 
 # The most ranges that a read of earlier batches is narrowed to.
 _MOST_RANGES = 32
-# The most positions, of eight bytes each, that are broadcast.
-_BROADCAST_POSITIONS = 2_000_000
+# The most keys, of eight bytes each, that are broadcast. More than that are shuffled.
+_BROADCAST_KEYS = 2_000_000
 
 
 class _Range(NamedTuple):
@@ -39,17 +40,15 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str, schema: str, in_order: bool = False):
         self.table = AppendTable(spark, path, schema)
         self.in_order = in_order
+        self._bounds: dict[str, dict[int, list[int]]] = {}
 
     def admit(self, batch: DataFrame, number: int) -> DataFrame:
         """Store and return the batch's records whose ``seq`` no earlier batch had."""
         stored = self.table.batches()
         if not stored or number in stored:
             return self.store(batch, number)
-        batch.persist()
-        try:
+        with cached(batch):
             return self.store(self._without_repeats(batch, number), number)
-        finally:
-            batch.unpersist()
 
     def store(self, batch: DataFrame, number: int) -> DataFrame:
         """Store and return the batch's records without looking at earlier batches."""
@@ -57,31 +56,48 @@ class Landing:
         return self.table.read_batches([number])
 
     def around(
-        self, probes: DataFrame, column: str, number: int, below: int = 0, above: int = 0
+        self,
+        probes: DataFrame,
+        keys: Sequence[str],
+        column: str,
+        number: int,
+        below: int = 0,
+        above: int = 0,
     ) -> DataFrame:
-        """At least those rows before batch ``number`` whose ``column`` is near that of a probe."""
+        """At least those rows before batch ``number`` that have a probe's keys and lie near it.
+
+        Near means that the integer ``column`` is at most this far below or above the probe's.
+        """
         spans = self._spans(column, number)
-        return self._within(spans, _cover(probes, column, spans, below, above), column)
+        return self._near(probes, keys, column, spans, _cover(probes, column, spans, below, above))
 
     def _without_repeats(self, batch: DataFrame, number: int) -> DataFrame:
         spans = self._spans("seq", number)
         if not spans:
             return batch
-        highest = max(span.high for span in spans.values())
         ranges = _cover(batch, "seq", spans)
-        seen = self._within(spans, ranges, "seq").select("seq")
-        if sum(part.rows for part in ranges) <= _BROADCAST_POSITIONS:
-            suspects = batch.where(_in_ranges("seq", ranges)).select("seq")
-            seen = F.broadcast(seen.join(F.broadcast(suspects), "seq", "left_semi"))
-        fresh = batch.join(seen, "seq", "left_anti")
+        repeats = self._near(batch, ["seq"], "seq", spans, ranges).select("seq")
+        fresh = batch.join(_broadcast_if_few(repeats, ranges), "seq", "left_anti")
         if not self.in_order:
             return fresh
+        highest = max(span.high for span in spans.values())
         refusal = f"raise_error(concat('Record ', seq, ' arrived after record {highest}.'))"
         return fresh.withColumn("seq", F.expr(f"if(seq > {highest}, seq, {refusal})"))
 
-    def _within(self, spans: dict[int, _Range], ranges: list[_Range], column: str) -> DataFrame:
+    def _near(
+        self,
+        probes: DataFrame,
+        keys: Sequence[str],
+        column: str,
+        spans: dict[int, _Range],
+        ranges: list[_Range],
+    ) -> DataFrame:
         numbers = [number for number, span in spans.items() if any(map(span.overlaps, ranges))]
-        return self.table.read_batches(numbers).where(_in_ranges(column, ranges))
+        inside = " OR ".join(f"{column} BETWEEN {r.low} AND {r.high}" for r in ranges) or "false"
+        wanted = probes.where(inside).select(F.xxhash64(*keys).alias("wanted"))
+        stored = self.table.read_batches(numbers).where(inside)
+        same_keys = F.xxhash64(*keys) == F.col("wanted")
+        return stored.join(_broadcast_if_few(wanted, ranges), same_keys, "left_semi")
 
     def _spans(self, column: str, before: int) -> dict[int, _Range]:
         """The lowest and highest value in each earlier batch that has rows.
@@ -89,10 +105,10 @@ class Landing:
         A span is measured once and noted in a file name, so one listing returns them all.
         """
         notes = self.table.folder / f"_spans/{column}"
-        known = {}
-        for name in notes.names("[0-9]*"):
-            number, *bounds = map(int, name.split("_"))
-            known[number] = bounds
+        if column not in self._bounds:
+            noted = (map(int, name.split("_")) for name in notes.names("[0-9]*"))
+            self._bounds[column] = {number: bounds for number, *bounds in noted}
+        known = self._bounds[column]
         for number in self.table.batches():
             if number < before and number not in known:
                 found = self.table.read_batches([number]).agg(F.min(column), F.max(column)).first()
@@ -118,41 +134,6 @@ def _cover(
     return [_Range(least - below, most + above, rows) for _, least, most, rows in groups.collect()]
 
 
-def _in_ranges(column: str, ranges: list[_Range]) -> str:
-    return " OR ".join(f"{column} BETWEEN {r.low} AND {r.high}" for r in ranges) or "false"
-
-
-class TradeIntake:
-    """The usual front of a job on the trade log: decode, take in once, quarantine the rejects."""
-
-    def __init__(self, instruments: DataFrame, output: str, in_order: bool = False):
-        spark = instruments.sparkSession
-        self.instruments = instruments
-        self.landing = Landing(spark, f"{output}/landed/trades", records.DECODED_TRADES, in_order)
-        self.quarantine = AppendTable(spark, f"{output}/quarantine/trades", records.REJECTED_TRADES)
-
-    def admit(self, log: DataFrame, number: int) -> DataFrame:
-        """The accepted trades of a batch of the raw log that have not been seen before."""
-        decoded = records.decode_trade_log(log.select("seq", "ts", "payload"), self.instruments)
-        self.landing.admit(decoded, number)
-        return self.admitted(number)
-
-    def admitted(self, number: int) -> DataFrame:
-        """What :meth:`admit` returns, for a batch that is stored already."""
-        fresh = self.landing.table.read_batches([number])
-        self.quarantine.append(records.rejected_trade_records(fresh), number)
-        return records.accepted_trades(fresh)
-
-
-class SharesIntake:
-    """:class:`TradeIntake` for the shares log."""
-
-    def __init__(self, spark: SparkSession, output: str, in_order: bool = False):
-        self.landing = Landing(spark, f"{output}/landed/shares", records.DECODED_SHARES, in_order)
-        self.quarantine = AppendTable(spark, f"{output}/quarantine/shares", records.REJECTED_SHARES)
-
-    def admit(self, log: DataFrame, number: int) -> DataFrame:
-        """The counts and deletes of a batch of the raw log that have not been seen before."""
-        fresh = self.landing.admit(records.decode_shares_log(log), number)
-        self.quarantine.append(records.rejected_share_records(fresh), number)
-        return records.share_updates(fresh)
+def _broadcast_if_few(keys: DataFrame, ranges: list[_Range]) -> DataFrame:
+    """Hint ``keys``, of which there are no more than probes in the ranges."""
+    return F.broadcast(keys) if sum(part.rows for part in ranges) <= _BROADCAST_KEYS else keys

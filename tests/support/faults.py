@@ -1,6 +1,7 @@
 """Stopping a job in the middle of its writes."""
 
-import itertools
+import os
+import threading
 from contextlib import contextmanager
 from unittest import mock
 
@@ -10,14 +11,20 @@ from marketflow.sources.files import Folder
 
 
 @contextmanager
-def stop_at_commit(path_part: str = "", skip: int = 0):
-    """The block must fail just after a commit whose path holds ``path_part``, ``skip`` aside."""
-    move, matches = Folder.move, itertools.count()
+def stop_at_commit(path_part: str = ""):
+    """The block must fail just after the first commit whose path holds ``path_part``.
+
+    As after a real crash, no other commit goes through from then on.
+    """
+    move, lock, stopped = Folder.move, threading.Lock(), threading.Event()
 
     def move_then_stop(folder, name, new_name):
-        move(folder, name, new_name)
-        if path_part in f"{folder.path}/{new_name}" and next(matches) >= skip:
-            raise OSError("stopped for the test")
+        with lock:
+            if not stopped.is_set():
+                move(folder, name, new_name)
+            if stopped.is_set() or path_part in os.path.normpath(f"{folder.path}/{new_name}"):
+                stopped.set()
+                raise OSError("stopped for the test")
 
     with mock.patch.object(Folder, "move", move_then_stop):
         with pytest.raises(Exception, match="stopped for the test"):

@@ -3,6 +3,7 @@
 import json
 import struct
 
+import pyarrow as pa
 import pytest
 
 from marketflow import Market, topics
@@ -77,8 +78,7 @@ def test_rejected_records_are_quarantined_with_their_payload(spark, market, tmp_
 
 def test_compacting_a_compacted_log_changes_nothing(market, tmp_path):
     once = backfill.compact_metric_log(market, f"{tmp_path}/once")
-    (version,) = (tmp_path / "once/log").glob("v*")
-    compacted = market.with_locations(metric_log=str(version))
+    compacted = market.with_locations(metric_log=f"{tmp_path}/once/log")
     assert_same(backfill.compact_metric_log(compacted, f"{tmp_path}/twice"), once.toArrow())
 
 
@@ -103,8 +103,9 @@ def test_a_backfill_keeps_each_keys_history_in_order_and_replaces_the_last(marke
         history = expected(market.folder, name).sort_by([(key, "ascending") for key in order])
         payloads = [record.payload for record in log if record.topic == topic]
         values = [payload and struct.unpack(">d", payload)[0] for payload in payloads]
-        assert values == pytest.approx(history[column].to_pylist(), abs=1e-6, rel=1e-9)
-        assert list(tmp_path.glob(f"log/v1-*/*={topic}/*.parquet"))
+        written = pa.table({"place": range(len(values)), "value": values})
+        assert_same(written, list(enumerate(history[column].to_pylist())))
+        assert list(tmp_path.glob(f"*/v1-*/*={topic}/*.parquet"))
 
 
 def test_routed_trades_are_keyless_json_in_their_companys_folder(market_of, tmp_path):

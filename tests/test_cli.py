@@ -41,6 +41,19 @@ def test_a_query_is_written_out_but_never_over_an_existing_folder(spark, awkward
     assert_same(spark.read.parquet(f"{tmp_path}/result"), expected(awkward_tables, "max_drawdown"))
 
 
+def test_show_prints_a_jobs_current_table(spark, awkward_tables, tmp_path, capsys):
+    folders = f"--input {awkward_tables} --output {tmp_path}/out --progress {tmp_path}/progress"
+    cli.main(f"symbol-stats {folders}".split())
+    cli.main(["show", f"{tmp_path}/out/table"])
+    assert "|.CED.B" in capsys.readouterr().out
+
+
+def test_a_stream_on_a_missing_folder_is_refused(spark, tmp_path):
+    folders = f"--input {tmp_path}/nothing --output {tmp_path}/out --progress {tmp_path}/progress"
+    with pytest.raises(FileNotFoundError, match="no metric_log"):
+        cli.main(f"index-board {folders}".split())
+
+
 def test_a_misspelt_table_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main("publish-trades --input a --output b --table trade=c".split())

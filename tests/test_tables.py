@@ -83,7 +83,7 @@ def test_landing_admits_each_position_once_in_any_order(spark, tmp_path, rows):
 def test_landing_shuffles_when_there_are_too_many_suspects_to_broadcast(
     spark, tmp_path, rows, monkeypatch
 ):
-    monkeypatch.setattr("marketflow.streaming.landing._BROADCAST_POSITIONS", 0)
+    monkeypatch.setattr("marketflow.streaming.landing._BROADCAST_KEYS", 0)
     landing = Landing(spark, str(tmp_path), SCHEMA)
     landing.admit(rows((1, "a"), (3, "a")), 0)
     assert_same(landing.admit(rows((1, "a"), (2, "a"), (3, "a")), 1), [(2, "a")])
@@ -93,7 +93,7 @@ def test_landing_reads_only_the_batches_near_its_probes(spark, tmp_path, rows):
     landing = Landing(spark, str(tmp_path), SCHEMA)
     for number in range(4):
         landing.store(rows((1000 * number, "a"), (1000 * number + 9, "a")), number)
-    near = landing.around(rows((9, "a"), (2995, "a")), "seq", 4, above=5)
+    near = landing.around(rows((9, "a"), (2995, "a")), ["day"], "seq", 4, above=5)
     assert_same(near, [(9, "a"), (3000, "a")])
     assert {Path(file).parent.name for file in near.inputFiles()} == {"batch=0", "batch=3"}
 
