@@ -25,11 +25,11 @@ def ingest_trade_log(market: Market, output: str) -> DataFrame:
     )
     table = AppendTable(market.spark, f"{output}/table", records.TRADE_COLUMNS)
     quarantine = AppendTable(market.spark, f"{output}/quarantine", records.REJECTED_TRADES)
-    with cached(drop_copies(decoded)) as once:
+    with cached(decoded):
         in_parallel(
             market.spark,
-            lambda: table.append_new(records.accepted_trades(once)),
-            lambda: quarantine.append_new(records.rejected_trade_records(once)),
+            lambda: table.append_new(drop_copies(records.accepted_trades(decoded))),
+            lambda: quarantine.append_new(drop_copies(records.rejected_trade_records(decoded))),
         )
     accepted = table.read().selectExpr(
         "seq", "ts", "'accepted' AS status", "code", "symbol", "volume", "price"

@@ -3,8 +3,9 @@
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from marketflow.operators.indexes import index_members
@@ -58,7 +59,8 @@ class Market:
             return self._from_broker(self.spark.readStream, table)
         if not Folder(self.spark, location).exists():
             raise FileNotFoundError(f"There is no {table} at {location}.")
-        reader = self.spark.readStream.schema(schemas.TABLES[table])
+        # By default Spark would ignore a new file that is dated a week before the others.
+        reader = self.spark.readStream.schema(schemas.TABLES[table]).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream accepts a single file only when it is named by a glob pattern.
@@ -89,7 +91,6 @@ class Market:
         small = Folder(self.spark, self.location(table)).size() <= BROADCAST_BYTES
         return F.broadcast(rows) if small else rows
 
-    def _from_broker(self, reader, table: str) -> DataFrame:
-        envelopes = reader.load(format="kafka", **broker.source_options(self.location(table)))
+    def _from_broker(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
         columns = StructType.fromDDL(schemas.TABLES[table]).names
-        return broker.from_envelope(envelopes).select(*columns)
+        return broker.read_log(reader, self.location(table)).select(*columns)

@@ -16,7 +16,8 @@ from marketflow.operators.records import accepted_trades, decode_trade_log
 from marketflow.plans.as_of import as_of
 from marketflow.plans.lookup import lookup
 from marketflow.plans.parallel import in_parallel
-from marketflow.plans.running import Max, running
+from marketflow.plans.running import Max, Min, running_in_slices
+from marketflow.plans.slicing import slice_rows
 from marketflow.plans.staging import stage
 
 DEFAULT_TIMEOUT_SECONDS = 60
@@ -154,20 +155,19 @@ def audit_replies(
     answered = replies.where("correlation_id IS NOT NULL").selectExpr(
         *columns, "1 AS is_reply", "unix_micros(ts) AS answered"
     )
-    folds = {"last_asked": Max("asked"), "last_answered": Max("answered", exclusive=True)}
-    timeline = asked.unionByName(answered, allowMissingColumns=True)
-    known = requests.select(*CONVERSATION).distinct().withColumn("known", F.lit(True))
+    order = ["micros", "is_reply", "seq"]
+    timeline = slice_rows(asked.unionByName(answered, allowMissingColumns=True), order, CONVERSATION)
+    past = {"last_asked": Max("asked"), "last_answered": Max("answered", exclusive=True)}
+    future = {"next_asked": Min("asked")}
+    seen = running_in_slices(timeline, CONVERSATION, order, past)
+    seen = running_in_slices(seen, CONVERSATION, order, future, backward=True, digest=timeline)
+
     verdict = f"""
-        CASE WHEN known IS NULL THEN 'foreign'
+        CASE WHEN last_asked IS NULL AND next_asked IS NULL THEN 'foreign'
              WHEN micros - last_asked <= {timeout_seconds * MICROS_PER_SECOND}
              THEN if(last_answered >= last_asked, 'duplicate', 'used')
              ELSE 'untimely' END"""
     output = ["reply_topic AS topic", "seq", "correlation_id"]
-    judged = (
-        running(timeline, CONVERSATION, ["micros", "is_reply", "seq"], folds)
-        .where("is_reply = 1")
-        .join(known, CONVERSATION, "left")
-        .selectExpr(*output, f"{verdict} AS verdict")
-    )
+    judged = seen.where("is_reply = 1").selectExpr(*output, f"{verdict} AS verdict")
     anonymous = replies.where("correlation_id IS NULL").selectExpr(*output, "'no_id' AS verdict")
     return judged.unionByName(anonymous)

@@ -2,35 +2,42 @@
 
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from marketflow.sources import schemas
 
 SCHEME = "kafka://"
 
 
-def source_options(location: str) -> dict[str, str]:
-    """Connector options for ``kafka://host:port[,...]/topic[,...][?option=value&...]``."""
+def read_log(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """The records at ``kafka://host:port[,...]/topic[,...][?option=value&...]``.
+
+    The option ``partitions`` is for :func:`from_envelope`; all others go to the connector.
+    """
     url = urlsplit(location)
-    return {
+    options = {
         "kafka.bootstrap.servers": url.netloc,
         "subscribe": url.path.strip("/"),
         "startingOffsets": "earliest",
         "includeHeaders": "true",
         **dict(parse_qsl(url.query)),
     }
+    partitions = int(options.pop("partitions", 1))
+    return from_envelope(reader.load(format="kafka", **options), partitions)
 
 
-def from_envelope(envelopes: DataFrame) -> DataFrame:
-    """Log records from the connector's rows.
+def from_envelope(envelopes: DataFrame, partitions: int = 1) -> DataFrame:
+    """Log records from the connector's rows, for topics with at most this many partitions.
 
-    The offset serves as ``seq``. It identifies and orders records only within a partition, so a
-    topic with several partitions is refused rather than losing records as supposed copies.
+    The partitions' offsets are interleaved into ``seq``. That identifies each record and keeps the
+    order of each key, but only a single partition has an order across keys. A record from a higher
+    partition is refused, since it would be lost as a supposed copy of another.
     """
-    refusal = "raise_error(concat('Topic ', topic, ' has more than one partition.'))"
+    refusal = f"raise_error(concat('Topic ', topic, ' has more partitions than {partitions}.'))"
     return envelopes.selectExpr(
-        f"if(`partition` = 0, `offset`, {refusal}) AS seq",
+        f"if(`partition` < {partitions}, `offset` * {partitions} + `partition`, {refusal}) AS seq",
         "`timestamp` AS ts",
         "topic",
         "string(key) AS record_key",

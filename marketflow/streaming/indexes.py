@@ -15,6 +15,10 @@ _RELEASES = (
     "index_name string, seq bigint, ts timestamp, released_symbol string, index_level double,"
     " step bigint"
 )
+_COMPONENTS = (
+    "index_name string, symbol string, weight int, last_seq bigint, last_price double,"
+    " component double"
+)
 _LEVELS = (
     "index_name string, index_level double, members_priced bigint, members_total bigint,"
     " last_seq bigint"
@@ -22,33 +26,34 @@ _LEVELS = (
 
 
 class _ThrottledIndexes(StreamJob):
-    """Throttled levels of trades that arrive in order, published to ``output/metrics``."""
+    """Throttled levels of trades that arrive in order, published to ``output/metrics``.
+
+    The members' latest weighted prices are kept in ``output/components``.
+    """
 
     def __init__(self, market: Market, output: str, limit_seconds: int):
         super().__init__(market, output)
         self.limit_seconds = limit_seconds
         self.prices = VersionedTable(self.spark, f"{output}/prices", throttle.PRICES)
         self.timers = VersionedTable(self.spark, f"{output}/timers", throttle.TIMERS)
+        self.components = VersionedTable(self.spark, f"{output}/components", _COMPONENTS)
         self.releases = AppendTable(self.spark, f"{output}/releases", _RELEASES)
         self.log = TopicLog(self.spark, f"{output}/metrics")
 
     def result(self) -> DataFrame:
         return self.releases.read().select("index_name", "seq", "released_symbol", "index_level")
 
-    def components(self) -> DataFrame:
-        """The latest weighted price of every member that has traded."""
-        prices = self.prices.read().selectExpr("symbol", "seq AS last_seq", "price AS last_price")
-        return indexes.index_components(prices, self.market.members)
-
     def _advance(self, trades: DataFrame, number: int) -> None:
         before = throttle.ThrottleState(self.prices.read(number), self.timers.read(number))
         members = self.market.members
         releases, after = throttle.throttle(trades, members, [self.limit_seconds], before)
+        latest = after.prices.selectExpr("symbol", "seq AS last_seq", "price AS last_price")
         in_parallel(
             self.spark,
             lambda: self._publish(releases.drop("limit_seconds"), number),
             lambda: self.prices.replace(after.prices, number),
             lambda: self.timers.replace(after.timers, number),
+            lambda: self.components.replace(indexes.index_components(latest, members), number),
         )
 
     def _publish(self, releases: DataFrame, number: int) -> None:

@@ -14,6 +14,7 @@ from marketflow.sources.files import Folder
 from marketflow.sources.tables import VersionedTable
 
 _PAIRING_FILE = "_pairing"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -84,21 +85,32 @@ class UpsertJob(StreamJob):
     key: ClassVar[tuple[str, ...]]
     # A changed row that fails this condition removes its key from the table.
     keep_if: ClassVar[str] = "true"
+    # Every state partition writes a file in every batch, and the state is only one row per key.
+    state_partitions: ClassVar[int] = 8
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
         self.table = VersionedTable(self.spark, f"{output}/table", self.schema)
 
+    def start(self, progress: str, interval: str | None = None) -> StreamingQuery:
+        # A stream takes its number of state partitions from the session at the moment it starts.
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, min(int(usual), self.state_partitions))
+        try:
+            return super().start(progress, interval)
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+
     def process(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             # Spark saves the aggregate's state only as the batch is read, even when it is a repeat.
             batch.write.save(format="noop", mode="append")
             return
-        rows = self.table.read().selectExpr("*", "0 AS _new").unionByName(
-            batch.selectExpr("*", "1 AS _new")
-        )
-        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*batch.columns), "_new").alias("row"))
-        self.table.replace(newest.select("row.*").where(self.keep_if), number)
+        stored = self.table.read().withColumn("age", F.lit(1))
+        changed = batch.withColumn("age", F.lit(0))
+        newest = F.min_by(F.struct(*batch.columns), "age").alias("row")
+        rows = stored.unionByName(changed).groupBy(*self.key).agg(newest).select("row.*")
+        self.table.replace(rows.where(self.keep_if), number)
 
     def result(self) -> DataFrame:
         return self.table.read()

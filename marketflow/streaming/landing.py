@@ -71,6 +71,15 @@ class Landing:
         spans = self._spans(column, number)
         return self._near(probes, keys, column, spans, _cover(probes, column, spans, below, above))
 
+    def highest(self, column: str, number: int) -> int | None:
+        """The highest value of an integer column before batch ``number``, if there is any."""
+        return max((span.high for span in self._spans(column, number).values()), default=None)
+
+    def since(self, column: str, number: int, low: int) -> DataFrame:
+        """The rows before batch ``number`` whose integer ``column`` is at least ``low``."""
+        numbers = [n for n, span in self._spans(column, number).items() if span.high >= low]
+        return self.table.read_batches(numbers).where(f"{column} >= {low}")
+
     def _without_repeats(self, batch: DataFrame, number: int) -> DataFrame:
         spans = self._spans("seq", number)
         if not spans:
@@ -80,7 +89,7 @@ class Landing:
         fresh = batch.join(_broadcast_if_few(repeats, ranges), "seq", "left_anti")
         if not self.in_order:
             return fresh
-        highest = max(span.high for span in spans.values())
+        highest = self.highest("seq", number)
         refusal = f"raise_error(concat('Record ', seq, ' arrived after record {highest}.'))"
         return fresh.withColumn("seq", F.expr(f"if(seq > {highest}, seq, {refusal})"))
 

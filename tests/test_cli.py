@@ -1,6 +1,9 @@
 """The command line, and the way in and out of a broker."""
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameReader
 
 from marketflow import Market, cli
 from marketflow.sources import broker
@@ -60,15 +63,22 @@ def test_a_misspelt_table_is_refused(capsys):
     assert "trade_log" in capsys.readouterr().err
 
 
-def test_a_broker_address_becomes_connector_options():
+def test_a_broker_address_is_read_through_the_connector(spark):
+    rows = [(b"ASH", None, "t-a", partition, 7, at(1), None) for partition in (0, 1)]
     # The host names are made up for the test.
-    options = broker.source_options("kafka://one:9092,two:9092/t-a,t-b?maxOffsetsPerTrigger=50")
-    assert options == {
+    address = "kafka://one:9092,two:9092/t-a,t-b?partitions=2&minPartitions=50"
+    market = Market(spark, "unused", {"shares_log": address})
+    envelopes = spark.createDataFrame(rows, ENVELOPE)
+    with mock.patch.object(DataFrameReader, "load", return_value=envelopes) as load:
+        records = market.read("shares_log")
+    assert_same(records, [(14, at(1), "ASH", None), (15, at(1), "ASH", None)])
+    assert load.call_args.kwargs == {
+        "format": "kafka",
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "t-a,t-b",
         "startingOffsets": "earliest",
         "includeHeaders": "true",
-        "maxOffsetsPerTrigger": "50",
+        "minPartitions": "50",
     }
 
 
@@ -81,7 +91,7 @@ def test_envelopes_become_records_and_back(spark):
 
 def test_offsets_of_several_partitions_are_not_mistaken_for_positions(spark):
     envelopes = spark.createDataFrame([(None, None, "t", 1, 7, at(1), None)], ENVELOPE)
-    with pytest.raises(Exception, match="more than one partition"):
+    with pytest.raises(Exception, match="more partitions than 1"):
         broker.from_envelope(envelopes).collect()
 
 

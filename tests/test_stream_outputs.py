@@ -110,7 +110,7 @@ def test_index_components_stay_readable_while_timers_are_pending(deliver):
     deliver(indexes.IndexCalculator, trade_log=[trade(1, "CED", 4.0)])
     job = deliver(indexes.IndexCalculator, trade_log=[trade(2, "CED", 6.0, seconds=9)])
     assert job.result().isEmpty()
-    assert_same(job.components(), [("leaders-12", ".CED.B", 25, 2, 6.0, 150.0)])
+    assert_same(job.components.read(), [("leaders-12", ".CED.B", 25, 2, 6.0, 150.0)])
 
 
 def test_text_boards_show_codes_in_board_order(deliver, tmp_path):
@@ -157,8 +157,9 @@ def test_receiver_answers_requests_and_quarantines_only_rejected_ones(deliver, t
 
 def test_a_request_is_open_then_times_out_and_a_delayed_reply_still_settles_it(deliver):
     def outcome(**tables):
-        first = deliver(submissions.SubmissionClient, **tables).live_result().where("seq = 1")
-        return tuple(first.select("status", "body").first())
+        stored = deliver(submissions.SubmissionClient, **tables).outcomes.read()
+        (row,) = stored.select("status", "reply.body").collect()
+        return tuple(row)
 
     def reply(seq, seconds, body):
         return (seq, at(seconds), "desk", None, body, request_headers("a")[:1])
