@@ -18,18 +18,18 @@ class DailyStats:
     step, and merged second, so whatever a stopped run has left unmerged the next load finishes.
     """
 
-    def __init__(self, instruments: DataFrame, output: str):
-        self.intake = TradeIntake(instruments, output)
+    def __init__(self, market: Market, output: str):
+        self.intake = TradeIntake(market, output)
         schema = f"symbol string, trade_date date, {bars.BAR_COLUMNS}"
-        self.table = VersionedTable(instruments.sparkSession, f"{output}/table", schema, "trade_date")
+        self.table = VersionedTable(market.spark, f"{output}/table", schema, "trade_date")
 
     def merge(self, load: DataFrame) -> None:
         """Add one load of raw records, rewriting only the dates of its new trades."""
         number = max(self.intake.landing.table.batches(), default=-1) + 1
-        self.intake.admit(load, number)
+        self.intake.land(load, number)
         combine = partial(bars.merge_bars, keys=daily.DAILY_KEY)
         for unmerged in range(self.table.latest() + 1, number + 1):
-            self.table.merge(daily.daily_bars(self.intake.admitted(unmerged)), combine, unmerged)
+            self.table.merge(daily.daily_bars(self.intake.sort_out(unmerged)), combine, unmerged)
 
     def read(self) -> DataFrame:
         measures = ["trade_count", "volume", "worth", "high_price", "low_price", "close_price"]
@@ -41,7 +41,7 @@ def merge_daily_stats(market: Market, output: str, loads: int = 1) -> DataFrame:
 
     A long log can be taken as several ``loads``, ranges of positions that are committed one by one.
     """
-    stats, log = DailyStats(market.instruments, output), market.read("trade_log")
+    stats, log = DailyStats(market, output), market.read("trade_log")
     low, high = log.agg(F.min("seq"), F.max("seq")).first()
     if low is not None:
         width = (high - low) // loads + 1

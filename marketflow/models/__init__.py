@@ -1 +1 @@
-"""Models learned from the market's history. Each is judged on later dates or by its own fit."""
+"""Models learned from the market's history. Each is measured on later dates or by its own fit."""

@@ -20,11 +20,9 @@ _FEWEST_EXAMPLES = 30
 
 
 def forecast_activity(trades: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
-    """Actual and forecast trades in every hour of the last dates, for symbols that traded before."""
-    hourly = stage(
-        trades.groupBy("symbol", utc_date().alias("trade_date"), slot_number(HOUR).alias("hour"))
-        .agg(F.count("*").alias("trades"))
-    )
+    """Actual and forecast trades in every hour of the last dates, for symbols seen before then."""
+    timed = trades.withColumns({"trade_date": utc_date(), "hour": slot_number(HOUR)})
+    hourly = stage(timed.groupBy(*DAILY_KEY, "hour").agg(F.count("*").alias("trades")))
     is_test = in_test_period(hourly, "trade_date", test_days)
     training = hourly.where(~is_test)
     days = _daily_features(hourly, training.select("symbol").distinct())
@@ -54,7 +52,8 @@ def _daily_features(hourly: DataFrame, symbols: DataFrame) -> DataFrame:
     days = on_every_date(symbols, hourly).join(counts, DAILY_KEY, "left").fillna({"trades": 0})
     past = Window.partitionBy("symbol").orderBy("day")
     features = {
-        name: F.avg("trades").over(past.rowsBetween(start, -1)) for name, start in _LOOKBACKS.items()
+        name: F.avg("trades").over(past.rowsBetween(start, -1))
+        for name, start in _LOOKBACKS.items()
     }
     return stage(days.withColumns(features).where("day > 0"))
 
@@ -66,11 +65,11 @@ def _fit_daily_count(examples: DataFrame) -> Column:
         return F.col("whole_past")
     # The variance of a count grows with its level. Unweighted, the busiest symbol would decide.
     weighted = active.withColumn("weight", F.expr("1 / (1 + whole_past)"))
-    assembled = VectorAssembler(inputCols=list(_LOOKBACKS), outputCol="features").transform(weighted)
+    assembler = VectorAssembler(inputCols=list(_LOOKBACKS), outputCol="features")
     regression = LinearRegression(
         labelCol="trades", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
     )
-    coefficients = regression.fit(assembled).coefficients
+    coefficients = regression.fit(assembler.transform(weighted)).coefficients
     return sum(F.col(name) * float(value) for name, value in zip(_LOOKBACKS, coefficients))
 
 

@@ -1,4 +1,4 @@
-"""How likely a request is to time out, judged from what is known when it is sent.
+"""How likely a request is to time out, predicted from what is known when it is sent.
 
 The model is a logistic regression on the reply topic, the record key, the hour and the volume.
 """

@@ -89,12 +89,11 @@ def slot_closes(trades: DataFrame, seconds: int) -> DataFrame:
 def price_grid(trades: DataFrame, seconds: int = 15 * MINUTE) -> DataFrame:
     """The latest price in every slot between a symbol's first and last trade of each date."""
     same_date = Window.partitionBy("symbol", F.expr(f"floor(slot * {seconds} / {DAY})"))
+    last_empty = F.lead("slot").over(same_date.orderBy("slot")) - 1
     filled = (
         slot_closes(trades, seconds)
-        .withColumn("next_slot", F.lead("slot").over(same_date.orderBy("slot")))
-        .selectExpr(
-            "*", "posexplode(sequence(slot, coalesce(next_slot - 1, slot))) AS (stale_slots, filled)"
-        )
+        .withColumn("valid_until", F.coalesce(last_empty, "slot"))
+        .selectExpr("*", "posexplode(sequence(slot, valid_until)) AS (stale_slots, filled)")
     )
     return filled.select(
         "symbol",

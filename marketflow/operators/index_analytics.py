@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketflow.functions.clock import HOUR
 from marketflow.operators.daily import on_every_date
 
 
@@ -18,6 +19,34 @@ def attribution(closes: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def price_coverage(
+    trades: DataFrame, members: DataFrame, instruments: DataFrame, stale_seconds: int = HOUR
+) -> DataFrame:
+    """How far each current level can be trusted, as shares of the index's worth at base prices.
+
+    A member is unpriced if it has never traded, and stale if it has not traded for longer than
+    ``stale_seconds`` before the index's own latest trade.
+    """
+    last_traded = trades.groupBy("symbol").agg(F.max("ts").alias("last_ts"))
+    clock = F.max("last_ts").over(Window.partitionBy("index_name"))
+    aged = (
+        members.join(instruments.select("symbol", "base_price"), "symbol")
+        .join(last_traded, "symbol", "left")
+        .withColumn("clock_ts", clock)
+        .selectExpr(
+            "*",
+            "base_price * weight / base_worth AS share",
+            f"last_ts + INTERVAL {stale_seconds} SECONDS < clock_ts AS stale",
+        )
+    )
+    return aged.groupBy("index_name", "clock_ts").agg(
+        F.expr("count_if(last_ts IS NULL)").alias("members_unpriced"),
+        F.expr("sum(if(last_ts IS NULL, share, 0))").alias("unpriced_share"),
+        F.count_if("stale").alias("members_stale"),
+        F.expr("sum(if(stale, share, 0))").alias("stale_share"),
+    )
+
+
 def capped_weights(components: DataFrame, cap: float = 0.10) -> DataFrame:
     """Reweight each index so that no positive component's share exceeds the cap.
 
@@ -36,9 +65,10 @@ def capped_weights(components: DataFrame, cap: float = 0.10) -> DataFrame:
         }
     )
     implied = F.expr("1 - larger * cap") / F.sum("raw_share").over(smallest_first)
+    factor = F.max("implied").over(index)
     return (
         shares.withColumn("implied", implied)
-        .withColumn("capped_share", F.least("cap", F.max("implied").over(index) * F.col("raw_share")))
+        .withColumn("capped_share", F.least("cap", factor * F.col("raw_share")))
         .selectExpr(
             "index_name",
             "symbol",

@@ -15,7 +15,7 @@ from marketflow.plans.staging import stage
 
 # Components are summed in two parts, above and below this size. The upper part adds up without
 # rounding, so an absurdly large price leaves no error behind once the next trade replaces it.
-COARSE_UNIT = 1 << 30
+COARSE_UNIT = 1 << 20
 
 
 def _constituents(index_defs: DataFrame) -> DataFrame:

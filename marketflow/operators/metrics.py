@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketflow import topics
 from marketflow.operators.worth import with_worth
-from marketflow.plans.running import Max, Min, Sum, running, running_in_slices
+from marketflow.plans.running import Max, Min, Sum, running_in_slices
 from marketflow.plans.slicing import slice_rows
 
 

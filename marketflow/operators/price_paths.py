@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.clock import event_order
 from marketflow.plans.lookup import lookup
-from marketflow.plans.running import Last, Max, running
+from marketflow.plans.running import Last, Max, running, running_in_slices
 from marketflow.plans.shipping import ship_by_value
 from marketflow.plans.slicing import SLICE, UNSLICED, slice_rows
 from marketflow.plans.staging import stage
@@ -40,12 +40,15 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
 
     Also gives the trades at the peak, the trough and the recovery, all null if it never fell.
     """
-    timed = trades.withColumn("micros", F.unix_micros("ts"))
-    falls = running(timed, ["symbol"], ["micros", "seq"], {"peak": Max("price")})
-    deepest = F.expr("min(struct(-(1 - price / peak) AS negated, ts, seq, peak))").alias("trough")
+    order = ["micros", "seq"]
+    sliced = slice_rows(trades.withColumn("micros", F.unix_micros("ts")), order, ["symbol"])
+    falls = running_in_slices(sliced, ["symbol"], order, {"peak": Max("price")})
+    fall = "struct(-(1 - price / peak) AS negated, timestamp_micros(micros) AS ts, seq, peak)"
     troughs = stage(
-        falls.groupBy("symbol")
-        .agg(deepest)
+        falls.groupBy(SLICE, "symbol")
+        .agg(F.expr(f"min({fall})").alias("trough"))
+        .groupBy("symbol")
+        .agg(F.min("trough").alias("trough"))
         .select("symbol", "trough.*")
         .select(
             "symbol",

@@ -1,4 +1,4 @@
-"""Health checks of the raw logs."""
+"""Health checks of the feeds and the raw logs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,13 @@ def trade_log_health(
 
     A record's lateness is how far its time lies behind the highest time up to its position.
     """
-    judged = decode_trade_log(log, instruments).selectExpr(
+    checked = decode_trade_log(log, instruments).selectExpr(
         "seq",
         "unix_micros(ts) AS micros",
         "status",
         "status = 'accepted' AND NOT record_key <=> symbol AS wrong_key",
     )
-    records = stage(judged.groupBy(*judged.columns).agg(F.count("*").alias("copies")))
+    records = stage(checked.groupBy(*checked.columns).agg(F.count("*").alias("copies")))
     timed = running(records, [], ["seq"], {"clock": Max("micros")}).selectExpr(
         "*", "timestamp_micros(micros) AS ts", "(clock - micros) DIV 1000 AS lateness_ms"
     )
@@ -68,3 +68,21 @@ def metric_regressions(log: DataFrame) -> DataFrame:
         "previous.metric_value AS previous_value",
         "ts < previous.ts AS older_ts",
     )
+
+
+def resent_trades(trades: DataFrame) -> DataFrame:
+    """Per symbol and date with resends: how many there were, and the worth that they add.
+
+    A resend repeats a trade's time, symbol, volume and price under a new position. It counts as a
+    trade of its own everywhere, so this is the most by which resends inflate the totals.
+    """
+    contents = trades.groupBy("symbol", "ts", "volume", "price").agg(F.count("*").alias("sent"))
+    return (
+        contents.groupBy("symbol", utc_date().alias("trade_date"))
+        .agg(
+            F.sum("sent").alias("trade_count"),
+            F.expr("sum(sent - 1)").alias("resent"),
+            F.expr("sum((sent - 1) * price * volume)").alias("resent_worth"),
+        )
+        .where("resent > 0")
+    )

@@ -8,9 +8,9 @@ from marketflow.operators.submissions import DEFAULT_TIMEOUT_SECONDS
 
 
 def hourly_service_levels(outcomes: DataFrame) -> DataFrame:
-    """Requests, timeouts and the mean, exact 95th percentile and highest latency per topic and hour.
+    """Requests, timeouts and the mean, 95th percentile and highest latency per topic and hour.
 
-    The percentile is read from a histogram, which the timeout bounds at one row per millisecond.
+    The percentile is exact. It is read from a histogram of at most one row per millisecond.
     """
     keys = ["reply_topic", "hour_start"]
     histogram = (
@@ -25,11 +25,12 @@ def hourly_service_levels(outcomes: DataFrame) -> DataFrame:
             "this_fast": F.sum("replies").over(hour.orderBy("latency_ms")),
         }
     )
+    covers_95 = F.expr("100 * this_fast >= 95 * replied")
     return ranked.groupBy(*keys).agg(
         F.sum("requests").alias("requests"),
         F.expr("sum(requests - replies)").alias("timed_out"),
         F.expr("try_divide(sum(latency_ms * replies), sum(replies))").alias("mean_latency_ms"),
-        F.expr("min(if(100 * this_fast >= 95 * replied, latency_ms, NULL))").alias("p95_latency_ms"),
+        F.min(F.when(covers_95, F.col("latency_ms"))).alias("p95_latency_ms"),
         F.max("latency_ms").alias("max_latency_ms"),
     )
 

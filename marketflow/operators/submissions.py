@@ -94,6 +94,24 @@ def destination_totals(routed: DataFrame) -> DataFrame:
     )
 
 
+def repeated_submissions(requests: DataFrame) -> DataFrame:
+    """The conversations in which more than one of the distinct accepted ``requests`` was sent.
+
+    The receiver routes a retry like any other request, so each of these reached a company more
+    than once. ``extra_volume`` is what all but the first attempt added.
+    """
+    return (
+        requests.groupBy(*CONVERSATION)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.expr("sum(volume) - min_by(volume, seq)").alias("extra_volume"),
+        )
+        .where("attempts > 1")
+    )
+
+
 def acknowledgements(requests: DataFrame) -> DataFrame:
     """The reply record for each accepted request. It takes the request's position, time and key."""
     head = "concat('Submitted: Trade{symbol=', code, ', volume=', string(volume), ', price=')"
@@ -156,7 +174,8 @@ def audit_replies(
         *columns, "1 AS is_reply", "unix_micros(ts) AS answered"
     )
     order = ["micros", "is_reply", "seq"]
-    timeline = slice_rows(asked.unionByName(answered, allowMissingColumns=True), order, CONVERSATION)
+    both = asked.unionByName(answered, allowMissingColumns=True)
+    timeline = slice_rows(both, order, CONVERSATION)
     past = {"last_asked": Max("asked"), "last_answered": Max("answered", exclusive=True)}
     future = {"next_asked": Min("asked")}
     seen = running_in_slices(timeline, CONVERSATION, order, past)
@@ -168,6 +187,6 @@ def audit_replies(
              THEN if(last_answered >= last_asked, 'duplicate', 'used')
              ELSE 'untimely' END"""
     output = ["reply_topic AS topic", "seq", "correlation_id"]
-    judged = seen.where("is_reply = 1").selectExpr(*output, f"{verdict} AS verdict")
+    with_id = seen.where("is_reply = 1").selectExpr(*output, f"{verdict} AS verdict")
     anonymous = replies.where("correlation_id IS NULL").selectExpr(*output, "'no_id' AS verdict")
-    return judged.unionByName(anonymous)
+    return with_id.unionByName(anonymous)

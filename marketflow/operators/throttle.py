@@ -85,20 +85,22 @@ def throttle(
     def per_slice(seats: DataFrame, function, schema: str) -> DataFrame:
         return ticks.groupBy(SLICE).cogroup(seats.groupBy(SLICE)).applyInArrow(function, schema)
 
+    def chain(tables: DataFrame) -> DataFrame:
+        in_order = tables.repartition(*_TIMER_KEY).sortWithinPartitions(*_TIMER_KEY, SLICE)
+        return in_order.mapInArrow(_chain, _CHAINED)
+
     hand_overs = per_slice(_seats(closes, members, limits), _hand_over_tables, _HAND_OVER)
-    if state is not None:
+    if state is None:
+        chained = chain(hand_overs)
+    else:
         carried = state.timers.selectExpr(
             *_TIMER_KEY,
             f"{_CARRIED} AS {SLICE}",
             f"array({_LONG_AGO}L) AS up_to",
             "array(deadline) AS hand_on",
         )
-        hand_overs = hand_overs.unionByName(carried, allowMissingColumns=True)
-    chained = stage(
-        hand_overs.repartition(*_TIMER_KEY)
-        .sortWithinPartitions(*_TIMER_KEY, SLICE)
-        .mapInArrow(_chain, _CHAINED)
-    )
+        # Both the releases and the next state are going to be read from this.
+        chained = stage(chain(hand_overs.unionByName(carried, allowMissingColumns=True)))
     releases = per_slice(chained.where(f"{SLICE} != {_CARRIED}"), _releases, _RELEASE).selectExpr(
         "limit_seconds",
         "index_name",

@@ -68,10 +68,8 @@ def new_extremes(trades: DataFrame, earlier: DataFrame) -> DataFrame:
     ``earlier`` holds the :func:`symbol_stats` of all trades before these. A price within those
     extremes can neither set a record nor prevent one, so most trades never reach the shuffle.
     """
-    outside = (
-        trades.join(earlier.select("symbol", "high_price", "low_price"), "symbol", "left")
-        .where("(price BETWEEN low_price AND high_price) IS NOT TRUE")
-    )
+    known = trades.join(earlier.select("symbol", "high_price", "low_price"), "symbol", "left")
+    outside = known.where("(price BETWEEN low_price AND high_price) IS NOT TRUE")
     folds = {"high": Max("price", exclusive=True), "low": Min("price", exclusive=True)}
     return (
         running(outside, ["symbol"], ["seq"], folds)

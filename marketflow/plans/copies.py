@@ -1,7 +1,6 @@
 """Removing redelivered copies of rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:

@@ -135,6 +135,7 @@ def slice_openings(
     steps = [f"~{name}" if backward else name for name in order]
     position = F.expr(f"struct({', '.join(steps)})" if len(steps) > 1 else steps[0])
     summaries = [fold.summarise(position).alias(name) for name, fold in folds.items()]
+    # Without keys, every row is in a slice.
     sliced = rows.where(f"{SLICE} != {UNSLICED}") if keys else rows
     totals = sliced.groupBy(SLICE, *keys).agg(*summaries)
     earlier = (

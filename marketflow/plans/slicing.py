@@ -70,8 +70,10 @@ def _sample(rows: DataFrame, order: Sequence[str], keys: Sequence[str]) -> tuple
     columns = [f"double({name}) AS {name}" for name in order]
     if keys:
         columns.append(f"{_hash(keys)} AS _key")
-    drawn = rows.sample(fraction, seed=0).selectExpr(*columns)
-    sample = pd.DataFrame(drawn.collect(), columns=drawn.columns)
+    # Drawing by hash is repeatable, and Spark can move it ahead of any joins.
+    threshold = int(fraction * (1 << 64)) - (1 << 63) - 1
+    drawn = rows.where(f"{_hash([*keys, *order])} <= {threshold}L")
+    sample = drawn.selectExpr(*columns).toArrow().to_pandas()
     return sample, max(len(sample) // slices, 1)
 
 

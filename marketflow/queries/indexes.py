@@ -40,6 +40,12 @@ def index_levels(spark: SparkSession, folder: str) -> DataFrame:
     return indexes.index_levels(worth.latest_prices(market.trades), market.members).drop("last_seq")
 
 
+def index_price_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each index that has no price yet, or none from its last hour of trading."""
+    market = Market(spark, folder)
+    return index_analytics.price_coverage(market.trades, market.members, market.instruments)
+
+
 def index_level_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every index's level after each trade of one of its members."""
     market = Market(spark, folder)

@@ -6,7 +6,9 @@ WITH closes AS (
 ), states AS (
     SELECT index_name, base_level, trade_date, price,
            lag(price) OVER history AS previous, lag(shares) OVER history AS held
-    FROM (SELECT *, unnest((SELECT list(DISTINCT trade_date) FROM closes)) AS trade_date FROM members)
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT trade_date) FROM closes)) AS trade_date FROM members
+    )
     ASOF LEFT JOIN closes USING (symbol, trade_date)
     ASOF LEFT JOIN closing_shares USING (symbol, trade_date)
     WINDOW history AS (PARTITION BY index_name, symbol ORDER BY trade_date)

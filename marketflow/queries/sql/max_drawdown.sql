@@ -5,7 +5,8 @@ WITH path AS (
     FROM positive_trades
     WINDOW so_far AS (PARTITION BY symbol ORDER BY ts, seq)
 ), trough AS (
-    SELECT * FROM path QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown DESC, step) = 1
+    SELECT * FROM path
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown DESC, step) = 1
 )
 SELECT t.symbol, t.drawdown AS max_drawdown,
        arg_min(p.seq, p.step) FILTER (p.step < t.step AND p.price = t.peak) AS peak_seq,

@@ -1,5 +1,6 @@
 -- uses: symbol_stats, market_cap_changelog, index_level_series
-SELECT 't-sum-trade-worth' AS topic, symbol AS record_key, trade_count AS records, worth AS final_value
+SELECT 't-sum-trade-worth' AS topic, symbol AS record_key,
+       trade_count AS records, worth AS final_value
 FROM symbol_stats
 UNION ALL
 SELECT 't-max-symbol-price', symbol, trade_count, high_price FROM symbol_stats

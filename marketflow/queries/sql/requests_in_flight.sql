@@ -5,7 +5,9 @@ WITH spans AS (
     FROM request_reply_match
 ), instants AS (
     SELECT instant, sum(change = 1) AS started, sum(sum(change)) OVER (ORDER BY instant) AS waiting
-    FROM (SELECT unnest([opened, closed, minute]) AS instant, unnest([1, -1, 0]) AS change FROM spans)
+    FROM (
+        SELECT unnest([opened, closed, minute]) AS instant, unnest([1, -1, 0]) AS change FROM spans
+    )
     GROUP BY instant
 )
 SELECT timezone('UTC', date_trunc('minute', epoch_ms(instant))) AS minute_start,

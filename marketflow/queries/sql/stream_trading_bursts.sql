@@ -5,5 +5,8 @@ WITH gaps AS (
 )
 SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS trade_count,
        sum(volume)::BIGINT AS volume
-FROM (SELECT *, count(*) FILTER (gap > 60000) OVER (PARTITION BY symbol ORDER BY ts) AS burst FROM gaps)
+FROM (
+    SELECT *, count(*) FILTER (gap > 60000) OVER (PARTITION BY symbol ORDER BY ts) AS burst
+    FROM gaps
+)
 GROUP BY symbol, burst

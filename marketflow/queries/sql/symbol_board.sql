@@ -6,5 +6,7 @@ SELECT symbol, code, ordinal,
        max(metric_value) FILTER (topic = 't-symbol-market-cap') AS market_cap
 FROM latest_by_key
 JOIN instruments ON symbol = record_key
-WHERE topic IN ('t-sum-trade-worth', 't-max-symbol-price', 't-min-symbol-price', 't-symbol-market-cap')
+WHERE topic IN (
+    't-sum-trade-worth', 't-max-symbol-price', 't-min-symbol-price', 't-symbol-market-cap'
+)
 GROUP BY ALL

@@ -11,6 +11,11 @@ from marketflow.plans.copies import drop_copies
 from marketflow.plans.staging import scratch_folder
 
 
+def _accepted(spark: SparkSession, folder: str) -> DataFrame:
+    market = Market(spark, folder)
+    return drop_copies(submissions.accepted_requests(market.read("trade_log"), market.instruments))
+
+
 def _conversations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     market = Market(spark, folder)
     return submissions.conversations(market.read("trade_log"), market.read("reply_log"))
@@ -31,12 +36,15 @@ def stamp_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def acknowledge_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The reply that each valid request of the stored trade log is owed."""
-    market = Market(spark, folder)
-    requests = submissions.accepted_requests(market.read("trade_log"), market.instruments)
-    replies = submissions.replies_of(submissions.acknowledgements(drop_copies(requests)))
+    replies = submissions.replies_of(submissions.acknowledgements(_accepted(spark, folder)))
     return replies.select("seq", "correlation_id", "reply_topic", "record_key", "body")
 
 
+def repeated_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The submissions that were retried, and so were routed more than once."""
+    return submissions.repeated_submissions(_accepted(spark, folder))
+
+
 def route_by_instrument(spark: SparkSession, folder: str) -> DataFrame:
     """Route the stored requests to their companies, and show what each destination received."""
     routed = route_requests(Market(spark, folder), scratch_folder(spark, "routing"))

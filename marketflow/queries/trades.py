@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.jobs import ingest
 from marketflow.market import Market
-from marketflow.operators import validation, worth
+from marketflow.operators import quality, validation, worth
 from marketflow.plans.staging import scratch_folder
 
 
@@ -19,6 +19,11 @@ def valid_trades(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_trade_feed(Market(spark, folder), scratch_folder(spark, "feed"))
 
 
+def resent_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The trades that were sent again, per symbol and day, and the worth they add to the totals."""
+    return quality.resent_trades(Market(spark, folder).trades)
+
+
 def trade_worth(spark: SparkSession, folder: str) -> DataFrame:
     """The price times the volume of every valid trade."""
     return worth.with_worth(Market(spark, folder).trades).select("seq", "symbol", "worth")

@@ -28,17 +28,14 @@ class TradeAggregator(StreamJob):
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
-        self.trades = TradeIntake(market.instruments, output)
-        self.shares = SharesIntake(self.spark, output)
+        self.trades = TradeIntake(market, output)
+        self.shares = SharesIntake(market, output)
         self.stats = VersionedTable(self.spark, f"{output}/stats", _STATS)
         self.counts = VersionedTable(self.spark, f"{output}/counts", schemas.SHARE_UPDATES)
         self.log = TopicLog(self.spark, f"{output}/metrics")
 
     def source(self) -> DataFrame:
-        return tagged(
-            trades=self.market.stream("trade_log").select("seq", "ts", "payload"),
-            shares=self.market.stream("shares_log"),
-        )
+        return tagged(trades=self.trades.stream(), shares=self.shares.stream())
 
     def process(self, batch: DataFrame, number: int) -> None:
         in_parallel(
@@ -83,12 +80,12 @@ class LiveTotalWorth(StreamJob):
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
-        self.trades = TradeIntake(market.instruments, output, in_order=True)
+        self.trades = TradeIntake(market, output, in_order=True)
         self.symbols = VersionedTable(self.spark, f"{output}/symbols", f"symbol string, {_TOTALS}")
         self.total = VersionedTable(self.spark, f"{output}/table", f"record_key string, {_TOTALS}")
 
     def source(self) -> DataFrame:
-        return self.market.stream("trade_log").select("seq", "ts", "payload")
+        return self.trades.stream()
 
     def process(self, batch: DataFrame, number: int) -> None:
         added = worth.symbol_totals(self.trades.admit(batch, number))
@@ -104,12 +101,12 @@ class ExtremeAlerts(StreamJob):
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
-        self.trades = TradeIntake(market.instruments, output, in_order=True)
+        self.trades = TradeIntake(market, output, in_order=True)
         self.stats = VersionedTable(self.spark, f"{output}/stats", _STATS)
         self.alerts = AppendTable(self.spark, f"{output}/alerts", _ALERTS)
 
     def source(self) -> DataFrame:
-        return self.market.stream("trade_log").select("seq", "ts", "payload")
+        return self.trades.stream()
 
     def process(self, batch: DataFrame, number: int) -> None:
         trades = self.trades.admit(batch, number)

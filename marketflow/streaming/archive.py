@@ -16,12 +16,12 @@ class TradeArchive(StreamJob):
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
-        self.trades = TradeIntake(market.instruments, output)
+        self.trades = TradeIntake(market, output)
         schema = f"{TRADE_COLUMNS}, trade_date date"
         self.archive = AppendTable(self.spark, f"{output}/archive", schema, "trade_date")
 
     def source(self) -> DataFrame:
-        return self.market.stream("trade_log").select("seq", "ts", "payload")
+        return self.trades.stream()
 
     def process(self, batch: DataFrame, number: int) -> None:
         dated = self.trades.admit(batch, number).withColumn("trade_date", utc_date())

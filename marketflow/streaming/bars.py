@@ -6,7 +6,6 @@ The tables are partitioned by date, and a micro-batch rewrites only the dates th
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketflow.functions.clock import MINUTE, slot_start, utc_date
 from marketflow.market import Market
@@ -26,11 +25,11 @@ class MinuteBars(StreamJob):
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
-        self.trades = TradeIntake(market.instruments, output)
+        self.trades = TradeIntake(market, output)
         self.bars = VersionedTable(self.spark, f"{output}/table", _BARS, partition_by="date")
 
     def source(self) -> DataFrame:
-        return self.market.stream("trade_log").select("seq", "ts", "payload")
+        return self.trades.stream()
 
     def process(self, batch: DataFrame, number: int) -> None:
         trades = validation.positive_trades(self.trades.admit(batch, number))

@@ -45,17 +45,14 @@ class LiveCapChangelog(StreamJob):
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
-        self.trades = TradeIntake(market.instruments, output, in_order=True)
-        self.shares = SharesIntake(self.spark, output, in_order=True)
+        self.trades = TradeIntake(market, output, in_order=True)
+        self.shares = SharesIntake(market, output, in_order=True)
         self.latest = VersionedTable(self.spark, f"{output}/latest", _LATEST_EVENTS)
         self.changes = AppendTable(self.spark, f"{output}/changes", _CHANGES)
         self.log = TopicLog(self.spark, f"{output}/metrics")
 
     def source(self) -> DataFrame:
-        return tagged(
-            trades=self.market.stream("trade_log").select("seq", "ts", "payload"),
-            shares=self.market.stream("shares_log"),
-        )
+        return tagged(trades=self.trades.stream(), shares=self.shares.stream())
 
     def process(self, batch: DataFrame, number: int) -> None:
         trades, updates = in_parallel(

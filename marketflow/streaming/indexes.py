@@ -70,10 +70,10 @@ class IndexCalculator(_ThrottledIndexes):
         self, market: Market, output: str, limit_seconds: int = throttle.DEFAULT_LIMIT_SECONDS
     ):
         super().__init__(market, output, limit_seconds)
-        self.trades = TradeIntake(market.instruments, output, in_order=True)
+        self.trades = TradeIntake(market, output, in_order=True)
 
     def source(self) -> DataFrame:
-        return self.market.stream("trade_log").select("seq", "ts", "payload")
+        return self.trades.stream()
 
     def process(self, batch: DataFrame, number: int) -> None:
         self._advance(self.trades.admit(batch, number), number)

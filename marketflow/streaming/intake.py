@@ -1,41 +1,58 @@
 """The front of a job on a raw log: decode, take in each record once, quarantine the rejects."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from marketflow.market import Market
 from marketflow.operators import records
 from marketflow.sources.tables import AppendTable
 from marketflow.streaming.landing import Landing
 
+_TRADE_RECORD = ["seq", "ts", "payload"]
+
 
 class TradeIntake:
     """The intake of the trade log, stored below a job's ``output`` folder."""
 
-    def __init__(self, instruments: DataFrame, output: str, in_order: bool = False):
-        spark = instruments.sparkSession
-        self.instruments = instruments
+    def __init__(self, market: Market, output: str, in_order: bool = False):
+        spark = market.spark
+        self.market = market
         self.landing = Landing(spark, f"{output}/landed/trades", records.DECODED_TRADES, in_order)
         self.quarantine = AppendTable(spark, f"{output}/quarantine/trades", records.REJECTED_TRADES)
 
+    def stream(self) -> DataFrame:
+        """The live log without its keys and headers, which Spark would otherwise read in vain."""
+        return self.market.stream("trade_log").select(*_TRADE_RECORD)
+
     def admit(self, log: DataFrame, number: int) -> DataFrame:
         """The accepted trades of a batch of the raw log that have not been seen before."""
-        decoded = records.decode_trade_log(log.select("seq", "ts", "payload"), self.instruments)
+        self.land(log, number)
+        return self.sort_out(number)
+
+    def land(self, log: DataFrame, number: int) -> None:
+        """The first half of :meth:`admit`: decode the batch and store its new records."""
+        decoded = records.decode_trade_log(log.select(*_TRADE_RECORD), self.market.instruments)
         self.landing.admit(decoded, number)
-        return self.admitted(number)
 
-    def admitted(self, number: int) -> DataFrame:
-        """What :meth:`admit` returns, for a batch that is stored already."""
+    def sort_out(self, number: int) -> DataFrame:
+        """The second half: quarantine a stored batch's rejects and return its trades."""
         fresh = self.landing.table.read_batches([number])
         self.quarantine.append(records.rejected_trade_records(fresh), number)
         return records.accepted_trades(fresh)
 
 
 class SharesIntake:
-    """:class:`TradeIntake` for the shares log."""
+    """The intake of the shares log, stored below a job's ``output`` folder."""
 
-    def __init__(self, spark: SparkSession, output: str, in_order: bool = False):
+    def __init__(self, market: Market, output: str, in_order: bool = False):
+        spark = market.spark
+        self.market = market
         self.landing = Landing(spark, f"{output}/landed/shares", records.DECODED_SHARES, in_order)
         self.quarantine = AppendTable(spark, f"{output}/quarantine/shares", records.REJECTED_SHARES)
 
+    def stream(self) -> DataFrame:
+        """The live log."""
+        return self.market.stream("shares_log")
+
     def admit(self, log: DataFrame, number: int) -> DataFrame:
         """The counts and deletes of a batch of the raw log that have not been seen before."""
         fresh = self.landing.admit(records.decode_shares_log(log), number)

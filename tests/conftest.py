@@ -14,9 +14,6 @@ from tests.support import markets
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # The tests plan thousands of tiny, similar jobs, so keep what has been compiled for them.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # An awkward offset from UTC, so that any reliance on the session's zone shows.

@@ -116,8 +116,8 @@ def awkward_market(seed: int) -> dict[str, list[tuple]]:
     trade_log = maker.trade_log()
     return {
         **DIMENSIONS,
-        "trades": [(*place, *maker.trade()) for place in maker.timeline(1500)],
-        "share_updates": [(*place, maker.symbol(), maker.shares()) for place in maker.timeline(250)],
+        "trades": maker.trades(),
+        "share_updates": maker.share_updates(),
         "trade_log": maker.redeliver(trade_log),
         "shares_log": maker.redeliver(maker.shares_log()),
         "metric_log": maker.redeliver(maker.metric_log()),
@@ -166,6 +166,16 @@ class _Maker(random.Random):
     def shares(self) -> int | None:
         return self.choice([1000, 1000, 1000, 2500, 2500, None, None, 0, -7, 2**31 - 1])
 
+    def trades(self) -> list[tuple]:
+        rows = []
+        for seq, ts in self.timeline(1500):
+            resend = rows and self.random() < 0.02
+            rows.append((seq, *self.choice(rows)[1:]) if resend else (seq, ts, *self.trade()))
+        return rows
+
+    def share_updates(self) -> list[tuple]:
+        return [(*place, self.symbol(), self.shares()) for place in self.timeline(250)]
+
     def trade_log(self) -> list[tuple]:
         rows = []
         for seq, ts in self.timeline(600):
@@ -174,7 +184,8 @@ class _Maker(random.Random):
             variants = [None, b"", good[:-4], b"\xff" + good, good + b" and more"]
             variants += [good.replace(b",", b", "), good.replace(b'"41"', b"41")]
             variants += [good[:-1] + b',"price":"NaN"}', good[:-1] + b',"side":"buy"}']
-            rows.append((seq, ts, self.symbol(), self.sometimes(good, *variants), self.headers(seq)))
+            payload = self.sometimes(good, *variants)
+            rows.append((seq, ts, self.symbol(), payload, self.headers(seq)))
         return rows
 
     def headers(self, seq: int) -> list[tuple] | None:

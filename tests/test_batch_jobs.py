@@ -67,7 +67,7 @@ def test_what_is_not_published_is_quarantined_unchanged(spark, market, tmp_path,
         (ingest.ingest_metric_log, "metric_log", ["topic", "seq"]),
     ],
 )
-def test_rejected_records_are_quarantined_with_their_payload(spark, market, tmp_path, job, log, key):
+def test_rejects_are_quarantined_with_their_payload(spark, market, tmp_path, job, log, key):
     statuses = job(market, str(tmp_path))
     rejected = statuses.where("status IN ('malformed', 'unknown_instrument', 'not_finite')")
     wanted = market.read(log).join(rejected, key).select(*key, "status", "payload").distinct()
@@ -147,7 +147,7 @@ def test_the_chain_gives_the_same_board_after_a_stop_at_every_stage(
 
 def test_daily_stats_survive_overlapping_repeated_and_stopped_loads(market, tmp_path):
     def merge(condition):
-        DailyStats(market.instruments, str(tmp_path)).merge(log.where(condition))
+        DailyStats(market, str(tmp_path)).merge(log.where(condition))
 
     log = market.read("trade_log")
     merge("pmod(seq, 4) IN (3, 2)")
@@ -155,7 +155,7 @@ def test_daily_stats_survive_overlapping_repeated_and_stopped_loads(market, tmp_
         merge("pmod(seq, 4) IN (2, 1)")
     merge("pmod(seq, 4) = 0")
     merge("pmod(seq, 4) = 0")
-    stored = DailyStats(market.instruments, str(tmp_path)).read()
+    stored = DailyStats(market, str(tmp_path)).read()
     assert_same(stored, expected(market.folder, "daily_stats_merge"))
 
 
@@ -167,7 +167,7 @@ def test_a_late_trade_corrects_its_own_day_and_no_other(market_of, tmp_path):
             for seq, (seconds, price) in enumerate(times_and_prices)
         ]
     )
-    stats = DailyStats(market.instruments, f"{tmp_path}/out")
+    stats = DailyStats(market, f"{tmp_path}/out")
     stats.merge(market.read("trade_log").where("seq < 2"))
     stats.merge(market.read("trade_log"))
     assert stats.table.rewritten(1) == ["2024-03-04"]

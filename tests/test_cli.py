@@ -102,4 +102,5 @@ def test_forwarding_sends_each_new_record_in_its_keys_order(spark, market_of, tm
         log = market.location("metric_log")
         query = forward_log(spark, log, f"{tmp_path}/progress", sink, sink_format="parquet")
         query.awaitTermination()
-    assert [row.value for row in spark.read.parquet(sink["path"]).collect()] == [b"\1", b"\2", b"\3"]
+    sent = spark.read.parquet(sink["path"]).collect()
+    assert [row.value for row in sent] == [b"\1", b"\2", b"\3"]

@@ -79,9 +79,10 @@ def test_peer_groups_are_tight_and_each_symbol_is_in_its_nearest(spark, request,
     groups = frame(models.instrument_clusters(spark, folder)).set_index("symbol").sort_index()
     trades = expected(folder, "positive_trades").to_pandas()
     base = pd.read_parquet(f"{folder}/instruments.parquet").set_index("symbol").base_price
+    size = np.log(trades.volume)
     drift = np.log(trades.price / trades.symbol.map(base)).abs()
     np.testing.assert_allclose(groups.activity, np.log(trades.groupby("symbol").size()))
-    np.testing.assert_allclose(groups.trade_size, np.log(trades.volume).groupby(trades.symbol).mean())
+    np.testing.assert_allclose(groups.trade_size, size.groupby(trades.symbol).mean())
     np.testing.assert_allclose(groups.price_drift, drift.groupby(trades.symbol).mean())
 
     features = groups.drop(columns="cluster_id")
@@ -145,8 +146,10 @@ def test_a_basket_of_all_members_recovers_the_index_weights(market_of):
 def test_models_cope_with_a_short_history_of_few_symbols(spark, awkward_tables):
     market = Market(spark, awkward_tables)
     assert models.activity_forecast(spark, awkward_tables).isEmpty()
-    assert (frame(activity.forecast_activity(market.trades, test_days=1)).forecast_trades >= 0).all()
+    last_day = frame(activity.forecast_activity(market.trades, test_days=1))
+    assert len(last_day) == 6 * 24 and (last_day.forecast_trades >= 0).all()
     assert set(frame(models.timeout_risk_model(spark, awkward_tables)).risk) == {0.5}
     assert frame(models.instrument_clusters(spark, awkward_tables)).cluster_id.between(0, 5).all()
     assert frame(models.return_factors(spark, awkward_tables)).notna().all(axis=None)
-    assert tracking.tracking_baskets(market.positive_trades, market.members, min_members=1).isEmpty()
+    baskets = tracking.tracking_baskets(market.positive_trades, market.members, min_members=1)
+    assert baskets.isEmpty()

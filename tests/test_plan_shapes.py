@@ -72,7 +72,8 @@ def test_histories_are_sliced_and_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("slice#" in window for window in windows)
-    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", " ".join(operators(plan)))
+    steps = " ".join(operators(plan))
+    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", steps)
 
 
 @pytest.mark.parametrize("name", ["symbol_stats", "index_level_series"])

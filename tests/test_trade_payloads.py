@@ -17,19 +17,20 @@ ACCEPTED = {
     b'{"symbol":"ASH","volume":1,"price":2} {"symbol":': ("ASH", 1, 2.0),
     b'{"symbol":41,"volume":[{}],"symbol":"41","volume":3}': ("DOG", 3, 0.0),
     b'{"symbol": "true"}': ("FIR", 0, 0.0),
-    rb'{"symbol":"ASH","volume":"5"}': ("ASH", 5, 0.0),
+    rb'{"\u0073ymbol":"\u0041SH","volume":"\u0035"}': ("ASH", 5, 0.0),
     b'{"symbol":"ASH"' + b" " * 50_000 + b"}": ("ASH", 0, 0.0),
 }
 BAD_NUMBERS = [b"01", b"1.", b".5", b"+1", b"NaN", b"Infinity", b"true", b"[1]", b"{}", b'""']
-BAD_NUMBERS += [b'" 1"', rb'"1\n"', b'"1,5"', b'"1d"', b'"0x1"', b'"nan"', b'"null"', b'"+Infinity"']
-BAD_NUMBERS += [rb'"\"Infinity\""']
+BAD_NUMBERS += [b'" 1"', rb'"1\n"', b'"1,5"', b'"1d"', b'"0x1"', b'"nan"', b'"null"']
+BAD_NUMBERS += [b'"+Infinity"', rb'"\"Infinity\""']
+BAD_VOLUMES = [b"2147483648", b"-3e9", b"1e999", b'"NaN"']
 REJECTED = {
     "malformed": [
         *[None, b"", b" ", b"null", b"7", b"{bad", b'[{"symbol":"ASH"}]', b"{'symbol':'ASH'}"],
         *[b'{"symbol":"ASH"', b'{"symbol":"ASH",}', b'{"symbol":"A\tH"}', b'{symbol:"ASH"}'],
         *[b'{"symbol":"AS\xff"}', b'\xef\xbb\xbf{"symbol":"ASH"}', b'{/**/"symbol":"ASH"}'],
-        *[b'{"Symbol":"ASH"}', b'{"symbol":"ASH","side":null}', b'{"symbol":"ASH","unparsed":null}'],
-        *[b'{"symbol":"ASH","volume":%s}' % n for n in (b"2147483648", b"-3e9", b"1e999", b'"NaN"')],
+        *[b'{"Symbol":"ASH"}', b'{"symbol":"ASH","side":1}', b'{"symbol":"ASH","unparsed":null}'],
+        *[b'{"symbol":"ASH","volume":%s}' % number for number in BAD_VOLUMES],
         *[b'{"symbol":"ASH","volume":%s,"price":1.0}' % number for number in BAD_NUMBERS],
         *[b'{"symbol":"ASH","volume":1,"price":%s}' % number for number in BAD_NUMBERS],
     ],
