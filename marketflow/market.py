@@ -16,6 +16,8 @@ from marketflow.sources.tables import current_paths
 
 # Dimensions whose files are no larger than this are broadcast. Larger ones are shuffled.
 BROADCAST_BYTES = 4 << 20
+# Spark does not split a table into tasks of fewer bytes than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,18 @@ class Market:
         """Those of :attr:`trades` that ratios and returns can be computed from."""
         return positive_trades(self.trades)
 
+    @cached_property
+    def spread_trades(self) -> DataFrame:
+        """:attr:`trades` for costly work on each row: a feed too small to split is dealt out."""
+        cores = self.spark.sparkContext.defaultParallelism
+        small = self._size("trades") < cores * _SMALLEST_SPLIT_BYTES
+        return self.trades.repartition(cores, "seq") if small else self.trades
+
+    def _size(self, table: str) -> int:
+        return Folder(self.spark, self.location(table)).size()
+
     def _broadcast_if_small(self, rows: DataFrame, table: str) -> DataFrame:
-        small = Folder(self.spark, self.location(table)).size() <= BROADCAST_BYTES
-        return F.broadcast(rows) if small else rows
+        return F.broadcast(rows) if self._size(table) <= BROADCAST_BYTES else rows
 
     def _from_broker(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
         columns = StructType.fromDDL(schemas.TABLES[table]).names

@@ -71,7 +71,7 @@ def score_requests(training: DataFrame, requests: DataFrame) -> DataFrame:
         outputCol="features",
     )
     regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-4
+        weightCol="count", regParam=_PRIOR_PRECISION / total, standardization=False, maxIter=30
     )
     model = regression.fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(requests))

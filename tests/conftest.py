@@ -8,12 +8,14 @@ from marketflow import Market, build_session
 from marketflow.plans.slicing import MIN_ROWS_SETTING
 from marketflow.plans.staging import scratch_scope
 from tests.support import markets
+from tests.support.faults import Faults
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # An awkward offset from UTC, so that any reliance on the session's zone shows.
@@ -33,6 +35,12 @@ def scratch():
         yield
 
 
+@pytest.fixture(scope="session")
+def stop_at_commit():
+    with Faults().installed() as faults:
+        yield faults.stop_at_commit
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

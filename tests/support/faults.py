@@ -2,7 +2,9 @@
 
 import os
 import threading
+from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -10,22 +12,44 @@ import pytest
 from marketflow.sources.files import Folder
 
 
-@contextmanager
-def stop_at_commit(path_part: str = ""):
-    """The block must fail just after the first commit whose path holds ``path_part``.
-
-    As after a real crash, no other commit goes through from then on.
-    """
-    move, lock, stopped = Folder.move, threading.Lock(), threading.Event()
-
-    def move_then_stop(folder, name, new_name):
-        with lock:
-            if not stopped.is_set():
-                move(folder, name, new_name)
-            if stopped.is_set() or path_part in os.path.normpath(f"{folder.path}/{new_name}"):
-                stopped.set()
-                raise OSError("stopped for the test")
-
-    with mock.patch.object(Folder, "move", move_then_stop):
-        with pytest.raises(Exception, match="stopped for the test"):
-            yield
+class Faults:
+    """Watches every commit, so that jobs in different folders can be stopped at the same time."""
+
+    def __init__(self):
+        self._lock = threading.Lock()
+        self._planned: dict[str, str] = {}
+        self._stopped: set[str] = set()
+
+    @contextmanager
+    def installed(self) -> Iterator["Faults"]:
+        move = Folder.move
+
+        def move_or_stop(folder, name, new_name):
+            target = os.path.normpath(f"{folder.path}/{new_name}")
+            root = next((each for each in list(self._planned) if target.startswith(each)), None)
+            if root is None:
+                return move(folder, name, new_name)
+            with self._lock:
+                if root not in self._stopped:
+                    move(folder, name, new_name)
+                if root in self._stopped or self._planned[root] in target.removeprefix(root):
+                    self._stopped.add(root)
+                    raise OSError("stopped for the test")
+
+        with mock.patch.object(Folder, "move", move_or_stop):
+            yield self
+
+    @contextmanager
+    def stop_at_commit(self, folder: Path, path_part: str = "") -> Iterator[None]:
+        """The block must fail just after its first commit below ``folder`` to such a path.
+
+        As after a real crash, no other commit there goes through from then on.
+        """
+        root = f"{folder}/"
+        self._planned[root] = path_part
+        try:
+            with pytest.raises(Exception, match="stopped for the test"):
+                yield
+        finally:
+            del self._planned[root]
+            self._stopped.discard(root)

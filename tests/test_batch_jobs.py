@@ -13,7 +13,6 @@ from marketflow.jobs.feed_to_board import feed_to_board
 from marketflow.jobs.submissions import route_requests, submit_trades
 from tests.support import markets
 from tests.support.compare import assert_same, expected
-from tests.support.faults import stop_at_commit
 from tests.support.markets import at, request_headers, trade_payload
 
 
@@ -38,10 +37,10 @@ def market(spark, awkward_tables):
     ],
 )
 def test_a_stop_and_reruns_on_growing_input_end_like_one_run(
-    market, market_of, awkward_rows, tmp_path, job
+    market, market_of, awkward_rows, tmp_path, job, stop_at_commit
 ):
     first, second = markets.deliveries(awkward_rows, 2, in_order=False)
-    with stop_at_commit():
+    with stop_at_commit(tmp_path):
         job(market_of(**first), f"{tmp_path}/reruns")
     job(market_of(**second), f"{tmp_path}/reruns")
     assert_same(job(market, f"{tmp_path}/reruns"), job(market, f"{tmp_path}/once").toArrow())
@@ -133,25 +132,27 @@ def test_requests_routed_trades_and_replies_are_equal_in_number(spark, market, t
 
 
 def test_the_chain_gives_the_same_board_after_a_stop_at_every_stage(
-    market_of, awkward_rows, awkward_tables, tmp_path
+    market_of, awkward_rows, awkward_tables, tmp_path, stop_at_commit
 ):
     first, second = markets.deliveries(awkward_rows, 2, in_order=False)
     feed_to_board(market_of(**first), f"{tmp_path}/out")
     market = market_of(**second)
     for stage in ("trades/log", "aggregator/stats", "aggregator/metrics", "board/table"):
-        with stop_at_commit(stage):
+        with stop_at_commit(tmp_path, stage):
             feed_to_board(market, f"{tmp_path}/out")
     board = feed_to_board(market, f"{tmp_path}/out")
     assert_same(board, expected(awkward_tables, "feed_to_board_job"))
 
 
-def test_daily_stats_survive_overlapping_repeated_and_stopped_loads(market, tmp_path):
+def test_daily_stats_survive_overlapping_repeated_and_stopped_loads(
+    market, tmp_path, stop_at_commit
+):
     def merge(condition):
         DailyStats(market, str(tmp_path)).merge(log.where(condition))
 
     log = market.read("trade_log")
     merge("pmod(seq, 4) IN (3, 2)")
-    with stop_at_commit("landed/trades/batch"):
+    with stop_at_commit(tmp_path, "landed/trades/batch"):
         merge("pmod(seq, 4) IN (2, 1)")
     merge("pmod(seq, 4) = 0")
     merge("pmod(seq, 4) = 0")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketflow.sources.tables import AppendTable, VersionedTable
 from marketflow.streaming.landing import Landing
 from tests.support.compare import assert_same
-from tests.support.faults import stop_at_commit
 
 SCHEMA = "seq bigint, day string"
 
@@ -18,10 +17,12 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), SCHEMA).coalesce(1)
 
 
-def test_a_repeated_batch_fills_in_only_the_missing_partitions(spark, tmp_path, rows):
+def test_a_repeated_batch_fills_in_only_the_missing_partitions(
+    spark, tmp_path, rows, stop_at_commit
+):
     table = AppendTable(spark, str(tmp_path), SCHEMA, partition_by="day")
     batch = [(1, "a"), (2, "b"), (3, "c")]
-    with stop_at_commit():
+    with stop_at_commit(tmp_path):
         table.append(rows(*batch), 0)
     assert table.read().count() == 1
     for _ in range(2):
