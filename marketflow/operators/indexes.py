@@ -4,12 +4,11 @@ A member that has not traded yet adds nothing, so an index stands too low until
 are priced. ``members`` is the result of :func:`index_members`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow.functions.clock import utc_date
 from marketflow.plans.lookup import lookup
-from marketflow.plans.running import Last, Max, Sum, running_in_slices
 from marketflow.plans.slicing import SLICE, slice_rows
 from marketflow.plans.staging import stage
 
@@ -99,54 +98,64 @@ def slice_closes(sliced: DataFrame) -> DataFrame:
     )
 
 
+def standing_prices(closes: DataFrame) -> DataFrame:
+    """For each slice, what the :func:`slice_closes` of all earlier slices add up to."""
+    history = Window.partitionBy("symbol").orderBy(SLICE)
+    last_slice = closes.agg(F.max(SLICE)).scalar()
+    return (
+        closes.withColumns(
+            {
+                "ts": F.max("ts").over(history),
+                "trades": F.sum("trades").over(history),
+                "next_slice": F.lead(SLICE).over(history),
+            }
+        )
+        .withColumn("stands_until", F.coalesce("next_slice", last_slice))
+        .where(f"{SLICE} < stands_until")
+        .withColumn(SLICE, F.expr(f"explode(sequence({SLICE} + 1, stands_until))"))
+        .select(*closes.columns)
+    )
+
+
 def level_series(trades: DataFrame, members: DataFrame) -> DataFrame:
     """Every index's level after each member trade.
 
     ``clock_ts`` is the index's highest trade time so far, and ``step`` counts its trades.
 
-    A trade moves its index by the change in its own component, so the level is a running sum.
-    Within a slice, a member's changes add up to the change in its last price. The level at which
-    each slice opens therefore follows from one row per symbol and slice.
+    A trade moves its index by the change in its own component, so the level is a running sum. Each
+    slice starts by replaying the prices that stand when it opens, and so needs no other slice. A
+    trade is shuffled once, however many indexes hold it.
     """
     sliced = sliced_member_trades(trades, members)
-    closes = stage(slice_closes(sliced))
-    previous = {"previous": Last("price", exclusive=True)}
-    moves = running_in_slices(
-        sliced.withColumn("trades", F.lit(1)), ["symbol"], ["seq"], previous, digest=closes
-    )
-    net_moves = closes.withColumn(
-        "previous", F.lag("price").over(Window.partitionBy("symbol").orderBy(SLICE))
+    standing = standing_prices(stage(slice_closes(sliced))).withColumn("is_new", F.lit(False))
+    moves = (
+        sliced.selectExpr("*", "1L AS trades", "true AS is_new")
+        .unionByName(standing)
+        .repartition(SLICE)
+        .withColumn("previous", F.lag("price").over(_in_slice("symbol")))
     )
-    folds = {
-        "coarse_sum": Sum("coarse_change"),
-        "fine_sum": Sum("fine_change"),
-        "members_priced": Sum("newly_priced"),
-        "clock_ts": Max("ts"),
-        "step": Sum("trades"),
-    }
-    changes, digest = _changes(moves, members), _changes(net_moves, members)
-    return running_in_slices(changes, ["index_name"], ["seq"], folds, digest=digest).selectExpr(
+
+    new, old = "price * weight", "coalesce(previous, 0) * weight"
+    new_coarse, old_coarse = (f"rint({x} / {COARSE_UNIT}) * {COARSE_UNIT}" for x in (new, old))
+    so_far = _in_slice("index_name").rowsBetween(Window.unboundedPreceding, 0)
+    coarse = F.expr(f"sum({new_coarse} - {old_coarse})").over(so_far)
+    fine = F.expr(f"sum(({new} - {new_coarse}) - ({old} - {old_coarse}))").over(so_far)
+    levels = lookup(moves, members, "symbol").select(
         "index_name",
         "seq",
         "ts",
         "symbol",
-        "(coarse_sum + fine_sum) / divisor AS index_level",
-        "members_priced",
-        "clock_ts",
-        "step",
+        "is_new",
+        ((coarse + fine) / F.col("divisor")).alias("index_level"),
+        F.count_if(F.isnull("previous")).over(so_far).alias("members_priced"),
+        F.max("ts").over(so_far).alias("clock_ts"),
+        F.sum("trades").over(so_far).alias("step"),
     )
+    return levels.where("is_new").drop("is_new")
 
 
-def _changes(moves: DataFrame, members: DataFrame) -> DataFrame:
-    """What each move from ``previous`` to ``price`` adds to the indexes that hold the symbol."""
-    new, old = "price * weight", "coalesce(previous, 0) * weight"
-    new_coarse, old_coarse = (f"rint({x} / {COARSE_UNIT}) * {COARSE_UNIT}" for x in (new, old))
-    return lookup(moves, members, "symbol").selectExpr(
-        "*",
-        f"{new_coarse} - {old_coarse} AS coarse_change",
-        f"({new} - {new_coarse}) - ({old} - {old_coarse}) AS fine_change",
-        "int(previous IS NULL) AS newly_priced",
-    )
+def _in_slice(key: str) -> WindowSpec:
+    return Window.partitionBy(SLICE, key).orderBy("seq")
 
 
 def daily_bars(series: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.clock import MICROS_PER_SECOND
-from marketflow.operators.indexes import COARSE_UNIT, slice_closes, sliced_member_trades
+from marketflow.operators import indexes
+from marketflow.operators.indexes import COARSE_UNIT
 from marketflow.plans.shipping import ship_by_value
 from marketflow.plans.slicing import SLICE
 from marketflow.plans.staging import stage
@@ -76,8 +77,8 @@ def throttle(
 
     A release's ``step`` is the number of its trade among these trades of its index.
     """
-    sliced = sliced_member_trades(trades, members)
-    closes = stage(slice_closes(sliced))
+    sliced = indexes.sliced_member_trades(trades, members)
+    closes = stage(indexes.slice_closes(sliced))
     if state is not None:
         closes = closes.unionByName(state.prices.selectExpr("*", f"{_CARRIED} {SLICE}", "0 trades"))
     ticks = sliced.selectExpr(SLICE, "seq", "unix_micros(ts) AS micros", "symbol", "price")
@@ -120,25 +121,19 @@ def throttle(
 
 def _seats(closes: DataFrame, members: DataFrame, limits: Sequence[int]) -> DataFrame:
     """The seats of every index that trades in a slice, with each member's past before it."""
-    active = closes.join(members, "symbol").select(SLICE, "index_name").distinct()
-    seats = active.join(members, "index_name").join(closes, [SLICE, "symbol"], "left")
-    earlier = (
-        Window.partitionBy("index_name", "symbol")
-        .orderBy(SLICE)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    opened = seats.select(
+    traded = closes.where(f"{SLICE} != {_CARRIED}").join(members, "symbol")
+    seats = traded.select(SLICE, "index_name").distinct().join(members, "index_name")
+    return seats.join(indexes.standing_prices(closes), [SLICE, "symbol"], "left").select(
         SLICE,
         "index_name",
         "symbol",
         "weight",
         "divisor",
-        F.last("price", ignorenulls=True).over(earlier).alias("price_before"),
-        F.unix_micros(F.max("ts").over(earlier)).alias("micros_before"),
-        F.sum("trades").over(earlier).alias("trades_before"),
-    ).fillna({"price_before": 0, "micros_before": _LONG_AGO, "trades_before": 0})
-    each_limit = F.explode(F.lit(sorted(set(limits))))
-    return opened.where(f"{SLICE} != {_CARRIED}").withColumn("limit_seconds", each_limit)
+        F.expr("coalesce(price, 0)").alias("price_before"),
+        F.expr(f"coalesce(unix_micros(ts), {_LONG_AGO}L)").alias("micros_before"),
+        F.expr("coalesce(trades, 0)").alias("trades_before"),
+        F.explode(F.lit(sorted(set(limits)))).alias("limit_seconds"),
+    )
 
 
 class _Stretch:

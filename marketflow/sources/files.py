@@ -29,6 +29,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._at(""))
+
     def size(self) -> int:
         """The bytes in all files at or below this path."""
         return self._file_system.getContentSummary(self._at("")).getLength()

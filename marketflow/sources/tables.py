@@ -50,7 +50,8 @@ class AppendTable(_Table):
     def batches(self) -> list[int]:
         """The numbers of the stored batches in rising order. The writer lists them only once."""
         if self._batches is None:
-            names = self.folder.names(self._batch_pattern("*"))
+            partitions = f"{self.partition_by}=*" if self.partition_by else ""
+            names = self.folder.names(f"{partitions}/batch=*")
             self._batches = {int(name.removeprefix("batch=")) for name in names}
         return sorted(self._batches)
 
@@ -60,7 +61,12 @@ class AppendTable(_Table):
 
     def read_batches(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of some stored batches. A partition column comes back as null."""
-        return self._load([self._batch_pattern(number) for number in numbers])
+        names = [f"batch={number}" for number in numbers]
+        if self.partition_by:
+            partitions = self.folder.names(f"{self.partition_by}=*")
+            possible = [f"{partition}/{name}" for partition in partitions for name in names]
+            names = [name for name in possible if self.folder.exists(name)]
+        return self._load(names)
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Store a batch. Called again with the same rows, it fills in only what is missing."""
@@ -92,9 +98,6 @@ class AppendTable(_Table):
             rows = rows.join(self.read().select(*key), list(key), "left_anti")
         self.append(rows, max(stored, default=-1) + 1)
 
-    def _batch_pattern(self, number: int | str) -> str:
-        return f"{self.partition_by}=*/batch={number}" if self.partition_by else f"batch={number}"
-
 
 @dataclass
 class VersionedTable(_Table):
@@ -198,6 +201,6 @@ class VersionedTable(_Table):
 def current_paths(spark: SparkSession, path: str) -> list[str]:
     """The paths that a Spark reader needs to get the current rows of any table at ``path``."""
     table = VersionedTable(spark, path, schema="")
-    if table.latest() < 0:
+    if table.folder.is_file() or table.latest() < 0:
         return [path]
     return [(table.folder / name).path for name in table.folders().values()]
