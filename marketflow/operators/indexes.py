@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.clock import utc_date
 from marketflow.plans.lookup import lookup
-from marketflow.plans.slicing import SLICE, slice_rows
+from marketflow.plans.slicing import SLICE, deal_slices, slice_rows
 from marketflow.plans.staging import stage
 
 # Components are summed in two parts, above and below this size. The upper part adds up without
@@ -128,12 +128,8 @@ def level_series(trades: DataFrame, members: DataFrame) -> DataFrame:
     """
     sliced = sliced_member_trades(trades, members)
     standing = standing_prices(stage(slice_closes(sliced))).withColumn("is_new", F.lit(False))
-    moves = (
-        sliced.selectExpr("*", "1L AS trades", "true AS is_new")
-        .unionByName(standing)
-        .repartition(SLICE)
-        .withColumn("previous", F.lag("price").over(_in_slice("symbol")))
-    )
+    prices = sliced.selectExpr("*", "1L AS trades", "true AS is_new").unionByName(standing)
+    moves = deal_slices(prices).withColumn("previous", F.lag("price").over(_in_slice("symbol")))
 
     new, old = "price * weight", "coalesce(previous, 0) * weight"
     new_coarse, old_coarse = (f"rint({x} / {COARSE_UNIT}) * {COARSE_UNIT}" for x in (new, old))

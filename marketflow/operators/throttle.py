@@ -28,7 +28,7 @@ from marketflow.functions.clock import MICROS_PER_SECOND
 from marketflow.operators import indexes
 from marketflow.operators.indexes import COARSE_UNIT
 from marketflow.plans.shipping import ship_by_value
-from marketflow.plans.slicing import SLICE
+from marketflow.plans.slicing import SLICE, deal_slices
 from marketflow.plans.staging import stage
 
 ship_by_value(__name__)
@@ -40,7 +40,7 @@ TIMERS = "limit_seconds int, index_name string, symbol string, deadline bigint"
 
 _TIMER_KEY = ["limit_seconds", "index_name", "symbol"]
 _SEAT = (
-    f"{SLICE} bigint, index_name string, symbol string, weight int, divisor double,"
+    f"{SLICE} int, index_name string, symbol string, weight int, divisor double,"
     " price_before double, micros_before bigint, trades_before bigint, limit_seconds int"
 )
 _HAND_OVER = f"{_SEAT}, up_to array<bigint>, hand_on array<bigint>"
@@ -84,7 +84,8 @@ def throttle(
     ticks = sliced.selectExpr(SLICE, "seq", "unix_micros(ts) AS micros", "symbol", "price")
 
     def per_slice(seats: DataFrame, function, schema: str) -> DataFrame:
-        return ticks.groupBy(SLICE).cogroup(seats.groupBy(SLICE)).applyInArrow(function, schema)
+        paired = deal_slices(ticks).groupBy(SLICE).cogroup(deal_slices(seats).groupBy(SLICE))
+        return paired.applyInArrow(function, schema)
 
     def chain(tables: DataFrame) -> DataFrame:
         in_order = tables.repartition(*_TIMER_KEY).sortWithinPartitions(*_TIMER_KEY, SLICE)

@@ -50,6 +50,15 @@ def slice_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ())
     return sliced.withColumn(SLICE, F.expr(f"if({is_hot}, {SLICE}, {UNSLICED})"))
 
 
+def deal_slices(rows: DataFrame) -> DataFrame:
+    """Shuffle rows that share their slices, dealing whole slices out to the tasks in turn.
+
+    Hashing so few groups would leave some tasks with twice as many as others.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(SLICE, F.col(SLICE).cast("int")).repartitionById(tasks, SLICE)
+
+
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 
