@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.plans.slicing import SLICE, UNSLICED, slice_rows
+from marketflow.plans.slicing import SLICE, UNSLICED, deal_slices, slice_rows
 
 
 @dataclass(frozen=True)
@@ -107,6 +107,11 @@ def running_in_slices(
 
     ``digest`` may hold fewer or cheaper rows that give the same totals per key and slice.
     """
+    carried = {f"_before_{name}": fold for name, fold in folds.items()}
+    before = slice_openings(rows if digest is None else digest, keys, order, carried, backward)
+    if not keys and len(order) == 1:
+        rows, before = deal_slices(rows), deal_slices(before)
+
     within = Window.partitionBy(SLICE, *keys).orderBy(*map(F.desc if backward else F.asc, order))
     local = rows.withColumns(
         {
@@ -116,8 +121,6 @@ def running_in_slices(
             for name, fold in folds.items()
         }
     )
-    carried = {f"_before_{name}": fold for name, fold in folds.items()}
-    before = slice_openings(rows if digest is None else digest, keys, order, carried, backward)
     whole = [f"{fold.combine(f'_before_{name}', name)} AS {name}" for name, fold in folds.items()]
     # The window leaves its rows partitioned and sorted just as a merge join needs them.
     stitched = local.join(before.hint("merge"), [SLICE, *keys], "left")

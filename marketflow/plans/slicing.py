@@ -51,9 +51,10 @@ def slice_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ())
 
 
 def deal_slices(rows: DataFrame) -> DataFrame:
-    """Shuffle rows that share their slices, dealing whole slices out to the tasks in turn.
+    """Shuffle whole slices, cut without keys along one order column, out to the tasks in turn.
 
-    Hashing so few groups would leave some tasks with twice as many as others.
+    Such slices are numbered without gaps. Hashing so few groups instead would leave some tasks
+    with twice as many as others.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.withColumn(SLICE, F.col(SLICE).cast("int")).repartitionById(tasks, SLICE)

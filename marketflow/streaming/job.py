@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: starting, catching up and resuming."""
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
@@ -15,6 +16,7 @@ from marketflow.sources.tables import VersionedTable
 
 _PAIRING_FILE = "_pairing"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_PARTITIONS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -94,12 +96,13 @@ class UpsertJob(StreamJob):
 
     def start(self, progress: str, interval: str | None = None) -> StreamingQuery:
         # A stream takes its number of state partitions from the session at the moment it starts.
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, min(int(usual), self.state_partitions))
-        try:
-            return super().start(progress, interval)
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+        with _PARTITIONS_LOCK:
+            usual = self.spark.conf.get(_PARTITIONS_SETTING)
+            self.spark.conf.set(_PARTITIONS_SETTING, min(int(usual), self.state_partitions))
+            try:
+                return super().start(progress, interval)
+            finally:
+                self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
     def process(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
