@@ -71,6 +71,7 @@ class Market:
 
     @cached_property
     def instruments(self) -> DataFrame:
+        """The list of instruments, marked for broadcast if it is small enough."""
         return self._broadcast_if_small(self.read("instruments"), "instruments")
 
     @cached_property

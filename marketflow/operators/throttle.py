@@ -15,7 +15,7 @@ A hand-over table has at most one entry per clock reading within the limit. A *s
 of one index under one limit in one slice.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -83,7 +83,7 @@ def throttle(
         closes = closes.unionByName(state.prices.selectExpr("*", f"{_CARRIED} {SLICE}", "0 trades"))
     ticks = sliced.selectExpr(SLICE, "seq", "unix_micros(ts) AS micros", "symbol", "price")
 
-    def per_slice(seats: DataFrame, function, schema: str) -> DataFrame:
+    def per_slice(seats: DataFrame, function: Callable, schema: str) -> DataFrame:
         paired = deal_slices(ticks).groupBy(SLICE).cogroup(deal_slices(seats).groupBy(SLICE))
         return paired.applyInArrow(function, schema)
 

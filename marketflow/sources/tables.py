@@ -193,8 +193,10 @@ class VersionedTable(_Table):
 
     def _remove_own_except(self, live: set[str]) -> None:
         """Free what this object wrote itself and the last two versions no longer use."""
+        live_versions = {name.partition("/")[0] for name in live}
         for name in self._written - live:
-            (self.folder / name).remove()
+            version = name.partition("/")[0]
+            (self.folder / (name if version in live_versions else version)).remove()
         self._written &= live
 
 

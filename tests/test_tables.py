@@ -64,9 +64,10 @@ def test_a_replaced_partition_without_rows_disappears(spark, tmp_path, rows):
     assert_same(table.read(), [(1, "a"), (3, "c")])
 
 
-def test_old_versions_are_freed_only_by_the_run_that_wrote_them(spark, tmp_path, rows):
-    VersionedTable(spark, str(tmp_path), SCHEMA).replace(rows((0, "a")))
-    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_old_versions_are_freed_only_by_their_own_run(spark, tmp_path, rows, partition_by):
+    VersionedTable(spark, str(tmp_path), SCHEMA, partition_by).replace(rows((0, "a")))
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, partition_by)
     for seq in range(1, 5):
         table.replace(rows((seq, "a")))
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v0", "v3", "v4"]
