@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,8 @@ STREAM_JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given on the command line."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("marketflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"marketflow {args.command}")
     with scratch_scope():
         args.run(spark, args)

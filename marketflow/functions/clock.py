@@ -20,6 +20,13 @@ def slot_time(seconds: int, number: str) -> Column:
     return F.expr(f"timestamp_seconds({number} * {seconds}L)")
 
 
+def slot_date(seconds: int, number: str) -> Column:
+    """The UTC date of the slot with this :func:`slot_number`."""
+    if DAY % seconds:
+        raise ValueError(f"Slots of {seconds} seconds would cross midnight.")
+    return F.expr(f"date_from_unix_date(int(floor({number} / {DAY // seconds})))")
+
+
 def slot_start(seconds: int, ts: str = "ts") -> Column:
     """The first instant of the slot that holds ``ts``."""
     width = seconds * MICROS_PER_SECOND

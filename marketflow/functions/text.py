@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Any character that a topic name may not hold.
 _ILLEGAL_IN_TOPIC = "[^A-Za-z0-9._-]"
-# A topic that any file system accepts as part of a folder name.
-_SAFE_AS_FOLDER = r"\A[\w.-]{1,200}\z"
+# A topic that any file system accepts in a folder name. Spark's listings skip the one ending.
+_SAFE_AS_FOLDER = r"\A[\w.-]{1,200}\z(?<!\._COPYING_)"
 
 
 def _shortest(value: str) -> str:

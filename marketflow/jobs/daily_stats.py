@@ -41,6 +41,8 @@ def merge_daily_stats(market: Market, output: str, loads: int = 1) -> DataFrame:
 
     A long log can be taken as several ``loads``, ranges of positions that are committed one by one.
     """
+    if loads < 1:
+        raise ValueError("There must be at least one load.")
     stats, log = DailyStats(market, output), market.read("trade_log")
     low, high = log.agg(F.min("seq"), F.max("seq")).first()
     if low is not None:

@@ -33,16 +33,16 @@ def peer_groups(profiles: DataFrame, clusters: int = 6, attempts: int = 3) -> Da
     One start of k-means can end in a poor split, so the tightest of several is kept.
     """
     profiles = stage(profiles)
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES]
-    count, *scales = profiles.agg(F.count("*"), *moments).first()
-    if count == 0:
-        return profiles.withColumn("cluster_id", F.lit(0))
-
+    moments = profiles.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in _FEATURES])
     # A spread at the level of rounding noise means that the feature is constant.
     standardised = [
-        (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
-        for name, (mean, spread) in zip(_FEATURES, scales)
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(_FEATURES, moments.first())
+        if spread and spread > 1e-12
     ]
+    if not standardised:
+        return profiles.withColumn("cluster_id", F.lit(0))
+
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
     starts = [
         KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster_id")

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.clock import HOUR
+from marketflow.functions.clock import HOUR, slot_date
 from marketflow.models.holdout import TEST_DAYS, in_test_period
 from marketflow.operators.bars import slot_closes
 from marketflow.plans.shipping import ship_by_value
@@ -45,8 +45,8 @@ def tracking_baskets(
     ``test_days`` dates, which the fit never sees. ``baseline_error`` is the same for a basket of
     the index's largest components. Each index is fitted from hourly closes, not from its trades.
     """
-    closes = stage(slot_closes(trades, HOUR).selectExpr("*", "floor(slot / 24) AS day"))
-    marked = closes.withColumn("held_out", in_test_period(closes, "day", test_days))
+    closes = stage(slot_closes(trades, HOUR).withColumn("date", slot_date(HOUR, "slot")))
+    marked = closes.withColumn("held_out", in_test_period(closes, "date", test_days))
     panels = marked.join(members.where(F.col("members_total") >= min_members), "symbol").selectExpr(
         "index_name", "symbol", "slot", "close", "held_out", "weight / divisor AS points"
     )

@@ -15,6 +15,7 @@ from marketflow.functions.clock import (
     MICROS_PER_SECOND,
     MINUTE,
     event_order,
+    slot_date,
     slot_number,
     slot_start,
     slot_time,
@@ -88,7 +89,7 @@ def slot_closes(trades: DataFrame, seconds: int) -> DataFrame:
 
 def price_grid(trades: DataFrame, seconds: int = 15 * MINUTE) -> DataFrame:
     """The latest price in every slot between a symbol's first and last trade of each date."""
-    same_date = Window.partitionBy("symbol", F.expr(f"floor(slot * {seconds} / {DAY})"))
+    same_date = Window.partitionBy("symbol", slot_date(seconds, "slot"))
     last_empty = F.lead("slot").over(same_date.orderBy("slot")) - 1
     filled = (
         slot_closes(trades, seconds)
@@ -145,6 +146,8 @@ def window_worth(
     trades: DataFrame, seconds: int = HOUR, step_seconds: int = 15 * MINUTE
 ) -> DataFrame:
     """Each symbol's worth and trade count in sliding windows, whose length is a number of steps."""
+    if seconds % step_seconds:
+        raise ValueError(f"A window of {seconds} s is not a number of {step_seconds} s steps.")
     steps = trades.groupBy("symbol", slot_number(step_seconds).alias("step")).agg(
         F.expr("sum(price * volume)").alias("worth"), F.count("*").alias("trade_count")
     )

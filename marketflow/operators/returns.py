@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.functions.clock import DAY, HOUR, MINUTE
+from marketflow.functions.clock import HOUR, MINUTE, slot_date
 from marketflow.operators.bars import slot_closes
 
 # The fewest hourly returns from which a statistic is reported.
@@ -29,11 +29,10 @@ def hourly_returns(trades: DataFrame) -> DataFrame:
 
 def realized_volatility(trades: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     """The root of the sum of squared returns between a symbol's non-empty slots of each date."""
-    date = F.expr(f"date_from_unix_date(int(floor(slot * {seconds} / {DAY})))")
     previous = F.lag("close").over(Window.partitionBy("symbol", "trade_date").orderBy("slot"))
     return (
         slot_closes(trades, seconds)
-        .withColumn("trade_date", date)
+        .withColumn("trade_date", slot_date(seconds, "slot"))
         .withColumn("log_return", F.ln(F.col("close") / previous))
         .where("log_return IS NOT NULL")
         .groupBy("symbol", "trade_date")

@@ -1,6 +1,8 @@
 """What all streaming jobs have in common: starting, catching up and resuming."""
 
+import logging
 import threading
+import time
 import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
@@ -14,6 +16,8 @@ from marketflow.plans.staging import scratch_scope
 from marketflow.sources.files import Folder
 from marketflow.sources.tables import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 _PAIRING_FILE = "_pairing"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _PARTITIONS_LOCK = threading.Lock()
@@ -60,8 +64,11 @@ class StreamJob(ABC):
         self.start(progress).awaitTermination()
 
     def _step(self, batch: DataFrame, number: int) -> None:
+        began = time.monotonic()
         with scratch_scope():
             self.process(batch, number)
+        seconds = time.monotonic() - began
+        logger.info("Stored batch %d in %s after %.1f s.", number, self.output, seconds)
 
     def _pair_with(self, progress: Folder) -> None:
         """Refuse the progress of another output, whose batch numbers would make us skip writes."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketflow import Market
-from marketflow.operators import capitalisation, index_analytics, indexes, returns, worth
+from marketflow.operators import bars, capitalisation, index_analytics, indexes, returns, worth
 from tests.support.compare import assert_same
 from tests.support.markets import INDEX_DEFS, INSTRUMENTS, at
 
@@ -71,3 +71,11 @@ def test_volatility_does_not_depend_on_the_unit_of_price(market):
 def test_the_order_and_partitioning_of_the_input_do_not_matter(market):
     scrambled = market.trades.repartition(7).sortWithinPartitions(F.hash("seq"))
     assert_same(worth.running_total(scrambled), worth.running_total(market.trades).toArrow())
+
+
+@pytest.mark.parametrize(
+    "report", [bars.price_grid, bars.window_worth, returns.realized_volatility]
+)
+def test_a_length_that_does_not_fit_the_time_grid_is_refused(market, report):
+    with pytest.raises(ValueError, match="1000 s"):
+        report(market.positive_trades, seconds=1000)

@@ -12,7 +12,7 @@ from marketflow.models import activity, factors, timeouts, tracking
 from marketflow.operators.returns import hourly_returns
 from marketflow.queries import models
 from tests.support.compare import assert_same, expected
-from tests.support.markets import at, request_headers
+from tests.support.markets import INSTRUMENTS, at, request_headers
 
 
 def frame(rows) -> pd.DataFrame:
@@ -94,6 +94,16 @@ def test_peer_groups_are_tight_and_each_symbol_is_in_its_nearest(spark, request,
     assert (distances.argmin(axis=1) == groups.cluster_id).mean() >= 0.9
 
 
+@pytest.mark.parametrize(("volumes", "groups"), [([5], 1), ([5, 5], 1), ([5, 9], 2)])
+def test_there_are_no_more_peer_groups_than_different_profiles(spark, market_of, volumes, groups):
+    trades = [
+        (seq, at(0), symbol, volume, base_price)
+        for seq, (volume, (symbol, *_, base_price, _)) in enumerate(zip(volumes, INSTRUMENTS))
+    ]
+    found = frame(models.instrument_clusters(spark, market_of(trades=trades).folder))
+    assert (len(found), found.cluster_id.nunique()) == (len(volumes), groups)
+
+
 @pytest.mark.parametrize("block_cells", [factors.BLOCK_CELLS, 2000])
 def test_factors_capture_what_the_principal_components_do(spark, medium_tables, block_cells):
     returns = expected(medium_tables, "hourly_returns").to_pandas()

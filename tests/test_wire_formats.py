@@ -85,8 +85,9 @@ def test_topic_name_replaces_each_code_point_once(evaluate):
 
 
 def test_every_topic_gets_a_safe_folder_of_its_own(evaluate):
-    names = evaluate(["t-indexes", "", "a/b", "a b", "ü", "x" * 300, "x" * 301], text.folder_name)
-    assert names[0] == "t-indexes"
+    topics = ["t-indexes", "", "a/b", "a b", "ü", "x" * 300, "x" * 301, "a._COPYING_"]
+    names = evaluate(topics, text.folder_name)
+    assert set(names) & set(topics) == {"t-indexes"}
     assert len(set(names)) == len(names)
     assert all(name.isascii() and "/" not in name and 0 < len(name) < 250 for name in names)
 
