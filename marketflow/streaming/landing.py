@@ -17,7 +17,7 @@ from marketflow.sources.tables import AppendTable
 
 # The most ranges that a read of earlier batches is narrowed to.
 _MOST_RANGES = 32
-# The most keys, of eight bytes each, that are broadcast. More than that are shuffled.
+# The most keys, of eight bytes each, that are broadcast.
 _BROADCAST_KEYS = 2_000_000
 
 
@@ -86,7 +86,10 @@ class Landing:
             return batch
         ranges = _cover(batch, "seq", spans)
         repeats = self._near(batch, ["seq"], "seq", spans, ranges).select("seq")
-        fresh = batch.join(_broadcast_if_few(repeats, ranges), "seq", "left_anti")
+        if _few_probes(ranges):
+            # Positions are unique, so there are no more repeats than probes.
+            repeats = F.broadcast(repeats)
+        fresh = batch.join(repeats, "seq", "left_anti")
         if not self.in_order:
             return fresh
         highest = self.highest("seq", number)
@@ -101,12 +104,14 @@ class Landing:
         spans: dict[int, _Range],
         ranges: list[_Range],
     ) -> DataFrame:
+        """The stored rows in the ranges, narrowed to the probes' keys if that needs no shuffle."""
         numbers = [number for number, span in spans.items() if any(map(span.overlaps, ranges))]
         inside = " OR ".join(f"{column} BETWEEN {r.low} AND {r.high}" for r in ranges) or "false"
-        wanted = probes.where(inside).select(F.xxhash64(*keys).alias("wanted"))
         stored = self.table.read_batches(numbers).where(inside)
-        same_keys = F.xxhash64(*keys) == F.col("wanted")
-        return stored.join(_broadcast_if_few(wanted, ranges), same_keys, "left_semi")
+        if not _few_probes(ranges):
+            return stored
+        wanted = probes.where(inside).select(F.xxhash64(*keys).alias("wanted"))
+        return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("wanted"), "left_semi")
 
     def _spans(self, column: str, before: int) -> dict[int, _Range]:
         """The lowest and highest value in each earlier batch that has rows.
@@ -143,6 +148,5 @@ def _cover(
     return [_Range(least - below, most + above, rows) for _, least, most, rows in groups.collect()]
 
 
-def _broadcast_if_few(keys: DataFrame, ranges: list[_Range]) -> DataFrame:
-    """Hint ``keys``, of which there are no more than probes in the ranges."""
-    return F.broadcast(keys) if sum(part.rows for part in ranges) <= _BROADCAST_KEYS else keys
+def _few_probes(ranges: list[_Range]) -> bool:
+    return sum(part.rows for part in ranges) <= _BROADCAST_KEYS
