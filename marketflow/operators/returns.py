@@ -12,10 +12,14 @@ MIN_RETURNS = 20
 
 def hourly_returns(trades: DataFrame) -> DataFrame:
     """Each symbol's ``log_return`` in every numbered ``hour`` that follows an hour with a close."""
+    return returns_from_closes(slot_closes(trades, HOUR))
+
+
+def returns_from_closes(closes: DataFrame) -> DataFrame:
+    """:func:`hourly_returns` for hourly closes that are at hand already."""
     hour_before = Window.partitionBy("symbol").orderBy("slot").rangeBetween(-1, -1)
     return (
-        slot_closes(trades, HOUR)
-        .withColumn("previous_close", F.max("close").over(hour_before))
+        closes.withColumn("previous_close", F.max("close").over(hour_before))
         .where("previous_close IS NOT NULL")
         .selectExpr(
             "symbol",

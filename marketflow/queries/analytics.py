@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.functions.clock import HOUR
 from marketflow.market import Market
 from marketflow.operators import bars, comovement, daily, price_paths, returns, sketches
+from marketflow.plans.staging import stage
 
 
 def price_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,9 +80,9 @@ def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def comovement_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of symbols that move together, directly or through a chain of others."""
-    trades = Market(spark, folder).positive_trades
-    correlations = comovement.return_correlations(returns.hourly_returns(trades))
-    return comovement.comovement_groups(trades.select("symbol").distinct(), correlations)
+    closes = stage(bars.slot_closes(Market(spark, folder).positive_trades, HOUR))
+    correlations = comovement.return_correlations(returns.returns_from_closes(closes))
+    return comovement.comovement_groups(closes.select("symbol").distinct(), correlations)
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

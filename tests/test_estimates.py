@@ -11,6 +11,7 @@ from marketflow.queries import analytics, submissions
 from marketflow.queries.expected import expected_sql
 from tests.support import replay
 from tests.support.compare import assert_same, expected, run_sql
+from tests.support.markets import at
 
 
 def by_period(rows: pd.DataFrame, key: str, value: str) -> dict[tuple, np.ndarray]:
@@ -99,6 +100,17 @@ def test_request_sketches_stay_small_and_combine_across_days(spark):
     assert_distinct(sketches.distinct_requests(stored), requests.toArrow().to_pandas())
 
 
+def test_a_chain_of_links_makes_one_group_though_its_ends_are_unrelated(spark, market_of):
+    first, second, other = np.random.default_rng(4).normal(0, 0.01, (3, 200))
+    moves = {"DOG": first, "BAY": 2 * first + second, "ELM": first + 2 * second, "FIR": second}
+    paths = {symbol: np.exp(np.cumsum(each)) for symbol, each in (moves | {"ASH": other}).items()}
+    ticks = [(at(3600 * h), name, 1, path[h]) for name, path in paths.items() for h in range(200)]
+    market = market_of(trades=[(seq, *tick) for seq, tick in enumerate(ticks)])
+    links = {"DOG": 1, "BAY": 2, "ELM": 2, "FIR": 1}
+    wanted = [("ASH", "ASH", 1, 0), *[(symbol, "BAY", 4, count) for symbol, count in links.items()]]
+    assert_same(analytics.comovement_groups(spark, market.folder), wanted)
+
+
 @pytest.mark.parametrize("block_size", [7, 1000])
 def test_correlations_do_not_depend_on_the_tiling(spark, medium_tables, block_size):
     hourly = hourly_returns(Market(spark, medium_tables).positive_trades)
