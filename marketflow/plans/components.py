@@ -1,27 +1,34 @@
 """Connected components by repeated contraction of the edge list."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.plans.shipping import ship_by_value
 from marketflow.plans.staging import stage
 
+ship_by_value(__name__)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` a ``component`` label.
 
-    In each pass a node merges into the member of its neighbourhood that ranks first by a fresh
-    hash, and edges inside a merged node disappear. The graph shrinks by a constant factor per pass
-    in expectation, also along long chains (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). A label is some node of the component.
+    Each Arrow batch of edges is solved on its own, so a hub of any degree sends one row per batch.
+    A node that got several roots joins them, and the next pass works on the roots alone. Roots are
+    chosen by hash, which shrinks even a long chain by a constant factor per pass. A label is some
+    node of the component.
     """
+    kind = dict(edges.dtypes)["a"]
     merges = []
     while True:
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        options = both_ways.selectExpr("node", "explode(array(node, neighbour)) AS option")
-        rank = F.xxhash64(F.lit(len(merges)), "option")
-        first = F.min_by("option", F.struct(rank, "option"))
-        merges.append(options.groupBy("node").agg(first.alias("component")))
-        edges = stage(_contract(edges, merges[-1]))
+        local = edges.select("a", "b").mapInPandas(_roots, f"node {kind}, rank long, root {kind}")
+        roots = F.sort_array(F.collect_set(F.struct("rank", "root")))["root"]
+        merged = stage(local.groupBy("node").agg(roots.alias("roots")))
+        merges.append(merged.selectExpr("node", "roots[0] AS component"))
+        edges = merged.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b")
         if edges.isEmpty():
             break
 
@@ -34,12 +41,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The edges that remain between different merged nodes."""
-    return (
-        edges.join(merged.selectExpr("node AS a", "component AS new_a"), "a")
-        .join(merged.selectExpr("node AS b", "component AS new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``0 .. count - 1``, the smallest that the edges connect it with."""
+    root = np.arange(count)
+    while not np.array_equal(root[a], root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root
+
+
+def _roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for edges in batches:
+        ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]), sort=True)
+        ranks = pd.util.hash_array(nodes).view(np.int64)
+        order = np.argsort(ranks, kind="stable")
+        root = order[smallest_reachable(len(nodes), *np.split(np.argsort(order)[ends], 2))]
+        yield pd.DataFrame({"node": nodes[order], "rank": ranks[root], "root": nodes[root]})

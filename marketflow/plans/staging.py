@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_bytes(staged: DataFrame) -> int:
+    """The size of the folders that a staged table is read from."""
+    folders = {file.rpartition("/")[0] for file in staged.inputFiles()}
+    return sum(Folder(staged.sparkSession, unquote(folder)).size() for folder in folders)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch folders made inside. Write results out before then."""
