@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm import rows
+from marketflow.llm.batches import lists_of, structs_of, text_function
 from marketflow.llm.words import ALPHANUMERIC, Sieve, Words, gram_hashes, mix, sliding_minimum
-from marketflow.plans.staging import stage, stored_bytes
+from marketflow.plans.staging import stage
 
 # ``guarantee`` is the length of span that the fingerprint was chosen for. ``before`` and ``onward``
 # are the words around the start of its gram.
@@ -26,9 +27,6 @@ _WINNOWED = (
     "n_words long, marks array<struct<"
     "fingerprint: long, guarantee: long, position: long, before: string, onward: string>>"
 )
-# A benchmark's fingerprints are broadcast if they are no more than this, and shuffled otherwise.
-_BROADCAST_MARKS = 200_000
-_BROADCAST_BYTES = 16 << 20
 
 
 def contamination(
@@ -47,7 +45,7 @@ def contamination(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    winnow_items = rows.text_function(partial(_winnow_items, window=window), _WINNOWED)
+    winnow_items = text_function(partial(_winnow_items, window=window), _WINNOWED)
     items = benchmark.select("item_id", winnow_items(rows.text_of()).alias("found"))
     needed = F.least("found.n_words", F.lit(window)).alias("needed")
     items = items.select("item_id", needed, F.inline("found.marks")).drop("position")
@@ -56,13 +54,12 @@ def contamination(
     guarantees = items.agg(F.collect_set("guarantee")).first()[0]
     sieve = Sieve.of(items, "fingerprint")
     winnow = partial(_winnow_documents, window=window, guarantees=guarantees, sieve=sieve)
-    found = rows.text_function(winnow, _WINNOWED)(rows.text_of()).alias("found")
+    found = text_function(winnow, _WINNOWED)(rows.text_of()).alias("found")
     scanned = docs.select("doc_id", rows.row_key().alias("key"), found)
     scanned = stage(scanned.select("doc_id", "key", "found.*"))
 
-    if stored_bytes(items) <= _BROADCAST_BYTES:
-        items = rows.broadcast_if_small(items, _BROADCAST_MARKS)
-    hits = _hit_words(_shared_spans(scanned.select("key", F.inline("marks")), items))
+    marks = scanned.select("key", F.inline("marks"))
+    hits = _hit_words(_shared_spans(marks, rows.broadcast_if_small(items)))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return scanned.join(hits, "key", "left").select(
         "doc_id",
@@ -79,9 +76,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`contamination` does not call contaminated."""
     report = contamination(docs, benchmark, window, least_percent)
-    key = rows.private_name()
-    dropped = stage(report.where("contaminated").select(F.col("key").alias(key)))
-    return docs.join(rows.broadcast_if_small(dropped), rows.row_key() == F.col(key), "left_anti")
+    return rows.without_keys(docs, rows.row_key(), report.where("contaminated"))
 
 
 def _shared_spans(marks: DataFrame, items: DataFrame) -> DataFrame:
@@ -158,7 +153,7 @@ def _with_context(words: Words, marks: np.ndarray, window: int) -> pa.StructArra
     """Give each fingerprint enough words on both sides to decide any window that holds it."""
     fingerprints, guarantees, at = np.ascontiguousarray(marks[:, np.argsort(marks[2])])
     owners = words.owners[at]
-    per_text = rows.lists_of(
+    per_text = lists_of(
         owners,
         len(words.counts()),
         fingerprint=fingerprints,
@@ -167,4 +162,4 @@ def _with_context(words: Words, marks: np.ndarray, window: int) -> pa.StructArra
         before=words.phrases(np.maximum(at - window + 1, words.bounds[owners]), at),
         onward=words.phrases(at, np.minimum(at + window, words.bounds[owners + 1])),
     )
-    return rows.structs_of(n_words=words.counts(), marks=per_text)
+    return structs_of(n_words=words.counts(), marks=per_text)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm import rows
+from marketflow.llm.batches import structs_of, text_function
 from marketflow.llm.neighbourhoods import neighbourhoods
 from marketflow.llm.shingles import ShingleSets, SizeBands
 from marketflow.plans.components import connected_components, smallest_reachable
@@ -48,11 +49,11 @@ def jaccard_groups(
 
     def describe(texts: pa.Array) -> pa.StructArray:
         sets = ShingleSets.of(texts, shingle)
-        return rows.structs_of(n_shingles=sets.sizes(), digest=sets.digests())
+        return structs_of(n_shingles=sets.sizes(), digest=sets.digests())
 
     texts = docs.select(rows.row_key().alias("key"), rows.text_of().alias("text"))
     texts = texts.selectExpr("key.id AS doc_id", "key.hash", "text")
-    described = rows.text_function(describe, "n_shingles long, digest binary")("text")
+    described = text_function(describe, "n_shingles long, digest binary")("text")
     profiles = rows.with_fields(texts.withColumn("bytes", F.octet_length("text")), described)
     profiles = stage(profiles.drop("text"))
     distinct = stage(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.llm import rows
+from marketflow.llm.batches import pieces
 from marketflow.llm.shingles import ShingleSets, SizeBands
 from marketflow.llm.words import enumerate_groups, mix
 from marketflow.plans.components import connected_components
@@ -63,8 +63,8 @@ def _shared_keys(texts: DataFrame, shingle: int, bands: SizeBands, bits: int) ->
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for docs in (batch[piece] for piece in rows.pieces(batch["text"], _COMBINED_BYTES)):
-                parts = (docs[piece] for piece in rows.pieces(docs["text"]))
+            for docs in (batch[piece] for piece in pieces(batch["text"], _COMBINED_BYTES)):
+                parts = (docs[piece] for piece in pieces(docs["text"]))
                 keys = pa.concat_batches([_part_keys(part, shingle, bands, bits) for part in parts])
                 keys = keys.append_column("salt", _salts(keys))
                 yield from pa.table(keys).to_batches(max_chunksize=1 << 16)

@@ -7,7 +7,20 @@ that two runs or two versions of a corpus are easy to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import decontamination, jaccard, secrets, substrings
+from marketflow.llm import (
+    decontamination,
+    extraction,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    pii,
+    secrets,
+    substrings,
+)
+
+# The weights that the sources get in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,6 +28,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and every page; each row has one of the two ids.
+
+    The text model learns from the documents' labels, which therefore do not count as declarations.
+    """
+    docs = read_table(spark, folder, "documents")
+    pages = language.page_evidence(read_table(spark, folder, "pages"))
+    both = docs.selectExpr("doc_id", "text", "source AS host").unionByName(
+        pages.select("page_id", "text", "host", "declared"), allowMissingColumns=True
+    )
+    found = language.identify_language(both, language.fit_text_model(docs))
+    return found.select("doc_id", "page_id", "host", "declared", "language", "confidence")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier documents."""
     cut = substrings.remove_repeats(read_table(spark, folder, "documents"), window=50)
@@ -22,6 +56,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from each document, in three epochs at most."""
+    docs = read_table(spark, folder, "documents")
+    plan = mixing.mix_plan(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), share=1.0, most_epochs=3)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words stand in 13-word windows of the benchmark's items."""
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
@@ -36,12 +77,37 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document."""
+    docs = read_table(spark, folder, "documents")
+    return _span_report(pii.find_pii(docs, pii.fit_tagger(docs)), "pii", pii.BASE_KINDS)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets and linked credential parts in each document."""
     found = secrets.find_secrets(read_table(spark, folder, "documents"))
     return _span_report(found, "secrets", secrets.BASE_KINDS)
 
 
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it names the base ones."""
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{places}.label")), ",")
+
+    found = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    return found.withColumn("base", F.filter("licenses", lambda place: place["base"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("licenses").alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 between 4-word shingles."""
     docs = read_table(spark, folder, "documents")

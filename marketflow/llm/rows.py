@@ -1,20 +1,15 @@
 """Column and table handling that all corpus operators share."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-# The text that NumPy works on at once. Its temporary arrays take some twenty times as much.
-PIECE_BYTES = 1 << 20
-# Tables of narrow rows are broadcast up to this many rows, and shuffled beyond.
-BROADCAST_ROWS = 1_000_000
+from marketflow.plans.staging import stage, stored_bytes
+
+# A table is broadcast up to this many rows and stored bytes, and shuffled beyond.
+BROADCAST_ROWS = 300_000
+BROADCAST_BYTES = 16 << 20
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -24,9 +19,10 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def row_key() -> Column:
-    """What tells documents apart even if their ids are null or repeated. It is never null."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_of()).alias("hash"))
+def row_key(*more: Column) -> Column:
+    """Tells rows apart by id, text and ``more``, even if ids are null or repeated. Never null."""
+    content = F.xxhash64(text_of(), *more, *map(F.isnull, more))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), content.alias("hash"))
 
 
 def private_name() -> str:
@@ -56,9 +52,17 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return joined.withColumns({field: F.col(found)[field] for field in fields}).drop(key, found)
 
 
-def broadcast_if_small(staged: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of bounded rows for broadcast, if counting them allows it."""
-    return F.broadcast(staged) if staged.count() <= most_rows else staged
+def without_keys(docs: DataFrame, own_key: Column, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``own_key`` is not a ``key`` of ``dropped``."""
+    key = private_name()
+    keys = broadcast_if_small(stage(dropped.select(F.col("key").alias(key))))
+    return docs.join(keys, own_key == F.col(key), "left_anti")
+
+
+def broadcast_if_small(staged: DataFrame) -> DataFrame:
+    """Mark a staged table for broadcast, if its measured size allows that."""
+    small = stored_bytes(staged) <= BROADCAST_BYTES and staged.count() <= BROADCAST_ROWS
+    return F.broadcast(staged) if small else staged
 
 
 def bounded_sample(rows: DataFrame, column: str, most_rows: int, most_chars: int) -> list[str]:
@@ -66,54 +70,3 @@ def bounded_sample(rows: DataFrame, column: str, most_rows: int, most_chars: int
     texts = rows.select(text_of(column).alias("text"))
     short = texts.where(F.length("text").between(1, most_chars))
     return [row.text for row in short.orderBy(F.xxhash64("text")).take(most_rows)]
-
-
-def pieces(texts: pa.Array, most_bytes: int = PIECE_BYTES) -> Iterator[slice]:
-    """Cut a batch of texts into runs of about ``most_bytes``. No single text is cut."""
-    piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // most_bytes
-    cuts = [*np.flatnonzero(np.diff(piece, prepend=-1)).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
-
-
-def text_function(function: Callable, returns: str) -> Callable[..., Column]:
-    """Make a column function of one that maps Arrow arrays, the first of them texts, to values.
-
-    The function gets its batch in :func:`pieces` and returns an Arrow array or a list.
-    """
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
-
-    def in_pieces(*columns: pa.Array) -> pa.Array:
-        found = (function(*[column[piece] for column in columns]) for piece in pieces(columns[0]))
-        typed = [pa.array(values, arrow_type) for values in found]
-        return pa.chunked_array(typed, arrow_type).combine_chunks()
-
-    return F.arrow_udf(in_pieces, spark_type)
-
-
-def only_matching(texts: pa.Array, pattern: str) -> list[str]:
-    """The texts as strings, empty where a linear-time search finds no match of the pattern."""
-    matching = pc.match_substring_regex(texts, pattern).to_pylist()
-    return [texts[row].as_py() if matches else "" for row, matches in enumerate(matching)]
-
-
-def lists_of(owners: np.ndarray, count: int, **fields) -> pa.ListArray:
-    """One list of structs for each of ``count`` rows, from fields sorted by the row they are of."""
-    bounds = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, structs_of(**fields))
-
-
-def structs_of(**fields) -> pa.StructArray:
-    """Equally long arrays as one array of structs."""
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def merged_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The union of ranges, as few as cover it, in order. Ends are exclusive."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(ranges):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged

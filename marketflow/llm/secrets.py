@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketflow.llm import rows
+from marketflow.llm.batches import only_matching, text_function
 
 BASE_KINDS = ("assign", "access", "hex")
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
@@ -93,12 +94,12 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     Spans are ordered by start and then by kind as named here; those of different base kinds may
     overlap. Rows are judged alone, by their text only. A null or empty text has no spans.
     """
-    scan = rows.text_function(partial(_scan, reach=reach), rows.SPANS)
+    scan = text_function(partial(_scan, reach=reach), rows.SPANS)
     return docs.withColumn("secrets", scan(rows.text_of()))
 
 
 def _scan(texts: pa.Array, reach: int) -> list[list[tuple]]:
-    suspects = rows.only_matching(texts, _WORTH_READING)
+    suspects = only_matching(texts, _WORTH_READING)
     return [secret_spans(text, reach) if text else [] for text in suspects]
 
 

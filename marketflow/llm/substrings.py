@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm import rows
+from marketflow.llm.batches import merged_ranges, pieces, text_function
 from marketflow.llm.words import BETWEEN_SPACES, Sieve, Words, gram_hashes, mix, sliding_minimum
 from marketflow.plans.staging import stage
 
@@ -60,8 +61,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sent in (batch[piece] for piece in rows.pieces(batch["text"], _SENT_BYTES)):
-                parts = (sent[piece] for piece in rows.pieces(sent["text"]))
+            for sent in (batch[piece] for piece in pieces(batch["text"], _SENT_BYTES)):
+                parts = (sent[piece] for piece in pieces(sent["text"]))
                 runs = pa.concat_batches([_runs(part, window, gram, frequent) for part in parts])
                 yield _pack(runs, buckets)
 
@@ -73,7 +74,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     repeats = spans.groupBy(F.struct("id", "hash").alias("key")).agg(
         F.collect_list(F.struct("start", "end")).alias("removed")
     )
-    cut = rows.text_function(
+    cut = text_function(
         _cut,
         "n_words long, n_removed long, removed array<struct<start: long, end: long>>, "
         "kept_text string",
@@ -86,7 +87,7 @@ def _frequent_grams(texts: DataFrame, gram: int) -> tuple[int, Sieve]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in (batch["text"] for batch in batches if batch.num_rows):
-            parts = (Words.split(text[piece], BETWEEN_SPACES) for piece in rows.pieces(text))
+            parts = (Words.split(text[piece], BETWEEN_SPACES) for piece in pieces(text))
             grams = [gram_hashes(words.hashes(), gram)[words.room() >= gram] for words in parts]
             grams = np.concatenate(grams).view(np.int64)
             grams.sort()
@@ -193,7 +194,7 @@ def _cut(texts: pa.Array, repeats: pa.Array) -> list[tuple]:
     begins = np.split(words.ends_in_text - words.lengths(), words.bounds[1:-1])
     results = []
     for text, spans, at in zip(texts.cast(pa.binary()).to_pylist(), repeats.to_pylist(), begins):
-        removed = rows.merged_ranges((span["start"], span["end"]) for span in spans or [])
+        removed = merged_ranges((span["start"], span["end"]) for span in spans or [])
         cuts = [0, *(at[word] if word < len(at) else len(text) for span in removed for word in span)]
         kept = b"".join(text[a:b] for a, b in zip(cuts[::2], [*cuts[1::2], None]))
         results.append((len(at), sum(end - start for start, end in removed), removed, kept))

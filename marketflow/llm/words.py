@@ -70,10 +70,10 @@ class Words:
         cuts = zip(begins.tolist(), np.maximum(self.starts[stops] - 1, begins).tolist())
         return pa.array([self.data[begin:end] for begin, end in cuts], pa.binary()).view(pa.string())
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, read eight bytes at a time."""
+    def hashes(self, trim: np.ndarray | int = 0) -> np.ndarray:
+        """A 64-bit hash of each word without its last ``trim`` bytes, read eight at a time."""
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
-        lengths = self.lengths()
+        lengths = self.lengths() - trim
         hashes = mix(eights[self.starts[:-1]] & _LOW_BYTES[np.minimum(lengths, 8)])
         long = np.flatnonzero(lengths > 8)
         which, step = enumerate_groups((lengths[long] - 1) // 8)
