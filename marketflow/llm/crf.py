@@ -14,7 +14,9 @@ import pandas as pd
 from marketflow.llm.adam import Adam
 
 _SWEEPS = 5
-_STEPS, _RATE, _PENALTY = 70, 0.3, 0.15
+_STEPS, _RATE = 70, 0.6
+# The weight penalty, and what a feature's is raised by, divided by its number of occurrences.
+_PENALTY, _RARITY_PENALTY = 0.01, 60.0
 
 
 @dataclass(frozen=True)
@@ -42,13 +44,14 @@ class SkipChainCrf:
         unary = np.zeros((n_labels, len(known) + 1))
         model = cls(known, unary, np.zeros((len(graph.edges), n_labels, n_labels)))
         columns, truth = model._columns(graph), np.eye(n_labels)[:, labels]
+        penalty = _PENALTY + _RARITY_PENALTY / (np.bincount(columns.ravel(), minlength=len(known) + 1) + 1)
         optimiser = Adam({"unary": model.unary, "pairwise": model.pairwise})
         for step in range(_STEPS):
             beliefs, cavities = model._propagate(columns, graph.edges)
             errors = np.tile(beliefs - truth, len(columns))
-            to_unary = _gather(columns.ravel(), errors, len(known) + 1) + _PENALTY * model.unary
+            to_unary = _gather(columns.ravel(), errors, len(known) + 1) + penalty * model.unary
             to_unary[:, -1] = 0
-            to_pairwise = _PENALTY * model.pairwise
+            to_pairwise = model.pairwise.copy()
             for kind, ((a, b), (from_a, from_b)) in enumerate(zip(graph.edges, cavities)):
                 potential = np.exp(model.pairwise[kind])
                 scale = (from_a * (potential @ from_b)).sum(axis=0)

@@ -40,7 +40,7 @@ def fingerprint(text: Column) -> Column:
 
     def add_paragraph(sums: Column, quad: Column) -> Column:
         def add_byte(total: Column, lane: Column) -> Column:
-            shifted = F.call_function("shiftright", quad[F.shiftright(lane, 2)], lane % 4 * 8)
+            shifted = F.call_function("shiftright", quad[F.shiftright(lane, 2)], 24 - lane % 4 * 8)
             return total + shifted.bitwiseAND(255) * 2 - 255
 
         return F.transform(sums, add_byte)

@@ -14,6 +14,8 @@ _BLOCK = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("button iframe noscript object select svg template".split())
+# A page may leave these out, and their classes, such as "has-sidebar", describe no part of it.
+_IMPLIED = frozenset("body head html".split())
 # The open block that a start tag closes without an end tag, besides a paragraph.
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt")}
 _CLOSES |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
@@ -40,6 +42,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A numeric reference so long that Python would refuse to read the number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -83,7 +87,7 @@ def blocks_of(html: str) -> list[Block]:
         while open_tags[tag] > wanted >= 0:
             open_tags[stack.pop().tag] -= 1
 
-    parts = _MARKUP.split(html) + [None, "/", "html", ""]
+    parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("&#0", html)) + [None, "/", "html", ""]
     tokens = zip(parts[::5], parts[2::5], parts[3::5], parts[4::5])
     after_break = False
     for number, (text, closing, tag, attributes) in enumerate(tokens, 1):
@@ -104,7 +108,7 @@ def blocks_of(html: str) -> list[Block]:
         else:
             while tag in _BLOCK and stack[-1].block[0] in ("p", *_CLOSES.get(tag, ())):
                 close(stack[-1].block[0])
-            if tag not in _VOID and tag != "head" and not attributes.endswith("/"):
+            if tag not in _VOID and tag not in _IMPLIED and not attributes.endswith("/"):
                 stack.append(_child(stack[-1], tag, attributes, number))
                 open_tags[tag] += 1
     return blocks
@@ -112,8 +116,7 @@ def blocks_of(html: str) -> list[Block]:
 
 def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
     names, unseen = [tag], parent.unseen or tag in _UNSEEN
-    # The classes of the whole page, such as "has-sidebar", say nothing about a part of it.
-    if attributes and tag not in ("html", "body"):
+    if attributes:
         for name, value in _ATTRIBUTE.findall(attributes):
             name = name.lower()
             if name in ("class", "id", "role", "itemprop"):

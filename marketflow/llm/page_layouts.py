@@ -48,11 +48,13 @@ class _Layout:
         before = self._furniture(0.5, "notice", "header", "menu", "advert")
         before += self._furniture(0.15, "sidebar", "form")
         after = self._furniture(0.35, "share", "advert", "comments", "form", "sidebar")
-        middle = self._article()
+        if self._maybe(0.04):
+            return self.chance.choice((self._article(), before + after))
+        middle = self._content("article", self._article())
         if self._maybe(0.5):
             middle, after = self._content("main", middle + after), self._furniture(0.3, "sidebar")
         body = before + middle + after + self._furniture(0.8, "footer") + self._furniture(0.2, "notice")
-        return f"<html><body>{self._neutral(body)}</body></html>"
+        return self._neutral(body)
 
     def _article(self) -> str:
         tag = self.chance.choices(("p", "div"), (6, 1))[0]
@@ -61,17 +63,17 @@ class _Layout:
             for kind in ("advert", "sidebar", "form", "notice", "share", "menu"):
                 parts.insert(self.chance.randint(0, len(parts)), self._furniture(0.12, kind))
             parts.append(self._furniture(0.15, "footer", "comments"))
-        title = f"<h1>{_MAIN}{self._prose(10)}</h1>" if self._maybe(0.85) else ""
+        title = f"<h1>{_MAIN}{self._prose(self.chance.randint(1, 12))}</h1>" if self._maybe(0.85) else ""
         if self.style == "tags" and self._maybe(0.15):
             title = f"<header>{title}<p>{self._prose(5)}</p></header>"
-        return self._content("article", title + self._neutral("".join(parts)))
+        return title + self._neutral("".join(parts))
 
     def _article_part(self, tag: str) -> str:
         def main(name: str, most_words: int = 80) -> str:
             return f"<{name}>{_MAIN}{self._prose(most_words)}</{name}>"
 
         if self._maybe(0.75):
-            return main(tag, self.chance.choice((80, 80, 80, 30, 3)))
+            return main(tag, self.chance.choice((80, 80, 80, 30, 10, 3, 1)))
         listing = self.chance.choice(("ul", "ol"))
         rarer = (
             main(self.chance.choice(("h2", "h3", "h4")), 6) + main(tag),

@@ -13,11 +13,11 @@ OUTSIDE, PERSON, ADDRESS, NUMBER = LABELS = ("outside", "person", "address", "nu
 TITLES = "Mr. Mrs. Ms. Dr. Prof. Mr Dr Herr Frau Monsieur Madame Mme Sr. Sra. Señor Señora".split()
 
 # Common given names and surnames, and the syllables of invented ones.
-_GIVEN = (
+GIVEN_NAMES = (
     "Alice Anna Carlos Claire David Elena Emma Hans James Jane Jean John José Juan Laura Lucía "
     "Maria Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas William"
 ).split()
-_SURNAMES = "Brown Dubois García Johnson Jones López Martin Miller Müller Schmidt Smith".split()
+SURNAMES = "Brown Dubois García Johnson Jones López Martin Miller Müller Schmidt Smith".split()
 _SYLLABLES = [a + b for a in "b d f g k l m n p r s t v w z br kl".split() for b in "a e i o u an or el".split()]
 
 _INTRODUCTIONS = (
@@ -46,6 +46,8 @@ _MENTIONS = (
     "Later, {word} came up again.",
     "That is {word}'s.",
     "and {word} too",
+    "It went to the {word}.",
+    "That was clear. {word} signed off.",
 )
 _PRIVATE = (
     "She lives at {address}.",
@@ -124,8 +126,8 @@ def labelled_text(prose: str, chance: random.Random) -> list[tuple[str, str]]:
 
     sentences = [sentence(_PRIVATE), sentence(_PRIVATE), sentence(_HARMLESS), sentence(_HARMLESS)]
     for _ in range(chance.randint(1, 3)):
-        given = chance.choice(_GIVEN) if chance.random() < 0.4 else invented()
-        surname = chance.choice(_SURNAMES) if chance.random() < 0.2 else invented()
+        given = chance.choice(GIVEN_NAMES) if chance.random() < 0.4 else invented()
+        surname = chance.choice(SURNAMES) if chance.random() < 0.2 else invented()
         name, thing = f"{given} {surname}", " ".join(invented() for _ in range(chance.randint(1, 2)))
         sentences.append(sentence(_INTRODUCTIONS, PERSON, given=given, surname=surname, name=name))
         introduced = next(piece for piece, label in sentences[-1] if label == PERSON)

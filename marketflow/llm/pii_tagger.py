@@ -16,11 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from marketflow.llm.crf import Graph, SkipChainCrf
-from marketflow.llm.pii_examples import LABELS, TITLES, labelled_text
+from marketflow.llm.pii_examples import GIVEN_NAMES, LABELS, SURNAMES, TITLES, labelled_text
 from marketflow.llm.words import ALPHANUMERIC, SPACE, Words, mix
 
 _LOWER, _CAPITALISED, _CAPITALS, _MIXED, _DIGITS = range(5)
 _LONG_NUMBER = 12
+_BEYOND_TEXT = 99
 _FEWEST_TEXTS = 6
 # Keeps what stands between words, and turns every byte of a word into an "a".
 _PUNCTUATION = bytes(byte if ALPHANUMERIC[byte] == SPACE else ord("a") for byte in range(256))
@@ -45,55 +46,20 @@ class Tokens:
         texts = pc.replace_substring_regex(texts, r"[\x{2000}-\x{206F}]", "'''")
         texts = pc.replace_substring_regex(texts, r"[\x{A0}-\x{BF}]", "''")
         words = Words.split(texts, ALPHANUMERIC)
-        letters, lengths = np.frombuffer(words.data, np.uint8), words.lengths()
-        shapes = _shapes(words)
-        folded = replace(words, data=words.data.lower())
-        stems = folded.hashes(trim=(lengths > 3) & (letters[words.starts[1:] - 2] | 32 == ord("s")))
-
+        lengths, shapes, stems = words.lengths(), _shapes(words), _stems(words)
         nodes = np.flatnonzero(shapes != _LOWER)
         owners, ends = words.owners[nodes], words.ends_in_text[nodes]
         starts = ends - lengths[nodes]
+        before, after = _punctuation_around(texts, owners, starts, ends)
 
-        def near(values: np.ndarray, step: int) -> np.ndarray:
-            at = nodes + step
-            inside = (at >= words.bounds[owners]) & (at < words.bounds[owners + 1])
-            return (values.take(at, mode="clip").astype(np.uint64) + np.uint64(1)) * inside
-
-        lines = b"\n\n".join([b"", *texts.cast(pa.large_binary()).to_pylist(), b""])
-        marks = np.frombuffer(lines.translate(_PUNCTUATION), np.uint8)
-        origin = np.cumsum(np.append(2, pc.binary_length(texts).to_numpy() + 2))[owners]
-        before = marks[origin + starts - 2].astype(np.uint64) << np.uint64(8) | marks[origin + starts - 1]
-        after = marks[origin + ends]
-
-        mentions = stems + mix(words.owners)
-        also_lower = pd.Series(mentions[nodes]).isin(mentions[shapes == _LOWER]).to_numpy()
-        shape, last, following = shapes[nodes], near(stems, -1), near(stems, 1)
-        titles = Words.split(pa.array(TITLES), ALPHANUMERIC.lower()).hashes() + np.uint64(1)
-        templates = (
-            (shape,),
-            (stems[nodes],),
-            (shape, also_lower),
-            (np.isin(last, titles), before),
-            ((last == near(stems, 0)) | (following == near(stems, 0)),),
-            (near(shapes, -2), near(shapes, -1), shape, near(shapes, 1), near(shapes, 2)),
-            (shape, before),
-            (shape, last, before),
-            (shape, near(stems, -2), last),
-            (shape, near(stems, -2), near(shapes, -1), before),
-            (shape, following, after),
-            (shape, near(shapes, 1), near(stems, 2)),
-            (shape, near(shapes, -1), before),
-            (shape, near(shapes, 1), after),
-            (shape, near(shapes, -1), near(shapes, 1)),
-        )
-        features = np.stack([_conjunction(number, parts) for number, parts in enumerate(templates)])
-
-        gaps = starts[1:] - ends[:-1]
-        tight = ((gaps == 1) & np.isin(after[:-1], list(b" -'"))) | ((gaps == 2) & (after[:-1] == ord(")")))
-        chained = np.flatnonzero(tight & (np.diff(nodes) == 1) & (np.diff(owners) == 0))
-        _, firsts, which = np.unique(mentions[nodes], return_index=True, return_inverse=True)
+        gaps, marks = starts[1:] - ends[:-1], after[:-1]
+        tight = ((gaps == 1) & np.isin(marks, list(b" -'"))) | ((gaps == 2) & (marks == ord(")")))
+        chained = np.flatnonzero(tight & (np.diff(owners) == 0))
+        mentions = stems[nodes] + mix(owners)
+        _, firsts, which = np.unique(mentions, return_index=True, return_inverse=True)
         later = np.flatnonzero((firsts[which] != np.arange(len(nodes))) & (lengths[nodes] > 2))
         edges = (np.stack([chained, chained + 1]), np.stack([firsts[which[later]], later]))
+        features = _features(words, nodes, shapes, stems, before, after)
         return cls(Graph(features, edges), owners, starts, ends)
 
 
@@ -142,6 +108,67 @@ class EntityTagger:
         return found
 
 
+def _features(
+    words: Words,
+    nodes: np.ndarray,
+    shapes: np.ndarray,
+    stems: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+) -> np.ndarray:
+    """The nodes' hashed features: of the token itself, the two on each side and the punctuation."""
+    owners = words.owners[nodes]
+
+    def near(values: np.ndarray, step: int) -> np.ndarray:
+        at = nodes + step
+        inside = (at >= words.bounds[owners]) & (at < words.bounds[owners + 1])
+        return np.where(inside, values.take(at, mode="clip"), _BEYOND_TEXT)
+
+    def listed(values: np.ndarray, entries: list[str]) -> np.ndarray:
+        return np.isin(values, _stems(Words.split(pa.array(entries), ALPHANUMERIC)))
+
+    shape, stem = ({step: near(each, step) for step in range(-2, 3)} for each in (shapes, stems))
+    mentions = stems + mix(words.owners)
+    also_in_lower_case = pd.Series(mentions[nodes]).isin(mentions[shapes == _LOWER]).to_numpy()
+    templates = (
+        (shape[0],),
+        (stem[0],),
+        (shape[0], also_in_lower_case),
+        (listed(stem[0], GIVEN_NAMES + SURNAMES),),
+        (listed(stem[-1], TITLES), before),
+        ((stem[0] == stem[-1]) | (stem[0] == stem[1]),),
+        (shape[0], before),
+        (shape[0], stem[-1], before),
+        (shape[0], stem[-2], stem[-1]),
+        (shape[0], stem[-2], shape[-1], before),
+        (shape[0], stem[1], after),
+        (shape[0], shape[1], stem[2]),
+        (shape[0], shape[-1], before),
+        (shape[0], shape[1], after),
+        (shape[0], shape[-1], shape[1]),
+        tuple(shape.values()),
+    )
+    return np.stack([_conjunction(number, parts) for number, parts in enumerate(templates)])
+
+
+def _punctuation_around(
+    texts: pa.Array, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two bytes before each range and the one after it. A text lies between line breaks."""
+    lines = b"\n\n".join([b"", *texts.cast(pa.large_binary()).to_pylist(), b""])
+    marks = np.frombuffer(lines.translate(_PUNCTUATION), np.uint8)
+    origins = np.cumsum(np.append(2, pc.binary_length(texts).to_numpy() + 2))[owners]
+    first = origins + starts
+    return marks[first - 2].astype(np.int64) << 8 | marks[first - 1], marks[origins + ends]
+
+
+def _stems(words: Words) -> np.ndarray:
+    """A hash of each word with A-Z folded, and without a final "s" unless it is very short."""
+    folded = replace(words, data=words.data.lower())
+    last_letters = np.frombuffer(folded.data, np.uint8)[words.starts[1:] - 2]
+    return folded.hashes(trim=(words.lengths() > 3) & (last_letters == ord("s")))
+
+
 def _shapes(words: Words) -> np.ndarray:
     """Each word's class. Those from ``_DIGITS`` on also give the length of a number."""
     letters, starts = np.frombuffer(words.data + b" ", np.uint8), words.starts[:-1]

@@ -81,7 +81,7 @@ class Words:
         more = eights[self.starts[word] + skipped]
         more &= _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
         np.add.at(hashes, word, mix(more + mix(skipped)))
-        return hashes
+        return hashes + lengths.astype(np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
