@@ -32,19 +32,22 @@ class Graph:
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Weights per label and known feature, with a last column for the unknown, and per edge kind."""
+    """Weights per label and known feature (the last column is for all others) and per edge kind."""
 
     known: np.ndarray
     unary: np.ndarray
     pairwise: np.ndarray
 
     @classmethod
-    def fit(cls, graph: Graph, known: np.ndarray, labels: np.ndarray, n_labels: int) -> "SkipChainCrf":
+    def fit(
+        cls, graph: Graph, known: np.ndarray, labels: np.ndarray, n_labels: int
+    ) -> "SkipChainCrf":
         """Maximise the penalised likelihood, with beliefs standing in for the exact marginals."""
         unary = np.zeros((n_labels, len(known) + 1))
         model = cls(known, unary, np.zeros((len(graph.edges), n_labels, n_labels)))
         columns, truth = model._columns(graph), np.eye(n_labels)[:, labels]
-        penalty = _PENALTY + _RARITY_PENALTY / (np.bincount(columns.ravel(), minlength=len(known) + 1) + 1)
+        occurrences = np.bincount(columns.ravel(), minlength=len(known) + 1)
+        penalty = _PENALTY + _RARITY_PENALTY / (occurrences + 1)
         optimiser = Adam({"unary": model.unary, "pairwise": model.pairwise})
         for step in range(_STEPS):
             beliefs, cavities = model._propagate(columns, graph.edges)
@@ -55,8 +58,10 @@ class SkipChainCrf:
             for kind, ((a, b), (from_a, from_b)) in enumerate(zip(graph.edges, cavities)):
                 potential = np.exp(model.pairwise[kind])
                 scale = (from_a * (potential @ from_b)).sum(axis=0)
-                to_pairwise[kind] += potential * (from_a / scale @ from_b.T) - truth[:, a] @ truth[:, b].T
-            optimiser.step({"unary": to_unary, "pairwise": to_pairwise}, _RATE * (1 - step / _STEPS))
+                believed = potential * (from_a / scale @ from_b.T)
+                to_pairwise[kind] += believed - truth[:, a] @ truth[:, b].T
+            rate = _RATE * (1 - step / _STEPS)
+            optimiser.step({"unary": to_unary, "pairwise": to_pairwise}, rate)
         return model
 
     def beliefs(self, graph: Graph) -> np.ndarray:
@@ -67,7 +72,9 @@ class SkipChainCrf:
         found = pd.Index(self.known).get_indexer(graph.features.ravel())
         return np.where(found < 0, len(self.known), found).reshape(graph.features.shape)
 
-    def _propagate(self, columns: np.ndarray, edges: tuple[np.ndarray, ...]) -> tuple[np.ndarray, list]:
+    def _propagate(
+        self, columns: np.ndarray, edges: tuple[np.ndarray, ...]
+    ) -> tuple[np.ndarray, list]:
         """The nodes' beliefs, and for each edge those of its two ends without the edge itself."""
         local = sum(self.unary.take(column, axis=1) for column in columns)
         logs, messages = local, [(0.0, 0.0)] * len(edges)

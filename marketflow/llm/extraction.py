@@ -42,7 +42,7 @@ class BlockLabeller:
 
     @classmethod
     def fit(cls, pages: list[str], layouts: int = 1500, seed: int = 0) -> "BlockLabeller":
-        """Learn from those of the pages that mark their article, and from ``layouts`` made-up ones."""
+        """Learn from those pages that mark their article, and from ``layouts`` made-up ones."""
         parsed = [blocks_of(page) for page in pages]
         labelled = [[(block, _marked_as_main(block)) for block in page] for page in parsed]
         examples = [page for page in labelled if any(main for _, main in page)]
@@ -73,7 +73,8 @@ class BlockLabeller:
     def encode(self, pages: list[list[Block]]) -> Sequences:
         """The network's input. Path tokens that it never saw are left out."""
         known = self.tokens
-        paths = [sorted(known[t] for t in path if t in known) for page in pages for path in _paths(page)]
+        tokens = chain(*map(_paths, pages))
+        paths = [sorted(known[token] for token in path if token in known) for path in tokens]
         texts = pa.array([block.text for block in chain(*pages)], pa.large_string())
         words = Words.split(texts, ALPHANUMERIC.lower())
         return Sequences(
@@ -106,10 +107,11 @@ def _marked_as_main(block: Block) -> bool:
 
 
 def _paths(page: list[Block]) -> list[list[str]]:
-    """Each block's path tokens: what encloses it, its own tag, and the step from the block before."""
+    """Each block's path tokens: what encloses it, its own tag, and the step from the one before."""
     paths = []
     for before, block in zip([*page[:1], *page], page):
-        step = "beside" if before.parent == block.parent else max(-2, min(block.depth - before.depth, 2))
+        descent = max(-2, min(block.depth - before.depth, 2))
+        step = "beside" if before.parent == block.parent else descent
         paths.append([*block.path, f"<{block.tag}>", f"step {step}"])
     return paths
 

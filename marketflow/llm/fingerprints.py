@@ -36,7 +36,8 @@ def fingerprint(text: Column) -> Column:
 
     def quads(digest: Column) -> Column:
         starts = F.lit(list(range(1, 2 * LANES, 8)))
-        return F.transform(starts, lambda at: F.conv(F.substring(digest, at, 8), 16, 10).cast("long"))
+        numbers = F.transform(starts, lambda at: F.conv(F.substring(digest, at, 8), 16, 10))
+        return numbers.cast("array<long>")
 
     def add_paragraph(sums: Column, quad: Column) -> Column:
         def add_byte(total: Column, lane: Column) -> Column:
@@ -74,7 +75,9 @@ def likeness(a: Column, b: Column) -> Column:
 
     shared = F.greatest(lane_sum(lambda x, y: x * y), F.lit(0.0))
     apart = lane_sum(lambda x, y: (x - y) * (x - y))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(1 / (1 + F.try_divide(apart, shared)), F.lit(0.0)))
+    # The Tanimoto coefficient, shared / (shared + apart), written so that each is summed once.
+    share = F.coalesce(1 / (1 + F.try_divide(apart, shared)), F.lit(0.0))
+    return F.when(a == b, 1.0).otherwise(share)
 
 
 def to_hex(lanes: Column) -> Column:

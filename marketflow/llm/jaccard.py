@@ -27,12 +27,13 @@ from marketflow.plans.staging import stage
 BLOCK_DOCUMENTS = 512
 _BLOCK_BYTES = 2 << 20
 _BITS_PER_SHINGLE = 8
+_TILE = ("neighbourhood", "band", "low", "high")
 
 
 def jaccard_groups(
     docs: DataFrame, shingle: int = 5, threshold: float = 0.8, block: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
-    """Link all documents whose sets of ``shingle`` words have a similarity of ``threshold`` or more.
+    """Link all documents whose sets of ``shingle`` words are at least ``threshold`` similar.
 
     Words are what stands between ASCII white space, with A-Z folded; a text of fewer words is one
     shingle. Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
@@ -59,7 +60,7 @@ def jaccard_groups(
     distinct = stage(
         profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
         .groupBy("digest", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "hash", "bytes")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.expr("min(struct(doc_id, hash, bytes)) AS first"), F.count("*").alias("copies"))
         .select("digest", "n_shingles", "first.*", "copies")
     )
 
@@ -70,7 +71,7 @@ def jaccard_groups(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _search_tile(pa.concat_batches(list(batches)), shingle, bands)
 
-    tiles = members.groupBy("neighbourhood", "band", "low", "high")
+    tiles = members.groupBy(*_TILE)
     linked = stage(tiles.applyInArrow(search, "digest binary, a long, b long, links long"))
     return _label_rows(profiles, distinct, linked)
 
@@ -104,7 +105,7 @@ def _tile_members(seats: DataFrame, texts: DataFrame, block: int) -> DataFrame:
         .withColumn("block", F.pmod("hash", "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("neighbourhood", "band", "low", "high", "block", "doc_id", "digest", "copies", "text")
+        .select(*_TILE, "block", "doc_id", "digest", "copies", "text")
     )
 
 

@@ -77,7 +77,8 @@ def fit_text_model(docs: DataFrame, label: str = "lang", most_languages: int = 6
     """Count the trigrams of all labelled texts in the ``most_languages`` commonest languages."""
     labelled = docs.select(_language_code(F.col(label)).alias("code"), rows.text_of().alias("text"))
     tally = labelled.where(F.col("code") != UNDETERMINED).groupBy("code").count()
-    languages = sorted(row.code for row in tally.orderBy(F.desc("count"), "code").take(most_languages))
+    commonest = tally.orderBy(F.desc("count"), "code").take(most_languages)
+    languages = sorted(row.code for row in commonest)
     cells = len(languages) << _TRIGRAM_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +90,8 @@ def fit_text_model(docs: DataFrame, label: str = "lang", most_languages: int = 6
                 counts += np.bincount(np.repeat(own, np.diff(bounds)) + trigrams, minlength=cells)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counted = labelled.where(F.col("code").isin(languages)).mapInArrow(count, "cell long, count long")
+    examples = labelled.where(F.col("code").isin(languages))
+    counted = examples.mapInArrow(count, "cell long, count long")
     totals = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), 1 << _TRIGRAM_BITS))
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
@@ -99,7 +101,7 @@ def fit_text_model(docs: DataFrame, label: str = "lang", most_languages: int = 6
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by its ``text`` outside menus and such, the ``declared`` language and ``host``.
+    """Replace ``html`` by the ``text`` outside its menus, its ``declared`` language and ``host``.
 
     What a page does not declare, and the host of a null or malformed ``url``, is null.
     """
@@ -149,7 +151,8 @@ def identify_language(docs: DataFrame, model: TextModel) -> DataFrame:
         "language": F.when(best > 0, winner).otherwise(UNDETERMINED),
         "confidence": F.coalesce(F.try_divide(best, _sum(F.col(posterior))), F.lit(0.0)),
     }
-    return joined.withColumn(posterior, joint).withColumns(verdict).drop(own, site, counts, posterior)
+    decided = joined.withColumn(posterior, joint).withColumns(verdict)
+    return decided.drop(own, site, counts, posterior)
 
 
 def keep_languages(
@@ -165,7 +168,8 @@ def keep_languages(
     By default all of the model's languages are accepted. Texts without letters always go. A model
     fitted without any label knows no language to tell apart, and lets all other texts pass.
     """
-    clues = {"host": F.col(host), "declared": F.col(declared) if declared else F.lit(None).cast("string")}
+    claim = F.col(declared) if declared else F.lit(None).cast("string")
+    clues = {"host": F.col(host), "declared": claim}
     key = rows.row_key(*clues.values())
     evidence = docs.select(key.alias("key"), "text", *[c.alias(name) for name, c in clues.items()])
     wanted = list(model.languages or [UNDETERMINED] if accepted is None else accepted)

@@ -38,6 +38,8 @@ _COMMONS_TERMS = {
     "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_SPDX_NAMES = ("mit", "isc", "apache-2.0", "gpl-2.0", "gpl-3.0", "bsd-2-clause", "bsd-3-clause")
+
 TEMPLATES = (
     Template("mit", "MIT License", base=True),
     Template("apache", "Apache License", base=True),
@@ -51,11 +53,8 @@ TEMPLATES = (
     Template("cc0", "CC0 1.0"),
     Template("all-rights-reserved", "All rights reserved"),
     *[Template(f"cc-{short}", f"CC {short}") for short in _COMMONS_TERMS],
-    *[Template(f"cc-{short}", f"Creative Commons {full}") for short, full in _COMMONS_TERMS.items()],
-    *[
-        Template(name, f"SPDX-License-Identifier: {name}")
-        for name in ("mit", "isc", "apache-2.0", "gpl-2.0", "gpl-3.0", "bsd-2-clause", "bsd-3-clause")
-    ],
+    *[Template(f"cc-{key}", f"Creative Commons {full}") for key, full in _COMMONS_TERMS.items()],
+    *[Template(name, f"SPDX-License-Identifier: {name}") for name in _SPDX_NAMES],
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -92,5 +91,7 @@ TEMPLATES = (
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    Template("unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "unlicense", "This is free and unencumbered software released into the public domain."
+    ),
 )

@@ -81,7 +81,8 @@ def _gram() -> Column:
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    fields = [F.lit(list(values)).alias(name) for name, values in zip(Template._fields, zip(*templates))]
+    columns = zip(Template._fields, zip(*templates))
+    fields = [F.lit(list(values)).alias(name) for name, values in columns]
     listed = spark.range(0, 1, 1, 1).select(F.posexplode(F.arrays_zip(*fields)).alias("id", "t"))
     words = listed.select("id", "t.label", "t.base", _words(F.col("t.text")).alias("words"))
     grams = _grams(words.withColumn("size", F.least(F.size("words"), F.lit(_GRAM_WORDS))))
@@ -132,7 +133,8 @@ def _best_of_overlapping(spans: DataFrame) -> DataFrame:
     along = Window.partitionBy("key", "base").orderBy("start", "id")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("base") | F.coalesce(F.col("start") >= reached, F.lit(True))
-    rivals = Window.partitionBy("key", "base", "stretch").orderBy(F.expr("-matched * score"), "label")
+    merit = F.expr("matched * score").desc()
+    rivals = Window.partitionBy("key", "base", "stretch").orderBy(merit, "label", "start")
     return (
         spans.withColumn("stretch", F.count_if(opens).over(along))
         .withColumn("rank", F.row_number().over(rivals))

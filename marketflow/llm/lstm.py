@@ -47,7 +47,8 @@ class Sequences:
         alive = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
         time, which = enumerate_groups(alive)
         own = order[which]
-        items = self.bounds[own] + time if direction == "forward" else self.bounds[own + 1] - 1 - time
+        forward = direction == "forward"
+        items = self.bounds[own] + time if forward else self.bounds[own + 1] - 1 - time
         return np.split(items, np.cumsum(alive)[:-1])
 
 
@@ -92,7 +93,7 @@ class BiLstm:
             found[f"{direction} input"] = inputs.T @ to_gates
             found[f"{direction} state"] = earlier.T @ to_gates
             to_inputs += to_gates @ self.weights[f"{direction} input"].T
-        to_paths, to_words, _ = np.split(to_inputs, [_PATH_WIDTH, _PATH_WIDTH + _WORD_WIDTH], axis=1)
+        to_paths, to_words, _ = np.hsplit(to_inputs, [_PATH_WIDTH, _PATH_WIDTH + _WORD_WIDTH])
         to_words = to_words / np.maximum(batch.words.sizes(), 1)[:, None]
         found["paths"] = batch.paths.spread(to_paths, self.weights["paths"])
         found["words"] = batch.words.spread(to_words, self.weights["words"])
@@ -109,7 +110,8 @@ class BiLstm:
         self, inputs: np.ndarray, batch: Sequences, direction: str, tape: list | None = None
     ) -> np.ndarray:
         """The state after each item. The tape gets what :meth:`_unwind` needs of each step."""
-        driven, recurrent = inputs @ self.weights[f"{direction} input"], self.weights[f"{direction} state"]
+        driven = inputs @ self.weights[f"{direction} input"]
+        recurrent = self.weights[f"{direction} state"]
         states = np.zeros((len(inputs), _HIDDEN), inputs.dtype)
         state = cell = np.zeros((len(batch.bounds), _HIDDEN), inputs.dtype)
         for items in batch.steps(direction):
@@ -134,7 +136,8 @@ class BiLstm:
             admit, keep, show, offer = gates.reshape(-1, 4, _HIDDEN).swapaxes(0, 1)
             to_state = to_states[items] + state_carry[:alive]
             to_cell = to_state * show * (1 - squashed * squashed) + cell_carry[:alive]
-            raw = [to_cell * (2 * offer - 1), to_cell * old_cell, to_state * squashed, 2 * to_cell * admit]
+            to_admit, to_keep = to_cell * (2 * offer - 1), to_cell * old_cell
+            raw = [to_admit, to_keep, to_state * squashed, 2 * to_cell * admit]
             to_gates[items] = step = np.hstack(raw) * gates * (1 - gates)
             earlier[items] = old_state
             state_carry[:alive], cell_carry[:alive] = step @ recurrent.T, to_cell * keep

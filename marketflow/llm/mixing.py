@@ -37,7 +37,8 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
 
     def weigh(sources: DataFrame) -> DataFrame:
         ordered = sources.orderBy(F.asc_nulls_last("source"))
-        ordered = stage(ordered.withColumns({"place": F.monotonically_increasing_id(), "one": F.lit(1)}))
+        counting = {"place": F.monotonically_increasing_id(), "one": F.lit(1)}
+        ordered = stage(ordered.withColumns(counting))
         ranked = running(ordered, [], ["place"], {"rank": Sum("one")})
         turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
         return ranked.select(*sources.columns, F.lit(list(map(float, cycle)))[turn].alias("weight"))
@@ -74,15 +75,16 @@ def mix_plan(
     offset = (F.pmod(F.xxhash64(F.lit(seed), "group"), F.lit(10**9)) / 10**9).cast(_EXACT)
     reached = F.col("so_far") + offset
     copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("long")
-    return summed.withColumn("copies", copies).selectExpr(
-        "doc_id", "key", "source", "size", "source_size", "target", "copies", "copies * size AS taken"
+    plan = summed.withColumn("copies", copies).withColumn("taken", F.expr("copies * size"))
+    return plan.select(
+        "doc_id", "key", "source", "size", "source_size", "target", "copies", "taken"
     )
 
 
 def mix(
     docs: DataFrame, weights: Weights, share: float = 1.0, most_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The mix of :func:`mix_plan` itself: each row as often as it is taken, with ``copy`` from 1."""
+    """The mix of :func:`mix_plan`: each row as often as it is taken, with ``copy`` from 1."""
     key, taken, twins = (rows.private_name() for _ in range(3))
     plan = mix_plan(docs, weights, share, most_epochs, seed)
     wanted = plan.groupBy(F.col("key").alias(key)).agg(

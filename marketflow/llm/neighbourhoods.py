@@ -27,7 +27,9 @@ _COMBINED_BYTES = 8 << 20
 _SPARE_KEY_BITS = 12
 
 
-def neighbourhoods(texts: DataFrame, distinct: DataFrame, shingle: int, bands: SizeBands) -> DataFrame:
+def neighbourhoods(
+    texts: DataFrame, distinct: DataFrame, shingle: int, bands: SizeBands
+) -> DataFrame:
     """``doc_id``, ``band`` and ``neighbourhood`` for each seat that might have a link.
 
     ``distinct`` lists one ``doc_id`` of each distinct set in ``texts``, with its ``n_shingles``.

@@ -53,7 +53,8 @@ class _Layout:
         middle = self._content("article", self._article())
         if self._maybe(0.5):
             middle, after = self._content("main", middle + after), self._furniture(0.3, "sidebar")
-        body = before + middle + after + self._furniture(0.8, "footer") + self._furniture(0.2, "notice")
+        ending = self._furniture(0.8, "footer") + self._furniture(0.2, "notice")
+        body = before + middle + after + ending
         return self._neutral(body)
 
     def _article(self) -> str:
@@ -63,7 +64,9 @@ class _Layout:
             for kind in ("advert", "sidebar", "form", "notice", "share", "menu"):
                 parts.insert(self.chance.randint(0, len(parts)), self._furniture(0.12, kind))
             parts.append(self._furniture(0.15, "footer", "comments"))
-        title = f"<h1>{_MAIN}{self._prose(self.chance.randint(1, 12))}</h1>" if self._maybe(0.85) else ""
+        title = ""
+        if self._maybe(0.85):
+            title = f"<h1>{_MAIN}{self._prose(self.chance.randint(1, 12))}</h1>"
         if self.style == "tags" and self._maybe(0.15):
             title = f"<header>{title}<p>{self._prose(5)}</p></header>"
         return title + self._neutral("".join(parts))
@@ -88,11 +91,13 @@ class _Layout:
         return self.chance.choice(rarer)
 
     def _furniture(self, probability: float, *kinds: str) -> str:
-        return "".join(self._named(kind, self._filling(kind)) for kind in kinds if self._maybe(probability))
+        present = (kind for kind in kinds if self._maybe(probability))
+        return "".join(self._named(kind, self._filling(kind)) for kind in present)
 
     def _filling(self, kind: str) -> str:
         def says(most_words: int) -> str:
-            return self.chance.choice(_STOCK_TEXTS[kind]) if self._maybe(0.4) else self._prose(most_words)
+            stock = self._maybe(0.4)
+            return self.chance.choice(_STOCK_TEXTS[kind]) if stock else self._prose(most_words)
 
         def links(most_words: int) -> str:
             items = [f"<a>{says(most_words)}</a>" for _ in range(self.chance.randint(2, 6))]
@@ -147,7 +152,8 @@ class _Layout:
         return f"<table><tr>{box}</tr></table>" if tag == "td" else box
 
     def _prose(self, most_words: int) -> str:
-        return escape(" ".join(self.chance.choice(self.paragraphs).split(" ", most_words)[:most_words]))
+        words = self.chance.choice(self.paragraphs).split(" ", most_words)
+        return escape(" ".join(words[:most_words]))
 
     def _maybe(self, probability: float) -> bool:
         return self.chance.random() < probability

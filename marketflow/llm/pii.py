@@ -34,7 +34,10 @@ def _is_card(text: str) -> bool:
 # scanned again from each of its places, the first also consumes runs that lead to no address, and
 # the second starts only at the head of a number.
 _BASE = {
-    "email": (r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", lambda text: "@" in text),
+    "email": (
+        r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?",
+        lambda text: "@" in text,
+    ),
     "ip": (r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", _is_ip),
     "card": (r"[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(_digits(text)) <= 15),
@@ -43,7 +46,7 @@ BASE_KINDS = tuple(_BASE)
 
 
 def fit_tagger(docs: DataFrame, sample_docs: int = 500, seed: int = 0) -> EntityTagger:
-    """Fit the tagger against the prose of at most ``sample_docs`` documents of up to 1,500 characters.
+    """Fit the tagger on the prose of at most ``sample_docs`` documents of up to 1,500 characters.
 
     The sample shows what ordinary text looks like in this corpus, so documents with an address or
     a long number are left out of it.
@@ -84,7 +87,8 @@ def _spans(texts: pa.Array, tagger: EntityTagger) -> list[list[tuple[str, int, i
     for text, tagged in zip(only_matching(texts, "[0-9@]"), tagger.spans(texts)):
         base = _base_spans(text) if text else []
         covered = [(0, 0), *merged_ranges(span[1:] for span in base)]
-        added = [span for span in tagged if covered[bisect_left(covered, (span[1] + 1,)) - 1][1] < span[2]]
+        reached = (covered[bisect_left(covered, (start + 1,)) - 1][1] for _, start, _ in tagged)
+        added = [span for span, end in zip(tagged, reached) if end < span[2]]
         found.append(base + added)
     return found
 

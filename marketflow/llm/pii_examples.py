@@ -18,11 +18,12 @@ GIVEN_NAMES = (
     "Maria Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas William"
 ).split()
 SURNAMES = "Brown Dubois García Johnson Jones López Martin Miller Müller Schmidt Smith".split()
-_SYLLABLES = [a + b for a in "b d f g k l m n p r s t v w z br kl".split() for b in "a e i o u an or el".split()]
+_ONSETS = "b d f g k l m n p r s t v w z br kl".split()
+_SYLLABLES = [onset + rest for onset in _ONSETS for rest in "a e i o u an or el".split()]
 
 _INTRODUCTIONS = (
     *[f"{title} {{{part}}}" for title in TITLES for part in ("surname", "name")],
-    *[f"\n{greeting} {{name}},\n" for greeting in "Dear Hello Hi Liebe Lieber Cher Estimado".split()],
+    *[f"\n{opener} {{name}},\n" for opener in "Dear Hello Hi Liebe Lieber Cher Estimado".split()],
     *[f"\n{field}: {{name}}\n" for field in "Name From Author Patient Customer Nom Nombre".split()],
     *[f"\n{closing},\n{{name}}\n" for closing in ("Sincerely", "Kind regards", "Cordialement")],
     "\nDear {given},\n",
@@ -83,14 +84,21 @@ _HARMLESS = (
 )
 # In these formats, # stands for a digit and * for a name.
 _ADDRESSES = (
-    *[f"{digits} * {kind}" for digits in ("##", "###") for kind in ("Street", "Road", "Avenue", "Lane")],
+    *[f"{house} * {way}" for house in ("##", "###") for way in "Street Road Avenue Lane".split()],
     "# * Drive",
     "#### * Boulevard",
     "## Rue *",
     "Calle * ##",
     "* Straße ##",
 )
-_NUMBERS = ("###-##-####", "###-###-####", "(###) ###-####", "#### #### #### ####", "#" * 16, "#" * 13)
+_NUMBERS = (
+    "###-##-####",
+    "###-###-####",
+    "(###) ###-####",
+    "#### #### #### ####",
+    "#" * 16,
+    "#" * 13,
+)
 
 
 def labelled_text(prose: str, chance: random.Random) -> list[tuple[str, str]]:
@@ -128,7 +136,8 @@ def labelled_text(prose: str, chance: random.Random) -> list[tuple[str, str]]:
     for _ in range(chance.randint(1, 3)):
         given = chance.choice(GIVEN_NAMES) if chance.random() < 0.4 else invented()
         surname = chance.choice(SURNAMES) if chance.random() < 0.2 else invented()
-        name, thing = f"{given} {surname}", " ".join(invented() for _ in range(chance.randint(1, 2)))
+        name = f"{given} {surname}"
+        thing = " ".join(invented() for _ in range(chance.randint(1, 2)))
         sentences.append(sentence(_INTRODUCTIONS, PERSON, given=given, surname=surname, name=name))
         introduced = next(piece for piece, label in sentences[-1] if label == PERSON)
         for label, whole in ((PERSON, introduced), (OUTSIDE, thing)):

@@ -1,9 +1,9 @@
 """Tagging people, street addresses and personal numbers with a skip-chain CRF.
 
 The nodes are a document's tokens that start with a capital or hold a digit; all others are kept
-outside any entity and serve as context. Tokens that are equal but for case or a final "s" are tied by skip
-edges to their first mention. That keeps the edges as few as the tokens, and any two mentions two
-steps apart, so one "Dr. Okafor" settles every "Okafor" in the document.
+outside any entity and serve as context. Tokens that are equal but for case or a final "s" are tied
+by skip edges to their first mention. That keeps the edges as few as the tokens, and any two
+mentions two steps apart, so one "Dr. Okafor" settles every "Okafor" in the document.
 """
 
 import random
@@ -79,7 +79,8 @@ class EntityTagger:
         sizes = [[len(piece.encode()) for piece, _ in text] for text in texts]
         labels = np.array([LABELS.index(label) for text in texts for _, label in text])
         origins = np.cumsum([0, *map(sum, sizes)])
-        piece = np.searchsorted(np.cumsum(np.concatenate(sizes)), origins[tokens.owners] + tokens.ends)
+        piece_ends = np.cumsum(np.concatenate(sizes))
+        piece = np.searchsorted(piece_ends, origins[tokens.owners] + tokens.ends)
         # A feature of just a few texts would let the field learn their invented names by heart.
         features = tokens.graph.features
         _, once_per_text = np.unique(features + mix(tokens.owners), return_index=True)
@@ -176,7 +177,7 @@ def _shapes(words: Words) -> np.ndarray:
     first, second = (_IS_CAPITAL[letters[at], letters[at + 1]] for at in (starts, seconds))
     shapes = first * np.where(second, _CAPITALS, _CAPITALISED)
     digits = np.flatnonzero((letters >= ord("0")) & (letters <= ord("9")))
-    holders, counts = np.unique(np.searchsorted(starts, digits, side="right") - 1, return_counts=True)
+    holders, counts = np.unique(np.searchsorted(starts, digits, "right") - 1, return_counts=True)
     whole = counts == words.lengths()[holders]
     shapes[holders] = np.where(whole, _DIGITS + np.minimum(counts, _LONG_NUMBER), _MIXED)
     return shapes

@@ -46,18 +46,19 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     pages = read_table(spark, folder, "pages")
     extracted = extraction.extract_main_text(pages, extraction.fit_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier documents."""
     cut = substrings.remove_repeats(read_table(spark, folder, "documents"), window=50)
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix of the corpus's own size takes from each document, in three epochs at most."""
+    """The words that a mix as large as the corpus takes from each document, at most three times."""
     docs = read_table(spark, folder, "documents")
     plan = mixing.mix_plan(docs, mixing.cyclic_weights(SOURCE_WEIGHTS), share=1.0, most_epochs=3)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")

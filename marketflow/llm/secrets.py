@@ -40,6 +40,8 @@ def _pattern(source: str) -> re.Pattern:
 
 _IS = r"""["']? *[:=] *["']?"""
 _VALUE = r"""([^\s"',;]+)"""
+_PASSWORD = "(?:pass(?:word|wd|phrase)?|pwd?)"
+_SERVICE = "(?:postgres(?:ql)?|mysql|mongodb|redis|amqps?|s?ftp|s3)"
 
 # Kind, role, pattern, and the fewest characters of the pattern's group.
 _BASE = (
@@ -64,13 +66,10 @@ _WEAK = (
     ),
     (IDENTIFIER, _pattern(r"\b(ASIA[A-Z0-9]{16})\b")),
     (IDENTIFIER, _pattern(r"://([^\s/:@]+):[^\s/@]+@")),
-    (
-        SECRET,
-        _pattern(rf"(?i)(?:(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd?)|secret|token|key){_IS}{_VALUE}"),
-    ),
+    (SECRET, _pattern(rf"(?i)(?:(?<![a-z]){_PASSWORD}|secret|token|key){_IS}{_VALUE}")),
     (SECRET, _pattern(r"://[^\s/:@]+:([^\s/@]+)@")),
     (ENDPOINT, _pattern(r"://[^\s/:@]+:[^\s/@]+@([\w.-]+(?::\d+)?)")),
-    (ENDPOINT, _pattern(r"\b((?:postgres(?:ql)?|mysql|mongodb|redis|amqps?|s?ftp|s3)://[\w./-]+)\b(?![:\w])")),
+    (ENDPOINT, _pattern(rf"\b({_SERVICE}://[\w./-]++)(?!:[^\s/@]+@)")),
     (ENDPOINT, _pattern(rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint|ur[li]){_IS}{_VALUE}")),
 )
 _OPAQUE = _pattern(r"[A-Za-z0-9+/_-]{24,}={0,2}")
@@ -125,7 +124,8 @@ def secret_spans(text: str, reach: int) -> list[tuple[str, int, int]]:
         return (others if part.role == SECRET else secrets).touch(start, end)
 
     order = (*BASE_KINDS, SECRET, IDENTIFIER, ENDPOINT)
-    found = sorted([*base, *filter(is_linked, weak)], key=lambda p: (p.start, order.index(p.kind), p.end))
+    found = [*base, *filter(is_linked, weak)]
+    found.sort(key=lambda part: (part.start, order.index(part.kind), part.end))
     return [(part.kind, part.start, part.end) for part in found]
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketflow.llm import rows
 from marketflow.llm.batches import merged_ranges, pieces, text_function
@@ -70,7 +71,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         yield from _search_bucket(batches, window)
 
     packets = texts.mapInArrow(send, "bucket long, size long, packed binary")
-    spans = packets.groupBy("bucket").applyInArrow(search, "id long, hash long, start long, end long")
+    spans = packets.groupBy("bucket").applyInArrow(search, from_arrow_schema(_SPANS))
     repeats = spans.groupBy(F.struct("id", "hash").alias("key")).agg(
         F.collect_list(F.struct("start", "end")).alias("removed")
     )
@@ -92,7 +93,8 @@ def _frequent_grams(texts: DataFrame, gram: int) -> tuple[int, Sieve]:
             grams = np.concatenate(grams).view(np.int64)
             grams.sort()
             ahead = _FREQUENT_IN_BATCH - 1
-            common, more = np.unique(grams[ahead:][grams[ahead:] == grams[:-ahead]], return_counts=True)
+            recurring = grams[ahead:][grams[ahead:] == grams[:-ahead]]
+            common, more = np.unique(recurring, return_counts=True)
             size = pc.sum(pc.binary_length(text)).as_py()
             found = pa.array([None, *common.tolist()], pa.int64())
             yield pa.record_batch({"gram": found, "count": np.append(size, more + ahead)})
@@ -141,7 +143,7 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
     """The repeated ranges among one bucket's runs. Only distinct runs are held in memory."""
     held = pa.RecordBatch.from_pylist([], _RUNS)
     for packets in batches:
-        contents = (pa.decompress(row["packed"], row["size"], "zstd") for row in packets.to_pylist())
+        contents = (pa.decompress(p["packed"], p["size"], "zstd") for p in packets.to_pylist())
         runs = pa.concat_batches([held, *[pa.ipc.read_record_batch(c, _RUNS) for c in contents]])
         held, repeats = _settle_copies(runs)
         yield repeats.select(_SPANS.names)
@@ -195,7 +197,8 @@ def _cut(texts: pa.Array, repeats: pa.Array) -> list[tuple]:
     results = []
     for text, spans, at in zip(texts.cast(pa.binary()).to_pylist(), repeats.to_pylist(), begins):
         removed = merged_ranges((span["start"], span["end"]) for span in spans or [])
-        cuts = [0, *(at[word] if word < len(at) else len(text) for span in removed for word in span)]
+        starts = np.append(at, len(text))
+        cuts = [0, *(starts[word] for span in removed for word in span)]
         kept = b"".join(text[a:b] for a, b in zip(cuts[::2], [*cuts[1::2], None]))
         results.append((len(at), sum(end - start for start, end in removed), removed, kept))
     return results

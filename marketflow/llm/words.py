@@ -68,7 +68,8 @@ class Words:
         """The words of each range, joined by one space."""
         begins = self.starts[firsts]
         cuts = zip(begins.tolist(), np.maximum(self.starts[stops] - 1, begins).tolist())
-        return pa.array([self.data[begin:end] for begin, end in cuts], pa.binary()).view(pa.string())
+        joined = pa.array([self.data[begin:end] for begin, end in cuts], pa.binary())
+        return joined.view(pa.string())
 
     def hashes(self, trim: np.ndarray | int = 0) -> np.ndarray:
         """A 64-bit hash of each word without its last ``trim`` bytes, read eight at a time."""

@@ -72,10 +72,11 @@ def test_either_table_may_be_empty(spark):
 def test_report_on_the_sample_tables(spark, medium_tables):
     rows = stored(medium_tables, "documents", "doc_id", "text")
     items = stored(medium_tables, "benchmark", "item_id", "text")
-    wanted = [
-        (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bad)
-        for *counts, ids, bad in brute_force(rows, items)
-    ]
+
+    def digest(ids):
+        return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
+    wanted = [(*own, len(ids), digest(ids), bad) for *own, ids, bad in brute_force(rows, items)]
     report = benchmark_overlap(spark, medium_tables)
     assert any(bad for *_, bad in wanted)
     assert bag(report.collect(), *report.columns) == Counter(wanted)

@@ -17,12 +17,12 @@ from tests.llm.corpora import assert_passed_through, documents, stored
 ARTICLE = [
     "The harbour reopens",
     "After three months of dredging, the first ferry tied up at the north quay on Monday morning.",
-    "The works cost less than planned, the council said, and will not be needed again for a decade.",
+    "The works cost less than planned, the council said, and will not be needed again for years.",
     "Fishing boats return next week.",
 ]
 BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{text}</p>" for text in ARTICLE[1:])
 LINKS = "<ul><li><a href=/>Start</a><li><a href=/w>Weather</a><li><a href=/s>Sport</a></ul>"
-OPINION = "<p>I took that ferry for years and it is good to see it back where it belongs at last.</p>"
+OPINION = "<p>I took that ferry for years and it is good to see it back where it belongs.</p>"
 LAYOUTS = [
     f"<header><h1>Coast Post</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>"
     f"<section id=comments><h2>Comments</h2><article>{OPINION}</article></section></main>"

@@ -32,19 +32,21 @@ def test_order_is_ignored_repeats_count_and_edits_need_only_the_edited_text(spar
         return fingerprint(F.lit(text))
 
     at_the_limit = F.array_repeat(F.lit(2**31 - 1), 64)
+    wrapped = fingerprints.insert(at_the_limit, F.lit("a"))
     laws = spark.range(1).select(
         of("a\nb\nc") == of("c\na\nb"),
         of("a\nb") != of("a\nb\nb"),
         fingerprints.insert(of("a\nb"), F.lit("c\na")) == of("a\na\nb\nc"),
         fingerprints.delete(of("a\nb\nc"), F.lit("b")) == of("a\nc"),
-        fingerprints.delete(fingerprints.insert(at_the_limit, F.lit("a")), F.lit("a")) == at_the_limit,
+        fingerprints.delete(wrapped, F.lit("a")) == at_the_limit,
     )
     assert all(laws.first())
 
 
 def test_documents_add_up_to_their_collection(spark):
     docs = fingerprints.with_fingerprints(documents(spark, [(1, "a\nb"), (2, None), (3, "c\na")]))
-    assert docs.agg(fingerprints.total(F.col("fingerprint"))).first()[0] == brute_force("a\na\nb\nc")
+    (whole,) = docs.agg(fingerprints.total(F.col("fingerprint"))).first()
+    assert whole == brute_force("a\na\nb\nc")
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
@@ -53,7 +55,8 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     shifts = [0, 4, 20, 40]
     pairs = [("\n".join(lines[:40]), "\n".join(lines[shift : shift + 40])) for shift in shifts]
     texts = spark.createDataFrame([*pairs, (None, ""), ("", "a")], "a string, b string")
-    found = texts.select(fingerprints.likeness(fingerprint(texts.a), fingerprint(texts.b))).collect()
+    likeness = fingerprints.likeness(fingerprint(texts.a), fingerprint(texts.b))
+    found = texts.select(likeness).collect()
     values = [value for (value,) in found]
     assert values[:4] == pytest.approx([(40 - shift) / (40 + shift) for shift in shifts], abs=0.15)
     assert [values[0], *values[4:]] == [1.0, 1.0, 0.0]

@@ -44,14 +44,17 @@ def families(chance):
         for _ in range(60 if length == 170 else 12):
             words = list(chance.choice(family))
             at = chance.choice([0, len(words), chance.randint(0, len(words))])
-            words[at : at + chance.randint(0, 1)] = prose(chance, chance.randint(0, 1 + length // 12))
+            inserted = prose(chance, chance.randint(0, 1 + length // 12))
+            words[at : at + chance.randint(0, 1)] = inserted
             family.append(words)
         texts += [" ".join(words) for words in family]
     texts += [texts[200].replace("k", "K").replace(" ", "\n ")] * 150
     return list(zip(chance.sample(range(-200, 900), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("size", "threshold", "block"), [(4, 0.85, 8), (5, 0.8, 512), (1, 0.5, 20)])
+@pytest.mark.parametrize(
+    ("size", "threshold", "block"), [(4, 0.85, 8), (5, 0.8, 512), (1, 0.5, 20)]
+)
 def test_equals_brute_force_on_families_of_edits_and_odd_rows(spark, size, threshold, block):
     rows = families(random.Random(size))
     rows += odd_rows(rows[0][1]) + [(5000, odd_rows("another ending")[4][1])]

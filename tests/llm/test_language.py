@@ -20,7 +20,8 @@ def model(spark):
 
 def test_accuracy_on_documents_that_the_model_never_saw(spark, medium_tables):
     docs = read_table(spark, medium_tables, "documents")
-    unseen = docs.where("doc_id >= 500").selectExpr("lang", "text", "source host", "string(NULL) declared")
+    evidence = ["text", "source AS host", "string(NULL) AS declared"]
+    unseen = docs.where("doc_id >= 500").selectExpr("lang", *evidence)
     found = identify_language(unseen, fit_text_model(docs.where("doc_id < 500"))).collect()
     assert sum(row.language == row.lang for row in found) >= 0.99 * len(found)
 
@@ -38,7 +39,8 @@ def test_a_clear_text_decides_alone_and_an_ambiguous_one_leans_on_its_surroundin
         ("ελληνικά γράμματα", "en", "b.other.com", "und"),
         ("12 !?", "en", "b.other.com", "und"),
     ]
-    cases += [(GERMAN, None, "a.known.com", "de")] * 60 + [(ENGLISH, None, "b.other.com", "en")] * 120
+    cases += [(GERMAN, None, "a.known.com", "de")] * 60
+    cases += [(ENGLISH, None, "b.other.com", "en")] * 120
     cases += [(ENGLISH, None, "english.known.com", "en")] * 15
     texts, declared, hosts, wanted = map(list, zip(*cases))
     docs = documents(spark, enumerate(texts), declared=declared, host=hosts)

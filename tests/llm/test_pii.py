@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 from itertools import product
 
@@ -30,7 +31,8 @@ def entities(tagger, text):
 
 def base_spans(text):
     def luhn(digits):
-        return sum(int(c) for n, d in enumerate(digits[::-1]) for c in str(int(d) << n % 2)) % 10 == 0
+        weighted = "".join(str(int(digit) << n % 2) for n, digit in enumerate(digits[::-1]))
+        return sum(map(int, weighted)) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda *_: True),
@@ -71,7 +73,8 @@ def test_skip_edges_stay_inside_a_document(tagger):
 
 def test_accuracy_on_texts_that_the_tagger_never_saw(tagger, small_tables):
     chance = random.Random(99)
-    prose = [t[:800] for (t,) in stored(small_tables, "documents", "text") if not re.search(r"\d", t)]
+    texts = stored(small_tables, "documents", "text")
+    prose = [text[:800] for (text,) in texts if not re.search(r"\d", text)]
     wanted, found = set(), set()
     for number, pieces in enumerate(labelled_text(text, chance) for text in prose):
         labels = [label for piece, label in pieces for _ in piece]
@@ -89,16 +92,18 @@ def test_beliefs_on_a_graph_without_loops_are_the_exact_marginals():
     exact = np.zeros((3, 4))
     for labels in map(np.array, product(range(3), repeat=4)):
         score = field.unary[labels, range(4)].sum()
-        score += sum(table[labels[a], labels[b]].sum() for table, (a, b) in zip(field.pairwise, edges))
+        for table, (a, b) in zip(field.pairwise, edges):
+            score += table[labels[a], labels[b]].sum()
         exact[labels, range(4)] += np.exp(score)
-    np.testing.assert_allclose(field.beliefs(Graph(np.arange(4)[None], edges)), exact / exact.sum(0))
+    beliefs = field.beliefs(Graph(np.arange(4)[None], edges))
+    np.testing.assert_allclose(beliefs, exact / exact.sum(0))
 
 
 def test_masking_of_odd_rows(spark, tagger):
-    text = "🌲 Dear Zoë Ångström,\nwe sent it to 221 Baker Street. Ask a@b.example or +1 555 010 9999."
+    text = "🌲 Dear Zoë Ångström,\nwe sent it to 221 Baker Street. Ask a@b.test or +1 555 010 9999."
     masked = "🌲 Dear [PERSON],\nwe sent it to [ADDRESS]. Ask [EMAIL] or [PHONE]."
     found = assert_passed_through(redact_pii(documents(spark, odd_rows(text)), tagger))
-    assert bag(found, "doc_id", "text") == bag(documents(spark, odd_rows(masked)).collect(), "doc_id", "text")
+    assert bag(found, "doc_id", "text") == Counter(odd_rows(masked))
     assert redact_pii(documents(spark, []), tagger).collect() == []
 
 

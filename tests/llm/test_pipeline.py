@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end. The planted address is made up."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -52,7 +53,8 @@ def test_each_stage_catches_what_is_planted_for_it_and_keeps_the_rest(spark, sma
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, small_tables, tmp_path):
     for table in ("documents", "benchmark"):
-        queries.read_table(spark, small_tables, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+        empty = queries.read_table(spark, small_tables, table).limit(0)
+        empty.write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
@@ -64,4 +66,4 @@ def fingerprinted(spark, folder):
 def test_the_native_operators_run_no_python_and_no_cross_join(spark, small_tables, capsys, query):
     query(spark, small_tables).explain()
     plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "RDD", "NestedLoop", "Cartesian"))
+    assert not re.search("Python|Pandas|Arrow|RDD|NestedLoop|Cartesian", plan)
