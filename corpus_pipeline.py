@@ -41,7 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and count ``n_chars`` anew. Every row stays."""
-    return pii.redact_pii(docs, pii.fit_tagger(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    masked = pii.redact_pii(docs, pii.fit_tagger(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
