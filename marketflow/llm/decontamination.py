@@ -42,6 +42,7 @@ def contamination(
 
     Each row is judged by its own text, also if its id is null or repeated. Texts without words hit
     nothing. Items of one id are listed once; an item with a null id hits words but is not listed.
+    An empty table stays empty, and no other column is read, whatever its name.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -58,7 +59,8 @@ def contamination(
     scanned = docs.select("doc_id", rows.row_key().alias("key"), found)
     scanned = stage(scanned.select("doc_id", "key", "found.*"))
 
-    marks = scanned.select("key", F.inline("marks"))
+    suspects = scanned.where("size(marks) > 0").dropDuplicates(["key"])
+    marks = suspects.select("key", F.inline("marks"))
     hits = _hit_words(_shared_spans(marks, rows.broadcast_if_small(items)))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return scanned.join(hits, "key", "left").select(

@@ -95,8 +95,11 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """Add ``text``: the article of the whole ``html``, without menus, adverts, comments and such.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined in page order by line breaks. Rows are judged alone, by their html only. A page that is
-    null, empty or without an article gives the empty text; broken markup is read as far as it goes.
+    joined in page order by line breaks.
+
+    Each row, repeated or not, is judged by its html alone. A page that is null, empty or without an
+    article gives the empty text; broken markup is read as far as it goes.
+    An empty table stays empty. Other columns pass through, unless they are named like a result.
     """
     main_text = text_function(labeller.main_texts, "string")
     return pages.withColumn("text", main_text(rows.text_of("html")))

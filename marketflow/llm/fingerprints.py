@@ -22,7 +22,11 @@ _MODULUS = 1 << 32
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add the :func:`fingerprint` of ``text``. Rows are judged alone, by their text only."""
+    """Add the :func:`fingerprint` of the whole ``text``; a null or empty one has the zero vector.
+
+    Each row, repeated or not, is judged by its text alone, so equal texts have equal fingerprints.
+    An empty table stays empty. Other columns pass through, unless they are named like a result.
+    """
     return docs.withColumn("fingerprint", fingerprint(rows.text_of()))
 
 

@@ -43,6 +43,7 @@ def jaccard_groups(
     A pair right at the threshold links. A text without words links with nothing, and nor does a
     row with a null id, whose component is null. A repeated row is a copy like any other. Different
     texts under one id each keep their own links, and the id joins the groups that it stands for.
+    An empty table stays empty, and no other column is read, whatever its name.
     """
     if shingle < 1:
         raise ValueError("A shingle needs at least one word.")
@@ -79,7 +80,7 @@ def jaccard_groups(
 def drop_near_copies(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each group of :func:`jaccard_groups`: the smallest id, then the first text.
 
-    Rows with a null id belong to no group and all stay.
+    Rows with a null id belong to no group and all stay. All columns pass through as they are.
     """
     groups = jaccard_groups(docs, shingle, threshold)
     counted = groups.groupBy("doc_id", "component_id").count()
@@ -115,11 +116,11 @@ def _search_tile(tile: pa.RecordBatch, shingle: int, bands: SizeBands) -> pa.Rec
     order = np.argsort(sets.sizes())
     tile, sets = tile.drop_columns("text").take(order), sets.take(order)
     sizes, blocks, copies = sets.sizes(), tile["block"].to_numpy(), tile["copies"].to_numpy()
-    bitmaps = sets.bitmaps(64 * (_BITS_PER_SHINGLE * int(sizes[-1]) // 64 + 1))
-    one_block = tile["low"][0] == tile["high"][0]
+    band, one_block = tile["band"][0].as_py(), tile["low"][0] == tile["high"][0]
+    bitmaps = sets.bitmaps(64 * (_BITS_PER_SHINGLE * int(bands.edges[band + 1]) // 64 + 1))
 
     linked = np.zeros((len(tile), len(tile)), bool)
-    for one in np.flatnonzero(bands.of(sizes[:-1]) == tile["band"][0].as_py()).tolist():
+    for one in np.flatnonzero(bands.of(sizes[:-1]) == band).tolist():
         larger = one + 1 + np.flatnonzero(one_block | (blocks[one + 1 :] != blocks[one]))
         differing = np.bitwise_count(bitmaps[larger] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
         both = sizes[one] + sizes[larger]

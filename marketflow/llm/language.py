@@ -127,6 +127,8 @@ def identify_language(docs: DataFrame, model: TextModel) -> DataFrame:
     ``declared`` is a language tag and ``host`` a host name or any other name of a source. Either
     may be null, and then says nothing. A text in none of the model's languages is ``und``; so is a
     null one or one without letters, with confidence 0. Ties go to the first language by code.
+    Texts are read whole, and a repeated row counts again for its host.
+    An empty table stays empty. Other columns pass through, unless they are named like a result.
     """
     classes = [*model.languages, UNDETERMINED]
     own, site, counts, posterior = (rows.private_name() for _ in range(4))

@@ -40,6 +40,7 @@ def scan_licenses(
     Every place of a base template is listed. Of other places that overlap, the best one is, with
     ties going to the first label. Each row is judged by its own text, also if its id is null or
     repeated. A null or empty text has no words and an empty list.
+    An empty table stays empty. Other columns pass through, unless they are named like a result.
     """
     lengths = [len(re.findall(_WORD, template.text.lower())) for template in templates]
     if not lengths or not all(lengths):
@@ -50,7 +51,7 @@ def scan_licenses(
 
     texts = docs.select(rows.row_key().alias("key"), _words(rows.text_of()).alias("words"))
     sizes = F.explode(F.lit(sorted({min(length, _GRAM_WORDS) for length in lengths})))
-    hits = _grams(texts.withColumn("size", sizes)).join(places, "hash")
+    hits = _grams(texts.withColumn("size", sizes)).drop("words").join(places, "hash")
     spans = _best_of_overlapping(_verified(_merged(_votes(hits)), least_score))
 
     place = F.struct("start", "end", "label", "base", "score")
@@ -66,18 +67,16 @@ def _words(text: Column) -> Column:
 
 
 def _grams(texts: DataFrame) -> DataFrame:
-    """One row per word of ``words``, with the ``hash`` of the ``size`` words from there on."""
+    """One row per word of ``words``, with the ``gram`` of ``size`` words there and its ``hash``."""
     # The outer form keeps Spark from splitting each text again to filter out the empty ones.
     each = texts.select("*", F.posexplode_outer("words").alias("position", "word"))
     following = [
         F.when(F.col("size") > step, F.get("words", F.col("position") + step))
         for step in range(1, _GRAM_WORDS)
     ]
-    return each.withColumn("hash", F.xxhash64("size", "word", *following))
-
-
-def _gram() -> Column:
-    return F.slice("words", F.col("position") + 1, F.col("size"))
+    # The hash does not use the gram, so that Spark builds that only for the few words that hit.
+    gram = F.slice("words", F.col("position") + 1, F.col("size"))
+    return each.withColumns({"hash": F.xxhash64("size", "word", *following), "gram": gram})
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -90,13 +89,13 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
         "hash",
         F.struct("id", "label", "base", F.size("words").alias("length")).alias("template"),
         F.col("position").alias("offset"),
-        _gram().alias("gram"),
+        F.col("gram").alias("wording"),
     )
 
 
 def _votes(hits: DataFrame) -> DataFrame:
     """Per diagonal, its extent and the template's words that really stand on it."""
-    genuine = _gram() == F.col("gram")
+    genuine = F.col("gram") == F.col("wording")
     covered = F.when(genuine, F.expr("sequence(offset, offset + size - 1)"))
     votes = hits.select("key", "template", "position", "offset", "size", covered.alias("covered"))
     return votes.groupBy("key", "template", F.expr("position - offset AS diagonal")).agg(

@@ -58,6 +58,7 @@ def mix_plan(
 
     Null is a source like any other, and a null text has size 0. Ties in size are ordered by a
     seeded hash. Repeated rows and rows with a null id count like all others.
+    An empty table stays empty, and no other column is read, whatever its name.
     """
     size = F.regexp_count(rows.text_of(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     # Wrapped in a struct, the null source joins and slices like the others.

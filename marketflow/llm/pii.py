@@ -58,11 +58,12 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 500, seed: int = 0) -> Entity
 def find_pii(docs: DataFrame, tagger: EntityTagger) -> DataFrame:
     """Add ``pii``, the personal data in ``text``: ``kind``, ``start`` and ``end`` in code points.
 
-    First come the pattern kinds ``email``, ``ip``, ``card`` and ``phone``, in that order and then
-    by start; spans of different kinds may overlap. The tagger's ``person``, ``address`` and
-    ``number`` follow by start, unless pattern spans cover them already.
+    The patterns find ``email``, ``ip``, ``card`` and ``phone``, and the tagger adds ``address``,
+    ``number`` and ``person`` where those do not cover them already. Spans are ordered by kind as
+    named here and then by start; those of different kinds may overlap.
 
-    Rows are judged alone, by their text only. A null or empty text has no spans.
+    Each row, repeated or not, is judged by its own whole text. A null or empty one has no spans.
+    An empty table stays empty. Other columns pass through, unless they are named like a result.
     """
     find = text_function(partial(_spans, tagger=tagger), rows.SPANS)
     return docs.withColumn("pii", find(rows.text_of()))
@@ -71,7 +72,8 @@ def find_pii(docs: DataFrame, tagger: EntityTagger) -> DataFrame:
 def redact_pii(docs: DataFrame, tagger: EntityTagger) -> DataFrame:
     """Replace each span of :func:`find_pii` in ``text`` by its kind, such as ``[EMAIL]``.
 
-    Overlapping spans become one, named after the first. A null text stays null.
+    Overlapping spans become one, named after the first. A null text stays null. Every row and all
+    other columns stay as they are.
     """
 
     def redact(texts: pa.Array, missing: pa.Array) -> list[str | None]:
@@ -89,7 +91,7 @@ def _spans(texts: pa.Array, tagger: EntityTagger) -> list[list[tuple[str, int, i
         covered = [(0, 0), *merged_ranges(span[1:] for span in base)]
         reached = (covered[bisect_left(covered, (start + 1,)) - 1][1] for _, start, _ in tagged)
         added = [span for span, end in zip(tagged, reached) if end < span[2]]
-        found.append(base + added)
+        found.append(base + sorted(added))
     return found
 
 

@@ -91,7 +91,10 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     and those need a secret, at most ``reach`` characters away in the same scope.
 
     Spans are ordered by start and then by kind as named here; those of different base kinds may
-    overlap. Rows are judged alone, by their text only. A null or empty text has no spans.
+    overlap.
+
+    Each row, repeated or not, is judged by its own whole text. A null or empty one has no spans.
+    An empty table stays empty. Other columns pass through, unless they are named like a result.
     """
     scan = text_function(partial(_scan, reach=reach), rows.SPANS)
     return docs.withColumn("secrets", scan(rows.text_of()))

@@ -50,6 +50,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A text of fewer words than a window stays whole. Repeats within a document stay, and so do
     those between rows of one id. A row with a null id neither loses words nor makes others do so.
+    A null text has no words, and a repeated row gets the same result each time.
+    An empty table stays empty. Other columns pass through, unless they are named like a result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
