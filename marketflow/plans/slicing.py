@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.plans.staging import stage
+
 SLICE = "slice"
 UNSLICED = -1
 
@@ -25,8 +27,8 @@ MAX_ROWS_SETTING = "spark.marketflow.slice.maxRows"
 
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 24
-# Bounds the sample, and the rows per key that stitching reads.
-_MOST_SLICES = 1 << 18
+# Bounds the sample that is collected. Any further cuts come from one that stays on the executors.
+_MOST_COLLECTED_CUTS = 1 << 17
 
 
 def slice_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -38,16 +40,28 @@ def slice_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ())
 
     This reads ``rows`` twice, so stage them first if they are expensive to compute.
     """
-    sample, per_slice = _sample(rows, order, keys)
-    if not keys:
-        return _cut(rows, sample, per_slice, order, SLICE)[0]
+    total = rows.count()
+    wanted = _slices_wanted(rows.sparkSession, total)
+    parts = math.ceil(wanted / _MOST_COLLECTED_CUTS)
+    fraction = wanted * _SAMPLES_PER_SLICE / max(total, 1)
+    sample = _collect(rows.where(_drawn([*keys, *order], fraction / parts)), order, keys)
+    per_slice = max(len(sample) * parts // wanted, 1)
+
+    is_cut = "true"
+    if keys:
+        hot = _frequent(sample["_key"], max(per_slice // parts, 1))
+        if not hot:
+            return rows.withColumn(SLICE, F.lit(UNSLICED).cast("long"))
+        sample = sample[sample["_key"].isin(hot)]
+        is_cut = f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
+    sliced, _ = _cut(rows, sample, per_slice, order, SLICE)
+    sliced = _subdivide(sliced, f"{is_cut} AND {_drawn([*keys, *order], fraction)}", order, parts)
+    return sliced.withColumn(SLICE, F.expr(f"if({is_cut}, {SLICE}, {UNSLICED})"))
 
-    hot = _frequent(sample["_key"], per_slice)
-    if not hot:
-        return rows.withColumn(SLICE, F.lit(UNSLICED).cast("long"))
-    sliced, _ = _cut(rows, sample[sample["_key"].isin(hot)], per_slice, order, SLICE)
-    is_hot = f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
-    return sliced.withColumn(SLICE, F.expr(f"if({is_hot}, {SLICE}, {UNSLICED})"))
+
+def shared_slices(rows: DataFrame) -> DataFrame:
+    """Slices along ``seq`` for all keys alike. Rows that have been given some already keep them."""
+    return rows if SLICE in rows.columns else slice_rows(rows, ["seq"])
 
 
 def deal_slices(rows: DataFrame) -> DataFrame:
@@ -68,23 +82,35 @@ def _slices_wanted(spark: SparkSession, total: int) -> int:
     """Enough slices to keep every task busy, as far as the limits on their size allow."""
     wanted = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(wanted, total // int(spark.conf.get(MIN_ROWS_SETTING, "4000")))
-    wanted = max(wanted, math.ceil(total / int(spark.conf.get(MAX_ROWS_SETTING, "1000000"))), 1)
-    return min(wanted, _MOST_SLICES)
+    return max(wanted, math.ceil(total / int(spark.conf.get(MAX_ROWS_SETTING, "1000000"))), 1)
 
 
-def _sample(rows: DataFrame, order: Sequence[str], keys: Sequence[str]) -> tuple[pd.DataFrame, int]:
-    """Order values and key hashes of a few rows per slice, and how many of them fill a slice."""
-    total = rows.count()
-    slices = _slices_wanted(rows.sparkSession, total)
-    fraction = min(slices * _SAMPLES_PER_SLICE / max(total, 1), 1.0)
+def _drawn(columns: Sequence[str], fraction: float) -> str:
+    """SQL that draws a share of the rows by hash, which is repeatable and can precede any joins."""
+    return f"{_hash(columns)} <= {int(min(fraction, 1.0) * (1 << 64)) - (1 << 63) - 1}L"
+
+
+def _collect(drawn: DataFrame, order: Sequence[str], keys: Sequence[str]) -> pd.DataFrame:
+    """The order values and key hashes of a sample."""
     columns = [f"double({name}) AS {name}" for name in order]
     if keys:
         columns.append(f"{_hash(keys)} AS _key")
-    # Drawing by hash is repeatable, and Spark can move it ahead of any joins.
-    threshold = int(fraction * (1 << 64)) - (1 << 63) - 1
-    drawn = rows.where(f"{_hash([*keys, *order])} <= {threshold}L")
-    sample = drawn.selectExpr(*columns).toArrow().to_pandas()
-    return sample, max(len(sample) // slices, 1)
+    return drawn.selectExpr(*columns).toArrow().to_pandas()
+
+
+def _subdivide(sliced: DataFrame, drawn: str, order: Sequence[str], parts: int) -> DataFrame:
+    """Cut every slice into ``parts``, at the quantiles of its own drawn rows."""
+    if parts == 1:
+        return sliced
+    position = f"struct({', '.join(order)})"
+    in_order = F.expr(f"sort_array(collect_list({position})) AS _drawn")
+    samples = sliced.where(drawn).groupBy(SLICE).agg(in_order)
+    quantiles = f"transform(sequence(1, {parts - 1}), n -> _drawn[int(n * size(_drawn) / {parts})])"
+    cuts = stage(samples.selectExpr(SLICE, f"{quantiles} AS _cuts"))
+    part = f"coalesce(array_size(filter(_cuts, cut -> cut <= {position})), 0)"
+    number = F.expr(f"{SLICE} * {parts} + {part}")
+    finer = sliced.join(cuts, SLICE, "left").withColumn(SLICE, number)
+    return finer.select(*sliced.columns)
 
 
 def _frequent(values: pd.Series, per_slice: int) -> list:

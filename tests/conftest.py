@@ -15,7 +15,10 @@ from tests.support.faults import Faults
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # On so few rows, the optimising compiler would cost far more than it gains.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # An awkward offset from UTC, so that any reliance on the session's zone shows.
@@ -42,13 +45,25 @@ def stop_at_commit():
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(samples):
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables(samples):
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")

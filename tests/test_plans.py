@@ -41,11 +41,16 @@ def test_slices_are_small_and_follow_the_order(spark, shape, keys):
         assert set(sliced[sliced.key != 0][SLICE]) == {UNSLICED}
 
 
-def test_more_rows_give_more_slices_not_larger_ones(spark):
+@pytest.mark.parametrize("keys", [[], ["key"]])
+@pytest.mark.parametrize("collected_cuts", [7, 1000])
+def test_more_rows_give_more_slices_not_larger_ones(spark, monkeypatch, collected_cuts, keys):
+    monkeypatch.setattr("marketflow.plans.slicing._MOST_COLLECTED_CUTS", collected_cuts)
     spark.conf.set(MAX_ROWS_SETTING, 100)
     try:
-        sizes = slice_rows(spark.range(ROWS), ["id"]).groupBy(SLICE).count()
-        assert sizes.agg(F.max("count")).first()[0] < 250
+        rows = spark.range(ROWS).withColumn("key", F.lit(0))
+        sliced = slice_rows(rows, ["id"], keys).toArrow().to_pandas().sort_values("id")
+        assert len(sliced) == ROWS and sliced[SLICE].is_monotonic_increasing
+        assert sliced[SLICE].value_counts().max() < 250
     finally:
         spark.conf.unset(MAX_ROWS_SETTING)
 
