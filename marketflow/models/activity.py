@@ -4,8 +4,7 @@ The forecast is a daily count times the market's usual share of each hour. The d
 regression, pooled over all symbols, on the symbol's last day, last week and whole past.
 """
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,9 @@ from marketflow.plans.staging import stage
 
 # Each feature is the mean daily count over this many trading days back.
 _LOOKBACKS = {"last_day": -1, "last_week": -5, "whole_past": Window.unboundedPreceding}
-_FEWEST_EXAMPLES = 30
+# The regression is drawn towards the plain mean so far, as if by this many trades' worth of days.
+_PRIOR = np.array([0.0, 0.0, 1.0])
+_PRIOR_TRADES = 100
 
 
 def forecast_activity(trades: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
@@ -59,17 +60,16 @@ def _daily_features(hourly: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def _fit_daily_count(examples: DataFrame) -> Column:
-    """The learned daily count as an expression; the mean so far if there is too little to fit."""
-    active = examples.where("whole_past > 0")
-    if active.where("trades > 0").count() < _FEWEST_EXAMPLES:
-        return F.col("whole_past")
+    """The learned daily count as an expression: a ridge regression, from sums over all examples."""
     # The variance of a count grows with its level. Unweighted, the busiest symbol would decide.
-    weighted = active.withColumn("weight", F.expr("1 / (1 + whole_past)"))
-    assembler = VectorAssembler(inputCols=list(_LOOKBACKS), outputCol="features")
-    regression = LinearRegression(
-        labelCol="trades", weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"
-    )
-    coefficients = regression.fit(assembler.transform(weighted)).coefficients
+    products = [
+        f"coalesce(sum({a} * {b} / (1 + whole_past)), 0)"
+        for a in _LOOKBACKS
+        for b in (*_LOOKBACKS, "trades")
+    ]
+    sums = np.reshape(examples.selectExpr(*products).first(), (len(_LOOKBACKS), -1))
+    ridge = _PRIOR_TRADES * np.eye(len(_LOOKBACKS))
+    coefficients = np.linalg.solve(sums[:, :-1] + ridge, sums[:, -1] + ridge @ _PRIOR)
     return sum(F.col(name) * float(value) for name, value in zip(_LOOKBACKS, coefficients))
 
 

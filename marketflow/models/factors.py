@@ -1,8 +1,8 @@
 """Statistical factors of hourly returns: the leading principal components across symbols.
 
 The matrix of hours by symbols stays spread over the cluster. Each pass multiplies its covariance
-with a block of directions (subspace iteration). If the block can be as wide as there are symbols,
-one pass is exact; for more symbols the block is narrower and the passes repeat until they settle.
+with a narrow block of directions, and the next block is what the best directions so far still miss
+(a restarted block Lanczos method). Only symbols times a few directions are ever collected.
 """
 
 from collections.abc import Iterator
@@ -21,9 +21,10 @@ from marketflow.plans.staging import stage
 
 ship_by_value(__name__)
 
-# The most numbers in the block of directions, which is broadcast: 32 MB.
-BLOCK_CELLS = 4_000_000
-_SETTLED = 1e-6
+# A block has this many directions more than there are factors, which speeds up convergence.
+_SPARE_DIRECTIONS = 13
+# The passes end when one adds less than this share to the variance captured.
+_SETTLED = 1e-4
 
 
 def return_factors(
@@ -31,7 +32,6 @@ def return_factors(
     factors: int = 3,
     clip: float = 0.05,
     min_returns: int = MIN_RETURNS,
-    block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """Each symbol's loadings: orthogonal unit vectors, by falling variance captured.
 
@@ -46,14 +46,10 @@ def return_factors(
     counted = counted.where(F.col("return_count") >= min_returns)
     names = [f"loading_{number}" for number in range(1, factors + 1)]
     schema = ", ".join(["symbol string", "return_count bigint", *[f"{n} double" for n in names]])
-    size = counted.count()
-    if size < factors:
+    symbols = counted.toArrow().sort_by("symbol").to_pandas()
+    if len(symbols) < factors:
         return spark.createDataFrame([], schema)
-    width = min(size, block_cells // size)
-    if width < factors:
-        raise ValueError(f"{size} symbols need a block of more than {block_cells} cells.")
 
-    symbols = counted.toArrow().sort_by("symbol").to_pandas()
     columns = spark.createDataFrame(pa.table({"symbol": symbols["symbol"], "place": symbols.index}))
     hours = stage(
         cells.join(columns, "symbol")
@@ -61,26 +57,27 @@ def return_factors(
         .agg(F.collect_list(F.struct("place", "value")).alias("row"))
         .selectExpr("row.place AS places", "row.value AS values")
     )
-    loadings = _leading_directions(hours, symbols["total"].to_numpy(), factors, width)
+    loadings = _leading_directions(hours, symbols["total"].to_numpy(), factors)
     result = symbols.drop(columns="total").assign(**dict(zip(names, loadings.T)))
     return spark.createDataFrame(pa.Table.from_pandas(result), schema)
 
 
-def _leading_directions(
-    hours: DataFrame, totals: np.ndarray, factors: int, width: int
-) -> np.ndarray:
+def _leading_directions(hours: DataFrame, totals: np.ndarray, factors: int) -> np.ndarray:
     """The top eigenvectors of the scatter matrix of ``hours``, whose columns sum to ``totals``."""
-    means = totals / hours.count()
-    image = np.random.default_rng(0).standard_normal((len(totals), width))
-    captured = 0.0
-    while True:
-        block = np.linalg.qr(image).Q
-        image = _gram_times(hours, block) - np.outer(totals, means @ block)
-        variances, rotation = np.linalg.eigh(block.T @ image)
-        before, captured = captured, variances[-factors:].sum()
-        if width == len(totals) or captured - before <= _SETTLED * captured:
-            break
-    directions = block @ rotation[:, : -factors - 1 : -1]
+    means, width = totals / hours.count(), factors + _SPARE_DIRECTIONS
+    basis = image = np.empty((len(totals), 0))
+    missing = np.random.default_rng(0).standard_normal((len(totals), width))
+    before, captured = -np.inf, 0.0
+    while captured - before > _SETTLED * captured and basis.shape[1] < len(totals):
+        block = np.linalg.qr(np.hstack([basis, missing])).Q[:, basis.shape[1] :]
+        basis = np.hstack([basis, block])
+        image = np.hstack([image, _gram_times(hours, block) - np.outer(totals, means @ block)])
+        variances, rotation = np.linalg.eigh(basis.T @ image)
+        variances, rotation = variances[::-1][: 2 * width], rotation[:, ::-1][:, : 2 * width]
+        basis, image = basis @ rotation, image @ rotation
+        missing = (image - basis * variances)[:, :width]
+        before, captured = captured, variances[:factors].sum()
+    directions = basis[:, :factors]
     # The sign of an eigenvector is arbitrary. Fix it, so that reruns agree.
     return directions * np.where(directions.sum(axis=0) < 0, -1, 1)
 
@@ -92,10 +89,8 @@ def _gram_times(hours: DataFrame, block: np.ndarray) -> np.ndarray:
     def partial_product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         product = np.zeros_like(shared.value)
         for batch in batches:
-            rows = np.zeros((len(batch), len(product)))
-            for row, places, values in zip(rows, batch["places"], batch["values"]):
-                row[places] = values
-            product += rows.T @ (rows @ shared.value)
+            for places, values in zip(batch["places"], batch["values"]):
+                product[places] += np.outer(values, values @ shared.value[places])
         yield pd.DataFrame({"place": np.arange(len(product)), "product": list(product)})
 
     summed = (

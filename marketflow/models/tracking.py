@@ -3,11 +3,14 @@
 Members are picked one at a time so that the basket's moves over about a trading day match the
 index's, with positive weights only, while its worth matches the level at the end of training.
 Fitting moves rather than levels avoids the chance fits that any two drifting series give.
+
+Every member is a candidate. Spark sums each one's cross-products with the index and with the picks
+so far; Python sees only those few numbers per member, to choose the next pick.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow.functions.clock import HOUR, slot_date
@@ -18,17 +21,15 @@ from marketflow.plans.staging import stage
 
 ship_by_value(__name__)
 
-_BASKET = (
-    "index_name string, place int, symbol string, basket_weight double,"
-    " tracking_error double, baseline_error double"
-)
+_MEMBER = ["index_name", "symbol"]
 _MOVE_HOURS = 8
 # How many moves the final level counts for in the fit.
 _ANCHOR_WEIGHT = 100
 # How far the observed moves are blended with those of independent, equally volatile members.
-# A few weeks of closes show many correlations that are only chance.
+# A few weeks of closes show many correlations that are only chance, and a member that hardly trades
+# looks as steady as cash until its next print.
 _SHRINKAGE = 0.5
-# A close this many times above or below its symbol's median is taken for a bad print.
+# A close this many times above or below both of its neighbours is taken for a bad print.
 _BAD_PRINT_FACTOR = 2
 
 
@@ -45,72 +46,140 @@ def tracking_baskets(
     ``test_days`` dates, which the fit never sees. ``baseline_error`` is the same for a basket of
     the index's largest components. Each index is fitted from hourly closes, not from its trades.
     """
+    large = members.where(F.col("members_total") >= min_members)
+    points = large.selectExpr(*_MEMBER, "weight / divisor AS points")
     closes = stage(slot_closes(trades, HOUR).withColumn("date", slot_date(HOUR, "slot")))
-    marked = closes.withColumn("held_out", in_test_period(closes, "date", test_days))
-    panels = marked.join(members.where(F.col("members_total") >= min_members), "symbol").selectExpr(
-        "index_name", "symbol", "slot", "close", "held_out", "weight / divisor AS points"
+    hours = closes.select("slot", in_test_period(closes, "date", test_days).alias("held_out"))
+    hours = stage(hours.distinct().withColumn("hour", F.row_number().over(Window.orderBy("slot"))))
+    closes = closes.join(hours, "slot")
+    trained, last = hours.selectExpr("count_if(NOT held_out)", "count(*)").first()
+
+    prices = _hourly(without_bad_prints(closes.where("NOT held_out")), 1, trained, backfill=True)
+    move = F.col("close") - F.lag("close", _MOVE_HOURS).over(_history())
+    moves = stage(prices.withColumn("move", F.coalesce(move, F.lit(0.0))))
+    candidates = _candidates(moves, points)
+    for place in range(size):
+        candidates = _with_products(candidates, moves, place) if place else candidates
+        candidates = stage(candidates.groupBy("index_name").applyInPandas(_pick, candidates.schema))
+
+    basket = candidates.where("place > 0").select("index_name", "place", "symbol", "basket_weight")
+    errors = _errors(candidates, points, _hourly(closes, trained + 1, last), size)
+    return basket.join(errors, "index_name", "left")
+
+
+def without_bad_prints(closes: DataFrame) -> DataFrame:
+    """Drop each close that is far from the one before and the one after. A lasting jump stays."""
+    ratios = [F.col("close") / step("close").over(_history()) for step in (F.lag, F.lead)]
+    near = [ratio.between(1 / _BAD_PRINT_FACTOR, _BAD_PRINT_FACTOR) for ratio in ratios]
+    return closes.withColumn("near", F.greatest(*near)).where("near IS NOT FALSE").drop("near")
+
+
+def _history() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy("hour")
+
+
+def _hourly(closes: DataFrame, first: int, last: int, backfill: bool = False) -> DataFrame:
+    """Each symbol's standing ``close`` in a range of trading hours, and whether it is ``fresh``."""
+    since = F.greatest("hour", F.lit(first))
+    if backfill:
+        since = F.when(F.row_number().over(_history()) == 1, first).otherwise(since)
+    until = F.coalesce(F.lead("hour").over(_history()) - 1, F.lit(last))
+    standing = closes.withColumns({"since": since, "until": until}).where("since <= until")
+    spread = standing.withColumn("each", F.explode(F.sequence("since", "until")))
+    return spread.selectExpr("symbol", "each AS hour", "close", "each = hour AS fresh")
+
+
+def _candidates(moves: DataFrame, points: DataFrame) -> DataFrame:
+    """Per member, the fit's cross-product with itself (``own``) and with the index (``target``)."""
+    seated = moves.join(points, "symbol")
+    of_index = seated.groupBy("index_name", "hour").agg(F.expr("sum(points * move) AS index_move"))
+    sums = (
+        seated.join(of_index, ["index_name", "hour"])
+        .groupBy(*_MEMBER, "points")
+        .agg(
+            F.max_by("close", "hour").alias("final"),
+            F.count_if("fresh").alias("closes"),
+            F.expr("sum(move * move) AS squares"),
+            F.expr("sum(move * index_move) AS with_index"),
+        )
     )
 
-    def fit(panel: pd.DataFrame) -> pd.DataFrame:
-        return _fit_index(panel, size)
-
-    return panels.groupBy("index_name").applyInPandas(fit, _BASKET)
-
-
-def _fit_index(panel: pd.DataFrame, size: int) -> pd.DataFrame:
-    closes = panel.pivot(index="slot", columns="symbol", values="close").sort_index()
-    points = panel.groupby("symbol")["points"].first()
-    held_out = panel.groupby("slot")["held_out"].first()
-    known = closes[~held_out].dropna(axis="columns", how="all")
-    if known.empty:
-        return pd.DataFrame()
-
-    usual = known.quantile(0.5, interpolation="lower")
-    plausible = (known < usual * _BAD_PRINT_FACTOR) & (known > usual / _BAD_PRINT_FACTOR)
-    prices = known.where(plausible).ffill().bfill()
-    products = _cross_products(prices)
-    # A member that hardly trades looks as steady as cash, until its next print.
-    liquid = known.columns[known.count() >= known.count().median()]
-    with_index = products @ points[known.columns]
-    basket = _forward_selection(products.loc[liquid, liquid], with_index[liquid], size)
-
-    components = prices.iloc[-1] * points[known.columns]
-    largest = components.nlargest(size)
-    baseline = points[largest.index] * components.sum() / largest.sum()
-
-    later = closes.ffill().fillna(0)[held_out]
-
-    def error(weights: pd.Series) -> float:
-        return (later[weights.index] @ weights / (later @ points) - 1).abs().median()
-
-    return pd.DataFrame(
-        {
-            "index_name": panel["index_name"].iloc[0],
-            "place": np.arange(1, len(basket) + 1),
-            "symbol": basket.index,
-            "basket_weight": basket.to_numpy(),
-            "tracking_error": error(basket),
-            "baseline_error": error(baseline),
-        }
+    def total(term: str) -> Column:
+        return F.sum(F.expr(term)).over(Window.partitionBy("index_name"))
+
+    final, level = F.col("final"), total("points * final")
+    usual_squares = total("closes * squares / final / final") / total("closes")
+    independent = _SHRINKAGE * final**2 * usual_squares
+    target = _product(F.col("with_index"), final, level) + independent * F.col("points")
+    return sums.select(
+        *_MEMBER,
+        "points",
+        "final",
+        (_product(F.col("squares"), final, final) + independent).alias("own"),
+        target.alias("target"),
+        F.array().cast("array<double>").alias("with_picks"),
+        F.lit(0).alias("place"),
+        F.lit(0.0).alias("basket_weight"),
     )
 
 
-def _cross_products(prices: pd.DataFrame) -> pd.DataFrame:
-    """The matrix of the least-squares fit: the members' shrunk moves, and their final prices."""
-    moves, final = prices.diff(_MOVE_HOURS).dropna(), prices.iloc[-1].to_numpy()
-    observed = moves.T @ moves
-    independent = np.diag(np.median(np.diag(observed) / final**2) * final**2)
-    blended = (1 - _SHRINKAGE) * observed + _SHRINKAGE * independent
-    return blended + _ANCHOR_WEIGHT * np.outer(final, final)
-
-
-def _forward_selection(products: pd.DataFrame, with_target: pd.Series, size: int) -> pd.Series:
-    """Least squares on up to ``size`` members, adding the one that helps most at each step."""
-    gram, moments = products.to_numpy(), with_target.to_numpy()
-    chosen, weights, explained = [], np.empty(0), 0.0
-    for _ in range(size):
-        for trial in [[*chosen, column] for column in range(len(gram)) if column not in chosen]:
-            fitted = np.linalg.lstsq(gram[np.ix_(trial, trial)], moments[trial])[0]
-            if (fitted > 0).all() and fitted @ moments[trial] > explained:
-                chosen, weights, explained = trial, fitted, fitted @ moments[trial]
-    return pd.Series(weights, index=products.columns[chosen])
+def _product(observed: Column, final: Column, other_final: Column) -> Column:
+    return (1 - _SHRINKAGE) * observed + _ANCHOR_WEIGHT * final * other_final
+
+
+def _with_products(candidates: DataFrame, moves: DataFrame, place: int) -> DataFrame:
+    """Append each member's cross-product with its index's pick at this place, if it has one."""
+    picks = candidates.where(F.col("place") == place).join(moves, "symbol")
+    theirs = picks.selectExpr("index_name", "hour", "move AS their_move", "final AS their_final")
+    product = _product(F.expr("sum(move * their_move)"), F.max("final"), F.max("their_final"))
+    products = (
+        candidates.join(moves, "symbol")
+        .join(theirs, ["index_name", "hour"])
+        .groupBy(*_MEMBER)
+        .agg(F.array(product).alias("more"))
+    )
+    appended = F.concat("with_picks", F.coalesce("more", F.array()))
+    joined = candidates.join(products, _MEMBER, "left")
+    return joined.withColumn("with_picks", appended).drop("more")
+
+
+def _pick(members: pd.DataFrame) -> pd.DataFrame:
+    """Add the member that helps the least-squares fit most while all weights stay positive."""
+    members = members.sort_values(["place", "symbol"], ignore_index=True)
+    picked, best, explained = members.index[members["place"] > 0].tolist(), None, 0.0
+    for candidate in members.index[members["place"] == 0]:
+        trial = members.loc[[*picked, candidate]]
+        gram = np.zeros((len(trial), len(trial)))
+        gram[:, :-1] = np.stack(trial["with_picks"].tolist())
+        gram[:-1, -1] = gram[-1, :-1]
+        np.fill_diagonal(gram, trial["own"].to_numpy())
+        weights = np.linalg.lstsq(gram, trial["target"])[0]
+        if (weights > 0).all() and weights @ trial["target"] > explained:
+            best, explained = pd.Series(weights, trial.index), weights @ trial["target"]
+    if best is not None:
+        members.loc[best.index, "basket_weight"] = best
+        members.loc[best.index[-1], "place"] = len(best)
+    return members
+
+
+def _errors(candidates: DataFrame, points: DataFrame, prices: DataFrame, size: int) -> DataFrame:
+    """Per index, the errors of its basket and of one of its ``size`` largest components."""
+    index = Window.partitionBy("index_name")
+    rank = F.row_number().over(index.orderBy(F.expr("-points * final"), "symbol"))
+    held = F.when(rank <= size, F.col("points"))
+    scale = F.expr("sum(points * final)").over(index) / F.expr("sum(held * final)").over(index)
+    weights = candidates.withColumn("held", held).select(
+        *_MEMBER, F.expr("basket_weight AS tracking"), (F.col("held") * scale).alias("baseline")
+    )
+    baskets = ("tracking", "baseline")
+    gaps = (
+        prices.join(points, "symbol")
+        .join(weights, _MEMBER, "left")
+        .groupBy("index_name", "hour")
+        .agg(
+            F.bool_or("fresh").alias("moved"),
+            *[F.expr(f"abs(sum({n} * close) / sum(points * close) - 1) AS {n}") for n in baskets],
+        )
+    )
+    medians = [F.median(name).alias(f"{name}_error") for name in baskets]
+    return gaps.where("moved").groupBy("index_name").agg(*medians)

@@ -18,13 +18,17 @@ _CORRELATION = "symbol_a string, symbol_b string, common_hours bigint, correlati
 
 
 def return_correlations(
-    returns: DataFrame, min_hours: int = MIN_RETURNS, block_size: int = 100
+    returns: DataFrame,
+    min_hours: int = MIN_RETURNS,
+    block_size: int = 100,
+    at_least: float | None = None,
 ) -> DataFrame:
     """The Pearson correlation of every two symbols over the hours in which both have a return.
 
     It is null if either symbol's returns are all equal there. No pair is ever joined hour by hour:
     symbols are hashed into blocks of about ``block_size``, and one task takes the series of two
-    blocks and computes their tile of the correlation matrix.
+    blocks and computes their tile of the correlation matrix. With ``at_least``, weaker pairs never
+    leave their tile.
     """
     series = stage(
         returns.groupBy("symbol")
@@ -40,7 +44,8 @@ def return_correlations(
     ).selectExpr("*", "least(block, other) AS tile_row", "greatest(block, other) AS tile_column")
 
     def correlate(tile: pd.DataFrame) -> pd.DataFrame:
-        return _correlate_tile(tile, min_hours)
+        pairs = _correlate_tile(tile, min_hours)
+        return pairs if at_least is None else pairs[pairs["correlation"] >= at_least]
 
     # The tiles are few bytes but much work, so Spark must not merge them into one task.
     tiles = tiled.repartition(blocks * (blocks + 1) // 2, "tile_row", "tile_column")
@@ -84,14 +89,12 @@ def _standardise(rows: np.ndarray) -> np.ndarray:
     return centred / np.where(varies, np.linalg.norm(centred, axis=1), np.nan)[:, None]
 
 
-def comovement_groups(
-    symbols: DataFrame, correlations: DataFrame, threshold: float = 0.7
-) -> DataFrame:
-    """Group ``symbols`` by chains of correlations that reach the threshold.
+def comovement_groups(symbols: DataFrame, returns: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Group ``symbols`` by chains of correlations of their returns that reach the threshold.
 
     A group is named after its lowest symbol. An unlinked symbol is a group of its own.
     """
-    strong = correlations.where(F.col("correlation") >= threshold)
+    strong = return_correlations(returns, at_least=threshold)
     links = stage(strong.selectExpr("symbol_a AS a", "symbol_b AS b"))
     degrees = links.selectExpr("explode(array(a, b)) AS symbol").groupBy("symbol").count()
     labels = connected_components(links).withColumnRenamed("node", "symbol")

@@ -81,8 +81,8 @@ def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def comovement_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of symbols that move together, directly or through a chain of others."""
     closes = stage(bars.slot_closes(Market(spark, folder).positive_trades, HOUR))
-    correlations = comovement.return_correlations(returns.returns_from_closes(closes))
-    return comovement.comovement_groups(closes.select("symbol").distinct(), correlations)
+    symbols = closes.select("symbol").distinct()
+    return comovement.comovement_groups(symbols, returns.returns_from_closes(closes))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,15 +104,14 @@ def test_there_are_no_more_peer_groups_than_different_profiles(spark, market_of,
     assert (len(found), found.cluster_id.nunique()) == (len(volumes), groups)
 
 
-@pytest.mark.parametrize("block_cells", [factors.BLOCK_CELLS, 2000])
-def test_factors_capture_what_the_principal_components_do(spark, medium_tables, block_cells):
+def test_factors_capture_what_the_principal_components_do(spark, medium_tables):
     returns = expected(medium_tables, "hourly_returns").to_pandas()
     gappy = returns.pivot(index="hour", columns="symbol", values="log_return").clip(-0.05, 0.05)
     gappy = gappy.loc[:, gappy.count() >= 20].dropna(how="all")
     matrix = (gappy.fillna(0) - gappy.fillna(0).mean()).to_numpy()
 
     hourly = hourly_returns(Market(spark, medium_tables).positive_trades)
-    found = frame(factors.return_factors(hourly, block_cells=block_cells)).sort_values("symbol")
+    found = frame(factors.return_factors(hourly)).sort_values("symbol")
     assert dict(zip(found.symbol, found.return_count)) == gappy.count().to_dict()
     loadings = found[["loading_1", "loading_2", "loading_3"]].to_numpy()
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(3), atol=1e-9)
@@ -120,13 +119,15 @@ def test_factors_capture_what_the_principal_components_do(spark, medium_tables,
     np.testing.assert_allclose(((matrix @ loadings) ** 2).sum(axis=0), best, rtol=1e-3)
 
 
-def test_baskets_track_their_indexes_on_days_they_never_saw(spark, medium_tables):
-    members = expected(medium_tables, "members").to_pandas().query("members_total >= 20")
-    trades = expected(medium_tables, "positive_trades").to_pandas().sort_values(["ts", "seq"])
+@pytest.mark.parametrize("tables", ["medium_tables", "large_tables"])
+def test_baskets_track_their_indexes_on_days_they_never_saw(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    members = expected(folder, "members").to_pandas().query("members_total >= 20")
+    trades = expected(folder, "positive_trades").to_pandas().sort_values(["ts", "seq"])
     closes = trades.groupby([trades.ts.dt.floor("h"), "symbol"]).price.last().unstack()
     first_test_day = sorted(trades.ts.dt.floor("D").unique())[-5]
 
-    baskets = frame(models.index_tracking_basket(spark, medium_tables))
+    baskets = frame(models.index_tracking_basket(spark, folder))
     assert set(baskets.index_name) == set(members.index_name)
     for name, basket in baskets.groupby("index_name"):
         own = members[members.index_name == name].set_index("symbol")
@@ -140,6 +141,13 @@ def test_baskets_track_their_indexes_on_days_they_never_saw(spark, medium_tables
     assert baskets.tracking_error.mean() < baskets.baseline_error.mean()
 
 
+def test_a_lone_bad_print_is_dropped_but_a_lasting_jump_is_not(spark):
+    prices = [10.0, 100.0, 11.0, 10.0, 10.0, 30.0, 31.0]
+    rows = [("ASH", hour, price) for hour, price in enumerate(prices)] + [("BAY", 0, 5.0)]
+    closes = spark.createDataFrame(rows, "symbol string, hour int, close double")
+    assert_same(tracking.without_bad_prints(closes), rows[:1] + rows[2:])
+
+
 def test_a_basket_of_all_members_recovers_the_index_weights(market_of):
     noise = np.random.default_rng(2).uniform(0.95, 1.05, (8 * 24, 3))
     trades = [
