@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from marketflow.jobs import backfill, daily_stats, feed_to_board, ingest, publish
-from marketflow.jobs.submissions import route_requests, submit_trades
+from marketflow.jobs import backfill, daily_stats, feed_to_board, ingest, publish, repairs
+from marketflow.jobs.submissions import route_requests, submit_feed, submit_trades
 from marketflow.market import Market
 from marketflow.plans.staging import scratch_scope
 from marketflow.queries import catalog
@@ -17,7 +17,8 @@ from marketflow.sources import schemas
 from marketflow.sources.files import write_files
 from marketflow.sources.tables import current_paths
 from marketflow.streaming import aggregator, archive, bars, boards, caps, indexes, submissions
-from marketflow.streaming.forward import forward_log
+from marketflow.streaming.forward import LogForwarder, forward_log
+from marketflow.streaming.publisher import FeedPublisher, FeedToIndexBoard
 
 BATCH_JOBS = {
     "publish-trades": publish.publish_trades,
@@ -31,12 +32,19 @@ BATCH_JOBS = {
     "summarise-requests": backfill.summarise_requests,
     "route-requests": route_requests,
     "submit-trades": submit_trades,
+    "submit-feed": submit_feed,
+    "reconcile-metrics": repairs.reconcile_metrics,
+    "replay-quarantine": repairs.replay_quarantine,
     "merge-daily-stats": daily_stats.merge_daily_stats,
     "feed-to-board": feed_to_board.feed_to_board,
 }
 
 STREAM_JOBS = {
+    "feed-publisher": FeedPublisher,
+    "feed-to-index-board": FeedToIndexBoard,
+    "log-forwarder": LogForwarder,
     "trade-aggregator": aggregator.TradeAggregator,
+    "per-trade-metrics": aggregator.PerTradeMetrics,
     "index-calculator": indexes.IndexCalculator,
     "feed-index-calculator": indexes.FeedIndexCalculator,
     "index-snapshot": indexes.IndexSnapshot,
@@ -44,6 +52,7 @@ STREAM_JOBS = {
     "index-board": boards.IndexBoard,
     "worth-report": boards.WorthReport,
     "latest-by-key": boards.LatestByKey,
+    "feed-submitter": submissions.FeedSubmitter,
     "submission-receiver": submissions.SubmissionReceiver,
     "submission-client": submissions.SubmissionClient,
     "trade-archive": archive.TradeArchive,
@@ -84,6 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
     forward = commands.add_parser("forward", help="Send a written log on to a Kafka broker.")
     forward.add_argument("--log", required=True, help="folder of the log")
     forward.add_argument("--brokers", required=True, help="host:port[,host:port...]")
+    forward.add_argument(
+        "--option", action="append", default=[], metavar="NAME=VALUE", help="for the connector"
+    )
     _add_stream_options(forward)
     forward.set_defaults(run=_run_forward)
 
@@ -120,7 +132,8 @@ def _add_job(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     )
     command.add_argument("--output", required=True, help="folder for all that the job writes")
     for option, default in _options(job).items():
-        kind = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+        kinds = {tuple: {"nargs": "+"}, bool: {"action": "store_true"}}
+        kind = kinds.get(type(default), {"type": type(default)})
         flag = f"--{option.replace('_', '-')}"
         command.add_argument(flag, default=default, help="default: %(default)s", **kind)
     command.set_defaults(job=job)
@@ -158,11 +171,16 @@ def _run_batch_job(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in _options(args.job)}
     market = Market(spark, args.input, dict(args.table), args.files_per_batch)
-    args.job(market, args.output, **options).start(args.progress, args.interval).awaitTermination()
+    job = args.job(market, args.output, **options)
+    if args.interval:
+        job.start(args.progress, args.interval).awaitTermination()
+    else:
+        job.run(args.progress)
 
 
 def _run_forward(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"kafka.bootstrap.servers": args.brokers}
+    options |= dict(option.split("=", 1) for option in args.option)
     forward_log(spark, args.log, args.progress, options, args.interval).awaitTermination()
 
 

@@ -1,14 +1,18 @@
 """Rebuilding logs and summaries from stored history. A rerun replaces the earlier result."""
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
+from marketflow import topics
 from marketflow.market import Market
 from marketflow.operators import boards, metrics, records, sketches, submissions
 from marketflow.operators.capitalisation import cap_changelog, cap_events
 from marketflow.operators.indexes import level_series
+from marketflow.operators.worth import running_metrics
 from marketflow.plans.parallel import in_parallel
+from marketflow.plans.slicing import shared_slices
 from marketflow.sources.logs import LogSnapshot
 from marketflow.sources.tables import VersionedTable
 
@@ -25,14 +29,23 @@ def backfill_metrics(market: Market, output: str) -> DataFrame:
         logs.replace(records.metric_records(values))
         return logs.read()
 
-    trades, instruments, members = market.trades, market.instruments, market.members
-    events = cap_events(trades, market.read("share_updates"))
-    written = in_parallel(
-        market.spark,
-        lambda: write("trades", metrics.trade_metrics(trades)),
-        lambda: write("caps", metrics.cap_metrics(cap_changelog(events), instruments)),
-        lambda: write("indexes", metrics.index_metrics(level_series(trades, members), members)),
-    )
+    def of_trades() -> list[DataFrame]:
+        trades, members = shared_slices(market.trades), market.members
+        return in_parallel(
+            market.spark,
+            lambda: write("trades", per_trade(trades)),
+            lambda: write("indexes", metrics.index_metrics(level_series(trades, members), members)),
+        )
+
+    def per_trade(trades: DataFrame) -> DataFrame:
+        running, _ = running_metrics(trades, compounded=False)
+        return metrics.trade_metrics(running, {topics.TOTAL_WORTH: "total_worth"})
+
+    def of_both_feeds() -> list[DataFrame]:
+        changelog = cap_changelog(cap_events(market.trades, market.read("share_updates")))
+        return [write("caps", metrics.cap_metrics(changelog, market.instruments))]
+
+    written = chain(*in_parallel(market.spark, of_trades, of_both_feeds))
     return reduce(DataFrame.unionByName, written)
 
 

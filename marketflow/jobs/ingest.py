@@ -4,13 +4,14 @@ Each job returns both tables together: one row per record, with its status.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketflow.jobs.publish import quarantine_feed_trades
 from marketflow.market import Market
 from marketflow.operators import records, worth
-from marketflow.plans.caching import cached
 from marketflow.plans.copies import drop_copies
 from marketflow.plans.parallel import in_parallel
+from marketflow.plans.staging import scratch_scope, stage
 from marketflow.sources import schemas
 from marketflow.sources.logs import RECORD_KEY, TopicLog
 from marketflow.sources.tables import AppendTable
@@ -19,22 +20,24 @@ _METRIC_RECORD = "topic string, seq bigint, ts timestamp, record_key string, sta
 
 
 def ingest_trade_log(market: Market, output: str) -> DataFrame:
-    """Decode and validate the raw trade log into typed trades."""
-    decoded = records.decode_trade_log(
-        market.read("trade_log").select("seq", "ts", "payload"), market.instruments
-    )
+    """Decode and validate the raw trade log into typed trades. Rejected records are kept whole."""
+    decoded = records.decode_trade_log(market.read("trade_log"), market.instruments)
+    unused = {n: F.expr(f"if(status = 'accepted', NULL, {n})") for n in ("record_key", "headers")}
     table = AppendTable(market.spark, f"{output}/table", records.TRADE_COLUMNS)
-    quarantine = AppendTable(market.spark, f"{output}/quarantine", records.REJECTED_TRADES)
-    with cached(decoded):
+    rejected = f"{schemas.TABLES['trade_log']}, status string"
+    quarantine = AppendTable(market.spark, f"{output}/quarantine", rejected)
+    with scratch_scope():
+        distinct = stage(drop_copies(decoded.withColumns(unused)))
         in_parallel(
             market.spark,
-            lambda: table.append_new(drop_copies(records.accepted_trades(decoded))),
-            lambda: quarantine.append_new(drop_copies(records.rejected_trade_records(decoded))),
+            lambda: table.append_new(records.accepted_trades(distinct).drop(*unused)),
+            lambda: quarantine.append_new(records.rejected_trade_records(distinct)),
         )
     accepted = table.read().selectExpr(
         "seq", "ts", "'accepted' AS status", "code", "symbol", "volume", "price"
     )
-    return accepted.unionByName(quarantine.read().drop("payload"), allowMissingColumns=True)
+    reasons = quarantine.read().select("seq", "ts", "status")
+    return accepted.unionByName(reasons, allowMissingColumns=True)
 
 
 def ingest_shares_log(market: Market, output: str) -> DataFrame:

@@ -12,12 +12,10 @@ from marketflow.operators.indexes import index_members
 from marketflow.operators.validation import positive_trades, usable_trades
 from marketflow.sources import broker, schemas
 from marketflow.sources.files import Folder
-from marketflow.sources.tables import current_paths
+from marketflow.sources.tables import current_folders, current_paths
 
 # Dimensions whose files are no larger than this are broadcast. Larger ones are shuffled.
 BROADCAST_BYTES = 4 << 20
-# Spark does not split a table into tasks of fewer bytes than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -45,6 +43,10 @@ class Market:
         """The same market with some tables taken from elsewhere, such as another job's output."""
         return replace(self, locations=self.locations | locations)
 
+    def unpaced(self) -> "Market":
+        """The same market for a job that orders its records, and so needs all files there are."""
+        return replace(self, files_per_batch=None)
+
     def read(self, table: str) -> DataFrame:
         """The whole table."""
         location = self.location(table)
@@ -55,7 +57,10 @@ class Market:
         return self.spark.read.schema(schemas.TABLES[table]).parquet(*paths).drop("batch", "log")
 
     def stream(self, table: str) -> DataFrame:
-        """The table as a stream from its beginning, which picks up files as they are added."""
+        """The table as a stream from its beginning, which picks up files as they are added.
+
+        Of a table that is replaced as a whole, such as a backfill, it reads the current version.
+        """
         location = self.location(table)
         if location.startswith(broker.SCHEME):
             return self._from_broker(self.spark.readStream, table)
@@ -65,9 +70,12 @@ class Market:
         reader = self.spark.readStream.schema(schemas.TABLES[table]).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream accepts a single file only when it is named by a glob pattern.
+        # A file stream accepts a single file, or several folders, only as a glob pattern.
         parent, slash, name = location.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
+        pattern, folders = f"{parent}{slash}{{{name}}}", current_folders(self.spark, location)
+        if folders is not None:
+            pattern += f"/{{{','.join(folders) or 'nothing'}}}"
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     @cached_property
     def instruments(self) -> DataFrame:
@@ -90,18 +98,9 @@ class Market:
         """Those of :attr:`trades` that ratios and returns can be computed from."""
         return positive_trades(self.trades)
 
-    @cached_property
-    def spread_trades(self) -> DataFrame:
-        """:attr:`trades` for costly work on each row: a feed too small to split is dealt out."""
-        cores = self.spark.sparkContext.defaultParallelism
-        small = self._size("trades") < cores * _SMALLEST_SPLIT_BYTES
-        return self.trades.repartition(cores, "seq") if small else self.trades
-
-    def _size(self, table: str) -> int:
-        return Folder(self.spark, self.location(table)).size()
-
     def _broadcast_if_small(self, rows: DataFrame, table: str) -> DataFrame:
-        return F.broadcast(rows) if self._size(table) <= BROADCAST_BYTES else rows
+        size = Folder(self.spark, self.location(table)).size()
+        return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
     def _from_broker(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
         columns = StructType.fromDDL(schemas.TABLES[table]).names

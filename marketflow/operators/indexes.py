@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.clock import utc_date
 from marketflow.plans.lookup import lookup
-from marketflow.plans.slicing import SLICE, deal_slices, slice_rows
+from marketflow.plans.slicing import SLICE, deal_slices, shared_slices
 from marketflow.plans.staging import stage
 
 # Components are summed in two parts, above and below this size. The upper part adds up without
@@ -84,8 +84,8 @@ def index_levels(prices: DataFrame, members: DataFrame) -> DataFrame:
 
 def sliced_member_trades(trades: DataFrame, members: DataFrame) -> DataFrame:
     """The trades that move any index, in slices that all symbols share."""
-    prices = trades.select("seq", "ts", "symbol", "price")
-    return slice_rows(lookup(prices, members.select("symbol"), "symbol", "left_semi"), ["seq"])
+    sliced = shared_slices(lookup(trades, members.select("symbol"), "symbol", "left_semi"))
+    return sliced.select("seq", "ts", "symbol", "price", SLICE)
 
 
 def slice_closes(sliced: DataFrame) -> DataFrame:

@@ -7,27 +7,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow import topics
-from marketflow.operators.worth import with_worth
-from marketflow.plans.running import Max, Min, Sum, running_in_slices
-from marketflow.plans.slicing import slice_rows
-
-
-def trade_metrics(trades: DataFrame) -> DataFrame:
-    """Four records per trade, at the trade's position: worth, high, low and the grand total."""
-    sliced = slice_rows(with_worth(trades), ["seq"])
-    folds = {"symbol_worth": Sum("worth"), "high": Max("price"), "low": Min("price")}
-    per_symbol = running_in_slices(sliced, ["symbol"], ["seq"], folds)
-    totalled = running_in_slices(per_symbol, [], ["seq"], {"total": Sum("worth")}, digest=sliced)
-    return totalled.selectExpr(
-        "seq",
-        "ts",
-        f"""stack(4,
-            '{topics.WORTH}', symbol, symbol_worth,
-            '{topics.HIGH_PRICE}', symbol, high,
-            '{topics.LOW_PRICE}', symbol, low,
-            '{topics.TOTAL_WORTH}', '{topics.TOTAL_KEY}', total
-        ) AS (topic, record_key, metric_value)""",
-    )
+
+# The running value that each per-symbol log gets after a trade.
+SYMBOL_TOPICS = {
+    topics.WORTH: "running_worth",
+    topics.HIGH_PRICE: "running_high",
+    topics.LOW_PRICE: "running_low",
+}
+
+
+def trade_metrics(running: DataFrame, totals: dict[str, str]) -> DataFrame:
+    """Records at each trade's position: worth, high, low, and the columns that ``totals`` names."""
+    cells = []
+    for key, columns in ((F.col("symbol"), SYMBOL_TOPICS), (F.lit(topics.TOTAL_KEY), totals)):
+        for topic, column in columns.items():
+            cells += [F.lit(topic), key, F.col(column)]
+    stacked = F.stack(F.lit(len(cells) // 3), *cells).alias("topic", "record_key", "metric_value")
+    return running.select("seq", "ts", stacked)
 
 
 def cap_metrics(changelog: DataFrame, instruments: DataFrame, start: int = 0) -> DataFrame:

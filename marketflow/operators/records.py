@@ -22,11 +22,14 @@ DECODED_SHARES = f"{SHARE_COLUMNS}, payload binary"
 REJECTED_SHARES = "seq bigint, ts timestamp, symbol string, status string, payload binary"
 
 
-def trade_records(
-    trades: DataFrame, instruments: DataFrame, topic: str = topics.TRADES
-) -> DataFrame:
-    """Trades as JSON records. The key is the ticker, while the payload carries the code."""
-    return lookup(trades, instruments.select("symbol", "code"), "symbol").select(
+def with_code(trades: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Add ``code``, by which payloads name each trade's instrument."""
+    return lookup(trades, instruments.select("symbol", "code"), "symbol")
+
+
+def trade_records(trades: DataFrame, topic: str = topics.TRADES) -> DataFrame:
+    """Trades :func:`with_code` as JSON records. The key is the ticker; the payload has the code."""
+    return trades.select(
         "seq",
         "ts",
         F.lit(topic).alias("topic"),

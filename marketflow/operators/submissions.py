@@ -4,6 +4,8 @@ A request is a trade record whose first correlation id and first reply topic hea
 value. A reply belongs to the requests with its id whose reply topic it was written to.
 """
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,20 @@ DEFAULT_TIMEOUT_SECONDS = 60
 CONVERSATION = ["correlation_id", "reply_topic"]
 
 
+def id_prefix(client: str) -> str:
+    """How all correlation ids of a client begin, and those of no other."""
+    return f"{quote(client, safe='')}/"
+
+
 def stamp_requests(records: DataFrame, client: str = "client") -> DataFrame:
     """Turn trade records into requests by adding their headers.
 
-    The id is made of the client's name and the record's position, so it is unique among that
-    client's requests and comes out the same when a task or a job is run again.
+    The id is ``client/topic/position``, so no two clients or feeds share one, and it comes out the
+    same when a task or a job is run again.
     """
     addressed = records.withColumns(
         {
-            "_id": F.concat_ws("-", F.lit(client), "seq"),
+            "_id": F.concat(F.lit(id_prefix(client)), F.concat_ws("/", "topic", "seq")),
             "_reply_to": F.concat("topic", F.lit(topics.REPLY_SUFFIX)),
         }
     )

@@ -14,9 +14,10 @@ def listed(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     return lookup(rows, instruments.select("symbol"), "symbol", "left_semi")
 
 
-def unlisted(rows: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The rows that :func:`listed` leaves out, those without a symbol included."""
-    return lookup(rows, instruments.select("symbol"), "symbol", "left_anti")
+def rejected_updates(updates: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The share updates that :func:`listed` leaves out, unchanged, with their reason."""
+    unlisted = lookup(updates, instruments.select("symbol"), "symbol", "left_anti")
+    return unlisted.withColumn("reject_reason", F.lit("unknown_instrument"))
 
 
 def usable_trades(feed: DataFrame, instruments: DataFrame) -> DataFrame:

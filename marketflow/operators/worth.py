@@ -3,12 +3,21 @@
 Trades count in the order of their arrival, so a late trade counts where it came in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow import topics
-from marketflow.plans.running import Max, Min, Sum, running, running_in_slices
-from marketflow.plans.slicing import slice_rows
+from marketflow.plans.running import Max, Min, Sum, running, slice_openings
+from marketflow.plans.slicing import SLICE, deal_slices, shared_slices, slice_rows
+from marketflow.plans.staging import stage
+
+# All that later running values need to know of a stretch of one symbol's trades.
+SUMMARY = (
+    "symbol string, trade_count bigint, total_worth double, compounded_worth double,"
+    " high_price double, low_price double"
+)
+# The slice, before all others, of the summaries that a computation goes on from.
+_EARLIER = -2
 
 
 def with_worth(trades: DataFrame) -> DataFrame:
@@ -85,34 +94,14 @@ def new_extremes(trades: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def symbol_totals(trades: DataFrame) -> DataFrame:
-    """Each symbol's share of the :func:`grand_total`."""
-    return (
-        running_worth(trades)
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.sum("worth").alias("total_worth"),
-            F.sum("running_worth").alias("compounded_worth"),
-        )
-    )
+def symbol_summaries(trades: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each symbol's ``SUMMARY`` after these trades, going on from the ``earlier`` summaries."""
+    return _whole(_chained(_slice_summaries(slice_rows(trades, ["seq"], ["symbol"])), earlier))
 
 
-def extend_symbol_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Combine the :func:`symbol_totals` of two consecutive stretches of trades."""
-    both = earlier.selectExpr(
-        "symbol",
-        "trade_count AS count_before",
-        "total_worth AS worth_before",
-        "compounded_worth AS compounded_before",
-    ).join(later, "symbol", "full")
-    # Each later trade's running total also includes all of the earlier worth.
-    return both.fillna(0).selectExpr(
-        "symbol",
-        "count_before + trade_count AS trade_count",
-        "worth_before + total_worth AS total_worth",
-        "compounded_before + compounded_worth + trade_count * worth_before AS compounded_worth",
-    )
+def symbol_totals(trades: DataFrame) -> DataFrame:
+    """Each symbol's share of the :func:`grand_total`."""
+    return symbol_summaries(trades).drop("high_price", "low_price")
 
 
 def grand_total(totals: DataFrame) -> DataFrame:
@@ -130,7 +119,87 @@ def grand_total(totals: DataFrame) -> DataFrame:
 
 def running_total(trades: DataFrame) -> DataFrame:
     """Both forms of the :func:`grand_total` after every trade."""
-    sliced = slice_rows(with_worth(trades), ["seq"])
-    per_symbol = running_in_slices(sliced, ["symbol"], ["seq"], {"symbol_total": Sum("worth")})
-    folds = {"total_worth": Sum("worth"), "compounded_worth": Sum("symbol_total")}
-    return running_in_slices(per_symbol, [], ["seq"], folds).select("seq", *folds)
+    return running_metrics(trades)[0].select("seq", "total_worth", "compounded_worth")
+
+
+def running_metrics(
+    trades: DataFrame, earlier: DataFrame | None = None, compounded: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Each symbol's worth, high and low and both totals after every trade, and the new summaries.
+
+    One small table of summaries per slice and symbol says what stands when each slice opens. Those
+    values go into the slices as rows of their own, ahead of the trades, so no trade is joined.
+    Without ``compounded``, that total is left out, and the summaries need no sort.
+    """
+    sliced = shared_slices(trades)
+    summaries = _slice_summaries(sliced)
+    if not compounded:
+        summaries = summaries.withColumn("compounded_worth", F.lit(0.0))
+    chained = _chained(stage(summaries), earlier)
+    totals = {"plain": Sum("total_worth"), "carried": Sum("compounded_worth")}
+    openings = chained.selectExpr(
+        SLICE, "symbol", "worth_before AS own", "high_before AS high", "low_before AS low"
+    ).unionByName(slice_openings(chained, [], [SLICE], totals), allowMissingColumns=True)
+
+    additions = ["worth AS own", "price AS high", "price AS low", "worth AS plain"]
+    steps = with_worth(sliced).selectExpr(SLICE, "seq", "ts", "symbol", *additions)
+    rows = steps.unionByName(openings.where(f"{SLICE} != {_EARLIER}"), allowMissingColumns=True)
+    per_symbol = {
+        "running_worth": F.sum("own"),
+        "running_high": F.max("high"),
+        "running_low": F.min("low"),
+    }
+    overall = {"total_worth": F.sum("plain")}
+    if compounded:
+        overall["compounded_worth"] = F.expr("sum(if(seq IS NULL, carried, running_worth))")
+    values = (
+        deal_slices(rows)
+        .withColumns({name: fold.over(_so_far("symbol")) for name, fold in per_symbol.items()})
+        .withColumns({name: fold.over(_so_far()) for name, fold in overall.items()})
+        .where("seq IS NOT NULL")
+    )
+    return values.select("seq", "ts", "symbol", *per_symbol, *overall), _whole(chained)
+
+
+def _so_far(*keys: str) -> WindowSpec:
+    """A slice's rows up to the current one. Those without a position come first."""
+    return Window.partitionBy(SLICE, *keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _slice_summaries(sliced: DataFrame) -> DataFrame:
+    """A ``SUMMARY`` per slice and symbol, as if the symbol's history began with the slice."""
+    return (
+        with_worth(sliced)
+        .withColumn("running_worth", F.sum("worth").over(_so_far("symbol")))
+        .groupBy(SLICE, "symbol")
+        .agg(
+            F.count("*").alias("trade_count"),
+            F.sum("worth").alias("total_worth"),
+            F.sum("running_worth").alias("compounded_worth"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+        )
+    )
+
+
+def _chained(summaries: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Add the symbol's worth, high and low before each slice, and count that worth in."""
+    if earlier is not None:
+        summaries = summaries.unionByName(earlier.withColumn(SLICE, F.lit(_EARLIER)))
+    before = Window.partitionBy("symbol").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    opened = summaries.withColumns(
+        {
+            "worth_before": F.coalesce(F.sum("total_worth").over(before), F.lit(0.0)),
+            "high_before": F.max("high_price").over(before),
+            "low_before": F.min("low_price").over(before),
+        }
+    )
+    # The running total of each of the slice's trades also includes all of the earlier worth.
+    compounded = F.expr("compounded_worth + trade_count * worth_before")
+    return opened.withColumn("compounded_worth", compounded)
+
+
+def _whole(chained: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("trade_count", "total_worth", "compounded_worth")]
+    extremes = [F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price")]
+    return chained.groupBy("symbol").agg(*sums, *extremes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.jobs import backfill, ingest, publish
+from marketflow.jobs import backfill, ingest, publish, repairs
 from marketflow.market import Market
 from marketflow.operators import boards, quality, records
 from marketflow.plans.copies import drop_copies
@@ -64,6 +64,18 @@ def metric_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return boards.report_lines(drop_copies(values))
 
 
+def metric_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each last published metric beside the value that the raw logs give, with a verdict."""
+    return repairs.reconcile_metrics(Market(spark, folder), scratch_folder(spark, "reconciled"))
+
+
+def quarantine_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected record of the trade log, as repaired and published again or as kept."""
+    market, output = Market(spark, folder), scratch_folder(spark, "replayed")
+    ingest.ingest_trade_log(market, output)
+    return repairs.replay_quarantine(market, output)
+
+
 def trade_log_health(spark: SparkSession, folder: str) -> DataFrame:
     """A daily report of the trade log's redeliveries, rejects, wrong keys and late records."""
     market = Market(spark, folder)

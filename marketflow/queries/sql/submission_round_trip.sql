@@ -1,5 +1,5 @@
 -- uses: good_trades, price_texts
-SELECT seq, symbol AS record_key, 'client-' || seq AS correlation_id,
+SELECT seq, symbol AS record_key, 'client/t-raw-trades/' || seq AS correlation_id,
        't-raw-trades-reply' AS reply_topic,
        printf('Submitted: Trade{symbol=%s, volume=%d, price=%s}', code, volume, price_text) AS body
 FROM good_trades

@@ -2,21 +2,64 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.functions.clock import DAY
 from marketflow.jobs.daily_stats import merge_daily_stats
 from marketflow.jobs.feed_to_board import feed_to_board
+from marketflow.jobs.submissions import submit_feed
 from marketflow.market import Market
 from marketflow.plans.staging import scratch_folder
 from marketflow.streaming import aggregator, archive, bars, boards, caps, indexes, submissions
+from marketflow.streaming.forward import LogForwarder
 from marketflow.streaming.job import StreamJob
+from marketflow.streaming.publisher import FeedPublisher, FeedToIndexBoard
 
 
-def _caught_up(job_type: type[StreamJob], market: Market) -> StreamJob:
+def _caught_up(job_type: type[StreamJob], market: Market, **options) -> StreamJob:
     root = scratch_folder(market.spark, "stream")
-    job = job_type(market, f"{root}/output")
-    job.catch_up(f"{root}/progress")
+    job = job_type(market, f"{root}/output", **options)
+    job.run(f"{root}/progress")
     return job
 
 
+def feed_publisher_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the trade and shares logs that were published from the live feeds."""
+    logs = _caught_up(FeedPublisher, Market(spark, folder)).result()
+    return logs.selectExpr("topic", "seq", "ts", "record_key", "hex(payload) AS payload_hex")
+
+
+def per_trade_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The worth, high, low and both totals published after each trade of the live trade log."""
+    return _caught_up(aggregator.PerTradeMetrics, Market(spark, folder)).result()
+
+
+def feed_submitter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The acknowledgements that two desks get for submitting the live feed over shared logs."""
+    output, desks = scratch_folder(spark, "desks"), ("desk-a", "desk-b")
+    # The whole feed is one backlog here, so the receiver is given a year for it.
+    return submit_feed(Market(spark, folder), output, clients=desks, timeout_seconds=365 * DAY)
+
+
+def log_forward_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All four logs as a sink for broker records got them, with each key's order of sending."""
+    header = "h -> nvl(h.header_key, 'null') || '=' || nvl(string(h.header_value), 'null')"
+    sent = _caught_up(LogForwarder, Market(spark, folder)).result()
+    return sent.selectExpr(
+        "source_log",
+        "topic",
+        "seq",
+        "ts",
+        "record_key",
+        "hex(payload) AS payload_hex",
+        f"array_join(transform(headers, {header}), ';') AS headers_text",
+        "key_position",
+    )
+
+
+def feed_to_index_board_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The index board after the live feed has passed, in three deliveries, through both logs."""
+    return _caught_up(FeedToIndexBoard, Market(spark, folder), deliveries=3).result()
+
+
 def trade_aggregator_job(spark: SparkSession, folder: str) -> DataFrame:
     """The last worth, high, low, cap and grand total that the live aggregator has published."""
     return _caught_up(aggregator.TradeAggregator, Market(spark, folder)).result()
@@ -63,9 +106,9 @@ def daily_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_request_reply(spark: SparkSession, folder: str) -> DataFrame:
-    """Each request's outcome when the client follows the replies that the receiver writes."""
+    """Each request's outcome when the client follows a receiver that replays the stored log."""
     market = Market(spark, folder)
-    receiver = _caught_up(submissions.SubmissionReceiver, market)
+    receiver = _caught_up(submissions.SubmissionReceiver, market, replay=True)
     connected = market.with_locations(reply_log=receiver.replies.folder.path)
     return _caught_up(submissions.SubmissionClient, connected).result()
 

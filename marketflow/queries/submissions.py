@@ -28,8 +28,8 @@ def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def stamp_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid trade as a request, with its correlation id and reply topic."""
     market = Market(spark, folder)
-    stamped = submissions.stamp_requests(records.trade_records(market.trades, market.instruments))
-    return submissions.requests_of(stamped).selectExpr(
+    encoded = records.trade_records(records.with_code(market.trades, market.instruments))
+    return submissions.requests_of(submissions.stamp_requests(encoded)).selectExpr(
         "seq", "record_key", "correlation_id", "reply_topic", "string(payload) AS payload_text"
     )
 

@@ -27,3 +27,13 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A new session on the same cluster, with the given one's settings and some changed."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

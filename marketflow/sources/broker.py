@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from marketflow.functions.headers import make_headers
 from marketflow.sources import schemas
 
 SCHEME = "kafka://"
+_CONNECTOR_HEADERS = "array<struct<key: string, value: binary>>"
+ENVELOPE = f"topic string, key binary, value binary, headers {_CONNECTOR_HEADERS}"
+
+# A broker gives records its own positions and times, so these headers carry the original ones.
+_ORIGIN = {"SourceLog": "source_log", "SourceSeq": "_seq", "SourceMicros": "_micros"}
 
 
 def read_log(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
@@ -53,5 +59,26 @@ def to_envelope(records: DataFrame) -> DataFrame:
         "topic",
         F.col("record_key").cast("binary").alias("key"),
         F.col("payload").alias("value"),
-        headers.cast("array<struct<key: string, value: binary>>").alias("headers"),
+        headers.cast(_CONNECTOR_HEADERS).alias("headers"),
+    )
+
+
+def with_origin(records: DataFrame) -> DataFrame:
+    """Add each record's ``source_log``, position and time to the end of its headers."""
+    texts = records.selectExpr("*", "string(seq) AS _seq", "string(unix_micros(ts)) AS _micros")
+    headers = F.concat(F.coalesce("headers", F.array()), make_headers(_ORIGIN))
+    return texts.withColumn("headers", headers).drop("_seq", "_micros")
+
+
+def from_origin(envelopes: DataFrame) -> DataFrame:
+    """The records that envelopes :func:`with_origin` were made of. Other columns stay."""
+    log, seq, micros = (f"string(element_at(headers, {place}).value)" for place in (-3, -2, -1))
+    return envelopes.selectExpr(
+        f"{log} AS source_log",
+        f"bigint({seq}) AS seq",
+        f"timestamp_micros(bigint({micros})) AS ts",
+        "string(key) AS record_key",
+        "value AS payload",
+        f"cast(slice(headers, 1, size(headers) - {len(_ORIGIN)}) AS {schemas.HEADERS}) AS headers",
+        "* EXCEPT (key, value, headers)",
     )

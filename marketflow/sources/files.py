@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whichever file system Spark is set up to reach."""
 
+import time
 import uuid
 from functools import cached_property
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # These columns hardly repeat, so building Parquet dictionaries for them is wasted work.
 _WRITE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in ("seq", "ts", "payload")}
+_CLAIM = "_claim"
 
 
 def write_files(
@@ -38,8 +40,24 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The last component of each path that matches a glob pattern."""
-        found = self._file_system.globStatus(self._at(pattern))
-        return [status.getPath().getName() for status in found or []]
+        return [path.getName() for path in self._matching(pattern)]
+
+    def holders(self, name: str) -> list[str]:
+        """The subfolders that have an entry of this name."""
+        return [path.getParent().getName() for path in self._matching(f"*/{name}")]
+
+    def date_in_order(self, pattern: str) -> None:
+        """Date the matching files in the order of their names, since streams read them by date."""
+        now = time.time_ns() // 1_000_000
+        for place, path in enumerate(sorted(self._matching(pattern), key=str)):
+            self._file_system.setTimes(path, now + place, -1)
+
+    def claim(self, purpose: str) -> None:
+        """Note what the folder is for, or refuse it if it was claimed for something else."""
+        if not self.exists(_CLAIM):
+            self.write_text(_CLAIM, purpose)
+        elif (earlier := self.read_text(_CLAIM)) != purpose:
+            raise ValueError(f"{self.path} is in use for {earlier}, not for {purpose}.")
 
     def create(self) -> None:
         self._file_system.mkdirs(self._at(""))
@@ -72,6 +90,9 @@ class Folder:
         """Delete the folder. Only for folders that the caller itself has made in this run."""
         self._file_system.delete(self._at(""), True)
 
+    def _matching(self, pattern: str) -> list:
+        return [found.getPath() for found in self._file_system.globStatus(self._at(pattern)) or []]
+
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 

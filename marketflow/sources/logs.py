@@ -9,18 +9,21 @@ from marketflow.sources.tables import AppendTable, VersionedTable
 RECORD_KEY = ("topic", "seq")
 
 
-def clustered(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each value's rows together before a partitioned write, in ranges of ``seq``.
+def in_seq_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give the tasks, in their order, disjoint ranges of the given columns and then of ``seq``.
 
-    A rare value then makes one file rather than one per task, and a hot one is still written by
-    many tasks.
+    In a write that is partitioned by those columns, a rare value then makes one file rather than
+    one per task, and a hot one is still written by many tasks.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, column, "seq")
+    return rows.repartitionByRange(tasks, *columns, "seq")
 
 
 class TopicLog(AppendTable):
-    """Logs that records are appended to. Set ``many_topics`` if a batch can reach hundreds."""
+    """Logs that records are appended to. Set ``many_topics`` if a batch can reach hundreds.
+
+    With ``in_order``, batches that come :func:`in_seq_ranges` reach any reader in rising ``seq``.
+    """
 
     def __init__(
         self,
@@ -28,8 +31,9 @@ class TopicLog(AppendTable):
         path: str,
         schema: str = schemas.TOPIC_RECORDS,
         many_topics: bool = False,
+        in_order: bool = False,
     ):
-        super().__init__(spark, path, f"{schema}, log string", partition_by="log")
+        super().__init__(spark, path, f"{schema}, log string", "log", in_order=in_order)
         self.many_topics = many_topics
         # Consumers can start following the log before its first record.
         self.folder.create()
@@ -38,8 +42,9 @@ class TopicLog(AppendTable):
         return super().read().drop("log")
 
     def append(self, rows: DataFrame, number: int) -> None:
-        arranged = clustered(rows, "topic") if self.many_topics else rows
-        super().append(arranged.withColumn("log", folder_name("topic")), number)
+        arranged = in_seq_ranges(rows, "topic") if self.many_topics else rows
+        filed = arranged.withColumn("log", folder_name("topic"))
+        super().append(filed.sortWithinPartitions("log", "seq") if self.in_order else filed, number)
 
     def next_position(self, number: int) -> int:
         """The first free position for a batch, in a log whose positions rise with its batches."""

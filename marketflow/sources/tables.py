@@ -42,9 +42,11 @@ class _Table:
 class AppendTable(_Table):
     """A table that only grows: ``path/[column=value/]batch=N/``. Any Spark job can read it.
 
-    A batch is written to a hidden folder and then renamed into place.
+    A batch is written to a hidden folder and then renamed into place. With ``in_order``, a stream
+    on the table gets a batch's files in the order of the tasks that wrote them.
     """
 
+    in_order: bool = False
     _batches: set[int] | None = field(default=None, init=False)
 
     def batches(self) -> list[int]:
@@ -83,6 +85,8 @@ class AppendTable(_Table):
         known, self._batches = self._batches, None
         try:
             write_files(rows, (self.folder / draft).path, self.partition_by, self.file_format)
+            if self.in_order:
+                self.folder.date_in_order(f"{draft}/{'*=*' if self.partition_by else ''}/part-*")
             partitions = self.folder.names(f"{draft}/*=*") if self.partition_by else [""]
             with ThreadPoolExecutor() as pool:
                 list(pool.map(commit, partitions))
@@ -93,10 +97,20 @@ class AppendTable(_Table):
 
     def append_new(self, rows: DataFrame, key: Sequence[str] = ("seq",)) -> None:
         """Store, as the next batch, the rows whose key the table does not hold yet."""
-        stored = self.batches()
-        if stored:
-            rows = rows.join(self.read().select(*key), list(key), "left_anti")
-        self.append(rows, max(stored, default=-1) + 1)
+        self.append_next(self.unknown(rows, key))
+
+    def append_next(self, rows: DataFrame) -> None:
+        """Store the rows as a batch after all others."""
+        self.append(rows, max(self.batches(), default=-1) + 1)
+
+    def unknown(self, rows: DataFrame, key: Sequence[str] = ("seq",)) -> DataFrame:
+        """The rows whose key, which includes ``seq``, the table does not hold."""
+        if self.batches():
+            # Parquet statistics then skip all of the table that lies outside the new positions.
+            low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+            known = self.read().where(F.col("seq").between(low, high))
+            rows = rows.join(known.select(*key), list(key), "left_anti")
+        return rows
 
 
 @dataclass
@@ -105,8 +119,10 @@ class VersionedTable(_Table):
 
     Each version's files go to a new folder. The version counts once ``_versions/N.json`` exists,
     which names the current folder of every partition, so untouched partitions are not copied.
+    Superseded folders are freed, unless ``keep_versions`` is set.
     """
 
+    keep_versions: bool = False
     _latest: int | None = field(default=None, init=False)
     _written: set[str] = field(default_factory=set, init=False)
 
@@ -154,7 +170,8 @@ class VersionedTable(_Table):
         current = {value: name for value, name in previous.items() if value not in dropped}
         current |= self._write(rows, f"v{version}-{uuid.uuid4().hex[:12]}")
         self.folder.write_text(f"_versions/{version}.json", json.dumps(current, sort_keys=True))
-        self._remove_own_except({*previous.values(), *current.values()})
+        if not self.keep_versions:
+            self._remove_own_except({*previous.values(), *current.values()})
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
@@ -200,9 +217,25 @@ class VersionedTable(_Table):
         self._written &= live
 
 
+def current_folders(spark: SparkSession, path: str) -> list[str] | None:
+    """The current folders of the versioned tables at or right below ``path``, relative to it.
+
+    None if there is no such table, so that all files at the path count.
+    """
+    folder = Folder(spark, path)
+    if folder.is_file():
+        return None
+    tables = [""] if folder.exists("_versions") else [f"{n}/" for n in folder.holders("_versions")]
+    if not tables:
+        return None
+    return [
+        f"{table}{name}"
+        for table in tables
+        for name in VersionedTable(spark, (folder / table).path, schema="").folders().values()
+    ]
+
+
 def current_paths(spark: SparkSession, path: str) -> list[str]:
     """The paths that a Spark reader needs to get the current rows of any table at ``path``."""
-    table = VersionedTable(spark, path, schema="")
-    if table.folder.is_file() or table.latest() < 0:
-        return [path]
-    return [(table.folder / name).path for name in table.folders().values()]
+    folders = current_folders(spark, path)
+    return [path] if folders is None else [f"{path.rstrip('/')}/{name}" for name in folders]

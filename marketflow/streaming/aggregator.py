@@ -1,15 +1,18 @@
 """Live aggregation of trades: worth, extremes and totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from marketflow import topics
 from marketflow.market import Market
 from marketflow.operators import boards, capitalisation, metrics, records, validation, worth
 from marketflow.plans.parallel import in_parallel
 from marketflow.sources import schemas
-from marketflow.sources.logs import TopicLog
+from marketflow.sources.logs import TopicLog, in_seq_ranges
 from marketflow.sources.tables import AppendTable, VersionedTable
 from marketflow.streaming.intake import SharesIntake, TradeIntake
 from marketflow.streaming.job import StreamJob, UpsertJob, feed, tagged
+from marketflow.streaming.ordered import OrderedJob
 
 _STATS = (
     "symbol string, trade_count bigint, worth double, high_price double, low_price double,"
@@ -75,47 +78,83 @@ class LiveSymbolStats(UpsertJob):
         return worth.symbol_stats(trades)
 
 
-class LiveTotalWorth(StreamJob):
-    """Keep the plain and the compounded grand total current from the trade log, read in order."""
+class LiveTotalWorth(OrderedJob):
+    """Keep the plain and the compounded grand total current from the trade log."""
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
-        self.trades = TradeIntake(market, output, in_order=True)
-        self.symbols = VersionedTable(self.spark, f"{output}/symbols", f"symbol string, {_TOTALS}")
+        self.symbols = self.state_table("symbols", worth.SUMMARY)
         self.total = VersionedTable(self.spark, f"{output}/table", f"record_key string, {_TOTALS}")
 
-    def source(self) -> DataFrame:
-        return self.trades.stream()
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        added = worth.symbol_totals(self.trades.admit(batch, number))
-        self.symbols.replace(worth.extend_symbol_totals(self.symbols.read(number), added), number)
+    def advance(self, trades: DataFrame, first: int, number: int) -> None:
+        self.symbols.replace(worth.symbol_summaries(trades, self.symbols.read(first)), number)
         self.total.replace(worth.grand_total(self.symbols.read()), number)
 
     def result(self) -> DataFrame:
         return self.total.read()
 
 
-class ExtremeAlerts(StreamJob):
-    """Append an alert whenever a symbol sets a new high or low in the trade log, read in order."""
+class PerTradeMetrics(OrderedJob):
+    """Publish worth, high, low and both grand totals after every single trade of the trade log.
+
+    The five logs are in ``output/metrics``. A record has its trade's position, also as
+    ``trade_seq``. The values that a straggler changes are published again, at later positions.
+    """
+
+    def __init__(
+        self,
+        market: Market,
+        output: str,
+        compounded_topic: str = topics.TOTAL_WORTH,
+        plain_topic: str = topics.PLAIN_TOTAL_WORTH,
+    ):
+        super().__init__(market, output)
+        self.totals = {compounded_topic: "compounded_worth", plain_topic: "total_worth"}
+        if len(metrics.SYMBOL_TOPICS | self.totals) < 5:
+            raise ValueError("Each of the five logs needs a topic of its own.")
+        self.symbols = self.state_table("symbols", worth.SUMMARY)
+        schema = f"{schemas.TOPIC_RECORDS}, trade_seq bigint"
+        self.log = TopicLog(self.spark, f"{output}/metrics", schema, in_order=True)
+
+    def advance(self, trades: DataFrame, first: int, number: int) -> None:
+        running, after = worth.running_metrics(trades, self.symbols.read(first))
+        lowest = trades.agg(F.min("seq")).first()[0] or 0
+        shift = max(self.log.next_position(number) - lowest, 0)
+        values = records.metric_records(metrics.trade_metrics(in_seq_ranges(running), self.totals))
+        positions = {"seq": F.col("seq") + shift, "trade_seq": F.col("seq")}
+        self.log.append(values.withColumns(positions), number)
+        self.symbols.replace(after, number)
+
+    def result(self) -> DataFrame:
+        """One row per trade, with its five values as the logs have them."""
+        values = records.decode_metric_log(self.standing_rows(self.log))
+
+        def of(topic: str, column: str) -> Column:
+            return F.max(F.when(F.col("topic") == topic, F.col(column)))
+
+        columns = (metrics.SYMBOL_TOPICS | self.totals).items()
+        return values.groupBy(F.col("trade_seq").alias("seq")).agg(
+            of(topics.WORTH, "record_key").alias("symbol"),
+            *[of(topic, "metric_value").alias(name) for topic, name in columns],
+        )
+
+
+class ExtremeAlerts(OrderedJob):
+    """Append an alert whenever a symbol sets a new high or low in the trade log."""
 
     def __init__(self, market: Market, output: str):
         super().__init__(market, output)
-        self.trades = TradeIntake(market, output, in_order=True)
-        self.stats = VersionedTable(self.spark, f"{output}/stats", _STATS)
+        self.stats = self.state_table("stats", _STATS)
         self.alerts = AppendTable(self.spark, f"{output}/alerts", _ALERTS)
 
-    def source(self) -> DataFrame:
-        return self.trades.stream()
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        trades = self.trades.admit(batch, number)
-        earlier = self.stats.read(before=number)
+    def advance(self, trades: DataFrame, first: int, number: int) -> None:
+        earlier = self.stats.read(before=first)
+        stats = worth.merge_symbol_stats(earlier.unionByName(worth.symbol_stats(trades)))
         in_parallel(
             self.spark,
             lambda: self.alerts.append(worth.new_extremes(trades, earlier), number),
-            lambda: self.stats.merge(worth.symbol_stats(trades), worth.merge_symbol_stats, number),
+            lambda: self.stats.replace(stats, number),
         )
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.standing_rows(self.alerts)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from marketflow.functions.clock import utc_date
 from marketflow.market import Market
 from marketflow.operators.records import TRADE_COLUMNS
-from marketflow.sources.logs import clustered
+from marketflow.sources.logs import in_seq_ranges
 from marketflow.sources.tables import AppendTable
 from marketflow.streaming.intake import TradeIntake
 from marketflow.streaming.job import StreamJob
@@ -25,7 +25,7 @@ class TradeArchive(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         dated = self.trades.admit(batch, number).withColumn("trade_date", utc_date())
-        self.archive.append(clustered(dated, "trade_date"), number)
+        self.archive.append(in_seq_ranges(dated, "trade_date"), number)
 
     def result(self) -> DataFrame:
         columns = ["seq", "trade_date", "ts", "code", "symbol", "volume", "price"]

@@ -11,7 +11,7 @@ from marketflow.market import Market
 from marketflow.operators import boards
 from marketflow.plans.parallel import in_parallel
 from marketflow.sources.tables import AppendTable, VersionedTable
-from marketflow.streaming.job import StreamJob, UpsertJob
+from marketflow.streaming.job import STATE_PARTITIONS, StreamJob, UpsertJob
 from marketflow.streaming.landing import Landing
 
 _LINES = "line string"
@@ -37,8 +37,8 @@ class SymbolBoard(UpsertJob):
     )
     key = ("symbol",)
 
-    def __init__(self, market: Market, output: str):
-        super().__init__(market, output)
+    def __init__(self, market: Market, output: str, state_partitions: int = STATE_PARTITIONS):
+        super().__init__(market, output, state_partitions)
         self.texts = {
             topic: VersionedTable(self.spark, f"{output}/text/{topic}", _LINES, file_format="text")
             for topic in topics.BOARD_COLUMNS
@@ -49,7 +49,7 @@ class SymbolBoard(UpsertJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         super().process(batch, number)
-        board = self.table.read()
+        board = self.rows()
         writes = [
             partial(self.texts[topic].replace, boards.symbol_board_lines(board, column), number)
             for topic, column in topics.BOARD_COLUMNS.items()
@@ -63,8 +63,8 @@ class IndexBoard(UpsertJob):
     schema = "index_name string, seq bigint, index_level double, line string"
     key = ("index_name",)
 
-    def __init__(self, market: Market, output: str):
-        super().__init__(market, output)
+    def __init__(self, market: Market, output: str, state_partitions: int = STATE_PARTITIONS):
+        super().__init__(market, output, state_partitions)
         self.text = VersionedTable(self.spark, f"{output}/text", _LINES, file_format="text")
 
     def source(self) -> DataFrame:
@@ -72,7 +72,7 @@ class IndexBoard(UpsertJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         super().process(batch, number)
-        lines = self.table.read().where("line IS NOT NULL").orderBy("index_name").select("line")
+        lines = self.rows().where("line IS NOT NULL").orderBy("index_name").select("line")
         self.text.replace(lines, number)
 
 

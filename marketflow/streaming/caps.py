@@ -37,16 +37,17 @@ class LiveMarketCap(UpsertJob):
 
 
 class LiveCapChangelog(StreamJob):
-    """Publish a market cap for every record of the trade and shares logs, each read in order.
+    """Publish a market cap for every record of the trade and shares logs.
 
-    Records of one micro-batch are merged by their clocks, as in the stored changelog. A record of
-    a later batch comes after all of them, whatever its time, because what is published stays.
+    A micro-batch takes all files that are there and merges their records by their clocks, as in the
+    stored changelog. A record of a later batch comes after all of them, whatever its time, because
+    what is published stays. If its symbol has had a later record already, the cap stays as it is.
     """
 
     def __init__(self, market: Market, output: str):
-        super().__init__(market, output)
-        self.trades = TradeIntake(market, output, in_order=True)
-        self.shares = SharesIntake(market, output, in_order=True)
+        super().__init__(market.unpaced(), output)
+        self.trades = TradeIntake(self.market, output)
+        self.shares = SharesIntake(self.market, output)
         self.latest = VersionedTable(self.spark, f"{output}/latest", _LATEST_EVENTS)
         self.changes = AppendTable(self.spark, f"{output}/changes", _CHANGES)
         self.log = TopicLog(self.spark, f"{output}/metrics")
@@ -76,7 +77,10 @@ class LiveCapChangelog(StreamJob):
         # The standing prices and counts go in as events dated before all others.
         long_ago = F.expr("TIMESTAMP '0001-01-01 00:00:00Z'")
         standing = self.latest.read(before=number).withColumn("ts", long_ago)
-        changelog = capitalisation.cap_changelog(events.unionByName(standing))
+        known = standing.selectExpr("symbol", "is_trade", "struct(seq, price, shares) AS known")
+        values = {n: F.expr(f"if(seq < known.seq, known.{n}, {n})") for n in ("price", "shares")}
+        current = events.join(known, ["symbol", "is_trade"], "left").withColumns(values)
+        changelog = capitalisation.cap_changelog(current.drop("known").unionByName(standing))
         self.changes.append(changelog.where(F.col("clock_ts") > long_ago), number)
 
         changes = self.changes.read_batches([number])

@@ -1,10 +1,105 @@
-"""Passing the logs that jobs write on to a Kafka broker, for consumers outside Spark."""
+"""Passing stored logs on to a Kafka broker, for consumers outside Spark, or to a folder."""
+
+import json
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketflow import topics
+from marketflow.market import Market
+from marketflow.plans.running import Sum, running
+from marketflow.plans.staging import stage
 from marketflow.sources import broker, schemas
-from marketflow.streaming.job import trigger
+from marketflow.sources.files import Folder
+from marketflow.sources.logs import in_seq_ranges
+from marketflow.sources.tables import AppendTable
+from marketflow.streaming.job import StreamJob, tagged
+from marketflow.streaming.landing import Landing
+
+FOLDER = "parquet"
+LOGS = ("trade_log", "shares_log", "metric_log", "reply_log")
+
+# The topics of the logs whose records do not name their own.
+_TOPICS = {"trade_log": topics.TRADES, "shares_log": topics.SHARES}
+_PORTIONS_PER_BATCH = 10**9
+
+
+class LogForwarder(StreamJob):
+    """Send every record of the logs to its topic, with its key, payload, time and headers.
+
+    ``sink_format`` is a Spark connector such as ``kafka``, which gets each record at least once, or
+    ``parquet`` for a folder, which gets it exactly once. ``sink_options`` are the connector's, as
+    ``name=value``; a folder's ``path`` is ``output/sent`` by default. Redeliveries are not sent.
+
+    Consumers take the last record of a key to be its current value. So a backlog goes out in
+    successive ranges of about ``portion_rows`` records, and in each, one task sends all of a key's.
+    """
+
+    def __init__(
+        self,
+        market: Market,
+        output: str,
+        logs: Sequence[str] = LOGS,
+        sink_format: str = FOLDER,
+        sink_options: Sequence[str] = (),
+        portion_rows: int = 5_000_000,
+    ):
+        super().__init__(market.unpaced(), output)
+        self.logs, self.sink_format, self.portion_rows = logs, sink_format, portion_rows
+        self.sink_options = dict(option.split("=", 1) for option in sink_options)
+        records = f"{schemas.MESSAGES}, source_log string"
+        self.landing = Landing(self.spark, f"{output}/landed", records, ["source_log", "topic"])
+        path = self.sink_options.get("path", f"{output}/sent")
+        self.sent = AppendTable(self.spark, path, f"{broker.ENVELOPE}, portion bigint, line bigint")
+
+    def source(self) -> DataFrame:
+        def records(log: str) -> DataFrame:
+            rows = self.market.stream(log)
+            if "headers" not in rows.columns:
+                rows = rows.withColumn("headers", F.lit(None).cast(schemas.HEADERS))
+            return rows.withColumn("topic", F.lit(_TOPICS[log])) if log in _TOPICS else rows
+
+        logs = tagged(**{log: records(log) for log in self.logs})
+        return logs.withColumnRenamed("feed", "source_log")
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        portions = self._portions(self.landing.admit(batch, number), number)
+        for portion, records in enumerate(portions, number * _PORTIONS_PER_BATCH):
+            ordered = records.repartition("topic", "record_key").sortWithinPartitions("seq")
+            self._send(broker.to_envelope(broker.with_origin(ordered)), portion)
+
+    def result(self) -> DataFrame:
+        """The records in the folder, each with its ``key_position`` in the order of sending."""
+        key = F.struct("source_log", "topic", "record_key")
+        sent = broker.from_origin(self.sent.read()).withColumns({"lane": key, "one": F.lit(1)})
+        placed = running(sent, ["lane"], ["portion", "line"], {"key_position": Sum("one")})
+        return placed.drop("lane", "one", "portion", "line")
+
+    def _portions(self, records: DataFrame, number: int) -> Iterator[DataFrame]:
+        """A batch in ranges of positions. The cuts are noted, so that a repeat makes the same."""
+        notes = Folder(self.spark, f"{self.output}/_cuts")
+        ordered = stage(in_seq_ranges(records).sortWithinPartitions("seq"))
+        if not notes.exists(str(number)):
+            portions = math.ceil(ordered.count() / self.portion_rows)
+            shares = F.lit([part / portions for part in range(1, portions)]).cast("array<double>")
+            quantiles = F.percentile_approx("seq", shares, 100 * max(portions, 1))
+            notes.write_text(str(number), json.dumps(ordered.select(quantiles).first()[0] or []))
+        cuts = json.loads(notes.read_text(str(number)))
+        above = [F.lit(True), *[F.col("seq") > cut for cut in cuts]]
+        up_to = [*[F.col("seq") <= cut for cut in cuts], F.lit(True)]
+        return (ordered.where(low & high) for low, high in zip(above, up_to))
+
+    def _send(self, envelopes: DataFrame, portion: int) -> None:
+        done = Folder(self.spark, f"{self.output}/_done")
+        if self.sink_format == FOLDER:
+            place = {"portion": F.expr(f"{portion}L"), "line": F.monotonically_increasing_id()}
+            self.sent.append(envelopes.withColumns(place), portion)
+        elif not done.exists(str(portion)):
+            envelopes.write.save(format=self.sink_format, mode="append", **self.sink_options)
+            done.write_text(str(portion), "")
 
 
 def forward_log(
@@ -15,18 +110,9 @@ def forward_log(
     interval: str | None = None,
     sink_format: str = "kafka",
 ) -> StreamingQuery:
-    """Send every record below the folder ``log`` to its topic, at least once.
-
-    Consumers take the last record of a key to be its current value, so one task sends a key's
-    records, in order.
-    """
-
-    def send(batch: DataFrame, number: int) -> None:
-        # Records without a key have no order to keep, and are spread by position.
-        lanes = batch.selectExpr("*", "coalesce(record_key, string(seq)) AS lane")
-        ordered = lanes.repartition("topic", "lane").sortWithinPartitions("topic", "seq")
-        broker.to_envelope(ordered).write.save(format=sink_format, mode="append", **sink_options)
-
-    records = spark.readStream.schema(schemas.MESSAGES).parquet(log, recursiveFileLookup=True)
-    writer = records.writeStream.trigger(**trigger(interval)).foreachBatch(send)
-    return writer.start(checkpointLocation=progress)
+    """Start a :class:`LogForwarder` for the one folder ``log``, which any job has written."""
+    # Of all the tables, the reply log has every column that a written log can have.
+    market = Market(spark, log, {"reply_log": log})
+    options = [f"{name}={value}" for name, value in sink_options.items()]
+    job = LogForwarder(market, f"{progress}/taken", ["reply_log"], sink_format, options)
+    return job.start(f"{progress}/stream", interval)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from marketflow.market import Market
-from marketflow.operators import indexes, metrics, records, throttle, validation, worth
+from marketflow.operators import indexes, metrics, records, throttle, worth
 from marketflow.plans.parallel import in_parallel
 from marketflow.sources.logs import TopicLog
 from marketflow.sources.tables import AppendTable, VersionedTable
-from marketflow.streaming.intake import TradeIntake
-from marketflow.streaming.job import StreamJob, UpsertJob
-from marketflow.streaming.landing import Landing
+from marketflow.streaming.intake import FeedIntake
+from marketflow.streaming.job import STATE_PARTITIONS, UpsertJob
+from marketflow.streaming.ordered import OrderedJob
 
 _RELEASES = (
     "index_name string, seq bigint, ts timestamp, released_symbol string, index_level double,"
@@ -25,26 +25,29 @@ _LEVELS = (
 )
 
 
-class _ThrottledIndexes(StreamJob):
-    """Throttled levels of trades that arrive in order, published to ``output/metrics``.
+class IndexCalculator(OrderedJob):
+    """Publish every index's level from the trade log, throttled by a timer per member.
 
-    The members' latest weighted prices are kept in ``output/components``.
+    The log is ``output/metrics``. The members' latest weighted prices are in ``output/components``.
     """
 
-    def __init__(self, market: Market, output: str, limit_seconds: int):
+    def __init__(
+        self, market: Market, output: str, limit_seconds: int = throttle.DEFAULT_LIMIT_SECONDS
+    ):
         super().__init__(market, output)
         self.limit_seconds = limit_seconds
-        self.prices = VersionedTable(self.spark, f"{output}/prices", throttle.PRICES)
-        self.timers = VersionedTable(self.spark, f"{output}/timers", throttle.TIMERS)
+        self.prices = self.state_table("prices", throttle.PRICES)
+        self.timers = self.state_table("timers", throttle.TIMERS)
         self.components = VersionedTable(self.spark, f"{output}/components", _COMPONENTS)
         self.releases = AppendTable(self.spark, f"{output}/releases", _RELEASES)
         self.log = TopicLog(self.spark, f"{output}/metrics")
 
     def result(self) -> DataFrame:
-        return self.releases.read().select("index_name", "seq", "released_symbol", "index_level")
+        releases = self.standing_rows(self.releases)
+        return releases.select("index_name", "seq", "released_symbol", "index_level")
 
-    def _advance(self, trades: DataFrame, number: int) -> None:
-        before = throttle.ThrottleState(self.prices.read(number), self.timers.read(number))
+    def advance(self, trades: DataFrame, first: int, number: int) -> None:
+        before = throttle.ThrottleState(self.prices.read(first), self.timers.read(first))
         members = self.market.members
         releases, after = throttle.throttle(trades, members, [self.limit_seconds], before)
         latest = after.prices.selectExpr("symbol", "seq AS last_seq", "price AS last_price")
@@ -63,37 +66,10 @@ class _ThrottledIndexes(StreamJob):
         self.log.append(records.metric_records(levels), number)
 
 
-class IndexCalculator(_ThrottledIndexes):
-    """Publish every index's level from the trade log, throttled by a timer per member."""
-
-    def __init__(
-        self, market: Market, output: str, limit_seconds: int = throttle.DEFAULT_LIMIT_SECONDS
-    ):
-        super().__init__(market, output, limit_seconds)
-        self.trades = TradeIntake(market, output, in_order=True)
-
-    def source(self) -> DataFrame:
-        return self.trades.stream()
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        self._advance(self.trades.admit(batch, number), number)
-
-
-class FeedIndexCalculator(_ThrottledIndexes):
+class FeedIndexCalculator(IndexCalculator):
     """Publish throttled index levels straight from the typed trade feed."""
 
-    def __init__(
-        self, market: Market, output: str, limit_seconds: int = throttle.DEFAULT_LIMIT_SECONDS
-    ):
-        super().__init__(market, output, limit_seconds)
-        self.trades = Landing(self.spark, f"{output}/landed/trades", throttle.PRICES, in_order=True)
-
-    def source(self) -> DataFrame:
-        trades = validation.usable_trades(self.market.stream("trades"), self.market.instruments)
-        return trades.drop("volume")
-
-    def process(self, batch: DataFrame, number: int) -> None:
-        self._advance(self.trades.admit(batch, number), number)
+    intake = FeedIntake
 
 
 class IndexSnapshot(UpsertJob):
@@ -102,8 +78,8 @@ class IndexSnapshot(UpsertJob):
     schema = "symbol string, last_seq bigint, last_price double"
     key = ("symbol",)
 
-    def __init__(self, market: Market, output: str):
-        super().__init__(market, output)
+    def __init__(self, market: Market, output: str, state_partitions: int = STATE_PARTITIONS):
+        super().__init__(market, output, state_partitions)
         self.levels = VersionedTable(self.spark, f"{output}/levels", _LEVELS)
 
     def source(self) -> DataFrame:
@@ -112,7 +88,7 @@ class IndexSnapshot(UpsertJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         super().process(batch, number)
-        self.levels.replace(indexes.index_levels(self.table.read(), self.market.members), number)
+        self.levels.replace(indexes.index_levels(self.rows(), self.market.members), number)
 
     def result(self) -> DataFrame:
         return self.levels.read()

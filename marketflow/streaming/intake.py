@@ -1,9 +1,12 @@
 """The front of a job on a raw log: decode, take in each record once, quarantine the rejects."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from marketflow.market import Market
-from marketflow.operators import records
+from marketflow.operators import records, validation
+from marketflow.sources import schemas
 from marketflow.sources.tables import AppendTable
 from marketflow.streaming.landing import Landing
 
@@ -13,10 +16,10 @@ _TRADE_RECORD = ["seq", "ts", "payload"]
 class TradeIntake:
     """The intake of the trade log, stored below a job's ``output`` folder."""
 
-    def __init__(self, market: Market, output: str, in_order: bool = False):
+    def __init__(self, market: Market, output: str):
         spark = market.spark
         self.market = market
-        self.landing = Landing(spark, f"{output}/landed/trades", records.DECODED_TRADES, in_order)
+        self.landing = Landing(spark, f"{output}/landed/trades", records.DECODED_TRADES)
         self.quarantine = AppendTable(spark, f"{output}/quarantine/trades", records.REJECTED_TRADES)
 
     def stream(self) -> DataFrame:
@@ -39,14 +42,39 @@ class TradeIntake:
         self.quarantine.append(records.rejected_trade_records(fresh), number)
         return records.accepted_trades(fresh)
 
+    def read(self, numbers: Iterable[int]) -> DataFrame:
+        """The accepted trades of some admitted batches."""
+        return records.accepted_trades(self.landing.table.read_batches(numbers))
+
+
+class FeedIntake:
+    """The same for the typed trade feed. Its positions are unique, so nothing is looked up."""
+
+    def __init__(self, market: Market, output: str):
+        self.market = market
+        self.landing = Landing(market.spark, f"{output}/landed/trades", schemas.TRADES)
+
+    def stream(self) -> DataFrame:
+        """The live feed's usable trades."""
+        return validation.usable_trades(self.market.stream("trades"), self.market.instruments)
+
+    def admit(self, trades: DataFrame, number: int) -> DataFrame:
+        """Store and return a batch."""
+        self.landing.table.append(trades, number)
+        return self.read([number])
+
+    def read(self, numbers: Iterable[int]) -> DataFrame:
+        """The trades of some admitted batches."""
+        return self.landing.table.read_batches(numbers)
+
 
 class SharesIntake:
     """The intake of the shares log, stored below a job's ``output`` folder."""
 
-    def __init__(self, market: Market, output: str, in_order: bool = False):
+    def __init__(self, market: Market, output: str):
         spark = market.spark
         self.market = market
-        self.landing = Landing(spark, f"{output}/landed/shares", records.DECODED_SHARES, in_order)
+        self.landing = Landing(spark, f"{output}/landed/shares", records.DECODED_SHARES)
         self.quarantine = AppendTable(spark, f"{output}/quarantine/shares", records.REJECTED_SHARES)
 
     def stream(self) -> DataFrame:

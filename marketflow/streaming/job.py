@@ -1,26 +1,28 @@
 """What all streaming jobs have in common: starting, catching up and resuming."""
 
 import logging
-import threading
 import time
 import uuid
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketflow.market import Market
+from marketflow.plans.caching import cached
 from marketflow.plans.staging import scratch_scope
+from marketflow.session import session_like
 from marketflow.sources.files import Folder
 from marketflow.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 _PAIRING_FILE = "_pairing"
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_PARTITIONS_LOCK = threading.Lock()
+# Every state partition writes a file in every batch, so a few suit a few thousand keys.
+STATE_PARTITIONS = 8
 
 
 class StreamJob(ABC):
@@ -63,6 +65,21 @@ class StreamJob(ABC):
         """Process all that is there now and wait until that is done."""
         self.start(progress).awaitTermination()
 
+    def close(self) -> None:
+        """Store whatever follows from the input having ended. The job can still be resumed."""
+
+    def run(self, progress: str) -> None:
+        """Process all that is there now, as the whole of the input."""
+        self.catch_up(progress)
+        self.close()
+
+    def batch_time(self, number: int) -> Column:
+        """When a batch first asked for the time. It is noted, so that a repeat gets the same."""
+        notes = Folder(self.spark, f"{self.output}/_times")
+        if not notes.exists(str(number)):
+            notes.write_text(str(number), str(time.time_ns() // 1_000_000))
+        return F.timestamp_millis(F.lit(int(notes.read_text(str(number)))))
+
     def _step(self, batch: DataFrame, number: int) -> None:
         began = time.monotonic()
         with scratch_scope():
@@ -87,43 +104,43 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """A streaming aggregate whose changed rows are upserted into the table ``output/table``."""
+    """A streaming aggregate whose changed rows are upserted into the table ``output/table``.
+
+    The state and the table are cut by key into ``state_partitions`` parts, a number that the first
+    start fixes. A batch rewrites only the parts in which a row has changed.
+    """
 
     output_mode = "update"
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]]
     # A changed row that fails this condition removes its key from the table.
     keep_if: ClassVar[str] = "true"
-    # Every state partition writes a file in every batch, and the state is only one row per key.
-    state_partitions: ClassVar[int] = 8
 
-    def __init__(self, market: Market, output: str):
+    def __init__(self, market: Market, output: str, state_partitions: int = STATE_PARTITIONS):
         super().__init__(market, output)
-        self.table = VersionedTable(self.spark, f"{output}/table", self.schema)
-
-    def start(self, progress: str, interval: str | None = None) -> StreamingQuery:
-        # A stream takes its number of state partitions from the session at the moment it starts.
-        with _PARTITIONS_LOCK:
-            usual = self.spark.conf.get(_PARTITIONS_SETTING)
-            self.spark.conf.set(_PARTITIONS_SETTING, min(int(usual), self.state_partitions))
-            try:
-                return super().start(progress, interval)
-            finally:
-                self.spark.conf.set(_PARTITIONS_SETTING, usual)
+        schema = f"{self.schema}, bucket int"
+        self.table = VersionedTable(self.spark, f"{output}/table", schema, partition_by="bucket")
+        # A stream takes its number of state partitions from its session, so it gets its own.
+        own = session_like(self.spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
+        self.market = replace(market, spark=own)
 
     def process(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             # Spark saves the aggregate's state only as the batch is read, even when it is a repeat.
             batch.write.save(format="noop", mode="append")
             return
-        stored = self.table.read().withColumn("age", F.lit(1))
-        changed = batch.withColumn("age", F.lit(0))
-        newest = F.min_by(F.struct(*batch.columns), "age").alias("row")
-        rows = stored.unionByName(changed).groupBy(*self.key).agg(newest).select("row.*")
-        self.table.replace(rows.where(self.keep_if), number)
+        with cached(batch.withColumn("bucket", F.spark_partition_id())) as changed:
+            touched = [str(bucket) for (bucket,) in changed.select("bucket").distinct().collect()]
+            stored = self.table.read(partitions=touched)
+            rows = stored.join(changed, list(self.key), "left_anti").unionByName(changed)
+            self.table.replace(rows.where(self.keep_if), number, touched)
+
+    def rows(self) -> DataFrame:
+        """The stored table."""
+        return self.table.read().drop("bucket")
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.rows()
 
 
 def trigger(interval: str | None) -> dict[str, object]:

@@ -1,13 +1,17 @@
 """Taking in each record of a log exactly once, however much later it is redelivered.
 
 No watermark can bound that, and a state store entry per record would grow without end. Instead
-each batch's new records are stored as a table, which the job then works from. The range of
-positions in each stored batch is noted, so a later batch reads only where its repeats could be.
+each batch's new records are stored as a block of a table, which the job then works from. The ranges
+of positions in each block are noted, and a later batch reads just the blocks whose ranges hold one
+of its records: none for new records, and one for each redelivery in a log that arrives in order.
 """
 
+import json
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
-from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,40 +19,32 @@ from marketflow.plans.caching import cached
 from marketflow.plans.copies import drop_copies
 from marketflow.sources.tables import AppendTable
 
-# The most ranges that a read of earlier batches is narrowed to.
-_MOST_RANGES = 32
 # The most keys, of eight bytes each, that are broadcast.
 _BROADCAST_KEYS = 2_000_000
+# Topics count their positions apart, so a block notes a range for each of so many sets of topics.
+_TOPIC_SETS = 64
 
-
-class _Range(NamedTuple):
-    low: int
-    high: int
-    rows: int = 0
-
-    def overlaps(self, other: "_Range") -> bool:
-        return self.low <= other.high and other.low <= self.high
+# Per stored batch, the lowest and highest value of each of its ranges.
+_Spans = dict[int, list[list[int]]]
 
 
 class Landing:
-    """The stored records of one log.
+    """The stored records of a log. ``seq`` and the columns in ``topic`` identify a record."""
 
-    With ``in_order``, a new record below a position taken in earlier is an error. It would mean
-    that the source is not being read in arrival order, which such a job's results depend on.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, in_order: bool = False):
+    def __init__(self, spark: SparkSession, path: str, schema: str, topic: Sequence[str] = ()):
         self.table = AppendTable(spark, path, schema)
-        self.in_order = in_order
-        self._bounds: dict[str, dict[int, list[int]]] = {}
+        self.topic = topic
+        self._noted: dict[str, _Spans] = {}
 
     def admit(self, batch: DataFrame, number: int) -> DataFrame:
-        """Store and return the batch's records whose ``seq`` no earlier batch had."""
+        """Store and return the batch's records that no earlier batch had."""
         stored = self.table.batches()
         if not stored or number in stored:
             return self.store(batch, number)
+        key = [*self.topic, "seq"]
         with cached(batch):
-            return self.store(self._without_repeats(batch, number), number)
+            repeats = self.around(batch, key, "seq", number).select(*key)
+            return self.store(batch.join(repeats, key, "left_anti"), number)
 
     def store(self, batch: DataFrame, number: int) -> DataFrame:
         """Store and return the batch's records without looking at earlier batches."""
@@ -68,85 +64,67 @@ class Landing:
 
         Near means that the integer ``column`` is at most this far below or above the probe's.
         """
-        spans = self._spans(column, number)
-        return self._near(probes, keys, column, spans, _cover(probes, column, spans, below, above))
+        reaches = [
+            (batch, low - above, high + below)
+            for batch, ranges in self._spans(column, number).items()
+            for low, high in ranges
+        ]
+        clusters = _clusters(probes, column, [(low, high) for _, low, high in reaches])
+        ends = [most for _, most, _ in clusters]
+
+        def holds_a_probe(low: int, high: int) -> bool:
+            first = bisect_left(ends, low)
+            return first < len(ends) and clusters[first][0] <= high
+
+        touched = sorted({batch for batch, *reach in reaches if holds_a_probe(*reach)})
+        stored = self.table.read_batches(touched)
+        if not touched:
+            return stored
+        low, high = clusters[0][0], ends[-1]
+        inside = probes.where(F.col(column).between(low, high))
+        wanted = inside.select(F.xxhash64(*keys).alias("wanted"))
+        if sum(rows for *_, rows in clusters) <= _BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        near = stored.where(F.col(column).between(low - below, high + above))
+        return near.join(wanted, F.xxhash64(*keys) == F.col("wanted"), "left_semi")
 
     def highest(self, column: str, number: int) -> int | None:
         """The highest value of an integer column before batch ``number``, if there is any."""
-        return max((span.high for span in self._spans(column, number).values()), default=None)
+        return max((high for _, high in self.extents(column, number).values()), default=None)
 
     def since(self, column: str, number: int, low: int) -> DataFrame:
         """The rows before batch ``number`` whose integer ``column`` is at least ``low``."""
-        numbers = [n for n, span in self._spans(column, number).items() if span.high >= low]
+        numbers = [n for n, (_, high) in self.extents(column, number).items() if high >= low]
         return self.table.read_batches(numbers).where(f"{column} >= {low}")
 
-    def _without_repeats(self, batch: DataFrame, number: int) -> DataFrame:
-        spans = self._spans("seq", number)
-        if not spans:
-            return batch
-        ranges = _cover(batch, "seq", spans)
-        repeats = self._near(batch, ["seq"], "seq", spans, ranges).select("seq")
-        if _few_probes(ranges):
-            # Positions are unique, so there are no more repeats than probes.
-            repeats = F.broadcast(repeats)
-        fresh = batch.join(repeats, "seq", "left_anti")
-        if not self.in_order:
-            return fresh
-        highest = self.highest("seq", number)
-        refusal = f"raise_error(concat('Record ', seq, ' arrived after record {highest}.'))"
-        return fresh.withColumn("seq", F.expr(f"if(seq > {highest}, seq, {refusal})"))
-
-    def _near(
-        self,
-        probes: DataFrame,
-        keys: Sequence[str],
-        column: str,
-        spans: dict[int, _Range],
-        ranges: list[_Range],
-    ) -> DataFrame:
-        """The stored rows in the ranges, narrowed to the probes' keys if that needs no shuffle."""
-        numbers = [number for number, span in spans.items() if any(map(span.overlaps, ranges))]
-        inside = " OR ".join(f"{column} BETWEEN {r.low} AND {r.high}" for r in ranges) or "false"
-        stored = self.table.read_batches(numbers).where(inside)
-        if not _few_probes(ranges):
-            return stored
-        wanted = probes.where(inside).select(F.xxhash64(*keys).alias("wanted"))
-        return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("wanted"), "left_semi")
-
-    def _spans(self, column: str, before: int) -> dict[int, _Range]:
-        """The lowest and highest value in each earlier batch that has rows.
-
-        A span is measured once and noted in a file name, so one listing returns them all.
-        """
-        notes = self.table.folder / f"_spans/{column}"
-        if column not in self._bounds:
-            noted = (map(int, name.split("_")) for name in notes.names("[0-9]*"))
-            self._bounds[column] = {number: bounds for number, *bounds in noted}
-        known = self._bounds[column]
+    def extents(self, column: str, number: int) -> dict[int, tuple[int, int]]:
+        """The lowest and highest value in each batch before ``number`` that has rows."""
+        return {
+            batch: (min(low for low, _ in ranges), max(high for _, high in ranges))
+            for batch, ranges in self._spans(column, number).items()
+        }
+
+    def _spans(self, column: str, before: int) -> _Spans:
+        """The ranges of each earlier batch that has rows. They are measured once, and noted."""
+        notes, known = self.table.folder / f"_ranges/{column}", self._noted.setdefault(column, {})
+        topics = F.pmod(F.hash(F.lit(0), *self.topic), F.lit(_TOPIC_SETS))
         for number in self.table.batches():
             if number < before and number not in known:
-                found = self.table.read_batches([number]).agg(F.min(column), F.max(column)).first()
-                known[number] = [bound for bound in found if bound is not None]
-                notes.write_text("_".join(map(str, [number, *known[number]])), "")
-        return {n: _Range(*bounds) for n, bounds in known.items() if bounds and n < before}
+                if not notes.exists(str(number)):
+                    groups = self.table.read_batches([number]).groupBy(topics)
+                    found = groups.agg(F.min(column), F.max(column)).collect()
+                    notes.write_text(str(number), json.dumps([bounds for _, *bounds in found]))
+                known[number] = json.loads(notes.read_text(str(number)))
+        return {number: ranges for number, ranges in known.items() if ranges and number < before}
 
 
-def _cover(
-    probes: DataFrame, column: str, spans: dict[int, _Range], below: int = 0, above: int = 0
-) -> list[_Range]:
-    """A few tight ranges that hold the surroundings of all probes that come near the spans."""
-    if not spans:
+def _clusters(probes: DataFrame, column: str, ranges: list[tuple[int, int]]) -> list[tuple]:
+    """The least, the greatest and the number of the probes between each two ends of the ranges."""
+    if not ranges:
         return []
-    low = min(span.low for span in spans.values()) - above
-    high = max(span.high for span in spans.values()) + below
-    width = (high - low) // _MOST_RANGES + 1
-    groups = (
-        probes.where(f"{column} BETWEEN {low} AND {high}")
-        .groupBy(F.expr(f"{column} DIV {width}"))
-        .agg(F.min(column), F.max(column), F.count("*"))
-    )
-    return [_Range(least - below, most + above, rows) for _, least, most, rows in groups.collect()]
-
-
-def _few_probes(ranges: list[_Range]) -> bool:
-    return sum(part.rows for part in ranges) <= _BROADCAST_KEYS
+    ends = sorted(end for low, high in ranges for end in (low, high + 1))
+    splits = [-math.inf, *sorted(set(map(float, ends))), math.inf]
+    near = probes.select(column).where(F.col(column).between(ends[0], ends[-1] - 1))
+    between = Bucketizer(splits=splits, inputCol=column, outputCol="cluster").transform(near)
+    found = between.groupBy("cluster").agg(F.min(column), F.max(column), F.count("*"))
+    return sorted(tuple(row)[1:] for row in found.collect())

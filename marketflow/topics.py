@@ -11,6 +11,8 @@ HIGH_PRICE = "t-max-symbol-price"
 LOW_PRICE = "t-min-symbol-price"
 MARKET_CAP = "t-symbol-market-cap"
 INDEXES = "t-indexes"
+# Where the plain total goes if the compounded one takes the grand total's log.
+PLAIN_TOTAL_WORTH = "t-plain-total-trade-worth"
 
 # The only record key of the grand total's log.
 TOTAL_KEY = "TOTAL"

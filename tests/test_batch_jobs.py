@@ -4,13 +4,17 @@ import json
 import struct
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from marketflow import Market, topics
-from marketflow.jobs import backfill, ingest, publish
+from marketflow.jobs import backfill, ingest, publish, repairs
 from marketflow.jobs.daily_stats import DailyStats
 from marketflow.jobs.feed_to_board import feed_to_board
-from marketflow.jobs.submissions import route_requests, submit_trades
+from marketflow.jobs.submissions import route_requests, submit_feed, submit_trades
+from marketflow.streaming.aggregator import LiveTotalWorth
+from marketflow.streaming.boards import SymbolBoard, WorthReport
+from marketflow.streaming.forward import forward_log
 from tests.support import markets
 from tests.support.compare import assert_same, expected
 from tests.support.markets import at, request_headers, trade_payload
@@ -75,6 +79,18 @@ def test_rejects_are_quarantined_with_their_payload(spark, market, tmp_path, job
     assert_same(stored.select(*wanted.columns), wanted.toArrow())
 
 
+def test_a_published_log_reaches_any_stream_in_the_order_of_its_positions(spark, market, tmp_path):
+    publish.publish_trades(market, str(tmp_path))
+    files = sorted(tmp_path.glob("log/*/*/*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    positions = [seq for file in files for seq in pq.ParquetFile(file).read()["seq"].to_pylist()]
+    assert len(files) > 1 and positions == sorted(set(positions))
+
+    paced = Market(spark, market.folder, {"trade_log": f"{tmp_path}/log"}, files_per_batch=1)
+    job = LiveTotalWorth(paced, f"{tmp_path}/total")
+    job.catch_up(f"{tmp_path}/progress")
+    assert_same(job.result().drop("trade_count"), expected(market.folder, "total_worth"))
+
+
 def test_compacting_a_compacted_log_changes_nothing(market, tmp_path):
     once = backfill.compact_metric_log(market, f"{tmp_path}/once")
     compacted = market.with_locations(metric_log=f"{tmp_path}/once/log")
@@ -107,6 +123,95 @@ def test_a_backfill_keeps_each_keys_history_in_order_and_replaces_the_last(marke
         assert list(tmp_path.glob(f"*/v1-*/*={topic}/*.parquet"))
 
 
+def test_a_replaced_backfill_is_replaced_for_every_reader(spark, tmp_path):
+    wrong = [(1, at(0), "ASH", 1, 999.0), (9, at(0), "BAY", 1, 5.0)]
+    corrected = [(1, at(0), "ASH", 2, 10.0)]
+    for name, trades in (("wrong", wrong), ("corrected", corrected)):
+        folder = markets.write_tables(tmp_path / name, markets.DIMENSIONS | {"trades": trades})
+        backfill.backfill_metrics(Market(spark, folder), f"{tmp_path}/logs")
+
+    logs = Market(spark, folder, {"metric_log": f"{tmp_path}/logs"})
+    board = SymbolBoard(logs, f"{tmp_path}/board")
+    one_part = logs.with_locations(metric_log=f"{tmp_path}/logs/trades")
+    report = WorthReport(one_part, f"{tmp_path}/report")
+    for job in (board, report):
+        job.catch_up(f"{job.output}-progress")
+    sink = {"path": f"{tmp_path}/sent"}
+    query = forward_log(spark, f"{tmp_path}/logs", f"{tmp_path}/forward", sink, None, "parquet")
+    query.awaitTermination()
+    assert_same(board.result().select("symbol", "worth", "high_price"), [("ASH", 20, 10)])
+    assert_same(report.result().select("line"), [("W: ASH = 20.00",), ("W: TOTAL = 20.00",)])
+    # The one trade gives worth, high, low and total, and moves two indexes.
+    assert spark.read.parquet(sink["path"]).count() == logs.read("metric_log").count() == 6
+
+
+def test_corrections_make_every_key_agree_and_are_written_once(spark, market, tmp_path):
+    for _ in range(2):
+        report = repairs.reconcile_metrics(market, f"{tmp_path}/first")
+    log = market.read("metric_log")
+    written = market.with_locations(metric_log=f"{tmp_path}/first/corrections")
+    corrections = written.read("metric_log")
+    assert corrections.count() == report.where("verdict != 'agrees'").count() > 0
+    assert corrections.select("topic", "seq").distinct().count() == corrections.count()
+
+    log.union(corrections).write.parquet(f"{tmp_path}/mended")
+    mended = market.with_locations(metric_log=f"{tmp_path}/mended")
+    verdicts = repairs.reconcile_metrics(mended, f"{tmp_path}/second").select("verdict")
+    assert_same(verdicts.distinct(), [("agrees",)])
+
+
+def test_only_trades_whose_key_and_payload_agree_are_repaired_and_once(spark, market_of, tmp_path):
+    named = [(".CED.B", " .ced.b"), ("ASH", "ash "), ("BAY", "ash"), (None, "ash"), ("ASH", "aſh")]
+    log = [
+        (seq, at(seq), key, trade_payload(name, -2, 0.0), request_headers("a"))
+        for seq, (key, name) in enumerate([*named, ("ASH", "ash\t"), ("DOG", 41)])
+    ]
+    market = market_of(trade_log=[*log, log[0]])
+    ingest.ingest_trade_log(market, f"{tmp_path}/ingested")
+    quarantine = f"{tmp_path}/ingested/quarantine"
+    for _ in range(2):
+        outcomes = repairs.replay_quarantine(market, f"{tmp_path}/out", quarantine).orderBy("seq")
+    assert [row.outcome for row in outcomes.collect()] == ["repaired"] * 2 + ["kept"] * 5
+    repaired = market.with_locations(trade_log=f"{tmp_path}/out/repaired").read("trade_log")
+    assert_same(
+        repaired.drop("headers"),
+        [
+            (0, at(0), ".CED.B", trade_payload("CED", -2, 0.0)),
+            (1, at(1), "ASH", trade_payload("ASH", -2, 0.0)),
+        ],
+    )
+    assert spark.read.parquet(f"{tmp_path}/out/repaired").first().headers == request_headers("a")
+
+
+def test_a_bulk_submissions_output_refuses_another_client_or_topic(market_of, tmp_path):
+    market = market_of(trades=[(1, at(0), "ASH", 1, 2.0)])
+    submit_trades(market, f"{tmp_path}/out", client="desk-a")
+    for other in ({"client": "desk-b"}, {"client": "desk-a", "topic": "other"}):
+        with pytest.raises(ValueError, match="in use for client 'desk-a'"):
+            submit_trades(market, f"{tmp_path}/out", **other)
+
+
+def test_clients_with_overlapping_feeds_get_their_own_replies_or_time_out(
+    spark, tmp_path, stop_at_commit
+):
+    def submit(client, *trades, **options):
+        folder = markets.write_tables(tmp_path / client, {"trades": trades})
+        market = Market(spark, dimensions, {"trades": f"{folder}/trades.parquet"})
+        outcomes = submit_feed(market, f"{tmp_path}/out", clients=[client], **options)
+        return outcomes.select("seq", "status", "body")
+
+    dimensions = markets.write_tables(tmp_path / "dimensions", markets.DIMENSIONS)
+    with stop_at_commit(tmp_path, "out/requests"):
+        submit("desk", (-1, at(0), "ASH", 1, 2.0))
+    impatient = submit("desk-b", (-1, at(0), "BAY", 3, 4.0), timeout_seconds=0)
+    assert_same(impatient, [(-1, "timed_out", None)])
+    body = "Submitted: Trade{symbol=ASH, volume=1, price=2.0}"
+    patient = submit("desk", (5, at(0), "ASH", 1, 2.0), timeout_seconds=3600)
+    assert_same(patient, [(-1, "replied", body), (5, "replied", body)])
+    for log in ("requests", "receiver/destinations", "receiver/replies"):
+        assert spark.read.parquet(f"{tmp_path}/out/{log}").count() == 3
+
+
 def test_routed_trades_are_keyless_json_in_their_companys_folder(market_of, tmp_path):
     market = market_of(
         trade_log=[

@@ -76,6 +76,13 @@ def test_histories_are_sliced_and_stay_in_the_jvm(plan_of, name):
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", steps)
 
 
+@pytest.mark.parametrize("name", ["running_total", "total_worth"])
+def test_totals_read_the_trades_once_and_join_them_only_to_the_instruments(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("trades.parquet") == 1
+    assert [step for step in operators(plan) if step.endswith("Join")] == ["BroadcastHashJoin"]
+
+
 @pytest.mark.parametrize("name", ["symbol_stats", "index_level_series"])
 def test_large_dimensions_are_shuffled_with_the_same_result(
     spark, awkward_tables, plan_of, no_automatic_broadcast, monkeypatch, name

@@ -170,6 +170,28 @@ def test_a_request_is_open_then_times_out_and_a_delayed_reply_still_settles_it(d
     assert outcome(reply_log=[reply(3, -1, b"too early"), reply(4, 0, b"first")])[1] == "first"
 
 
+def test_closing_stores_a_timeout_for_open_requests_and_the_job_can_resume(deliver):
+    asked = trade(1, "ASH", 1.0, 0, request_headers("a"))
+    deliver(submissions.SubmissionClient, trade_log=[asked]).close()
+    later = trade(2, "ASH", 1.0, 1, request_headers("b"))
+    job = deliver(submissions.SubmissionClient, trade_log=[later])
+    assert_same(job.outcomes.read().select("seq", "status"), [(1, "timed_out"), (2, "open")])
+    assert len(job.outcomes.folders()) == 1
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_change(spark, market_of, tmp_path):
+    def deliver_to(state_partitions, *log):
+        job = boards.LatestByKey(market_of(metric_log=log), f"{tmp_path}/out", state_partitions)
+        job.catch_up(f"{tmp_path}/progress")
+        return job
+
+    deliver_to(11, *[metric(seq, "t", f"key-{seq}", 1.0) for seq in range(200)])
+    job = deliver_to(3, metric(200, "t", "key-7", 2.0))
+    assert (len(job.table.folders()), len(job.table.rewritten(1))) == (11, 1)
+    assert sorted(row.metric_value for row in job.result().collect()) == [1.0] * 199 + [2.0]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_running_job_follows_new_files_one_batch_at_a_time(spark, awkward_rows, tmp_path):
     folder = markets.write_tables(tmp_path / "input", markets.DIMENSIONS)
     job = bars.TradingBursts(Market(spark, folder, files_per_batch=1), f"{tmp_path}/out")

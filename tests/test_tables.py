@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,9 +102,21 @@ def test_landing_reads_only_the_batches_near_its_probes(spark, tmp_path, rows):
     assert {Path(file).parent.name for file in near.inputFiles()} == {"batch=0", "batch=3"}
 
 
-def test_an_ordered_landing_takes_redeliveries_but_refuses_stragglers(spark, tmp_path, rows):
-    landing = Landing(spark, str(tmp_path), SCHEMA, in_order=True)
-    landing.admit(rows((1, "a"), (5, "a")), 0)
-    assert_same(landing.admit(rows((1, "a"), (6, "a")), 1), [(6, "a")])
-    with pytest.raises(Exception, match="Record 3 arrived after record 6"):
-        landing.admit(rows((3, "a"), (7, "a")), 2)
+def test_scattered_repeats_in_a_long_history_read_only_their_own_batches(spark, tmp_path, rows):
+    for number in range(70):
+        stored = pa.table({"seq": [1000 * number, 1000 * number + 900], "day": ["a", "a"]})
+        (tmp_path / f"batch={number}").mkdir()
+        pq.write_table(stored, tmp_path / f"batch={number}/part-0")
+    landing, repeated = Landing(spark, str(tmp_path), SCHEMA), range(0, 70, 2)
+    batch = rows(*[(1000 * number + 900, "a") for number in repeated], (1950, "a"), (70_000, "a"))
+
+    read = landing.around(batch, ["seq"], "seq", 70).inputFiles()
+    assert {Path(file).parent.name for file in read} == {f"batch={number}" for number in repeated}
+    assert_same(landing.admit(batch, 70), [(1950, "a"), (70_000, "a")])
+
+
+def test_topics_count_their_positions_apart(spark, tmp_path, rows):
+    landing = Landing(spark, str(tmp_path), SCHEMA, topic=["day"])
+    landing.admit(rows((1, "a"), (900, "b")), 0)
+    assert landing.around(rows((2, "a"), (901, "b")), ["day", "seq"], "seq", 1).inputFiles() == []
+    assert_same(landing.admit(rows((1, "a"), (1, "b")), 1), [(1, "b")])
