@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketflow import build_session
 from marketflow.llm import decontamination, jaccard, language, mixing, pii
 from marketflow.llm.queries import SOURCE_WEIGHTS, read_table
-from marketflow.plans.staging import scratch_scope, stage
+from marketflow.plans.staging import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix that the stages make of the documents in a folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    for name, function in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            function(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
