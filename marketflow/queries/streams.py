@@ -23,8 +23,7 @@ def _caught_up(job_type: type[StreamJob], market: Market, **options) -> StreamJo
 
 def feed_publisher_job(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the trade and shares logs that were published from the live feeds."""
-    logs = _caught_up(FeedPublisher, Market(spark, folder)).result()
-    return logs.selectExpr("topic", "seq", "ts", "record_key", "hex(payload) AS payload_hex")
+    return _caught_up(FeedPublisher, Market(spark, folder)).result()
 
 
 def per_trade_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,18 +40,7 @@ def feed_submitter_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_forward_job(spark: SparkSession, folder: str) -> DataFrame:
     """All four logs as a sink for broker records got them, with each key's order of sending."""
-    header = "h -> nvl(h.header_key, 'null') || '=' || nvl(string(h.header_value), 'null')"
-    sent = _caught_up(LogForwarder, Market(spark, folder)).result()
-    return sent.selectExpr(
-        "source_log",
-        "topic",
-        "seq",
-        "ts",
-        "record_key",
-        "hex(payload) AS payload_hex",
-        f"array_join(transform(headers, {header}), ';') AS headers_text",
-        "key_position",
-    )
+    return _caught_up(LogForwarder, Market(spark, folder)).result()
 
 
 def feed_to_index_board_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,11 +72,21 @@ class LogForwarder(StreamJob):
             self._send(broker.to_envelope(broker.with_origin(ordered)), portion)
 
     def result(self) -> DataFrame:
-        """The records in the folder, each with its ``key_position`` in the order of sending."""
+        """The folder's records as text, each with its ``key_position`` in the order of sending."""
         key = F.struct("source_log", "topic", "record_key")
         sent = broker.from_origin(self.sent.read()).withColumns({"lane": key, "one": F.lit(1)})
         placed = running(sent, ["lane"], ["portion", "line"], {"key_position": Sum("one")})
-        return placed.drop("lane", "one", "portion", "line")
+        header = "h -> nvl(h.header_key, 'null') || '=' || nvl(string(h.header_value), 'null')"
+        return placed.selectExpr(
+            "source_log",
+            "topic",
+            "seq",
+            "ts",
+            "record_key",
+            "hex(payload) AS payload_hex",
+            f"array_join(transform(headers, {header}), ';') AS headers_text",
+            "key_position",
+        )
 
     def _portions(self, records: DataFrame, number: int) -> Iterator[DataFrame]:
         """A batch in ranges of positions. The cuts are noted, so that a repeat makes the same."""

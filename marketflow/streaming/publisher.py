@@ -50,7 +50,8 @@ class FeedPublisher(StreamJob):
             )
 
     def result(self) -> DataFrame:
-        return self.trades.read().union(self.shares.read())
+        logs = self.trades.read().union(self.shares.read())
+        return logs.selectExpr("topic", "seq", "ts", "record_key", "hex(payload) AS payload_hex")
 
     def publish_trades(self, trades: DataFrame, number: int) -> None:
         """Append one delivery of the trade feed to the log and the quarantine."""
