@@ -68,8 +68,9 @@ def tracking_baskets(
 
 
 def without_bad_prints(closes: DataFrame) -> DataFrame:
-    """Drop each close that is far from the one before and the one after. A lasting jump stays."""
-    ratios = [F.col("close") / step("close").over(_history()) for step in (F.lag, F.lead)]
+    """Drop each close that is far from both of its nearest neighbours. A lasting jump stays."""
+    other = {step: F.lead("close", step).over(_history()) for step in (-2, -1, 1, 2)}
+    ratios = [F.col("close") / F.coalesce(other[side], other[-2 * side]) for side in (-1, 1)]
     near = [ratio.between(1 / _BAD_PRINT_FACTOR, _BAD_PRINT_FACTOR) for ratio in ratios]
     return closes.withColumn("near", F.greatest(*near)).where("near IS NOT FALSE").drop("near")
 
