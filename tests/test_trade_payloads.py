@@ -71,6 +71,6 @@ def test_rejected_payloads_keep_their_bytes_and_nothing_else(market_of):
 
 def test_decoding_a_published_trade_gives_it_back(market_of, awkward_rows):
     market = market_of(trades=awkward_rows["trades"])
-    published = records.trade_records(market.trades, market.instruments)
+    published = records.trade_records(records.with_code(market.trades, market.instruments))
     decoded = records.decode_trade_log(published, market.instruments)
     assert_same(decoded.select(*market.trades.columns), market.trades.toArrow())
