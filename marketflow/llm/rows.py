@@ -10,6 +10,8 @@ from marketflow.plans.staging import stage, stored_bytes
 # A table is broadcast up to this many rows and stored bytes, and shuffled beyond.
 BROADCAST_ROWS = 300_000
 BROADCAST_BYTES = 16 << 20
+# How many times more rows than a sample needs are drawn, since long ones and copies drop out.
+_OVERSAMPLING = 20
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -69,4 +71,8 @@ def bounded_sample(rows: DataFrame, column: str, most_rows: int, most_chars: int
     """A repeatable sample of a column's shorter texts, small enough to fit a model on."""
     texts = rows.select(text_of(column).alias("text"))
     short = texts.where(F.length("text").between(1, most_chars))
-    return [row.text for row in short.orderBy(F.xxhash64("text")).take(most_rows)]
+    # Without this first draw, every task would offer a whole sample of its own.
+    one_in = max(rows.count() // (_OVERSAMPLING * most_rows), 1)
+    drawn = short.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).distinct()
+    sample = stage(drawn.orderBy(F.xxhash64("text")).limit(most_rows))
+    return sorted(row.text for row in sample.collect())
