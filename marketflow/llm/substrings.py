@@ -11,7 +11,6 @@ does not draw its many different surroundings to one bucket. And copies of a run
 wherever they meet, so a common passage leaves each batch of documents only once.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,7 @@ _MINIMISER_WORDS = 6
 # The text whose runs are packed together, and the text whose runs make up one bucket.
 _SENT_BYTES = 16 << 20
 _BUCKET_BYTES = 3 << 20
-_BUCKETS_PER_PARTITION = 4
+_COMPRESSION_LEVEL = 4
 # A gram is frequent if it is this common in a batch and in the corpus. At most 2^22 can be.
 _FREQUENT_IN_BATCH = 8
 _FREQUENT_PER_BYTE = 2.0**-23
@@ -60,7 +59,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = texts.select("key.*", "text").where("id IS NOT NULL")
     size, frequent = _frequent_grams(texts, gram)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(size / _BUCKET_BYTES), _BUCKETS_PER_PARTITION * partitions)
+    buckets = partitions * (size // (partitions * _BUCKET_BYTES) + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,8 +71,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _search_bucket(batches, window)
 
-    packets = texts.mapInArrow(send, "bucket long, size long, packed binary")
-    spans = packets.groupBy("bucket").applyInArrow(search, from_arrow_schema(_SPANS))
+    packets = texts.mapInArrow(send, "bucket int, size long, packed binary")
+    dealt = packets.repartitionById(partitions, "bucket")
+    spans = dealt.groupBy("bucket").applyInArrow(search, from_arrow_schema(_SPANS))
     repeats = spans.groupBy(F.struct("id", "hash").alias("key")).agg(
         F.collect_list(F.struct("start", "end")).alias("removed")
     )
@@ -128,16 +128,16 @@ def _pack(runs: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     undecided, repeats = _settle_copies(runs)
     repeats = repeats.drop_columns("words")
     repeats = repeats.append_column("words", pa.nulls(len(repeats), pa.string()))
-    packets = []
+    packets, codec = [], pa.Codec("zstd", _COMPRESSION_LEVEL)
     for part, by in ((undecided, "minimiser"), (repeats, "id")):
         targets = mix(part[by].to_numpy()) % np.uint64(buckets)
         order = np.argsort(targets, kind="stable")
         used, firsts = np.unique(targets[order], return_index=True)
         for bucket, chosen in zip(used.tolist(), np.split(order, firsts[1:])):
             content = part.take(chosen).serialize()
-            packed = pa.compress(content, "zstd", asbytes=True)
+            packed = codec.compress(content, asbytes=True)
             packets.append({"bucket": bucket, "size": content.size, "packed": packed})
-    schema = pa.schema([("bucket", pa.int64()), ("size", pa.int64()), ("packed", pa.binary())])
+    schema = pa.schema([("bucket", pa.int32()), ("size", pa.int64()), ("packed", pa.binary())])
     return pa.RecordBatch.from_pylist(packets, schema)
 
 
