@@ -26,7 +26,7 @@ from marketflow.llm.page_layouts import random_page
 from marketflow.llm.words import ALPHANUMERIC, Words
 
 _WORD_ROWS = 1 << 12
-_MEASURES = 5
+_MEASURES = 6
 _BATCH_PAGES, _EPOCHS, _RATE = 32, 5, 0.03
 _LONGEST_SAMPLE_CHARS = 200_000
 # Stands in for the prose of a table that has none.
@@ -120,7 +120,7 @@ def _paths(page: list[Block]) -> list[list[str]]:
 
 
 def _measures(page: list[Block]) -> list[tuple[float, ...]]:
-    """Each block's length, links and ending, and how much prose its parent holds."""
+    """Each block's length, links and punctuation, and how much prose its parent holds."""
     prose: Counter = Counter()
     for block in page:
         prose[block.parent] += len(block.text) * (1 - block.linked_share)
@@ -128,7 +128,8 @@ def _measures(page: list[Block]) -> list[tuple[float, ...]]:
     return [
         (
             min(math.log(len(block.text)), 6) / 2 - 2,
-            block.linked_share,
+            3 * block.linked_share,
+            "©" in block.text,
             block.text[-1] in ".!?",
             prose[block.parent] / whole,
             prose[block.parent] == most,

@@ -12,6 +12,10 @@ from marketflow.llm.adam import Adam
 from marketflow.llm.words import enumerate_groups, group_sums
 
 _PATH_WIDTH, _WORD_WIDTH, _HIDDEN = 16, 4, 16
+# Word vectors shrink by this share per step, so that only words which keep mattering have a say.
+_WORD_DECAY = 0.1
+# Every mean counts this many zero vectors too, so that no single word decides a short item.
+_NEUTRAL_WORDS = 8
 _DIRECTIONS = ("forward", "backward")
 
 
@@ -77,7 +81,9 @@ class BiLstm:
         """Minimise the cross-entropy on batches of sequences with their items' labels."""
         optimiser, schedule = Adam(self.weights), batches * epochs
         for step, (batch, labels) in enumerate(schedule):
-            optimiser.step(self.gradients(batch, labels), rate * (1 - step / len(schedule)))
+            remaining = 1 - step / len(schedule)
+            optimiser.step(self.gradients(batch, labels), rate * remaining)
+            self.weights["words"] *= 1 - _WORD_DECAY * remaining
 
     def gradients(self, batch: Sequences, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy, by back-propagation through time."""
@@ -94,7 +100,7 @@ class BiLstm:
             found[f"{direction} state"] = earlier.T @ to_gates
             to_inputs += to_gates @ self.weights[f"{direction} input"].T
         to_paths, to_words, _ = np.hsplit(to_inputs, [_PATH_WIDTH, _PATH_WIDTH + _WORD_WIDTH])
-        to_words = to_words / np.maximum(batch.words.sizes(), 1)[:, None]
+        to_words = to_words / (batch.words.sizes() + _NEUTRAL_WORDS)[:, None]
         found["paths"] = batch.paths.spread(to_paths, self.weights["paths"])
         found["words"] = batch.words.spread(to_words, self.weights["words"])
         return found
@@ -103,7 +109,7 @@ class BiLstm:
         """Per item: the sum of its path vectors, the mean of its word vectors, measures, and 1."""
         paths = group_sums(self.weights["paths"].take(batch.paths.rows, 0), batch.paths.bounds)
         words = group_sums(self.weights["words"].take(batch.words.rows, 0), batch.words.bounds)
-        words /= np.maximum(batch.words.sizes(), 1)[:, None]
+        words /= (batch.words.sizes() + _NEUTRAL_WORDS)[:, None]
         return np.hstack([paths, words, batch.measures, np.ones((len(paths), 1), np.float32)])
 
     def _read(

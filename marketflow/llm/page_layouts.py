@@ -42,7 +42,8 @@ def random_page(paragraphs: Sequence[str], chance: random.Random) -> list[tuple[
 class _Layout:
     def __init__(self, paragraphs: Sequence[str], chance: random.Random):
         self.paragraphs, self.chance = paragraphs, chance
-        self.style = chance.choices(("tags", "classes", "bare"), (4, 4, 2))[0]
+        self.style = chance.choices(("tags", "classes", "bare"), (3, 4, 3))[0]
+        self.in_cells = self.style != "tags" and self._maybe(0.25)
 
     def page(self) -> str:
         before = self._furniture(0.5, "notice", "header", "menu", "advert")
@@ -51,11 +52,11 @@ class _Layout:
         if self._maybe(0.04):
             return self.chance.choice((self._article(), before + after))
         middle = self._content("article", self._article())
-        if self._maybe(0.5):
+        if self._maybe(0.5) and not self.in_cells:
             middle, after = self._content("main", middle + after), self._furniture(0.3, "sidebar")
         ending = self._furniture(0.8, "footer") + self._furniture(0.2, "notice")
         body = before + middle + after + ending
-        return self._neutral(body)
+        return f"<table><tr>{body}</table>" if self.in_cells else self._neutral(body)
 
     def _article(self) -> str:
         tag = self.chance.choices(("p", "div"), (6, 1))[0]
@@ -113,8 +114,8 @@ class _Layout:
         options = {
             "menu": (links(2),),
             "share": (links(2), note),
-            "header": (f"<h1>{says(3)}</h1>" + note, note + links(2), note),
-            "footer": (note, links(3) + note),
+            "header": (f"<h1>{says(3)}</h1>" + note, note + links(2), note, says(2)),
+            "footer": (note, links(3) + note, f"© {self._prose(12)}"),
             "sidebar": (heading + links(9), heading + note, heading + note + links(6)),
             "form": (f"<form>{heading}<label>{says(8)}</label><input></form>", note),
         }
@@ -124,13 +125,15 @@ class _Layout:
         signed = self.style == "bare" or self._maybe(0.5)
         author = f"<div><b>{self._prose(2)}</b> says:</div>" if signed else ""
         text = f"{author}<p>{self._prose(self.chance.choice((10, 40, 80)))}</p>"
-        if self._maybe(0.5):
+        if self._maybe(0.5) and not self.in_cells:
             return self._named("comments", text)
         return self.chance.choice((f"<div>{text}</div>", f"<article>{text}</article>", text))
 
     def _named(self, kind: str, inner: str) -> str:
         if self.style == "tags" and kind in _TAGS and self._maybe(0.8):
             return f"<{_TAGS[kind]}>{self._neutral(inner)}</{_TAGS[kind]}>"
+        if inner.startswith("<ul>") and inner.endswith("</ul>") and self._maybe(0.2):
+            return inner
         return self._box(FURNITURE[kind].split(), self._neutral(inner))
 
     def _content(self, tag: str, inner: str) -> str:
@@ -140,16 +143,17 @@ class _Layout:
         return self._box(_CONTENT_NAMES, inner)
 
     def _neutral(self, inner: str) -> str:
-        return self._box(_NEUTRAL_NAMES, inner) if self._maybe(0.25) else inner
+        wrapped = self._maybe(0.25) and not self.in_cells
+        return self._box(_NEUTRAL_NAMES, inner) if wrapped else inner
 
     def _box(self, names: Sequence[str], inner: str) -> str:
         name = self.chance.choice(names)
         if self._maybe(0.25):
             name += "-" + self.chance.choice(_CONTENT_NAMES + _NEUTRAL_NAMES)
         attribute = "" if self.style == "bare" else f' class="{name}"'
-        tag = self.chance.choices(("div", "section", "td"), (12, 2, 1))[0]
-        box = f"<{tag}{attribute}>{inner}</{tag}>"
-        return f"<table><tr>{box}</tr></table>" if tag == "td" else box
+        tag = "td" if self.in_cells else self.chance.choices(("div", "section"), (6, 1))[0]
+        new_row = "<tr>" if self.in_cells and self._maybe(0.5) else ""
+        return f"{new_row}<{tag}{attribute}>{inner}</{tag}>"
 
     def _prose(self, most_words: int) -> str:
         words = self.chance.choice(self.paragraphs).split(" ", most_words)
