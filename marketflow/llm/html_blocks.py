@@ -16,6 +16,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("button iframe noscript object select svg template".split())
 # A page may leave these out, and their classes, such as "has-sidebar", describe no part of it.
 _IMPLIED = frozenset("body head html".split())
+# How the attributes of an element without content end. Any other slash is part of a bare value.
+_SELF_CLOSING = ("/", " /", '"/', "'/")
 # The open block that a start tag closes without an end tag, besides a paragraph.
 _CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt")}
 _CLOSES |= {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
@@ -108,7 +110,7 @@ def blocks_of(html: str) -> list[Block]:
         else:
             while tag in _BLOCK and stack[-1].block[0] in ("p", *_CLOSES.get(tag, ())):
                 close(stack[-1].block[0])
-            if tag not in _VOID and tag not in _IMPLIED and not attributes.endswith("/"):
+            if tag not in _VOID and tag not in _IMPLIED and attributes[-2:] not in _SELF_CLOSING:
                 stack.append(_child(stack[-1], tag, attributes, number))
                 open_tags[tag] += 1
     return blocks

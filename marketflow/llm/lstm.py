@@ -13,7 +13,7 @@ from marketflow.llm.words import enumerate_groups, group_sums
 
 _PATH_WIDTH, _WORD_WIDTH, _HIDDEN = 16, 4, 16
 # Word vectors shrink by this share per step, so that only words which keep mattering have a say.
-_WORD_DECAY = 0.1
+_WORD_DECAY = 0.02
 # Every mean counts this many zero vectors too, so that no single word decides a short item.
 _NEUTRAL_WORDS = 8
 _DIRECTIONS = ("forward", "backward")

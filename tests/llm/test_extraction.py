@@ -58,6 +58,10 @@ def test_blocks_of_awkward_markup(markup, wanted):
     assert [block.text for block in blocks_of(markup)] == wanted
 
 
+def test_a_slash_that_ends_a_bare_address_does_not_close_the_link():
+    assert [block.linked_share for block in blocks_of("<a href=/>a</a><p><a id='b'/>c")] == [1, 0]
+
+
 @pytest.mark.parametrize("page", LAYOUTS, ids=["tags", "classes", "table", "bare", "article only"])
 def test_only_the_article_is_kept(labeller, page):
     assert labeller.main_texts(pa.array([page])) == ["\n".join(ARTICLE)]
