@@ -1,7 +1,8 @@
 """Running independent Spark actions side by side, so that small ones hide behind large ones."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -20,3 +21,12 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(targets)) as pool:
         futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run an action while the block runs. Leaving the block waits for it, and raises its error."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        yield future
+    future.result()

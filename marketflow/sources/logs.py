@@ -1,5 +1,7 @@
 """Keyed record logs as folders: one folder per topic, each a log table in its own right."""
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.functions.text import folder_name
@@ -41,10 +43,13 @@ class TopicLog(AppendTable):
     def read(self) -> DataFrame:
         return super().read().drop("log")
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        arranged = in_seq_ranges(rows, "topic") if self.many_topics else rows
+    def append(self, rows: DataFrame, number: int, after: Future | None = None) -> None:
+        # A rare topic then makes one file rather than one per task, and Spark splits a hot one.
+        arranged = rows.hint("rebalance", "topic") if self.many_topics else rows
         filed = arranged.withColumn("log", folder_name("topic"))
-        super().append(filed.sortWithinPartitions("log", "seq") if self.in_order else filed, number)
+        if self.in_order:
+            filed = filed.sortWithinPartitions("log", "seq")
+        super().append(filed, number, after)
 
     def next_position(self, number: int) -> int:
         """The first free position for a batch, in a log whose positions rise with its batches."""

@@ -8,7 +8,7 @@ Neither kind ever overwrites a file or removes one that an earlier run has left.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -70,8 +70,11 @@ class AppendTable(_Table):
             names = [name for name in possible if self.folder.exists(name)]
         return self._load(names)
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Store a batch. Called again with the same rows, it fills in only what is missing."""
+    def append(self, rows: DataFrame, number: int, after: Future | None = None) -> None:
+        """Store a batch. Called again with the same rows, it fills in only what is missing.
+
+        With ``after``, the batch is written at once but appears only when that has succeeded.
+        """
         batch = f"batch={number}"
         if self.folder.exists(batch):
             return
@@ -85,6 +88,8 @@ class AppendTable(_Table):
         known, self._batches = self._batches, None
         try:
             write_files(rows, (self.folder / draft).path, self.partition_by, self.file_format)
+            if after:
+                after.result()
             if self.in_order:
                 self.folder.date_in_order(f"{draft}/{'*=*' if self.partition_by else ''}/part-*")
             partitions = self.folder.names(f"{draft}/*=*") if self.partition_by else [""]
@@ -99,9 +104,9 @@ class AppendTable(_Table):
         """Store, as the next batch, the rows whose key the table does not hold yet."""
         self.append_next(self.unknown(rows, key))
 
-    def append_next(self, rows: DataFrame) -> None:
-        """Store the rows as a batch after all others."""
-        self.append(rows, max(self.batches(), default=-1) + 1)
+    def append_next(self, rows: DataFrame, after: Future | None = None) -> None:
+        """Store the rows as the batch with the next free number."""
+        self.append(rows, max(self.batches(), default=-1) + 1, after)
 
     def unknown(self, rows: DataFrame, key: Sequence[str] = ("seq",)) -> DataFrame:
         """The rows whose key, which includes ``seq``, the table does not hold."""

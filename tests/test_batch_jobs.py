@@ -228,6 +228,12 @@ def test_routed_trades_are_keyless_json_in_their_companys_folder(market_of, tmp_
     assert [each.name for each in (tmp_path / "out/destinations").iterdir()] == ["log=Bay_Mills"]
 
 
+def test_nothing_is_acknowledged_until_routing_has_succeeded(market, tmp_path, stop_at_commit):
+    with stop_at_commit(tmp_path, "destinations"):
+        submit_trades(market, str(tmp_path))
+    assert not list(tmp_path.glob("replies/*"))
+
+
 def test_requests_routed_trades_and_replies_are_equal_in_number(spark, market, tmp_path):
     answered = submit_trades(market, str(tmp_path))
     trades = market.trades.count()
