@@ -11,7 +11,7 @@ from marketflow.plans.staging import stage, stored_bytes
 BROADCAST_ROWS = 300_000
 BROADCAST_BYTES = 16 << 20
 # How many times more rows than a sample needs are drawn, since long ones and copies drop out.
-_OVERSAMPLING = 20
+_OVERSAMPLING = 8
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
