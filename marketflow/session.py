@@ -1,6 +1,9 @@
 """A Spark session with settings that suit the jobs. The library works in any other session too."""
 
+from contextlib import suppress
+
 from pyspark import SparkConf
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -33,7 +36,10 @@ def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A new session on the same cluster, with the given one's settings and some changed."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in (spark.conf.getAll | settings).items():
-        if inherited.get(name) != value:
+    for name, value in spark.conf.getAll.items() - inherited.items():
+        # A builder can leave cluster settings in a running session, and those cannot be set.
+        with suppress(AnalysisException):
             session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session

@@ -5,7 +5,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow.plans.as_of import as_of
@@ -16,6 +16,7 @@ from marketflow.plans.parallel import in_parallel
 from marketflow.plans.running import Last, Max, Min, Sum, running
 from marketflow.plans.slicing import MAX_ROWS_SETTING, SLICE, UNSLICED, slice_rows
 from marketflow.plans.staging import scratch_folder, scratch_scope, stage
+from marketflow.session import session_like
 from tests.support.compare import assert_same
 from tests.support.markets import at
 
@@ -85,6 +86,13 @@ def test_as_of_includes_equal_times_and_breaks_ties_by_position(spark, forward,
     assert_same(matched.select("seq", F.col("event.seq").alias("found")), list(enumerate(wanted)))
 
 
+def test_a_like_session_inherits_what_can_be_set_and_leaves_the_original_alone(spark):
+    SparkSession.builder.config("spark.executor.memory", "2g").getOrCreate()
+    other = session_like(spark, {"spark.sql.shuffle.partitions": "5"})
+    assert other.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (spark, other)] == ["2", "5"]
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(5).sample(range(400), 400)
     groups = [nodes[:300], nodes[300:398], nodes[398:]]
