@@ -27,6 +27,7 @@ from marketflow.plans.staging import stage
 BLOCK_DOCUMENTS = 512
 _BLOCK_BYTES = 2 << 20
 _BITS_PER_SHINGLE = 8
+_ROW = ["doc_id", "hash"]
 _TILE = ("neighbourhood", "band", "low", "high")
 
 
@@ -67,7 +68,10 @@ def jaccard_groups(
 
     identified = texts.where("doc_id IS NOT NULL")
     seats = neighbourhoods(identified.drop("hash"), distinct, shingle, bands)
-    members = _tile_members(seats.join(distinct, "doc_id"), identified, block)
+    seats = stage(seats.join(distinct, "doc_id"))
+    # A repeated row is already counted in ``copies``, so its text enters the tiles only once.
+    seated = stage(identified.join(seats, _ROW, "left_semi")).dropDuplicates(_ROW)
+    members = _tile_members(seats, seated, block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _search_tile(pa.concat_batches(list(batches)), shingle, bands)

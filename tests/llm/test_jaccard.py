@@ -86,3 +86,10 @@ def test_differing_bits_never_exceed_differing_shingles():
 def test_report_on_the_sample_tables(spark, medium_tables):
     wanted = brute_force(stored(medium_tables, "documents", "doc_id", "text"), 4, 0.85)
     assert bag(similar_documents(spark, medium_tables).collect(), *COLUMNS) == Counter(wanted)
+
+
+def test_a_repeated_row_that_has_a_near_copy_is_counted_once_per_row(spark):
+    text = " ".join(prose(random.Random(8), 120))
+    docs = documents(spark, [(1, text)] * 3 + [(2, f"{text} more")])
+    found = jaccard_groups(docs).collect()
+    assert bag(found, "doc_id", "component_id", "n_links") == {(1, 1, 3): 3, (2, 1, 3): 1}
