@@ -2,11 +2,15 @@
 
 1. Documents with equal sets collapse into one, so any number of copies costs as much as one.
 2. Sets are seated in size bands, and bands fall into :mod:`~marketflow.llm.neighbourhoods`.
-3. A neighbourhood is cut into blocks of bounded size, and each pair of its blocks is a *tile*.
+3. A neighbourhood is cut into bounded blocks, whose pairs are :mod:`~marketflow.llm.tiles`.
 4. In a tile, each set is hashed into a bitmap. Every bit in which two bitmaps differ needs a
    shingle that only one of the sets has, so a bit count bounds their overlap from above (Sandes,
    Teodoro and Melo, "Bitmap filter", 2020). Pairs that pass intersect their sorted arrays.
 5. A tile returns one row per linked member, never its pairs, and components are built from those.
+
+Counting a document's links takes every tile. The groups alone take fewer: adjacent blocks are
+compared first, and after that only what is not connected yet. So the work on one large group of
+near copies grows with its size and not with its square.
 """
 
 from collections.abc import Iterator
@@ -16,23 +20,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.llm import rows
+from marketflow.llm import rows, tiles
 from marketflow.llm.batches import structs_of, text_function
 from marketflow.llm.neighbourhoods import neighbourhoods
 from marketflow.llm.shingles import ShingleSets, SizeBands
-from marketflow.plans.components import connected_components, smallest_reachable
+from marketflow.plans.components import connected_components
 from marketflow.plans.staging import stage
 
-# What a block holds on average, at most.
-BLOCK_DOCUMENTS = 512
-_BLOCK_BYTES = 2 << 20
 _BITS_PER_SHINGLE = 8
-_ROW = ["doc_id", "hash"]
-_TILE = ("neighbourhood", "band", "low", "high")
 
 
 def jaccard_groups(
-    docs: DataFrame, shingle: int = 5, threshold: float = 0.8, block: int = BLOCK_DOCUMENTS
+    docs: DataFrame,
+    shingle: int = 5,
+    threshold: float = 0.8,
+    block: int = tiles.BLOCK_DOCUMENTS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose sets of ``shingle`` words are at least ``threshold`` similar.
 
@@ -40,6 +43,7 @@ def jaccard_groups(
     shingle. Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     reachable by links) and ``n_links`` (the other rows that it links with, copies included).
     Nothing is capped or estimated. Below a threshold of about 0.7, neighbourhoods grow large.
+    Without ``count_links`` there is no ``n_links``, and the same components cost less.
 
     A pair right at the threshold links. A text without words links with nothing, and nor does a
     row with a null id, whose component is null. A repeated row is a copy like any other. Different
@@ -70,15 +74,24 @@ def jaccard_groups(
     seats = neighbourhoods(identified.drop("hash"), distinct, shingle, bands)
     seats = stage(seats.join(distinct, "doc_id"))
     # A repeated row is already counted in ``copies``, so its text enters the tiles only once.
-    seated = stage(identified.join(seats, _ROW, "left_semi")).dropDuplicates(_ROW)
-    members = _tile_members(seats, seated, block)
+    seated = stage(identified.join(seats, tiles.ROW, "left_semi")).dropDuplicates(tiles.ROW)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _search_tile(pa.concat_batches(list(batches)), shingle, bands)
+        yield _search_tile(pa.concat_batches(list(batches)), shingle, bands, count_links)
+
+    def links_in(schedule: DataFrame) -> DataFrame:
+        grouped = tiles.members(schedule, seated).groupBy(*tiles.TILE)
+        return stage(grouped.applyInArrow(search, "digest binary, a long, b long, links long"))
+
+    blocked = tiles.in_blocks(seats, block)
+    if count_links:
+        return _label_rows(profiles, distinct, links_in(tiles.complete(blocked)))
 
-    tiles = members.groupBy(*_TILE)
-    linked = stage(tiles.applyInArrow(search, "digest binary, a long, b long, links long"))
-    return _label_rows(profiles, distinct, linked)
+    linked, unfinished = links_in(tiles.adjacent(blocked)), blocked.where("blocks > 2")
+    if not unfinished.isEmpty():
+        remaining = tiles.across_components(unfinished, connected_components(linked), block)
+        linked = linked.union(links_in(remaining))
+    return _label_rows(profiles, distinct, linked).drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -86,7 +99,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, threshold: float = 0.8)
 
     Rows with a null id belong to no group and all stay. All columns pass through as they are.
     """
-    groups = jaccard_groups(docs, shingle, threshold)
+    groups = jaccard_groups(docs, shingle, threshold, count_links=False)
     counted = groups.groupBy("doc_id", "component_id").count()
     affected = stage(counted.where("doc_id != component_id OR count > 1 AND doc_id IS NOT NULL"))
     untouched = docs.join(rows.broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
@@ -100,22 +113,13 @@ def drop_near_copies(docs: DataFrame, shingle: int = 5, threshold: float = 0.8)
     return kept.select(*map(rows.quoted, docs.columns))
 
 
-def _tile_members(seats: DataFrame, texts: DataFrame, block: int) -> DataFrame:
-    """Each seat's text once per tile, which is the pair of blocks ``low`` and ``high``."""
-    fill = F.greatest(F.count("*") / block, F.sum("bytes") / _BLOCK_BYTES)
-    blocks = F.least(F.ceil(fill), F.count("*")).alias("blocks")
-    sized = seats.join(seats.groupBy("neighbourhood").agg(blocks), "neighbourhood")
-    return (
-        texts.join(sized, ["doc_id", "hash"])
-        .withColumn("block", F.pmod("hash", "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "doc_id", "digest", "copies", "text")
-    )
-
+def _search_tile(
+    tile: pa.RecordBatch, shingle: int, bands: SizeBands, count_links: bool
+) -> pa.RecordBatch:
+    """For each linked member, an edge to the root of its component here, and its linked rows.
 
-def _search_tile(tile: pa.RecordBatch, shingle: int, bands: SizeBands) -> pa.RecordBatch:
-    """For each linked member, an edge to the root of its component here, and its linked rows."""
+    Unless links are counted, two members that are connected already are not compared.
+    """
     sets = ShingleSets.of(tile["text"], shingle)
     order = np.argsort(sets.sizes())
     tile, sets = tile.drop_columns("text").take(order), sets.take(order)
@@ -123,9 +127,11 @@ def _search_tile(tile: pa.RecordBatch, shingle: int, bands: SizeBands) -> pa.Rec
     band, one_block = tile["band"][0].as_py(), tile["low"][0] == tile["high"][0]
     bitmaps = sets.bitmaps(64 * (_BITS_PER_SHINGLE * int(bands.edges[band + 1]) // 64 + 1))
 
-    linked = np.zeros((len(tile), len(tile)), bool)
+    linked, root = np.zeros((len(tile), len(tile)), bool), np.arange(len(tile))
     for one in np.flatnonzero(bands.of(sizes[:-1]) == band).tolist():
         larger = one + 1 + np.flatnonzero(one_block | (blocks[one + 1 :] != blocks[one]))
+        if not count_links:
+            larger = larger[root[larger] != root[one]]
         differing = np.bitwise_count(bitmaps[larger] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
         both = sizes[one] + sizes[larger]
         most = np.minimum((both - differing) // 2, sizes[one])
@@ -133,9 +139,10 @@ def _search_tile(tile: pa.RecordBatch, shingle: int, bands: SizeBands) -> pa.Rec
         if possible.any():
             overlap = sets.overlaps(one, larger[possible])
             linked[one, larger[possible]] = bands.links(overlap, both[possible] - overlap)
+            root[np.isin(root, root[linked[one]])] = root[one]
 
     links = (linked | linked.T) @ copies
-    roots = tile["doc_id"].take(smallest_reachable(len(tile), *np.nonzero(linked)))
+    roots = tile["doc_id"].take(root)
     found = {"digest": tile["digest"], "a": tile["doc_id"], "b": roots, "links": links}
     return pa.record_batch(found).filter(links > 0)
 

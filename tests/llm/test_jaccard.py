@@ -8,7 +8,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from marketflow.llm import tiles
 from marketflow.llm.jaccard import drop_near_copies, jaccard_groups
 from marketflow.llm.queries import similar_documents
 from marketflow.llm.shingles import ShingleSets
@@ -93,3 +95,32 @@ def test_a_repeated_row_that_has_a_near_copy_is_counted_once_per_row(spark):
     docs = documents(spark, [(1, text)] * 3 + [(2, f"{text} more")])
     found = jaccard_groups(docs).collect()
     assert bag(found, "doc_id", "component_id", "n_links") == {(1, 1, 3): 3, (2, 1, 3): 1}
+
+
+@pytest.mark.parametrize(("size", "threshold", "block"), [(4, 0.85, 3), (1, 0.7, 6)])
+def test_components_are_the_same_without_counting_links(spark, size, threshold, block):
+    rows = families(random.Random(size))
+    # Each of these links only with its neighbours, most of which lie in distant blocks.
+    words = prose(random.Random(0), 400)
+    rows += [(2000 + step, " ".join(words[6 * step : 6 * step + 100])) for step in range(50)]
+    rows += [(None, rows[0][1]), (3000, None), rows[-1]]
+    docs = documents(spark, rows)
+    found = jaccard_groups(docs, size, threshold, block, count_links=False).collect()
+    assert Counter(found) == Counter(row[:3] for row in brute_force(rows, size, threshold))
+
+
+def test_a_connected_group_meets_only_the_seats_outside_it(spark):
+    seats = spark.range(1003).selectExpr(
+        "id AS doc_id", "id AS hash", "id AS digest", "0 neighbourhood", "0 band", "1 copies"
+    )
+    texts = seats.selectExpr(*tiles.ROW, "'' AS text")
+    blocked = tiles.in_blocks(seats.withColumn("bytes", F.lit(1)), block=10)
+    assert tiles.members(tiles.complete(blocked), texts).count() == 101 * 1003
+    assert tiles.members(tiles.adjacent(blocked), texts).count() < 3 * 1003
+
+    components = spark.range(1000).selectExpr("id AS node", "0L AS component")
+    members = tiles.members(tiles.across_components(blocked, components, block=10), texts)
+    listed = members.groupBy(*tiles.TILE).agg(F.collect_set("doc_id").alias("ids"))
+    met = [set(row.ids) for row in listed.collect()]
+    assert len(met) == 101 and set().union(*met) == set(range(1003))
+    assert all(tile >= {1000, 1001, 1002} and len(tile) <= 13 for tile in met)
