@@ -85,18 +85,35 @@ def mix_plan(
 def mix(
     docs: DataFrame, weights: Weights, share: float = 1.0, most_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The mix of :func:`mix_plan`: each row as often as it is taken, with ``copy`` from 1."""
-    key, taken, twins = (rows.private_name() for _ in range(3))
+    """The mix of :func:`mix_plan`: each row as often as it is taken, with ``copy`` from 1.
+
+    Rows of the same id, text and source share their copies evenly.
+    """
     plan = mix_plan(docs, weights, share, most_epochs, seed)
-    wanted = plan.groupBy(F.col("key").alias(key)).agg(
-        F.sum("copies").alias(taken), F.count("*").alias(twins)
-    )
-    joined = docs.withColumn(key, _key()).join(wanted.where(F.col(taken) > 0), key)
-    # Rows that the plan cannot tell apart share their copies evenly.
-    earlier = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    own = joined.withColumn(taken, F.floor((F.col(taken) + earlier) / F.col(twins)))
-    numbers = F.when(F.col(taken) > 0, F.sequence(F.lit(1), F.col(taken)))
-    return own.withColumn("copy", F.explode(numbers)).drop(key, taken, twins)
+    wanted = plan.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
+    wanted = stage(wanted.where("copies > 0"))
+    whole = F.struct(*map(rows.quoted, docs.columns))
+    keyed = docs.select(_key().alias("key"), whole.alias("row"))
+
+    repeated = stage(wanted.where("twins > 1"))
+    if repeated.isEmpty():
+        taken = keyed.join(wanted, "key")
+    else:
+        repeated = rows.broadcast_if_small(repeated)
+        single = keyed.join(repeated, "key", "left_anti").join(wanted, "key")
+        taken = single.unionByName(_shared_evenly(keyed.join(repeated, "key")))
+
+    copies = rows.private_name()
+    unpacked = taken.where("copies > 0").select("row.*", F.col("copies").alias(copies))
+    return unpacked.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+
+
+def _shared_evenly(twins: DataFrame) -> DataFrame:
+    """Split each key's ``copies`` among its rows, which are numbered in slices however many."""
+    placed = stage(twins.withColumns({"place": F.monotonically_increasing_id(), "one": F.lit(1)}))
+    ranked = running(placed, ["key"], ["place"], {"rank": Sum("one")})
+    own = F.expr("(copies + rank - 1) DIV twins")
+    return ranked.withColumn("copies", own).select(*twins.columns)
 
 
 def _key() -> Column:

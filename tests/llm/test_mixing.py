@@ -65,6 +65,16 @@ def test_a_source_without_weight_is_left_out_and_no_other_exceeds_its_epochs(spa
     assert bag(mixed, "doc_id", "copy") == {(1, 1): 2, (1, 2): 2}
 
 
+def test_many_repeats_of_one_row_share_their_copies_evenly(spark):
+    rows, sources = [(1, "a")] * 1000 + [(2, "b " * 1000)], ["repeats"] * 1000 + ["other"]
+    docs = documents(spark, rows, source=sources, row=sources, copies=sources)
+    mixed = mix(docs, fixed_weights({"repeats": 3.0, "other": 1.0})).where("doc_id = 1")
+    assert bag(assert_passed_through(mixed), "row", "copies", "copy") == {
+        ("repeats", "repeats", 1): 1000,
+        ("repeats", "repeats", 2): 500,
+    }
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mix(documents(spark, []), cyclic_weights((5, 2, 1))).collect() == []
 
