@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketflow import build_session
 from marketflow.llm import decontamination, jaccard, language, mixing, pii
+from marketflow.llm.batches import limit_batches
 from marketflow.llm.queries import SOURCE_WEIGHTS, read_table
 from marketflow.plans.staging import scratch_folder, scratch_scope
 
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts go. A document's own label, and whether it has one, plays no part.
     """
+    limit_batches(spark)
     return language.keep_languages(docs, language.fit_text_model(docs))
 
 
@@ -31,16 +33,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A repeated row stays once. Rows with a null id, and texts without words, are in no group.
     """
+    limit_batches(spark)
     return jaccard.drop_near_copies(docs, shingle=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 5% or more of their words in benchmark passages. Null texts stay."""
+    limit_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and count ``n_chars`` anew. Every row stays."""
+    limit_batches(spark)
     masked = pii.redact_pii(docs, pii.fit_tagger(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -5,13 +5,26 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # The text that NumPy works on at once. Its temporary arrays take some twenty times as much.
 PIECE_BYTES = 1 << 20
+# The text that goes to Python at once. A task holds several copies of it outside the JVM's heap.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small from now on, unless their size was set already.
+
+    Spark's default suits narrow rows; with whole documents it takes up an executor's overhead
+    memory. No result depends on the size, and a longer text still travels whole.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def pieces(texts: pa.Array, most_bytes: int = PIECE_BYTES) -> Iterator[slice]:

@@ -18,6 +18,7 @@ from marketflow.llm import (
     secrets,
     substrings,
 )
+from marketflow.llm.batches import limit_batches
 
 # The weights that the sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -111,6 +112,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.85 between 4-word shingles."""
+    limit_batches(spark)
     docs = read_table(spark, folder, "documents")
     return jaccard.jaccard_groups(docs, shingle=4, threshold=0.85)
 
