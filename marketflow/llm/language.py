@@ -56,15 +56,20 @@ _STRAY_SHARE = 0.01
 
 @dataclass(frozen=True)
 class TextModel:
-    """Per language and hashed trigram, the log-likelihood against that of random letters."""
+    """Per language, the hashed trigrams seen and their log-likelihoods against random letters."""
 
     languages: tuple[str, ...]
-    weights: np.ndarray
+    seen: tuple[np.ndarray, ...]
+    weights: tuple[np.ndarray, ...]
 
     def evidence(self, texts: pa.Array) -> pa.ListArray:
         """Each text's likelihoods, scaled to sum to 1 and ending in that of any other language."""
         trigrams, bounds = _trigrams(texts)
-        sums = [group_sums(weights.take(trigrams), bounds) for weights in self.weights]
+        sums = []
+        for seen, weights in zip(self.seen, self.weights):
+            table = np.full(1 << _TRIGRAM_BITS, np.log(_FOREIGN_SHARE), np.float32)
+            table[seen] = weights
+            sums.append(group_sums(table.take(trigrams), bounds))
         # Trigrams overlap, so that each letter has been counted three times.
         logs = np.stack([*sums, np.zeros(len(texts))], axis=1) / 3
         likelihoods = np.exp(logs - logs.max(axis=1, keepdims=True))
@@ -73,31 +78,33 @@ class TextModel:
         return pa.ListArray.from_arrays(offsets, likelihoods.ravel())
 
 
-def fit_text_model(docs: DataFrame, label: str = "lang", most_languages: int = 64) -> TextModel:
-    """Count the trigrams of all labelled texts in the ``most_languages`` commonest languages."""
+def fit_text_model(docs: DataFrame, label: str = "lang") -> TextModel:
+    """Count the trigrams of all labelled texts, in every language however rare.
+
+    Only the trigrams that a language has are summed and kept, at six bytes each in the model.
+    """
     labelled = docs.select(_language_code(F.col(label)).alias("code"), rows.text_of().alias("text"))
-    tally = labelled.where(F.col("code") != UNDETERMINED).groupBy("code").count()
-    commonest = tally.orderBy(F.desc("count"), "code").take(most_languages)
-    languages = sorted(row.code for row in commonest)
-    cells = len(languages) << _TRIGRAM_BITS
+    examples = labelled.where(F.col("code") != UNDETERMINED)
+    languages = sorted(row.code for row in examples.select("code").distinct().collect())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(cells, np.int64)
         for batch in batches:
             for piece in (batch[piece] for piece in pieces(batch["text"])):
                 trigrams, bounds = _trigrams(piece["text"])
                 own = np.searchsorted(languages, piece["code"].to_pylist()) << _TRIGRAM_BITS
-                counts += np.bincount(np.repeat(own, np.diff(bounds)) + trigrams, minlength=cells)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+                cells = np.repeat(own, np.diff(bounds)) + trigrams
+                yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "count"])
 
-    examples = labelled.where(F.col("code").isin(languages))
     counted = examples.mapInArrow(count, "cell long, count long")
-    totals = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(languages), 1 << _TRIGRAM_BITS))
-    counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    ratios = counts * counts.shape[1] / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    weights = np.log((1 - _FOREIGN_SHARE) * ratios + _FOREIGN_SHARE)
-    return TextModel(tuple(languages), weights.astype(np.float32))
+    totals = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
+    cells, counts = totals["cell"].to_numpy(), totals["count"].to_numpy()
+    cuts = np.searchsorted(cells, np.arange(len(languages) + 1) << _TRIGRAM_BITS)
+    seen, weights = [], []
+    for own in map(slice, cuts, cuts[1:]):
+        ratios = counts[own] / counts[own].sum() * (1 << _TRIGRAM_BITS)
+        seen.append((cells[own] % (1 << _TRIGRAM_BITS)).astype(np.uint16))
+        weights.append(np.log((1 - _FOREIGN_SHARE) * ratios + _FOREIGN_SHARE).astype(np.float32))
+    return TextModel(tuple(languages), tuple(seen), tuple(weights))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -131,7 +138,7 @@ def identify_language(docs: DataFrame, model: TextModel) -> DataFrame:
     An empty table stays empty. Other columns pass through, unless they are named like a result.
     """
     classes = [*model.languages, UNDETERMINED]
-    own, site, counts, posterior = (rows.private_name() for _ in range(4))
+    own, site, counts, claimed, credence, posterior = (rows.private_name() for _ in range(6))
     evidence = text_function(model.evidence, "array<double>")(rows.text_of())
     host = F.lower(F.col("host").cast("string"))
     judged = stage(docs.withColumns({own: evidence, site: host}).drop("text"))
@@ -143,10 +150,13 @@ def identify_language(docs: DataFrame, model: TextModel) -> DataFrame:
     by_claim = dict(votes.groupBy("claim").agg(_vector_sum("votes", classes)).collect())
     levels = _host_levels(votes, classes).toDF(site, counts)
     joined = judged.join(rows.broadcast_if_small(stage(levels)), site, "left")
+    claims = docs.sparkSession.createDataFrame(_claim_likelihoods(by_claim, classes))
+    claims = F.broadcast(claims.toDF(claimed, credence))
+    joined = joined.join(claims, claim.eqNullSafe(F.col(claimed)), "left")
 
     corpus = sum(map(np.array, by_claim.values()), np.ones(len(classes)))
     prior = _host_prior(F.col(site), F.col(counts), F.col(own), classes, corpus / corpus.sum())
-    joint = _times(_times(F.col(own), prior), _claim_likelihood(claim, by_claim, classes))
+    joint = _times(_times(F.col(own), prior), F.col(credence))
     best = F.array_max(posterior)
     winner = F.element_at(F.lit(classes), F.array_position(posterior, best).cast("int"))
     verdict = {
@@ -154,7 +164,7 @@ def identify_language(docs: DataFrame, model: TextModel) -> DataFrame:
         "confidence": F.coalesce(F.try_divide(best, _sum(F.col(posterior))), F.lit(0.0)),
     }
     decided = joined.withColumn(posterior, joint).withColumns(verdict)
-    return decided.drop(own, site, counts, posterior)
+    return decided.drop(own, site, counts, claimed, credence, posterior)
 
 
 def keep_languages(
@@ -230,12 +240,19 @@ def _host_prior(
     return F.transform(prior, lambda share: share + _STRAY_SHARE / len(classes))
 
 
-def _claim_likelihood(claim: Column, by_claim: dict, classes: list[str]) -> Column:
-    """P(declaration | language), starting from the belief that nine in ten are right."""
-    seen = np.array([by_claim.get(name, np.zeros(len(classes))) for name in classes])
-    seen += _SMOOTHING * (0.9 * np.eye(len(classes)) + 0.1 / len(classes))
-    likelihoods = seen / seen.sum(axis=0) + _STRAY_SHARE / len(classes)
-    return _vector_for(claim, dict(zip(classes, likelihoods)), np.ones(len(classes)))
+def _claim_likelihoods(by_claim: dict, classes: list[str]) -> pa.Table:
+    """P(declaration | language), starting from the belief that nine in ten are right.
+
+    There is a row for each declaration that occurs, and one for none. As literals in the plan they
+    would grow with the square of the number of languages.
+    """
+    claims = [name for name in classes if name in by_claim]
+    whole = sum(np.array(by_claim[name]) for name in claims) + _SMOOTHING
+    likelihoods = [np.ones(len(classes))]
+    for name in claims:
+        believed = _SMOOTHING * (0.9 * np.equal(classes, name) + 0.1 / len(classes))
+        likelihoods.append((believed + by_claim[name]) / whole + _STRAY_SHARE / len(classes))
+    return pa.table({"claim": pa.array([None, *claims], pa.string()), "likelihoods": likelihoods})
 
 
 def _vector_for(name: Column, vectors: dict[str, np.ndarray], otherwise: np.ndarray) -> Column:

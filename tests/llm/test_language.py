@@ -1,5 +1,7 @@
 """Language ID: accuracy on held-out documents, and the say of each kind of evidence."""
 
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -58,6 +60,26 @@ def test_the_filter_on_odd_rows(spark, model):
     assert keep_languages(documents(spark, []), model).collect() == []
 
 
+def test_every_language_of_a_long_tail_is_learned_identified_and_kept(spark):
+    # Made-up languages of twelve random words each. The last 86 have one document apiece.
+    chance, codes = random.Random(0), [f"q{number:03}" for number in range(150)]
+    words = {
+        code: ["".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(12)]
+        for code in codes
+    }
+
+    def corpus(labels):
+        texts = [" ".join(chance.choices(words[code], k=60)) for code in labels]
+        return documents(spark, enumerate(texts), lang=labels)
+
+    docs = corpus(codes + codes[:64] * 3)
+    model = fit_text_model(docs)
+    assert bag(keep_languages(docs, model).collect(), "lang") == bag(docs.collect(), "lang")
+    unseen = corpus(codes).selectExpr("lang", "text", "lang AS declared", "'a.test' AS host")
+    found = identify_language(unseen, model).where("confidence >= 0.8").collect()
+    assert bag(found, "lang", "language") == Counter(zip(codes, codes))
+
+
 def test_without_any_label_only_texts_without_letters_go(spark):
     docs = documents(spark, [(1, "some text"), (2, "...")], lang=[None, ""])
     assert [row.doc_id for row in keep_languages(docs, fit_text_model(docs)).collect()] == [1]
