@@ -101,8 +101,12 @@ _NUMBERS = (
 )
 
 
-def labelled_text(prose: str, chance: random.Random) -> list[tuple[str, str]]:
-    """The prose with made-up sentences put in, as consecutive pieces and their labels."""
+def labelled_text(prose: str, chance: random.Random, casual: bool = False) -> list[tuple[str, str]]:
+    """The prose with made-up sentences put in, as consecutive pieces and their labels.
+
+    A ``casual`` text also repeats entities in lower case, and has surnames of two letters and
+    surnames that are words of the prose.
+    """
 
     def invented() -> str:
         return "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 3))).capitalize()
@@ -136,6 +140,10 @@ def labelled_text(prose: str, chance: random.Random) -> list[tuple[str, str]]:
     for _ in range(chance.randint(1, 3)):
         given = chance.choice(GIVEN_NAMES) if chance.random() < 0.4 else invented()
         surname = chance.choice(SURNAMES) if chance.random() < 0.2 else invented()
+        if casual:
+            short = chance.choice(string.ascii_uppercase) + chance.choice("aeiou")
+            word = chance.choice(re.findall(r"[^\W\d_]+", prose) or ["the"]).capitalize()
+            surname = chance.choices((surname, short, word), (3, 1, 1))[0]
         name = f"{given} {surname}"
         thing = " ".join(invented() for _ in range(chance.randint(1, 2)))
         sentences.append(sentence(_INTRODUCTIONS, PERSON, given=given, surname=surname, name=name))
@@ -144,7 +152,14 @@ def labelled_text(prose: str, chance: random.Random) -> list[tuple[str, str]]:
             last = whole.split()[-1]
             variants = [whole, whole.split()[0], last, last.upper(), f"{last}s"]
             forms = chance.choices(variants, (2, 2, 4, 1, 1), k=chance.randint(0, 5))
+            forms = [form.lower() if casual and chance.random() < 0.5 else form for form in forms]
             sentences += [sentence(_MENTIONS, label, word=form) for form in forms]
+    if casual:
+        place = formatted(_ADDRESSES)
+        way = next(word for word in place.split() if word in " ".join(_ADDRESSES).split())
+        sentences.append(sentence(_PRIVATE[:3], ADDRESS, address=place))
+        sentences.append(sentence(_PRIVATE, ADDRESS, address=place.lower()))
+        sentences.append(sentence(_MENTIONS, word=way.lower()))
 
     parts = [[(word + " ", OUTSIDE)] for word in prose.split(" ")]
     for inserted in sentences:

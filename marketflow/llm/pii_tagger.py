@@ -1,9 +1,13 @@
 """Tagging people, street addresses and personal numbers with a skip-chain CRF.
 
-The nodes are a document's tokens that start with a capital or hold a digit; all others are kept
-outside any entity and serve as context. Tokens that are equal but for case or a final "s" are tied
-by skip edges to their first mention. That keeps the edges as few as the tokens, and any two
-mentions two steps apart, so one "Dr. Okafor" settles every "Okafor" in the document.
+The first pass has a node for each token that starts with a capital or holds a digit; all others
+serve as context. Tokens that are equal but for case or a final "s" are tied by skip edges to their
+first mention. That keeps the edges as few as the tokens, and any two mentions two steps apart, so
+one "Dr. Okafor" settles every "Okafor" in the document.
+
+Lower-case and very short tokens mostly recur by chance, so they are tied only in a second pass. Its
+nodes are all tokens that share a stem with an entity found in their document. It weighs each
+against its context and the corpus's ordinary words, and adds "okafor" or a bare "Li".
 """
 
 import random
@@ -23,83 +27,124 @@ _LOWER, _CAPITALISED, _CAPITALS, _MIXED, _DIGITS = range(5)
 _LONG_NUMBER = 12
 _BEYOND_TEXT = 99
 _FEWEST_TEXTS = 6
+_SHORT_BYTES = 2
 # Keeps what stands between words, and turns every byte of a word into an "a".
 _PUNCTUATION = bytes(byte if ALPHANUMERIC[byte] == SPACE else ord("a") for byte in range(256))
 # Whether two bytes of UTF-8 start with a capital letter.
 _IS_CAPITAL = np.zeros((256, 256), bool)
 _IS_CAPITAL[ord("A") : ord("Z") + 1] = True
 _IS_CAPITAL[tuple(zip(*[c.encode() for c in map(chr, range(0x80, 0x800)) if c.isupper()]))] = True
+# The two bytes of a letter's lower-case form, if both forms take two.
+_FOLDED = np.stack(np.indices((256, 256), np.uint8), axis=-1)
+for _letter in map(chr, range(0x80, 0x800)):
+    if len(_letter.lower().encode()) == 2:
+        _FOLDED[tuple(_letter.encode())] = list(_letter.lower().encode())
 
 
 @dataclass(frozen=True)
-class Tokens:
-    """The graph of several texts, and each node's text and range of bytes in it."""
+class Nodes:
+    """A graph of some tokens, and each node's token number, text and range of bytes in it."""
 
     graph: Graph
+    numbers: np.ndarray
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
+
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of several texts. Those of one text and stem are equal in ``mentions``."""
+
+    texts: pa.Array
+    words: Words
+    shapes: np.ndarray
+    stems: np.ndarray
+    mentions: np.ndarray
+
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
         # Typographic punctuation becomes ASCII of the same number of bytes.
         texts = pc.replace_substring_regex(texts, r"[\x{2000}-\x{206F}]", "'''")
         texts = pc.replace_substring_regex(texts, r"[\x{A0}-\x{BF}]", "''")
         words = Words.split(texts, ALPHANUMERIC)
-        lengths, shapes, stems = words.lengths(), _shapes(words), _stems(words)
-        nodes = np.flatnonzero(shapes != _LOWER)
-        owners, ends = words.owners[nodes], words.ends_in_text[nodes]
-        starts = ends - lengths[nodes]
-        before, after = _punctuation_around(texts, owners, starts, ends)
+        stems = _stems(words)
+        return cls(texts, words, _shapes(words), stems, stems + mix(words.owners))
+
+    def conspicuous(self, ordinary: np.ndarray) -> Nodes:
+        """The tokens that start with a capital or hold a digit."""
+        nodes = np.flatnonzero(self.shapes != _LOWER)
+        # A lower-case twin speaks against a name only if it is an ordinary word.
+        twinned = pd.Series(self.mentions[nodes]).isin(self.mentions[self.shapes == _LOWER])
+        plain = (twinned & pd.Series(self.stems[nodes]).isin(ordinary)).to_numpy()
+        long = self.words.lengths()[nodes] > _SHORT_BYTES
+        return self._linked(nodes, long, (self.shapes[nodes], plain))
+
+    def namesakes(self, labels: np.ndarray, ordinary: np.ndarray) -> Nodes:
+        """The tokens that are labelled as entities, and all of the same text and stem."""
+        nodes = np.flatnonzero(pd.Series(self.mentions).isin(self.mentions[labels > 0]))
+        own, shape = labels[nodes], self.shapes[nodes]
+        kind = pd.Series(own).groupby(self.mentions[nodes]).transform("max").to_numpy()
+        common = pd.Series(self.stems[nodes]).isin(ordinary).to_numpy()
+        more = (own,), (own, kind, shape), (own, kind, common), (own, kind, shape, common)
+        return self._linked(nodes, own > 0, *more)
+
+    def _linked(self, nodes: np.ndarray, hubs: np.ndarray, *more: tuple[np.ndarray, ...]) -> Nodes:
+        """Chain neighbours, and tie each node to the first of its mentions among the ``hubs``."""
+        owners, ends = self.words.owners[nodes], self.words.ends_in_text[nodes]
+        starts = ends - self.words.lengths()[nodes]
+        before, after = _punctuation_around(self.texts, owners, starts, ends)
 
         gaps, marks = starts[1:] - ends[:-1], after[:-1]
         tight = ((gaps == 1) & np.isin(marks, list(b" -'"))) | ((gaps == 2) & (marks == ord(")")))
         chained = np.flatnonzero(tight & (np.diff(owners) == 0))
-        mentions = stems[nodes] + mix(owners)
+        order = np.argsort(~hubs, kind="stable")
+        mentions = self.mentions[nodes[order]]
         _, firsts, which = np.unique(mentions, return_index=True, return_inverse=True)
-        later = np.flatnonzero((firsts[which] != np.arange(len(nodes))) & (lengths[nodes] > 2))
-        edges = (np.stack([chained, chained + 1]), np.stack([firsts[which[later]], later]))
-        features = _features(words, nodes, shapes, stems, before, after)
-        return cls(Graph(features, edges), owners, starts, ends)
+        heads = order[firsts[which]]
+        skips = np.stack([heads, order])[:, (heads != order) & hubs[heads]]
+        features = _features(self, nodes, before, after, more)
+        graph = Graph(features, (np.stack([chained, chained + 1]), skips))
+        return Nodes(graph, nodes, owners, starts, ends)
 
 
 @dataclass(frozen=True)
 class EntityTagger:
-    """A fitted field, and the belief that a token needs to count as part of an entity."""
+    """The fields of both passes, the stems of ordinary words, and the belief an entity needs."""
 
     field: SkipChainCrf
+    namesake_field: SkipChainCrf
+    ordinary: np.ndarray
     least_belief: float = 0.8
 
     @classmethod
     def fit(cls, prose: list[str], examples: int = 800, seed: int = 0) -> "EntityTagger":
         """Learn from invented entities set into the given prose, which is taken to have none."""
         chance = random.Random(seed)
-        texts = [labelled_text(text, chance) for text in islice(cycle(prose or [""]), examples)]
-        tokens = Tokens.of(pa.array(["".join(piece for piece, _ in text) for text in texts]))
-        sizes = [[len(piece.encode()) for piece, _ in text] for text in texts]
-        labels = np.array([LABELS.index(label) for text in texts for _, label in text])
-        origins = np.cumsum([0, *map(sum, sizes)])
-        piece_ends = np.cumsum(np.concatenate(sizes))
-        piece = np.searchsorted(piece_ends, origins[tokens.owners] + tokens.ends)
-        # A feature of just a few texts would let the field learn their invented names by heart.
-        features = tokens.graph.features
-        _, once_per_text = np.unique(features + mix(tokens.owners), return_index=True)
-        seen, holders = np.unique(features.flat[once_per_text], return_counts=True)
-        known = seen[holders >= _FEWEST_TEXTS]
-        return cls(SkipChainCrf.fit(tokens.graph, known, labels[piece], len(LABELS)))
+        plain = list(islice(cycle(prose or [""]), examples))
+        tokens, truth = _labelled_tokens([labelled_text(text, chance) for text in plain])
+        ordinary = np.unique(tokens.stems[tokens.shapes == _LOWER])
+        field = _fitted(tokens.conspicuous(ordinary), truth)
+        texts = [labelled_text(text, chance, casual=True) for text in plain]
+        tokens, truth = _labelled_tokens(texts)
+        likely = _decided(field, tokens, tokens.conspicuous(ordinary), cls.least_belief)
+        return cls(field, _fitted(tokens.namesakes(likely, ordinary), truth), ordinary)
 
     def spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """For each text, its entities in order: kind, start and end in code points."""
         tokens = Tokens.of(texts)
-        beliefs = self.field.beliefs(tokens.graph)
-        labels = beliefs.argmax(axis=0) * (beliefs.max(axis=0) >= self.least_belief)
-        left, right = tokens.graph.edges[0]
+        first = _decided(self.field, tokens, tokens.conspicuous(self.ordinary), self.least_belief)
+        nodes = tokens.namesakes(first, self.ordinary)
+        second = _decided(self.namesake_field, tokens, nodes, self.least_belief)
+        untied = (tokens.shapes == _LOWER) | (tokens.words.lengths() <= _SHORT_BYTES)
+        labels = np.where(untied & (first == 0), second, first)[nodes.numbers]
+        left, right = nodes.graph.edges[0]
         opens, closes = labels > 0, labels > 0
         joined = labels[left] == labels[right]
         opens[right[joined]] = closes[left[joined]] = False
 
         found: list[list] = [[] for _ in range(len(texts))]
-        owners, edges = tokens.owners[opens], np.stack([tokens.starts[opens], tokens.ends[closes]])
+        owners, edges = nodes.owners[opens], np.stack([nodes.starts[opens], nodes.ends[closes]])
         kinds = np.array(LABELS)[labels[opens]]
         for owner in np.unique(owners).tolist():
             own = slice(*np.searchsorted(owners, [owner, owner + 1]))
@@ -109,15 +154,41 @@ class EntityTagger:
         return found
 
 
+def _labelled_tokens(texts: list[list[tuple[str, str]]]) -> tuple[Tokens, np.ndarray]:
+    """The tokens of texts that come as labelled pieces, and each token's label."""
+    tokens = Tokens.of(pa.array(["".join(piece for piece, _ in text) for text in texts]))
+    sizes = [[len(piece.encode()) for piece, _ in text] for text in texts]
+    labels = np.array([LABELS.index(label) for text in texts for _, label in text])
+    origins = np.cumsum([0, *map(sum, sizes)])
+    ends = origins[tokens.words.owners] + tokens.words.ends_in_text
+    return tokens, labels[np.searchsorted(np.cumsum(np.concatenate(sizes)), ends)]
+
+
+def _fitted(nodes: Nodes, truth: np.ndarray) -> SkipChainCrf:
+    # A feature of just a few texts would let the field learn their invented names by heart.
+    features = nodes.graph.features
+    _, once_per_text = np.unique(features + mix(nodes.owners), return_index=True)
+    seen, holders = np.unique(features.flat[once_per_text], return_counts=True)
+    known = seen[holders >= _FEWEST_TEXTS]
+    return SkipChainCrf.fit(nodes.graph, known, truth[nodes.numbers], len(LABELS))
+
+
+def _decided(field: SkipChainCrf, tokens: Tokens, nodes: Nodes, least_belief: float) -> np.ndarray:
+    """Each token's label. One that is no node, or in doubt, is outside any entity."""
+    beliefs, labels = field.beliefs(nodes.graph), np.zeros(len(tokens.stems), np.int64)
+    labels[nodes.numbers] = beliefs.argmax(axis=0) * (beliefs.max(axis=0) >= least_belief)
+    return labels
+
+
 def _features(
-    words: Words,
+    tokens: Tokens,
     nodes: np.ndarray,
-    shapes: np.ndarray,
-    stems: np.ndarray,
     before: np.ndarray,
     after: np.ndarray,
+    more: tuple[tuple[np.ndarray, ...], ...],
 ) -> np.ndarray:
     """The nodes' hashed features: of the token itself, the two on each side and the punctuation."""
+    words, shapes, stems = tokens.words, tokens.shapes, tokens.stems
     owners = words.owners[nodes]
 
     def near(values: np.ndarray, step: int) -> np.ndarray:
@@ -129,12 +200,9 @@ def _features(
         return np.isin(values, _stems(Words.split(pa.array(entries), ALPHANUMERIC)))
 
     shape, stem = ({step: near(each, step) for step in range(-2, 3)} for each in (shapes, stems))
-    mentions = stems + mix(words.owners)
-    also_in_lower_case = pd.Series(mentions[nodes]).isin(mentions[shapes == _LOWER]).to_numpy()
     templates = (
         (shape[0],),
         (stem[0],),
-        (shape[0], also_in_lower_case),
         (listed(stem[0], GIVEN_NAMES + SURNAMES),),
         (listed(stem[-1], TITLES), before),
         ((stem[0] == stem[-1]) | (stem[0] == stem[1]),),
@@ -148,6 +216,7 @@ def _features(
         (shape[0], shape[1], after),
         (shape[0], shape[-1], shape[1]),
         tuple(shape.values()),
+        *more,
     )
     return np.stack([_conjunction(number, parts) for number, parts in enumerate(templates)])
 
@@ -164,9 +233,12 @@ def _punctuation_around(
 
 
 def _stems(words: Words) -> np.ndarray:
-    """A hash of each word with A-Z folded, and without a final "s" unless it is very short."""
-    folded = replace(words, data=words.data.lower())
-    last_letters = np.frombuffer(folded.data, np.uint8)[words.starts[1:] - 2]
+    """A hash of each word in lower case, and without a final "s" unless it is very short."""
+    letters = np.frombuffer(words.data.lower(), np.uint8).copy()
+    leads = np.flatnonzero(letters >> 5 == 0b110)
+    letters[leads], letters[leads + 1] = _FOLDED[letters[leads], letters[leads + 1]].T
+    folded = replace(words, data=letters.tobytes())
+    last_letters = letters[words.starts[1:] - 2]
     return folded.hashes(trim=(words.lengths() > 3) & (last_letters == ord("s")))
 
 

@@ -67,6 +67,27 @@ def test_one_telling_mention_labels_the_distant_ones_through_skip_edges(tagger):
     assert entities(replace(tagger, field=chain_only), REPORT) == [("person", "Okafor")]
 
 
+@pytest.mark.parametrize(
+    "opening, name, mention",
+    [
+        ("Dr. {} saw the scan.", "Okafor", "okafor"),
+        ("Dr. {} saw the scan.", "Li", "Li"),
+        ("Dr. {} saw the scan.", "Ångström", "ångström"),
+        ("Dear {},", "Anna Okafor", "anna okafor"),
+    ],
+)
+def test_lower_case_and_short_mentions_follow_a_name_in_their_text(tagger, opening, name, mention):
+    rest = f"It was clear. {mention} signed off."
+    text = f"{opening.format(name)}\n{rest}"
+    assert entities(tagger, text) == [("person", name), ("person", mention)]
+    assert tagger.spans(pa.array([text, rest]))[1] == []
+
+
+def test_an_ordinary_word_that_is_also_part_of_an_entity_stays(tagger):
+    text = "She lives at 221 Baker Street. We went to see the street."
+    assert entities(tagger, text) == [("address", "221 Baker Street")]
+
+
 def test_skip_edges_stay_inside_a_document(tagger):
     assert tagger.spans(pa.array([REPORT, "It was clear. Okafor signed off."]))[1] == []
 
