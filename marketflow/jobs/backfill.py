@@ -1,7 +1,6 @@
 """Rebuilding logs and summaries from stored history. A rerun replaces the earlier result."""
 
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +9,9 @@ from marketflow.market import Market
 from marketflow.operators import boards, metrics, records, sketches, submissions
 from marketflow.operators.capitalisation import cap_changelog, cap_events
 from marketflow.operators.indexes import level_series
-from marketflow.operators.worth import running_metrics
+from marketflow.operators.worth import running_metrics, summaries_and_closes
 from marketflow.plans.parallel import in_parallel
-from marketflow.plans.slicing import shared_slices
+from marketflow.plans.slicing import shared_slices, slice_rows
 from marketflow.sources.logs import LogSnapshot
 from marketflow.sources.tables import VersionedTable
 
@@ -21,31 +20,31 @@ def backfill_metrics(market: Market, output: str) -> DataFrame:
     """Write all six metric logs, record by record, from the stored trades and share counts.
 
     They go to ``output/trades`` (worth, high, low and total), ``output/caps`` and
-    ``output/indexes``, each with one folder per topic.
+    ``output/indexes``, each with one folder per topic. All three work from the same slices of the
+    trades, and from one small table that says what each slice adds to a symbol's history.
     """
+    trades, members = shared_slices(market.trades), market.members
+    summaries, closes = summaries_and_closes(trades)
 
     def write(name: str, values: DataFrame) -> DataFrame:
         logs = LogSnapshot(market.spark, f"{output}/{name}")
         logs.replace(records.metric_records(values))
         return logs.read()
 
-    def of_trades() -> list[DataFrame]:
-        trades, members = shared_slices(market.trades), market.members
-        return in_parallel(
-            market.spark,
-            lambda: write("trades", per_trade(trades)),
-            lambda: write("indexes", metrics.index_metrics(level_series(trades, members), members)),
-        )
+    def per_trade() -> DataFrame:
+        running, _ = running_metrics(trades, compounded=False, summaries=summaries)
+        return write("trades", metrics.trade_metrics(running, {topics.TOTAL_WORTH: "total_worth"}))
 
-    def per_trade(trades: DataFrame) -> DataFrame:
-        running, _ = running_metrics(trades, compounded=False)
-        return metrics.trade_metrics(running, {topics.TOTAL_WORTH: "total_worth"})
+    def per_index() -> DataFrame:
+        levels = level_series(trades, members, closes)
+        return write("indexes", metrics.index_metrics(levels, members))
 
-    def of_both_feeds() -> list[DataFrame]:
-        changelog = cap_changelog(cap_events(market.trades, market.read("share_updates")))
-        return [write("caps", metrics.cap_metrics(changelog, market.instruments))]
+    def of_both_feeds() -> DataFrame:
+        updates = slice_rows(market.read("share_updates"), ["seq"], ["symbol"])
+        changelog = cap_changelog(cap_events(trades, updates), digest=cap_events(closes, updates))
+        return write("caps", metrics.cap_metrics(changelog, market.instruments))
 
-    written = chain(*in_parallel(market.spark, of_trades, of_both_feeds))
+    written = in_parallel(market.spark, per_trade, per_index, of_both_feeds)
     return reduce(DataFrame.unionByName, written)
 
 

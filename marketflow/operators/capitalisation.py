@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketflow.plans.as_of import as_of
 from marketflow.plans.running import Last, Max, Sum, running, running_in_slices
-from marketflow.plans.slicing import slice_rows
+from marketflow.plans.slicing import SLICE, slice_rows
 from marketflow.plans.staging import stage
 
 
@@ -61,10 +61,11 @@ def shares_history(updates: DataFrame) -> DataFrame:
 
 
 def cap_events(trades: DataFrame, updates: DataFrame) -> DataFrame:
-    """Both inputs of the market cap as one table or stream."""
-    prices = trades.selectExpr("symbol", "1 AS is_trade", "seq", "ts", "price")
+    """Both inputs of the market cap as one table or stream. If both are sliced, they stay so."""
+    slices = [SLICE] if SLICE in trades.columns and SLICE in updates.columns else []
+    prices = trades.selectExpr("symbol", "1 AS is_trade", "seq", "ts", "price", *slices)
     counts = updates.where("symbol IS NOT NULL").selectExpr(
-        "symbol", "0 AS is_trade", "seq", "ts", "shares"
+        "symbol", "0 AS is_trade", "seq", "ts", "shares", *slices
     )
     return prices.unionByName(counts, allowMissingColumns=True)
 
@@ -101,16 +102,24 @@ def market_cap(trades: DataFrame, updates: DataFrame) -> DataFrame:
     return caps.select("symbol", "last_price", "shares", "market_cap")
 
 
-def cap_changelog(events: DataFrame) -> DataFrame:
+def cap_changelog(events: DataFrame, digest: DataFrame | None = None) -> DataFrame:
     """A cap for each of the :func:`cap_events` after which its symbol has a price and a count.
 
     Deleting the count of a symbol that had a cap gives one null cap. Positions of the two feeds do
     not compare, so events are merged by ``clock_ts``, the highest time so far in the symbol's own
     feed, with counts first on a tie. That keeps each feed's arrival order even where times run
     backwards. ``step`` rises along each symbol's merged order.
+
+    Events whose feeds are sliced along ``seq`` already may come with a ``digest``: fewer events
+    with the same highest time per slice, symbol and feed. They are then read only once.
     """
+    feed, clock = ["symbol", "is_trade"], {"clock": Max("micros")}
     timed = events.withColumn("micros", F.unix_micros("ts"))
-    clocked = running(timed, ["symbol", "is_trade"], ["seq"], {"clock": Max("micros")})
+    if digest is None:
+        clocked = running(timed.drop(SLICE), feed, ["seq"], clock)
+    else:
+        digest = digest.withColumn("micros", F.unix_micros("ts"))
+        clocked = running_in_slices(timed, feed, ["seq"], clock, digest=digest).drop(SLICE)
     # NaN stands for a deleted count, because a null would let the count before it show through.
     marked = stage(clocked.drop("ts", "micros")).selectExpr(
         "*", "if(is_trade = 0, coalesce(double(shares), double('NaN')), NULL) AS held", "1 AS one"

@@ -4,7 +4,7 @@ A member that has not traded yet adds nothing, so an index stands too low until
 are priced. ``members`` is the result of :func:`index_members`.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow.functions.clock import utc_date
@@ -84,17 +84,25 @@ def index_levels(prices: DataFrame, members: DataFrame) -> DataFrame:
 
 def sliced_member_trades(trades: DataFrame, members: DataFrame) -> DataFrame:
     """The trades that move any index, in slices that all symbols share."""
-    sliced = shared_slices(lookup(trades, members.select("symbol"), "symbol", "left_semi"))
+    sliced = shared_slices(_of_members(trades, members))
     return sliced.select("seq", "ts", "symbol", "price", SLICE)
 
 
-def slice_closes(sliced: DataFrame) -> DataFrame:
-    """Per slice and symbol: the latest position and price, the highest time and the trade count."""
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return lookup(rows, members.select("symbol"), "symbol", "left_semi")
+
+
+def slice_closes(sliced: DataFrame, *totals: Column) -> DataFrame:
+    """Per slice and symbol: the latest position and price, the highest time and the trade count.
+
+    ``totals`` are further aggregates to take in the same pass.
+    """
     return sliced.groupBy(SLICE, "symbol").agg(
         F.max("seq").alias("seq"),
         F.max("ts").alias("ts"),
         F.max_by("price", "seq").alias("price"),
         F.count("*").alias("trades"),
+        *totals,
     )
 
 
@@ -117,7 +125,9 @@ def standing_prices(closes: DataFrame) -> DataFrame:
     )
 
 
-def level_series(trades: DataFrame, members: DataFrame) -> DataFrame:
+def level_series(
+    trades: DataFrame, members: DataFrame, closes: DataFrame | None = None
+) -> DataFrame:
     """Every index's level after each member trade.
 
     ``clock_ts`` is the index's highest trade time so far, and ``step`` counts its trades.
@@ -125,9 +135,12 @@ def level_series(trades: DataFrame, members: DataFrame) -> DataFrame:
     A trade moves its index by the change in its own component, so the level is a running sum. Each
     slice starts by replaying the prices that stand when it opens, and so needs no other slice. A
     trade is shuffled once, however many indexes hold it.
+
+    Trades that are sliced already may come with their staged :func:`slice_closes`, to save a pass.
     """
     sliced = sliced_member_trades(trades, members)
-    standing = standing_prices(stage(slice_closes(sliced))).withColumn("is_new", F.lit(False))
+    closes = stage(slice_closes(sliced)) if closes is None else _of_members(closes, members)
+    standing = standing_prices(closes).withColumn("is_new", F.lit(False))
     prices = sliced.selectExpr("*", "1L AS trades", "true AS is_new").unionByName(standing)
     moves = deal_slices(prices).withColumn("previous", F.lag("price").over(_in_slice("symbol")))
 

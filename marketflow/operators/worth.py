@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow import topics
+from marketflow.operators.indexes import slice_closes
 from marketflow.plans.running import Max, Min, Sum, running, slice_openings
 from marketflow.plans.slicing import SLICE, deal_slices, shared_slices, slice_rows
 from marketflow.plans.staging import stage
@@ -122,20 +123,37 @@ def running_total(trades: DataFrame) -> DataFrame:
     return running_metrics(trades)[0].select("seq", "total_worth", "compounded_worth")
 
 
+def summaries_and_closes(sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summaries and the closes per slice and symbol, staged in one pass over the trades.
+
+    The summaries are those for :func:`running_metrics` without the compounded total.
+    """
+    both = stage(_uncompounded(_slice_summaries(sliced, with_closes=True)))
+    totals = ["trade_count", "total_worth", "compounded_worth", "high_price", "low_price"]
+    return both.select(SLICE, "symbol", *totals), both.drop(*totals)
+
+
 def running_metrics(
-    trades: DataFrame, earlier: DataFrame | None = None, compounded: bool = True
+    trades: DataFrame,
+    earlier: DataFrame | None = None,
+    compounded: bool = True,
+    summaries: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Each symbol's worth, high and low and both totals after every trade, and the new summaries.
 
     One small table of summaries per slice and symbol says what stands when each slice opens. Those
     values go into the slices as rows of their own, ahead of the trades, so no trade is joined.
     Without ``compounded``, that total is left out, and the summaries need no sort.
+
+    Trades that are sliced already may come with that table, see :func:`summaries_and_closes`.
     """
     sliced = shared_slices(trades)
-    summaries = _slice_summaries(sliced)
-    if not compounded:
-        summaries = summaries.withColumn("compounded_worth", F.lit(0.0))
-    chained = _chained(stage(summaries), earlier)
+    if summaries is None:
+        summaries = _slice_summaries(sliced)
+        summaries = stage(summaries if compounded else _uncompounded(summaries))
+    elif compounded:
+        raise ValueError("Shared summaries do not hold the compounded total.")
+    chained = _chained(summaries, earlier)
     totals = {"plain": Sum("total_worth"), "carried": Sum("compounded_worth")}
     openings = chained.selectExpr(
         SLICE, "symbol", "worth_before AS own", "high_before AS high", "low_before AS low"
@@ -166,20 +184,23 @@ def _so_far(*keys: str) -> WindowSpec:
     return Window.partitionBy(SLICE, *keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _slice_summaries(sliced: DataFrame) -> DataFrame:
+def _slice_summaries(sliced: DataFrame, with_closes: bool = False) -> DataFrame:
     """A ``SUMMARY`` per slice and symbol, as if the symbol's history began with the slice."""
-    return (
-        with_worth(sliced)
-        .withColumn("running_worth", F.sum("worth").over(_so_far("symbol")))
-        .groupBy(SLICE, "symbol")
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.sum("worth").alias("total_worth"),
-            F.sum("running_worth").alias("compounded_worth"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-        )
-    )
+    rows = with_worth(sliced).withColumn("running_worth", F.sum("worth").over(_so_far("symbol")))
+    totals = [
+        F.count("*").alias("trade_count"),
+        F.sum("worth").alias("total_worth"),
+        F.sum("running_worth").alias("compounded_worth"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+    ]
+    if with_closes:
+        return slice_closes(rows, *totals)
+    return rows.groupBy(SLICE, "symbol").agg(*totals)
+
+
+def _uncompounded(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumn("compounded_worth", F.lit(0.0))
 
 
 def _chained(summaries: DataFrame, earlier: DataFrame | None) -> DataFrame:
