@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from marketflow import Market, topics
 from marketflow.jobs.backfill import backfill_metrics
-from marketflow.operators import capitalisation, indexes, metrics, records, worth
+from marketflow.jobs.submissions import submit_trades
+from marketflow.operators import capitalisation, indexes, metrics, records, submissions, worth
+from marketflow.sources.logs import TopicLog
 from tests.support.compare import assert_same
 from tests.support.markets import at
 
@@ -71,3 +73,25 @@ def test_a_backfill_logs_what_each_operator_gives_on_its_own(market_of, tmp_path
     wanted = reduce(DataFrame.unionByName, separate)
     logged = records.decode_metric_log(backfill_metrics(market, f"{tmp_path}/out"))
     assert_same(logged.select(*wanted.columns), wanted.toArrow())
+
+
+def test_a_round_trip_reads_its_logs_only_to_work_on_them(market_of, rows_read, tmp_path):
+    requests = rows_read(TopicLog, "read", lambda log: log.path.endswith("requests"))
+    replies = rows_read(TopicLog, "read", lambda log: log.path.endswith("replies"))
+    assert len(submit_trades(market_of(trades=TRADES), f"{tmp_path}/out").collect()) == len(TRADES)
+    # Requests are routed, acknowledged and matched; replies are only matched.
+    assert (requests.value, replies.value) == (3 * len(TRADES), len(TRADES))
+
+
+@pytest.mark.parametrize("trades", [ODD_TRADES, []])
+def test_a_round_trip_and_its_rerun_match_as_a_plain_join_does(spark, market_of, tmp_path, trades):
+    market, keys = market_of(trades=trades), submissions.CONVERSATION
+    for _ in range(2):
+        answered = submit_trades(market, f"{tmp_path}/out")
+        logs = market.with_locations(
+            trade_log=f"{tmp_path}/out/requests", reply_log=f"{tmp_path}/out/replies"
+        )
+        asked = submissions.requests_of(logs.read("trade_log"))
+        answers = submissions.replies_of(logs.read("reply_log")).select(*keys, "body")
+        assert_same(asked.select("seq"), market.trades.select("seq").toArrow())
+        assert_same(answered, asked.join(answers, keys, "left").select(*answered.columns).toArrow())

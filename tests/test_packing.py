@@ -1,5 +1,6 @@
 """Rows that are shuffled as compressed blocks come out as Spark's own shuffles leave them."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,19 @@ def test_joins_treat_missing_repeated_and_null_keys_as_spark_does(spark, how, pl
         assert_same(packing.join(left, other, keys, how), left.join(other, keys, plain).toArrow())
 
 
+def test_one_sample_keeps_the_ranges_of_each_of_its_columns_small(rows):
+    sample = packing.draw_sample(rows, sides=2)
+    tasks = packing.in_ranges(rows, "seq", sample).groupBy(F.spark_partition_id()).count()
+
+    def size(ours, theirs):
+        return pa.table({"count": [len(ours) + len(theirs)]})
+
+    ranges = packing.cogroup(rows, rows, "ts", size, tasks.select("count").schema, sample)
+    for groups, total in ((tasks, 2000), (ranges, 4000)):
+        sizes = groups.toArrow()["count"].to_pylist()
+        assert sum(sizes) == total and max(sizes) < 400
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_finds_the_same_events_for_hot_and_small_keys(spark, forward):
     def side(salt):
