Shuffle each delivery once for the throttle in feed_to_index_board_job

Symptom: The live throttle scanned every delivery's stored trades five times and shuffled them twice.
Evidence: Closes, hand-over tables and releases are separate actions, so each filtered and sliced the trades again; on 5 million trades the same 34 MB shuffle ran twice per delivery.
Fix: The index calculator shuffles the member trades once and keeps them, still partitioned, on the executors' disks until the batch is published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2410 -> 1880 s, shuffle 6.11 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 17.49 -> 18.14 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 9198 -> 6441 s, shuffle 32.10 -> 25.81 GB, spill 10.25 -> 10.25 GB, read 93.88 -> 97.49 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2866 -> 2075 s, shuffle 6.09 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 17.43 -> 18.12 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -67,24 +67,35 @@ class ThrottleState(NamedTuple):
     timers: DataFrame
 
 
+def deal_trades(trades: DataFrame, members: DataFrame) -> DataFrame:
+    """The trades that move any index, sliced and shuffled for every pass of :func:`throttle`."""
+    return deal_slices(indexes.sliced_member_trades(trades, members))
+
+
 def throttle(
     trades: DataFrame,
     members: DataFrame,
     limits: Sequence[int] = (DEFAULT_LIMIT_SECONDS,),
     state: ThrottleState | None = None,
+    dealt: bool = False,
 ) -> tuple[DataFrame, ThrottleState]:
     """The releases under each limit in seconds, and the state to go on from with later trades.
 
     A release's ``step`` is the number of its trade among these trades of its index.
+
+    With a ``state`` the passes are separate actions, which cannot share a shuffle. To shuffle only
+    once, keep the result of :func:`deal_trades` until the releases are read, and set ``dealt``.
     """
-    sliced = indexes.sliced_member_trades(trades, members)
+    sliced = trades if dealt else indexes.sliced_member_trades(trades, members)
     closes = stage(indexes.slice_closes(sliced))
     if state is not None:
         closes = closes.unionByName(state.prices.selectExpr("*", f"{_CARRIED} {SLICE}", "0 trades"))
     ticks = sliced.selectExpr(SLICE, "seq", "unix_micros(ts) AS micros", "symbol", "price")
+    if not dealt:
+        ticks = deal_slices(ticks)
 
     def per_slice(seats: DataFrame, function: Callable, schema: str) -> DataFrame:
-        paired = deal_slices(ticks).groupBy(SLICE).cogroup(deal_slices(seats).groupBy(SLICE))
+        paired = ticks.groupBy(SLICE).cogroup(deal_slices(seats).groupBy(SLICE))
         return paired.applyInArrow(function, schema)
 
     def chain(tables: DataFrame) -> DataFrame:

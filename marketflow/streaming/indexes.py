@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from marketflow.market import Market
 from marketflow.operators import indexes, metrics, records, throttle, worth
+from marketflow.plans.caching import kept_on_disk
 from marketflow.plans.parallel import in_parallel
 from marketflow.sources.logs import TopicLog
 from marketflow.sources.tables import AppendTable, VersionedTable
@@ -48,16 +49,17 @@ class IndexCalculator(OrderedJob):
 
     def advance(self, trades: DataFrame, first: int, number: int) -> None:
         before = throttle.ThrottleState(self.prices.read(first), self.timers.read(first))
-        members = self.market.members
-        releases, after = throttle.throttle(trades, members, [self.limit_seconds], before)
-        latest = after.prices.selectExpr("symbol", "seq AS last_seq", "price AS last_price")
-        in_parallel(
-            self.spark,
-            lambda: self._publish(releases.drop("limit_seconds"), number),
-            lambda: self.prices.replace(after.prices, number),
-            lambda: self.timers.replace(after.timers, number),
-            lambda: self.components.replace(indexes.index_components(latest, members), number),
-        )
+        members, limits = self.market.members, [self.limit_seconds]
+        with kept_on_disk(throttle.deal_trades(trades, members)) as dealt:
+            releases, after = throttle.throttle(dealt, members, limits, before, dealt=True)
+            latest = after.prices.selectExpr("symbol", "seq AS last_seq", "price AS last_price")
+            in_parallel(
+                self.spark,
+                lambda: self._publish(releases.drop("limit_seconds"), number),
+                lambda: self.prices.replace(after.prices, number),
+                lambda: self.timers.replace(after.timers, number),
+                lambda: self.components.replace(indexes.index_components(latest, members), number),
+            )
 
     def _publish(self, releases: DataFrame, number: int) -> None:
         self.releases.append(releases, number)

@@ -9,7 +9,11 @@ from marketflow import Market, topics
 from marketflow.jobs.backfill import backfill_metrics
 from marketflow.jobs.submissions import submit_trades
 from marketflow.operators import capitalisation, indexes, metrics, records, submissions, worth
+from marketflow.operators.throttle import PRICES, TIMERS, ThrottleState, deal_trades, throttle
+from marketflow.plans.caching import kept_on_disk
 from marketflow.sources.logs import TopicLog
+from marketflow.streaming.intake import TradeIntake
+from marketflow.streaming.publisher import FeedToIndexBoard
 from tests.support.compare import assert_same
 from tests.support.markets import at
 
@@ -95,3 +99,29 @@ def test_a_round_trip_and_its_rerun_match_as_a_plain_join_does(spark, market_of,
         answers = submissions.replies_of(logs.read("reply_log")).select(*keys, "body")
         assert_same(asked.select("seq"), market.trades.select("seq").toArrow())
         assert_same(answered, asked.join(answers, keys, "left").select(*answered.columns).toArrow())
+
+
+def test_the_index_chain_shuffles_its_landed_trades_once(market_of, rows_read, tmp_path):
+    landed = rows_read(TradeIntake, "read", lambda *_: True)
+    FeedToIndexBoard(market_of(trades=TRADES), f"{tmp_path}/out").run(f"{tmp_path}/progress")
+    # A count, a sample and the shuffle.
+    assert landed.value == 3 * len(TRADES)
+
+
+@pytest.mark.parametrize("trades", [[trade for trade in ODD_TRADES if trade[1]], []])
+def test_kept_trades_are_throttled_alike_and_not_shuffled_again(spark, market_of, capsys, trades):
+    market = market_of(trades=trades)
+    state = ThrottleState(
+        spark.createDataFrame([("DOG", -5, at(-1), 4.0)], PRICES), spark.createDataFrame([], TIMERS)
+    )
+    releases, after = throttle(market.trades, market.members, state=state)
+    wanted = [rows.toArrow() for rows in (releases, *after)]
+
+    with kept_on_disk(deal_trades(market.trades, market.members)) as dealt:
+        releases, after = throttle(dealt, market.members, state=state, dealt=True)
+        for rows, same in zip((releases, *after), wanted):
+            assert_same(rows, same)
+        releases.explain()
+        assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out or not trades
+        assert not dealt.storageLevel.useMemory
+    assert not dealt.storageLevel.useDisk
